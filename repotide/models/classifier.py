@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.plans.lineage import materialize_counting
+from repotide.plans.lineage import materialize_counting, work_folder
 
 # The model has this many weights, whatever the size of the data.
 FEATURES = 1 << 16
@@ -34,8 +34,10 @@ def predict_probability(
         rate = (positives + 1) / (positives + negatives + 2)
         return targets.select(*kept, F.lit(rate).alias("probability"))
 
-    model = LogisticRegression(
+    stored = work_folder(targets.sparkSession, "model")
+    LogisticRegression(
         regParam=prior_strength / (positives + negatives), standardization=False, tol=1e-4
-    ).fit(training)
-    scored = model.transform(hashing.transform(targets))
+    ).fit(training).save(stored)
+    # A freshly fitted model refers to its session, which cannot always be sent to tasks.
+    scored = LogisticRegressionModel.load(stored).transform(hashing.transform(targets))
     return scored.select(*kept, vector_to_array("probability")[1].alias("probability"))

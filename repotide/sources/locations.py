@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import SparkSession
 
 
@@ -12,9 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -31,10 +27,7 @@ class Location:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path))
-        # Joined in the JVM: one call, however many entries there are.
-        listing = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
-        return sorted(posixpath.basename(line) for line in listing.splitlines())
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
