@@ -19,7 +19,7 @@ from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import DEPLOYMENT_EVENTS
 from repotide.sources.tables import read_stream
-from repotide.streaming.runner import RunOptions, Step, cached, run_job
+from repotide.streaming.runner import RunOptions, Step, run_job
 
 DEPLOYMENT = "deployment_id"
 RESULT_STATES = ("success", "failure", "error")
@@ -46,17 +46,16 @@ def lead_times(events: DataFrame, commits: DataFrame) -> DataFrame:
     started = _starts(events, *target, *COMMIT_KEY).join(results, DEPLOYMENT, "left")
     dated = lookup(started, unique_commits(commits, COMMITTER_DATE), COMMIT_KEY)
     lead = seconds_between("date", "succeeded_at")
-    deployments = materialize(
-        dated.select(*target, "succeeded_at", "failed", F.when(lead >= 0, lead).alias("lead"))
+    return exact_percentiles(
+        dated.withColumn("lead", F.when(lead >= 0, lead)),
+        target,
+        "lead",
+        {"lead_p50": 50},
+        deployments=F.count("*"),
+        succeeded=F.count("succeeded_at"),
+        failed=F.count_if("failed"),
+        timed=F.count("lead"),
     )
-    counts = deployments.groupBy(*target).agg(
-        F.count("*").alias("deployments"),
-        F.count("succeeded_at").alias("succeeded"),
-        F.count_if("failed").alias("failed"),
-        F.count("lead").alias("timed"),
-    )
-    medians = exact_percentiles(deployments, target, "lead", {"lead_p50": 50})
-    return lookup(counts, medians.select(*target, "lead_p50"), target)
 
 
 def outcome_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -84,19 +83,19 @@ def run_deployment_outcomes(
     is_pending = F.col("outcome") == PENDING
 
     def write(events: DataFrame, batch: str) -> None:
-        with cached(events):
-            results.append(_results(events).distinct(), batch)
-            new = _starts(events, "repo_id", "environment")
-            known = table.rows_matching(events.select(DEPLOYMENT))
-            candidates = union_all([new, known, table.read().where(is_pending)])
-            started = first_per_key(
-                candidates.drop("duration_seconds"),
-                [DEPLOYMENT],
-                ["started_at", "event_id"],
-                F.bool_or(F.col("outcome") == TIMEOUT).alias("timed_out"),
-            )
-            now = events.agg(F.max("created_at")).scalar()
-            table.upsert(_outcomes(started, results.read(), timeout, now), batch)
+        events = materialize(events)
+        results.append(_results(events).distinct(), batch)
+        new = _starts(events, "repo_id", "environment")
+        known = table.rows_matching(events.select(DEPLOYMENT))
+        candidates = union_all([new, known, table.read().where(is_pending)])
+        started = first_per_key(
+            candidates.drop("duration_seconds"),
+            [DEPLOYMENT],
+            ["started_at", "event_id"],
+            F.bool_or(F.col("outcome") == TIMEOUT).alias("timed_out"),
+        )
+        now = events.agg(F.max("created_at")).scalar()
+        table.upsert(_outcomes(started, results.read(), timeout, now), batch)
 
     def finish() -> None:
         table.upsert(table.read().where(is_pending).withColumn("outcome", F.lit(TIMEOUT)))

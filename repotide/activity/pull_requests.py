@@ -17,7 +17,7 @@ from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import PULL_REQUEST_EVENTS
 from repotide.sources.tables import read_stream
-from repotide.streaming.deduplication import first_deliveries
+from repotide.streaming.deduplication import distinct_rows
 from repotide.streaming.runner import RunOptions, publish_stream, run_job, upsert_stream
 
 PULL = "pull_request_id"
@@ -43,13 +43,14 @@ def review_times(pulls: DataFrame, comments: DataFrame) -> DataFrame:
     def of(milestone: str, column: str) -> Column:
         return F.max(F.when(F.col("milestone") == milestone, F.col(column)))
 
+    percents, counts = {"p50": 50, "p90": 90}, {"pulls": F.count("*"), "timed": F.count("seconds")}
     return (
-        exact_percentiles(times, ["repo_id", "milestone"], "seconds", {"p50": 50, "p90": 90})
+        exact_percentiles(times, ["repo_id", "milestone"], "seconds", percents, **counts)
         .groupBy("repo_id")
         .agg(
-            F.max("row_count").alias("opened"),
-            of("merge", "value_count").alias("merged"),
-            of("review", "value_count").alias("reviewed"),
+            F.max("pulls").alias("opened"),
+            of("merge", "timed").alias("merged"),
+            of("review", "timed").alias("reviewed"),
             of("merge", "p50").alias("merge_p50"),
             of("merge", "p90").alias("merge_p90"),
             of("review", "p50").alias("review_p50"),
@@ -117,7 +118,7 @@ def run_pull_request_state(
     )
     events = Dataset(spark, f"{output}/events", stream.schema)
     stages = [
-        [publish_stream("events", first_deliveries(stream, ["event_id"]), events)],
+        [publish_stream("events", distinct_rows(stream), events)],
         [upsert_stream("states", current_states(events.stream()), state_table(spark, output))],
     ]
     run_job(stages, checkpoint, options)

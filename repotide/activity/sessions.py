@@ -16,11 +16,12 @@ from repotide.functions.counts import or_zero, sums
 from repotide.functions.events import ARRIVAL_ORDER
 from repotide.functions.times import period_number, shift
 from repotide.operators.lookup import lookup
+from repotide.plans.lineage import materialize
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import PUSH_EVENTS
 from repotide.sources.tables import read_stream
 from repotide.streaming.deduplication import first_deliveries
-from repotide.streaming.runner import RunOptions, Step, cached, run_job
+from repotide.streaming.runner import RunOptions, Step, run_job
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -96,18 +97,18 @@ def run_push_sessions(
     table = session_table(spark, output)
 
     def write(new: DataFrame, batch: str) -> None:
-        with cached(new):
-            reach = new.groupBy("actor_id").agg(
-                shift(F.min("session_start"), -gap).alias("earliest"),
-                shift(F.max("session_end"), gap).alias("latest"),
-            )
-            reached = (
-                lookup(table.rows_matching(new.select("actor_id")), reach, ["actor_id"])
-                .where(F.col("session_end") >= F.col("earliest"))
-                .where(F.col("session_start") <= F.col("latest"))
-                .select(*new.columns)
-            )
-            table.upsert(merge_sessions(new.unionByName(reached), gap), batch, delete=reached)
+        new = materialize(new)
+        reach = new.groupBy("actor_id").agg(
+            shift(F.min("session_start"), -gap).alias("earliest"),
+            shift(F.max("session_end"), gap).alias("latest"),
+        )
+        reached = (
+            lookup(table.rows_matching(new.select("actor_id")), reach, ["actor_id"])
+            .where(F.col("session_end") >= F.col("earliest"))
+            .where(F.col("session_start") <= F.col("latest"))
+            .select(*new.columns)
+        )
+        table.upsert(merge_sessions(new.unionByName(reached), gap), batch, delete=reached)
 
     step = Step("sessions", single_pushes.dropna(subset="actor_id"), write)
     run_job([[step]], checkpoint, options)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.operators.grouping import top_per_key, union_all
+from repotide.plans.lineage import materialize
 from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.tables import read_stream
-from repotide.streaming.deduplication import first_deliveries
-from repotide.streaming.runner import RunOptions, Step, cached, run_job
+from repotide.streaming.deduplication import distinct_rows
+from repotide.streaming.runner import RunOptions, Step, run_job
 
 WINDOW_LENGTH, WINDOW_SLIDE = "24 hours", "6 hours"
 
@@ -53,19 +54,19 @@ def run_trending_repos(
 
     def rank(changed: DataFrame, batch: str) -> None:
         # Counts never fall, so the new leaders are among the old ones and those that changed.
-        with cached(changed):
-            leaders = ranking.rows_matching(changed.select("window_start"))
-            contenders = (
-                union_all([changed, leaders])
-                .groupBy(*_WINDOWED_REPO)
-                .agg(F.max("actors").alias("actors"))
-            )
-            order = [F.desc("actors"), "repo_id"]
-            ranking.upsert(top_per_key(contenders, ["window_start"], order, places), batch)
+        changed = materialize(changed)
+        leaders = ranking.rows_matching(changed.select("window_start"))
+        contenders = (
+            union_all([changed, leaders])
+            .groupBy(*_WINDOWED_REPO)
+            .agg(F.max("actors").alias("actors"))
+        )
+        order = [F.desc("actors"), "repo_id"]
+        ranking.upsert(top_per_key(contenders, ["window_start"], order, places), batch)
 
     actors = newcomers.stream().groupBy(*_WINDOWED_REPO).agg(F.sum("count").alias("actors"))
     stages = [
-        [Step("newcomers", first_deliveries(visits, visits.columns), count_newcomers)],
+        [Step("newcomers", distinct_rows(visits), count_newcomers)],
         [Step("ranking", actors, rank)],
     ]
     run_job(stages, checkpoint, options)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.enrichment.enriched import enriched_dataset
-from repotide.enrichment.live import count_matches, stream_enrich
+from repotide.enrichment.live import stream_enrich
 from repotide.enrichment.matching import PUSH_LIFETIME
 from repotide.feed.mirror import mirror_step
 from repotide.feed.routing import COMMIT_ROUTE, PUSH_ROUTE, read_event_feed, records_of
@@ -17,6 +17,7 @@ from repotide.functions.commits import SiteCommitter
 from repotide.functions.counts import sum_of
 from repotide.sinks.counters import Counters
 from repotide.sources.schemas import COMMITS
+from repotide.stats.changelog import SNAPSHOT_INTERVAL
 from repotide.stats.hourly import hour_table
 from repotide.stats.live import (
     newest_documents,
@@ -36,24 +37,22 @@ def run_analytics(
     options: RunOptions = RunOptions(),
     lifetime: timedelta = PUSH_LIFETIME,
     site: SiteCommitter = SiteCommitter(),
+    emit_every: timedelta = SNAPSHOT_INTERVAL,
 ) -> None:
     """From the raw feed, publish commits with their push and index hourly statistics."""
     topics = Topics(spark, output, [COMMIT_ROUTE, PUSH_ROUTE])
     counters = Counters(spark, output)
-    enriched = enriched_dataset(spark, output)
 
     records = records_of(read_event_feed(spark, feed, options.files_per_batch), topics.routes)
     commits = topics.dataset(COMMIT_ROUTE.topic).stream(COMMITS)
     pushes = topics.dataset(PUSH_ROUTE.topic).stream()
-    stages = [
-        [mirror_step(records, topics, counters)],
-        [
-            stream_enrich(commits, pushes, enriched, checkpoint, lifetime, site),
-            stream_hourly_stats(commits, hour_table(spark, output), stats_index(spark, output)),
-            processed_counter(commits, counters),
-        ],
-        [count_matches(enriched.stream(), counters)],
+    table, index = hour_table(spark, output), stats_index(spark, output)
+    statistics = [
+        stream_hourly_stats(commits, table, emit_every, index),
+        processed_counter(commits, counters),
     ]
+    *earlier, last = stream_enrich(commits, pushes, output, checkpoint, lifetime, site)
+    stages = [[mirror_step(records, topics, counters)], *earlier, [*last, *statistics]]
     run_job(stages, checkpoint, options)
 
 

@@ -94,9 +94,5 @@ def push_latency(commits: DataFrame, pushes: DataFrame) -> DataFrame:
         "repo_name", F.when(latency >= 0, latency).alias("seconds")
     )
     percents = {"p50_seconds": 50, "p90_seconds": 90, "max_seconds": 100}
-    return exact_percentiles(waits, ["repo_name"], "seconds", percents).select(
-        "repo_name",
-        F.col("value_count").alias("commits"),
-        (F.col("row_count") - F.col("value_count")).alias("negative"),
-        *percents,
-    )
+    counts = {"commits": F.count("seconds"), "negative": F.count_if(F.col("seconds").isNull())}
+    return exact_percentiles(waits, ["repo_name"], "seconds", percents, **counts)

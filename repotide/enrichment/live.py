@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +20,15 @@ from repotide.functions.counts import sums
 from repotide.functions.events import ARRIVAL_ORDER
 from repotide.functions.times import HOUR, exact_seconds_between, period_start
 from repotide.operators.deliveries import located_commits
-from repotide.operators.grouping import union_all
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import COMMITS, PUSH_EVENTS
 from repotide.sources.tables import read_stream
-from repotide.stats.totals import TOTALS, TOTALS_SCHEMA, with_extension_totals
-from repotide.streaming.runner import (
-    RunOptions,
-    Step,
-    count_stream,
-    publish_stream,
-    run_job,
-    upsert_stream,
-)
+from repotide.stats.totals import TOTALS, TOTALS_SCHEMA, extension_rows
+from repotide.streaming.runner import RunOptions, Step, run_job, upsert_stream
+
+WITH_PUSH, WITHOUT_PUSH = "commits_with_push", "commits_without_push"
 
 AWAITED_COMMITS = f"""
     {COMMITS}, repo_name string, push_id bigint, push_date timestamp, waited_seconds double
@@ -58,40 +51,37 @@ def run_enrichment(
     """Publish each live commit with the push that delivered it."""
     commit_stream, push_stream = _read_topics(spark, commits, pushes, options)
     has_repo = repo_key().isNotNull()
-    enriched, quarantine = enriched_dataset(spark, output), quarantine_dataset(spark, output)
-    matching = stream_enrich(
-        commit_stream.where(has_repo), push_stream, enriched, checkpoint, lifetime, site
+    quarantine, counters = quarantine_dataset(spark, output), Counters(spark, output)
+
+    def set_aside(rows: DataFrame, batch: str) -> None:
+        quarantine.append(rows, batch)
+        counters.add("quarantine", batch, {WITHOUT_PUSH: quarantine.read([batch]).count()})
+
+    first, *later = stream_enrich(
+        commit_stream.where(has_repo), push_stream, output, checkpoint, lifetime, site
     )
-    published = union_all([enriched.stream(), quarantine.stream()])
-    stages = [
-        [matching, publish_stream("quarantine", commit_stream.where(~has_repo), quarantine)],
-        [count_matches(published, Counters(spark, output))],
-    ]
-    run_job(stages, checkpoint, options)
+    quarantining = Step("quarantine", commit_stream.where(~has_repo), set_aside)
+    run_job([[*first, quarantining], *later], checkpoint, options)
 
 
 def stream_enrich(
     commits: DataFrame,
     pushes: DataFrame,
-    enriched: Dataset,
+    output: str,
     checkpoint: str,
     lifetime: timedelta = PUSH_LIFETIME,
     site: SiteCommitter = SiteCommitter(),
-) -> Step:
-    """Append each commit of a stream to `enriched`, remembering pushes for `lifetime`."""
-    seen, join = Visibility.live(lifetime), partial(enrich, site=site)
-    return PushJoin(commits, pushes, seen, join, enriched, checkpoint).step("enriched")
-
-
-def count_matches(enriched: DataFrame, counters: Counters) -> Step:
-    """Count the commits of an enriched stream that have a push, and those that have none."""
-    return count_stream(
-        "matches",
-        enriched.select(F.col("push").isNotNull().alias("has_push")),
-        counters,
-        F.count_if("has_push").alias("commits_with_push"),
-        F.count_if(~F.col("has_push")).alias("commits_without_push"),
-    )
+) -> list[list[Step]]:
+    """The stages that publish and count enriched commits, remembering pushes for `lifetime`."""
+    spark, seen = commits.sparkSession, Visibility.live(lifetime)
+    enriched, counters = enriched_dataset(spark, output), Counters(spark, output)
+
+    def publish(ready: DataFrame, in_view: DataFrame, batch: str) -> None:
+        enriched.append(enrich(ready, in_view, seen, site), batch)
+        rows, matched = enriched.read([batch]).agg(F.count("*"), F.count("push.from_site")).first()
+        counters.add("enriched", batch, {WITH_PUSH: matched, WITHOUT_PUSH: rows - matched})
+
+    return PushJoin(commits, pushes, seen, publish, checkpoint).stages
 
 
 def awaited_dataset(spark: SparkSession, output: str) -> Dataset:
@@ -110,14 +100,13 @@ def run_waiting_enrichment(
     wait: timedelta = HOUR,
 ) -> None:
     """Publish each live commit with the push that lists it, waiting a while for a late one."""
-    join = PushJoin(
-        *_read_topics(spark, commits, pushes, options),
-        Visibility(lifetime, wait),
-        _with_awaited_push,
-        awaited_dataset(spark, output),
-        checkpoint,
-    )
-    run_job([[join.step("commits")]], checkpoint, options)
+    seen, awaited = Visibility(lifetime, wait), awaited_dataset(spark, output)
+
+    def publish(ready: DataFrame, in_view: DataFrame, batch: str) -> None:
+        awaited.append(_with_awaited_push(ready, in_view, seen), batch)
+
+    join = PushJoin(*_read_topics(spark, commits, pushes, options), seen, publish, checkpoint)
+    run_job(join.stages, checkpoint, options)
 
 
 def push_hour_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -137,20 +126,16 @@ def run_push_hour_stats(
     """Keep totals per extension by the hour in which code was pushed rather than committed."""
     commit_stream, push_stream = _read_topics(spark, commits, pushes, options)
     increments = Dataset(spark, f"{output}/increments", PUSH_HOUR_TOTALS)
-    join = PushJoin(
-        located_commits(commit_stream, *ARRIVAL_ORDER, "files"),
-        push_stream,
-        Visibility.live(lifetime),
-        _push_hour_totals,
-        increments,
-        checkpoint,
-    )
+    seen = Visibility.live(lifetime)
+
+    def publish(ready: DataFrame, in_view: DataFrame, batch: str) -> None:
+        increments.append(_push_hour_totals(ready, in_view, seen), batch)
+
+    changes = located_commits(commit_stream, *ARRIVAL_ORDER, "files")
+    join = PushJoin(changes, push_stream, seen, publish, checkpoint)
     totals = increments.stream().groupBy(*PUSH_HOUR_KEY).agg(*sums("commits", *TOTALS))
-    stages = [
-        [join.step("increments")],
-        [upsert_stream("totals", totals, push_hour_table(spark, output))],
-    ]
-    run_job(stages, checkpoint, options)
+    summing = upsert_stream("totals", totals, push_hour_table(spark, output))
+    run_job([*join.stages, [summing]], checkpoint, options)
 
 
 def _read_topics(
@@ -181,9 +166,9 @@ def _push_hour_totals(commits: DataFrame, pushes: DataFrame, seen: Visibility) -
         .select("record_id", period_start("listing.created_at", HOUR).alias("push_hour"))
     )
     return (
-        with_extension_totals(commits.select("record_id", "files"))
+        extension_rows(commits.select("record_id", "files"))
+        .dropna(subset="extension")
         .join(hours, "record_id")
-        .select("push_hour", F.inline("extensions"))
         .groupBy(*PUSH_HOUR_KEY)
         .agg(F.count("*").alias("commits"), *sums(*TOTALS))
     )

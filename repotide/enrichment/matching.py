@@ -119,18 +119,19 @@ def with_listing_push(commits: DataFrame, pushes: DataFrame, seen: Visibility) -
 
 
 def with_large_push(commits: DataFrame, pushes: DataFrame, seen: Visibility) -> DataFrame:
-    """Add `large`: the first-arrived large push that the commit sees and that is newer than it."""
+    """Add `large`: the first-arrived large push in view that was created after `open_since`."""
     if seen.before is not None:
-        return search_large_pushes(commits, pushes, seen)
-    first = {"large": lowest(push_by_arrival())}
+        return search_large_pushes(commits, pushes, seen, "open_since")
+    commits, is_open = materialize(commits), F.col("open_since").isNotNull()
+    large, first = large_pushes(pushes), {"large": lowest(push_by_arrival())}
     matched = as_of(
-        commits, large_pushes(pushes), ["repo_name"], "created_at", ">", "committed_at", first
-    )
-    return matched.withColumn("large", seen.if_in_time(F.col("large")))
+        commits.where(is_open), large, ["repo_name"], "created_at", ">", "open_since", first
+    ).withColumn("large", seen.if_in_time(F.col("large")))
+    return union_all([matched, commits.where(~is_open)])
 
 
 def search_large_pushes(
-    commits: DataFrame, pushes: DataFrame, seen: Visibility, last_arrived: bool = False
+    commits: DataFrame, pushes: DataFrame, seen: Visibility, since: str, last_arrived: bool = False
 ) -> DataFrame:
     """`with_large_push` where pushes expire, which bounds both their arrival and their creation.
 
@@ -152,7 +153,7 @@ def search_large_pushes(
             "period": period_number(until, view),
             "after": shift("arrived_at", -seen.before),
             "until": until,
-            "above": F.col("committed_at"),
+            "above": F.col(since),
         }
     )
     found = best_in_range(
@@ -163,9 +164,10 @@ def search_large_pushes(
 
 def match_commits(commits: DataFrame, pushes: DataFrame, seen: Visibility) -> DataFrame:
     """Add `match_kind` and the nullable struct `push` to minimal commits, from minimal pushes."""
-    listed = materialize(with_listing_push(commits, pushes, seen))
+    listed = with_listing_push(commits, pushes, seen)
     is_open = F.col("repo_name").isNotNull() & F.col("listing").isNull() & ~F.col("on_site")
-    searched = with_large_push(listed.where(is_open), pushes, seen)
+    open_since = F.when(is_open, F.col("committed_at"))
+    searched = with_large_push(listed.withColumn("open_since", open_since), pushes, seen)
 
     kind = (
         F.when(F.col("repo_name").isNull(), "no_repo")
@@ -178,9 +180,7 @@ def match_commits(commits: DataFrame, pushes: DataFrame, seen: Visibility) -> Da
     push = F.when(
         kind == "site", _push(F.lit(SITE_PUSH_ID), F.col("committed_at"), from_site=True)
     ).when(event.isNotNull(), _push(event["push_id"], event["created_at"], from_site=False))
-    return union_all([searched, listed.where(~is_open)]).select(
-        *commits.columns, kind.alias("match_kind"), push.alias("push")
-    )
+    return searched.select(*commits.columns, kind.alias("match_kind"), push.alias("push"))
 
 
 def _push(push_id: Column, date: Column, from_site: bool) -> Column:

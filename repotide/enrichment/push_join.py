@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +12,37 @@ from repotide.enrichment.matching import MINIMAL_PUSHES, Visibility, minimize_pu
 from repotide.functions.times import micros
 from repotide.operators.grouping import union_all
 from repotide.sinks.dataset import Dataset
-from repotide.streaming.runner import Step, cached
+from repotide.streaming.runner import Step
 
-_END = "-end"
+# How far the push stream has come before its first push, and after its last.
+_NOT_BEGUN, _ENDED = -(2**63), 2**63 - 1
+
+# Added to the last batch's name for the commits that were still waiting at the end.
+_REST = "rest"
+
+
+class _Part(NamedTuple):
+    """A stored micro-batch, and an arrival time in microseconds that the pushes had reached."""
+
+    batch: str
+    reached: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.batch}_{self.reached}"
 
 
 class PushJoin:
-    """Publishes each commit once, as soon as every push that it may see has been read.
+    """Hands each commit to `publish` once, as soon as every push that it may see has been read.
 
-    Pushes must come in arrival order. A commit then waits until the push stream has moved past
-    the end of its view, or until the input ends, so the result is that of the batch operator
-    wherever the micro-batches are cut. Spark's stream-stream join would drop late commits and
-    never emit the last ones, and state keyed by repository would put a hot one on one core.
+    One query logs the pushes. Another holds each commit until that log has moved past the end of
+    the commit's view, or until the input ends. So if pushes come in arrival order, the result is
+    that of the batch operator wherever the micro-batches are cut. Spark's stream-stream join would
+    drop late commits and never emit the last ones, and state keyed by repository would put a hot
+    one on one core.
 
-    The state is two datasets under `state`. The log of minimal pushes has the newest arrival time
-    in each batch's name, so only the batches in view are read. The waiting commits are stored
-    before the output, whose batch is what makes a step count.
+    `publish` gets ready commits, the minimal pushes in their view and a batch name, and must
+    ignore a name that it has had before. The log and the waiting commits lie under `state`.
     """
 
     def __init__(
@@ -34,73 +50,73 @@ class PushJoin:
         commits: DataFrame,
         pushes: DataFrame,
         seen: Visibility,
-        join: Callable[[DataFrame, DataFrame, Visibility], DataFrame],
-        output: Dataset,
+        publish: Callable[[DataFrame, DataFrame, str], None],
         state: str,
     ) -> None:
-        spark = commits.sparkSession
-        self._both = union_all(
-            [
-                commits.withColumn("_is_push", F.lit(False)),
-                minimize_push(pushes).withColumn("_is_push", F.lit(True)),
-            ]
-        )
+        if seen.after is None:
+            raise ValueError("a live commit cannot wait for pushes without a limit")
         self._seen = seen
-        self._join = join
-        self._output = output
-        self._pushes = Dataset(spark, f"{state}/pushes", MINIMAL_PUSHES)
-        self._waiting = Dataset(spark, f"{state}/waiting", commits.schema)
-
-    def step(self, name: str) -> Step:
-        """The streaming query that runs this join."""
-        return Step(name, self._both, self._write, self._finish)
-
-    def _write(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            pushes = rows.where("_is_push")
-            newest = pushes.agg(F.max(_arrival())).first()[0]
-            if newest is not None:
-                self._pushes.append(pushes, f"{batch}_{newest}")
-            arrived = rows.where(~F.col("_is_push")).select(*self._waiting.schema.names)
-            self._release(arrived, self._has_seen_all_pushes(), batch)
-
-    def _finish(self) -> None:
-        done = self._output.batches()
-        if done and not done[-1].endswith(_END):
-            self._release(self._waiting.read([]), F.lit(True), done[-1] + _END)
-
-    def _release(self, arrived: DataFrame, is_ready: Column, batch: str) -> None:
+        self._publish = publish
+        self._log = Dataset(commits.sparkSession, f"{state}/push_log", MINIMAL_PUSHES)
+        self._waiting = Dataset(commits.sparkSession, f"{state}/waiting", commits.schema)
+        self._pushes_ended = False
+
+        # Adds no row, but starts a micro-batch whenever new pushes may release waiting commits.
+        wake_up = self._log.stream("record_id bigint").where(F.lit(False))
+        self.stages = [
+            [Step("pushes", minimize_push(pushes), self._log_pushes, self._end_pushes)],
+            [Step("commits", union_all([commits, wake_up]), self._release, self._release_rest)],
+        ]
+
+    def _log_pushes(self, pushes: DataFrame, batch: str) -> None:
+        newest = pushes.agg(F.max(_arrival())).first()[0]
+        if newest is not None:
+            self._log.append(pushes, _Part(batch, newest).name)
+
+    def _end_pushes(self) -> None:
+        self._pushes_ended = True
+
+    def _release(self, arrived: DataFrame, batch: str) -> None:
         """Publish the ready ones among the `arrived` and the waiting commits; hold the others."""
-        done = self._output.batches()
-        if batch in done:
-            return
-        commits = arrived.unionByName(self._waiting.read(done[-1:]))
-        self._waiting.append(commits.where(~is_ready), batch)
+        held, logged = _parts(self._waiting), _parts(self._log)
+        previous = [part.name for part in held if part.batch < batch][-1:]
+        commits = arrived.unionByName(self._waiting.read(previous))
+
+        reached = max((part.reached for part in logged), default=_NOT_BEGUN)
+        new = _Part(batch, _ENDED if self._pushes_ended else reached)
+        # A replay must divide the commits as the first attempt did, though the log has grown.
+        current = next((part for part in held if part.batch == batch), new)
+        is_ready = self._has_seen_all_pushes(current.reached)
+        self._waiting.append(commits.where(~is_ready), current.name)
+
         ready = commits.where(is_ready)
-        oldest = ready.agg(F.min(_arrival())).first()[0]
-        if oldest is None:
-            self._output.append(self._output.read([]), batch)
-        else:
-            self._output.append(self._join(ready, self._pushes_in_view(oldest), self._seen), batch)
-        self._waiting.discard_own_batches(before=batch)
-
-    def _has_seen_all_pushes(self) -> Column:
+        self._publish(ready, self._pushes_in_view(ready, logged), batch)
+        for name in previous:
+            self._waiting.discard_own_batches(before=name)
+
+    def _release_rest(self) -> None:
+        held = [part for part in _parts(self._waiting) if not part.batch.endswith(_REST)]
+        if held and held[-1].reached != _ENDED:
+            self._release(self._waiting.read([]), held[-1].batch + _REST)
+
+    def _has_seen_all_pushes(self, reached: int) -> Column:
         """Whether a commit's view ends before the newest push, whose equals may yet follow."""
-        newest = max(self._logged_batches().values(), default=None)
-        if newest is None or self._seen.after is None:
-            return F.lit(False)
-        return _arrival() + micros(self._seen.after) < newest
-
-    def _pushes_in_view(self, oldest_commit: int) -> DataFrame:
-        if self._seen.before is None:
-            return self._pushes.read()
-        expiry = oldest_commit - micros(self._seen.before)
-        batches = [name for name, newest in self._logged_batches().items() if newest > expiry]
-        return self._pushes.read(batches).where(_arrival() > expiry)
-
-    def _logged_batches(self) -> dict[str, int]:
-        """The newest arrival time in each batch of the push log."""
-        return {name: int(name.rpartition("_")[2]) for name in self._pushes.batches()}
+        if reached == _ENDED:
+            return F.lit(True)
+        return _arrival() + micros(self._seen.after) < reached
+
+    def _pushes_in_view(self, commits: DataFrame, logged: list[_Part]) -> DataFrame:
+        """The log without the batches that have expired for all of `commits`."""
+        if self._seen.before is not None and len(logged) > 1:
+            oldest = commits.agg(F.min(_arrival())).first()[0]
+            expiry = _ENDED if oldest is None else oldest - micros(self._seen.before)
+            logged = [part for part in logged if part.reached > expiry]
+        return self._log.read([part.name for part in logged])
+
+
+def _parts(dataset: Dataset) -> list[_Part]:
+    names = (name.split("_") for name in dataset.batches())
+    return [_Part(batch, int(reached)) for batch, reached in names]
 
 
 def _arrival() -> Column:

@@ -20,7 +20,6 @@ from repotide.functions.times import HOUR, period_start, seconds_between, shift
 from repotide.operators.deliveries import COMMIT_KEY
 from repotide.operators.lookup import lookup
 from repotide.operators.ordered import as_of, highest, lowest, running, total
-from repotide.plans.lineage import materialize
 
 SWEPT_MINUTES = (5, 15, 60, 360, 1440)
 
@@ -47,7 +46,7 @@ def lifetime_sweep(
     last = {"listed_at": highest("arrived_at")}
     listed = as_of(commits, listings(pushes), COMMIT_KEY, "arrived_at", "<=", "arrived_at", last)
     longest = Visibility.live(timedelta(minutes=max(minutes)))
-    searched = search_large_pushes(materialize(listed), pushes, longest, last_arrived=True)
+    searched = search_large_pushes(listed, pushes, longest, "committed_at", last_arrived=True)
 
     def outcome_counts(lifetime: int) -> Column:
         expiry = shift("arrived_at", -timedelta(minutes=lifetime))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from repotide.feed.routing import (
 from repotide.feed.topics import Topics, quarantine_malformed
 from repotide.functions.json_values import JSON
 from repotide.operators.grouping import union_all
+from repotide.plans.lineage import materialize
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import write_together
 from repotide.sources.schemas import FEED_ROUTES
-from repotide.streaming.runner import RunOptions, Step, cached, run_job
+from repotide.streaming.runner import RunOptions, Step, run_job
 
 
 def run_mirror(
@@ -43,21 +45,28 @@ def mirror_step(feed: DataFrame, topics: Topics, counters: Counters) -> Step:
     One query serves all topics, so the feed is read and each body is parsed only once.
     """
     records = classify_records(feed, topics.routes).withColumns(
-        {"body": F.when(~is_published(), F.col("body")), JSON: F.when(is_published(), F.col(JSON))}
+        {
+            "body": F.when(~is_published(), F.col("body")),
+            JSON: F.when(is_published(), F.col(JSON)),
+            "output": F.when(is_published(), F.hash("topic")),
+        }
     )
 
     def write(new_records: DataFrame, batch: str) -> None:
-        # Sorted, so that each topic's write skips the cached blocks of the others.
-        with cached(new_records.sortWithinPartitions("outcome", "topic")) as rows:
+        # In one folder per output, so that each write reads only its own records.
+        rows, output = materialize(new_records, partition_by=["output"]), F.col("output")
 
-            def publish(topic: str) -> None:
-                topics.dataset(topic).append(topics.parse(rows, topic), batch)
+        def publish(topic: str) -> None:
+            own = rows.where(output == F.hash(F.lit(topic)))
+            topics.dataset(topic).append(topics.parse(own, topic), batch)
 
-            # At most one row per route and outcome.
-            counts = rows.groupBy("topic", "outcome").count().collect()
-            writes = [partial(publish, topic) for topic, kind, _ in counts if kind == PUBLISHED]
-            writes.append(partial(topics.dead_letters.append, quarantine_malformed(rows), batch))
-            write_together(rows.sparkSession, writes)
+        # At most one row per route and outcome.
+        counts = rows.groupBy("topic", "outcome").count().collect()
+        counts.sort(key=itemgetter("count"), reverse=True)
+        writes = [partial(publish, topic) for topic, kind, _ in counts if kind == PUBLISHED]
+        letters = quarantine_malformed(rows.where(output.isNull()))
+        writes.append(partial(topics.dead_letters.append, letters, batch))
+        write_together(rows.sparkSession, writes)
         counters.add("mirror", batch, {f"{topic or '-'}/{kind}": n for topic, kind, n in counts})
 
     return Step("mirror", records, write)

@@ -13,8 +13,8 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructT
 
 from repotide.functions.times import UTC_INSTANT
 
-# The column in which `with_json` leaves the parsed body.
-JSON = "json"
+# The column in which `with_json` leaves the parsed body, and the body's path inside it.
+JSON, _BODY = "json", "$[0]"
 
 # The variant type that a JSON value must have to be read as each Spark type.
 _VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
@@ -24,7 +24,7 @@ _JSON_KEYS = {"oid": "$oid"}
 
 
 def with_json(records: DataFrame, body: Column | str = "body") -> DataFrame:
-    """Add the column `json`: the parsed `body`, or null unless it is exactly one JSON object."""
+    """Add the column `json` for the functions below; null unless `body` is just one JSON object."""
     # The parser stops after one value. Parsed as `[body, checksum]`, a body with trailing text
     # fails or displaces the checksum.
     checksum = F.xxhash64(body)
@@ -35,15 +35,14 @@ def with_json(records: DataFrame, body: Column | str = "body") -> DataFrame:
         JSON, F.explode(F.array(F.when(opens_object, F.try_parse_json(pair))))
     )
     is_whole = F.try_variant_get(JSON, "$[1]", "bigint") == checksum
-    value = F.when(is_whole, F.try_variant_get(JSON, "$[0]", "variant"))
-    return parsed.withColumn(JSON, F.explode(F.array(value)))
+    return parsed.withColumn(JSON, F.explode(F.array(F.when(is_whole, F.col(JSON)))))
 
 
 def json_value(path: str, data_type: DataType | str) -> Column:
     """The value at the dotted `path` of the column `json`; null unless it is of `data_type`."""
     if isinstance(data_type, str):
         data_type = DataType.fromDDL(data_type)
-    return F.expr(_typed(JSON, f"$.{path}", data_type))
+    return F.expr(_typed(JSON, f"{_BODY}.{path}", data_type))
 
 
 def json_text(path: str) -> Column:
@@ -64,7 +63,7 @@ def json_instant(path: str) -> Column:
 def json_fields(schema: StructType) -> list[Column]:
     """The column `json` as one column per field of `schema`; values of other types are null."""
     return [
-        F.expr(_typed(JSON, _step("$", field.name), field.dataType)).alias(field.name)
+        F.expr(_typed(JSON, _step(_BODY, field.name), field.dataType)).alias(field.name)
         for field in schema
     ]
 

@@ -5,111 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.functions.counts import or_zero
 from repotide.functions.events import is_large_push, push_repo_key
 from repotide.operators.deliveries import COMMIT_KEY, unique_commits, unique_pushes
-from repotide.operators.grouping import union_all
-from repotide.operators.longest_paths import TASK_EDGES, longest_paths
+from repotide.operators.longest_paths import longest_paths
 from repotide.operators.lookup import lookup
-from repotide.plans.lineage import materialize, materialize_counting
+from repotide.operators.small_groups import TASK_ROWS
+from repotide.operators.walks import parent_walks
+from repotide.plans.lineage import materialize
 
-_ANCESTOR = ["repo_name", "ancestor"]
 
-
-def generation_numbers(commits: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def generation_numbers(commits: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each commit's depth in its repository's mirrored history, and its parents that are missing.
 
     A commit without known parents has generation 1. It is null if parents lead into a cycle.
     """
     parents = F.array_compact(F.array_distinct("parents.sha")).alias("parents")
-    kept = unique_commits(commits, parents)
+    kept = materialize(unique_commits(commits, parents))
     links = kept.select(*COMMIT_KEY, F.explode_outer("parents").alias("named"))
     known = kept.select("repo_name", F.col("sha").alias("named"), F.col("sha").alias("parent"))
-    edges = materialize(lookup(links, known, ["repo_name", "named"]))
+    edges = materialize(lookup(links, known, ["named", "repo_name"]))
 
-    graphs = edges.select(*COMMIT_KEY, "parent").toDF("graph", "node", "parent")
-    generations = longest_paths(graphs, task_edges).toDF(*COMMIT_KEY, "generation")
+    graphs = edges.select("repo_name", "sha", "parent").toDF("graph", "node", "parent")
+    generations = longest_paths(graphs, task_rows).toDF("repo_name", "sha", "generation")
     missing = (
         edges.where(F.col("named").isNotNull() & F.col("parent").isNull())
         .groupBy(*COMMIT_KEY)
-        .agg(F.count("*").alias("missing_parents"))
+        .count()
+    )
+    return generations.join(missing, list(COMMIT_KEY), "left").select(
+        *generations.columns, or_zero("count").alias("missing_parents")
     )
-    return generations.join(missing, list(COMMIT_KEY), "left").fillna({"missing_parents": 0})
 
 
-def large_push_commits(commits: DataFrame, pushes: DataFrame) -> DataFrame:
+def large_push_commits(
+    commits: DataFrame, pushes: DataFrame, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """The commits of each push too large to list them, by following first parents from its head.
 
     A walk ends at the branch's previous head, at a commit that is missing or was visited already,
     or after as many commits as the push has.
     """
-    large = materialize(
-        unique_pushes(
-            pushes,
-            push_repo_key().alias("repo_name"),
-            "payload.push_id",
-            "payload.size",
-            "payload.before",
-            "payload.head",
-            F.col("payload.commits.sha").alias("shas"),
-        ).where(is_large_push(F.col("size")))
-    )
-    first_parents = unique_commits(commits, F.get("parents.sha", 0).alias("ancestor"))
-    history = materialize(
-        lookup(first_parents, large.select("repo_name").distinct(), ["repo_name"], "semi")
+    kept = unique_pushes(
+        pushes,
+        push_repo_key().alias("repo_name"),
+        "payload.push_id",
+        "payload.size",
+        "payload.before",
+        "payload.head",
+        F.when(is_large_push(F.col("payload.size")), F.col("payload.commits.sha")).alias("shas"),
     )
-    visits = _walk(large, history)
-
-    ends = (
-        visits.where(F.col("sha") == F.col("before"))
-        .groupBy("event_id")
-        .agg(F.min("steps_back").alias("end"))
-    )
-    first_visits = visits.groupBy("event_id", "sha").agg(F.min("steps_back").alias("steps_back"))
-    return (
-        lookup(first_visits, large.join(ends, "event_id", "left"), ["event_id"])
-        .where(F.col("steps_back") < F.least("end", "size"))
-        .select(
-            "event_id",
-            F.col("steps_back").cast("int").alias("steps_back"),
-            "repo_name",
-            "push_id",
-            "sha",
-            F.array_contains("shas", F.col("sha")).eqNullSafe(True).alias("listed"),
-        )
+    large = materialize(kept.where(is_large_push(F.col("size"))))
+    first_parents = unique_commits(commits, F.get("parents.sha", 0).alias("parent"))
+    history = lookup(first_parents, large.select("repo_name").distinct(), ["repo_name"], "semi")
+    nodes = history.select("repo_name", "sha", "parent").toDF("graph", "node", "parent")
+    walks = large.select("event_id", "repo_name", "head", "before", "size")
+    visits = parent_walks(nodes, walks.toDF("walk", "graph", "node", "stop", "length"), task_rows)
+    return lookup(visits.toDF("event_id", "sha", "steps"), large, ["event_id"]).select(
+        "event_id",
+        F.col("steps").cast("int").alias("steps_back"),
+        "repo_name",
+        "push_id",
+        "sha",
+        F.array_contains("shas", F.col("sha")).eqNullSafe(True).alias("listed"),
     )
-
-
-def _walk(pushes: DataFrame, history: DataFrame) -> DataFrame:
-    """Each push's visits, possibly beyond its end, in a logarithmic number of steps.
-
-    `jumps` leads from a commit to its ancestor `stride` steps back. Applied to the first `stride`
-    visits of a walk it gives the next `stride`, and applied to itself it doubles the stride.
-    """
-    mirrored = history.select(*COMMIT_KEY)
-    jumps = lookup(history, mirrored.toDF(*_ANCESTOR), _ANCESTOR, "semi")
-    walk = ["event_id", "repo_name", "size", "before"]
-    heads = pushes.select(*walk, "head", F.lit(0).cast("long")).toDF(*walk, "sha", "steps_back")
-    visits = lookup(heads, mirrored, COMMIT_KEY, "semi")
-
-    finished: list[DataFrame] = []
-    stride = 1
-    while True:
-        further = lookup(visits, jumps, COMMIT_KEY, "inner")
-        visits = visits.union(further.select(*walk, "ancestor", F.col("steps_back") + stride))
-        stride *= 2
-        is_unbroken = F.count_distinct(F.nullif("sha", "before")) == stride
-        goes_on = (is_unbroken & (F.max("size") > stride)).alias("goes_on")
-        visits, (unfinished,) = materialize_counting(
-            lookup(visits, visits.groupBy("event_id").agg(goes_on), ["event_id"]), F.col("goes_on")
-        )
-        finished.append(visits.where(~F.col("goes_on")))
-        if not unfinished:
-            return union_all(finished)
-        visits = visits.where("goes_on").drop("goes_on")
-        jumps = lookup(jumps, visits.select("repo_name").distinct(), ["repo_name"], "semi")
-        jumps = materialize(_doubled(jumps))
-
-
-def _doubled(jumps: DataFrame) -> DataFrame:
-    twice = lookup(jumps, jumps.toDF(*_ANCESTOR, "further"), _ANCESTOR, "inner")
-    return twice.select(*COMMIT_KEY, F.col("further").alias("ancestor"))

@@ -18,6 +18,9 @@ from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import COMMITS
 
+# Every merge reads the archive, so a backlog is merged in few, large steps.
+LOADS_PER_MERGE = 92
+
 ARCHIVED_COMMITS = f"""
     {COMMITS}, repo_name string,
     loads array<struct<day: date, deliveries: bigint, first_arrived_at: timestamp>>
@@ -36,7 +39,7 @@ class CommitArchive:
         self.quarantine = Dataset(spark, f"{output}/quarantine", COMMITS)
         self._merged = Dataset(spark, f"{output}/loads", "day date, deliveries bigint")
 
-    def catch_up(self, commits: DataFrame, loads_per_merge: int = 31) -> list[date]:
+    def catch_up(self, commits: DataFrame, loads_per_merge: int = LOADS_PER_MERGE) -> list[date]:
         """Merge the loads among `commits` that are new or have grown, and return their days."""
         loads = _per_day(commits).join(self._merged.read(), ["day", "deliveries"], "anti")
         # One row per calendar day.
@@ -67,7 +70,8 @@ class CommitArchive:
     def summary(self) -> DataFrame:
         """One narrow row per archived commit."""
         return self.table.read().select(
-            *COMMIT_KEY,
+            "repo_name",
+            "sha",
             "record_id",
             F.col(COMMITTER_DATE).alias("committer_date"),
             length_of("files").alias("file_count"),

@@ -66,4 +66,5 @@ def missing_commits(commits: DataFrame, pushes: DataFrame) -> DataFrame:
     )
     missing = announced.join(located_commits(commits).distinct(), list(COMMIT_KEY), "anti")
     known = commits.select("sha").distinct().withColumn("known_elsewhere", F.lit(True))
-    return lookup(missing, known, ["sha"]).fillna({"known_elsewhere": False})
+    backlog = lookup(missing, known, ["sha"]).fillna({"known_elsewhere": False})
+    return backlog.select("repo_name", "sha", "pushes", "first_pushed_at", "known_elsewhere")

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.counts import sums
+from repotide.functions.counts import or_zero, sums
 from repotide.graphs.communities import PERSON, REPO, find_communities, weighted_ties
 from repotide.operators.grouping import top_per_key, union_all
 from repotide.operators.lookup import lookup
@@ -26,8 +26,8 @@ def recommend_repos(interactions: DataFrame, count: int = 10) -> DataFrame:
     people = find_communities(ties).people
     popularity = ties.groupBy(REPO).agg(F.count("*").alias("people"))
     interest = lookup(ties, people, [PERSON]).groupBy("community", REPO).agg(*sums("weight"))
-    by_popularity = [F.desc("people"), REPO]
-    by_interest = [F.desc_nulls_last("weight"), *by_popularity]
+    by_popularity = [-F.col("people"), REPO]
+    by_interest = [-or_zero("weight"), *by_popularity]
 
     places = (
         ties.groupBy(PERSON)

@@ -9,7 +9,8 @@ from repotide.functions.commits import repo_key
 from repotide.functions.events import ARRIVAL_ORDER, EVENT_ORDER
 from repotide.operators.grouping import first_per_key
 
-COMMIT_KEY = ("repo_name", "sha")
+# The sha comes first because sorts compare the leading bytes of their first key fastest.
+COMMIT_KEY = ("sha", "repo_name")
 
 
 def located_commits(commits: DataFrame, *columns: Column | str) -> DataFrame:

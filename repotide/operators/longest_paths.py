@@ -10,43 +10,38 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.grouping import union_all
 from repotide.operators.lookup import lookup
+from repotide.operators.small_groups import (
+    TASK_ROWS,
+    by_group_size,
+    crowded_keys,
+    map_small_groups,
+)
 from repotide.plans.lineage import materialize
 from repotide.plans.shipping import ships_with_tasks
 
-TASK_EDGES = 200_000
+_NODE = ["node", "graph"]
+_PARENT = ["parent", "graph"]
 
-_NODE = ["graph", "node"]
-_PARENT = ["graph", "parent"]
 
-
-def longest_paths(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def longest_paths(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """The `length` of the longest path from each `node` of each `graph`; null towards a cycle.
 
     `edges` has the string columns `graph`, `node` and `parent`, and should be cheap to read. Every
     parent is a node too. A node without parents has an edge to null, which counts as a step.
     """
     edges = _without_loops(edges.withColumn("length", F.lit(1.0)))
-    large = _larger_than(edges, task_edges)
-    if large.isEmpty():
-        lengths = _solve_in_tasks(edges)
-    else:
-        in_small = _solve_in_tasks(lookup(edges, large, ["graph"], "anti"))
-        in_large = _shrink_and_solve(lookup(edges, large, ["graph"], "semi"), task_edges)
-        lengths = in_small.unionByName(in_large)
-    length = F.col("length")
-    return lengths.withColumn("length", F.when(length < math.inf, length).cast("long"))
-
-
-def _larger_than(edges: DataFrame, limit: int) -> DataFrame:
-    """The graphs with more than `limit` edges."""
-    return edges.groupBy("graph").count().where(F.col("count") > limit).select("graph")
+    shrink_and_solve = partial(_shrink_and_solve, task_rows=task_rows)
+    lengths = by_group_size(edges, "graph", task_rows, _solve_in_tasks, shrink_and_solve)
+    finite = F.when(F.col("length") < math.inf, F.col("length"))
+    return lengths.select("graph", "node", finite.cast("long").alias("length"))
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -60,10 +55,10 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     )
 
 
-def _shrink_and_solve(edges: DataFrame, task_edges: int) -> DataFrame:
+def _shrink_and_solve(edges: DataFrame, task_rows: int) -> DataFrame:
     edges = materialize(edges)
     layers: list[DataFrame] = []
-    while not _larger_than(edges, task_edges).isEmpty():
+    while crowded_keys(edges, ["graph"], task_rows) is not None:
         staying = materialize(_staying_nodes(edges, seed=len(layers)))
         layers.append(lookup(edges, staying, _NODE, "anti"))
         edges = materialize(_bypass(lookup(edges, staying, _NODE, "semi"), layers[-1]))
@@ -113,15 +108,15 @@ def _bypass(staying_edges: DataFrame, leaving_edges: DataFrame) -> DataFrame:
 
 
 def _solve_in_tasks(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("graph").applyInArrow(_solve, "graph string, node string, length double")
+    columns = edges.select("graph", "node", "parent", "length")
+    return map_small_groups(columns, _solve, "node string, graph string, length double")
 
 
 @ships_with_tasks
-def _solve(edges: pa.Table) -> pa.Table:
+def _solve(edges: Iterable[tuple]) -> Iterator[tuple]:
     """Visit one graph's nodes parents first. Those that are never reached lead into a cycle."""
     children, unvisited_parents = defaultdict(list), Counter()
-    columns = (edges[name].to_pylist() for name in ("node", "parent", "length"))
-    for node, parent, length in zip(*columns):
+    for graph, node, parent, length in edges:
         children[parent].append((node, length))
         unvisited_parents[node] += 1
 
@@ -134,6 +129,5 @@ def _solve(edges: pa.Table) -> pa.Table:
             if not unvisited_parents[node]:
                 ready.append(node)
 
-    nodes = list(unvisited_parents)
-    lengths = [math.inf if unvisited_parents[node] else longest[node] for node in nodes]
-    return pa.table({"graph": edges["graph"][: len(nodes)], "node": nodes, "length": lengths})
+    for node, unvisited in unvisited_parents.items():
+        yield node, graph, math.inf if unvisited else longest[node]

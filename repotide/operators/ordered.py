@@ -1,8 +1,8 @@
-"""Running aggregates and as-of joins that never put a whole key into one task.
+"""Running aggregates and as-of joins that never put a hot key into one task.
 
-A window partitioned by repository or hour sorts all of a hot key on one core. Here the rows are
-cut into slices of equal size along (key, order). A window runs inside each slice, and what the
-earlier slices of the same key add is carried in from a summary of two rows per slice.
+A window partitioned by repository or hour sorts all of a hot key on one core. Here a small sample
+finds the hot keys and cuts them into slices of consecutive rows. The window runs per slice, behind
+one leading row that stands for all earlier slices. The rows themselves are shuffled once.
 """
 
 from __future__ import annotations
@@ -13,37 +13,41 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from repotide.functions.counts import or_zero
 from repotide.operators.grouping import union_all
-from repotide.operators.lookup import lookup
-from repotide.plans.lineage import materialize
+from repotide.plans.lineage import materialize_sized
+from repotide.session import shuffle_partitions
 
-_SLICE = "_slice"
+# A slice is a fraction of an average shuffle partition, but not so small that cutting is a waste.
+SLICES_PER_PARTITION = 4
+MIN_SLICE_ROWS = 10_000
+SAMPLES_PER_SLICE = 16
+
+_PLACE, _SLICE, _IS_ROW = "_place", "_slice", "_is_row"
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of `value` whose results over two sets of rows can be combined."""
+    """An aggregate of `value` that gives the same result when applied to its partial results."""
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
 
 
 def total(value: Column | str) -> Fold:
-    """The sum of the integer `value`; 0 over no rows."""
-    return Fold(value, F.sum, lambda one, other: or_zero(one) + or_zero(other))
+    """The sum of the integer `value`."""
+    return Fold(value, F.sum)
 
 
 def lowest(value: Column | str) -> Fold:
     """The lowest non-null `value`. Structs compare field by field."""
-    return Fold(value, F.min, F.least)
+    return Fold(value, F.min)
 
 
 def highest(value: Column | str) -> Fold:
     """The highest non-null `value`. Structs compare field by field."""
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, F.max)
 
 
 def running(
@@ -56,50 +60,27 @@ def running(
 ) -> DataFrame:
     """Add one column per fold, over the rows of the same key up to this one in `order`.
 
-    A fold replaces the column of the same name. Null is a key like any other, and without `keys`
-    all rows form one sequence. The slices are computed when this is called.
+    `order` is ascending with nulls first. A fold replaces the column of the same name. Null is a
+    key like any other, and without `keys` all rows form one sequence. `rows` is computed and
+    stored when this is called.
     """
     if not keys:
         whole = rows.withColumn("_all", F.lit(0))
         return running(whole, ["_all"], order, folds, include_current=include_current).drop("_all")
 
-    # Range bounds are sampled, so the slices are stored for both of their readers to agree.
-    ranges = rows.repartitionByRange(*keys, *order)
-    slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    table, size = materialize_sized(rows)
+    values = table.withColumns({name: _column(fold.value) for name, fold in folds.items()})
+    steps = [_column(column).alias(f"order_{index}") for index, column in enumerate(order)]
+    placed = values.withColumn(_PLACE, F.struct(F.struct(*keys).alias("key"), *steps))
+    cuts = _cuts_in_hot_keys(placed, size)
+    if cuts is None:
+        return _fold(values, keys, order, folds, include_current)
 
-    end = Window.currentRow if include_current else -1
-    inside = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    inside = inside.rowsBetween(Window.unboundedPreceding, end)
-    local = slices.withColumns(
-        {name: fold.aggregate(fold.value).over(inside) for name, fold in folds.items()}
-    )
-    # Bounded by two rows per shuffle partition, whatever the size of the data.
-    carried = F.broadcast(_carried_into_slices(slices, keys, folds))
-    results = {
-        name: fold.combine(F.col("_carried")[name], F.col(name)) for name, fold in folds.items()
-    }
-    return lookup(local, carried, [_SLICE, *keys]).withColumns(results).drop(_SLICE, "_carried")
-
-
-def _carried_into_slices(
-    slices: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
-) -> DataFrame:
-    """The folds over all earlier slices, for the first and last key of each slice.
-
-    No other key of a slice can occur in another one.
-    """
-    summaries = slices.groupBy(_SLICE, *keys).agg(
-        *[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
-    )
-    summary = F.struct(*keys, *folds)
-    ends = summaries.groupBy(_SLICE).agg(
-        F.array_distinct(F.array(F.min(summary), F.max(summary))).alias("ends")
-    )
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = [fold.aggregate(name).over(earlier).alias(name) for name, fold in folds.items()]
-    return ends.select(_SLICE, F.inline("ends")).select(
-        _SLICE, *keys, F.struct(*carried).alias("_carried")
-    )
+    sliced = placed.withColumn(_SLICE, _count_up_to(cuts, F.col(_PLACE)))
+    leading = _earlier_slices(sliced, keys, cuts, folds)
+    both = union_all([sliced.drop(_PLACE).withColumn(_IS_ROW, F.lit(True)), leading])
+    folded = _fold(both, [*keys, _SLICE], [_IS_ROW, *order], folds, include_current)
+    return folded.where(_IS_ROW).drop(_SLICE, _IS_ROW)
 
 
 def with_previous(
@@ -124,29 +105,84 @@ def as_of(
     Both sides are merged into one sequence and swept once, so the work is linear where a range
     join would pair each probe with every event of its key. Null keys and times match nothing.
     """
-    inclusive, forward = relation.endswith("="), relation.startswith(">")
+    inclusive, direction = relation.endswith("="), -1 if relation.startswith(">") else 1
     marks = events.select(
         *keys,
         _column(event_time).alias("_time"),
         F.lit(False).alias("_is_probe"),
         *[_column(fold.value).alias(name) for name, fold in folds.items()],
     ).dropna(subset=[*keys, "_time"])
-    questions = probes.select(
-        "*",
-        _column(probe_time).alias("_time"),
-        F.lit(True).alias("_is_probe"),
-        # Lets slices end among probes of the same key and time.
-        F.xxhash64(*probes.columns).alias("_spread"),
-    )
-    order = [
-        F.desc_nulls_first("_time") if forward else F.asc_nulls_first("_time"),
-        F.asc("_is_probe") if inclusive else F.desc("_is_probe"),
-        "_spread",
-    ]
+    questions = probes.withColumns({"_time": _column(probe_time), "_is_probe": F.lit(True)})
+    # The order among equals changes no result. Having one lets slices end among them.
+    merged = union_all([questions, marks]).withColumn("_tie", F.monotonically_increasing_id())
+    order = [F.unix_micros("_time") * direction, F.col("_is_probe") == inclusive, "_tie"]
     over_marks = {name: replace(fold, value=name) for name, fold in folds.items()}
-    swept = running(union_all([questions, marks]), keys, order, over_marks)
+    swept = running(merged, keys, order, over_marks)
     return swept.where("_is_probe").select(*probes.columns, *folds)
 
 
+def _fold(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    folds: Mapping[str, Fold],
+    include_current: bool,
+) -> DataFrame:
+    """Replace each fold's column by its aggregate so far, with a plain window."""
+    end = Window.currentRow if include_current else -1
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    return rows.withColumns(
+        {name: fold.aggregate(name).over(so_far) for name, fold in folds.items()}
+    )
+
+
+def _cuts_in_hot_keys(placed: DataFrame, size: int) -> Column | None:
+    """The sorted places at which a hot key's next slice begins, as a constant; None if none.
+
+    Neither the sample nor the cuts grow with the data, only with the number of partitions.
+    """
+    slices = SLICES_PER_PARTITION * shuffle_partitions(placed.sparkSession)
+    slice_rows = max(MIN_SLICE_ROWS, size / slices)
+    if size <= 2 * slice_rows:
+        return None
+    rank = F.row_number().over(Window.partitionBy(f"{_PLACE}.key").orderBy(_PLACE))
+    cuts = (
+        placed.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
+        .select(F.to_json(_PLACE))
+        .collect()
+    )
+    if not cuts:
+        return None
+    listed = F.lit(f"[{','.join(cut for (cut,) in cuts)}]")
+    return F.sort_array(F.from_json(listed, ArrayType(placed.schema[_PLACE].dataType)))
+
+
+def _count_up_to(cuts: Column, place: Column) -> Column:
+    """How many of the sorted `cuts` are at or before `place`, by binary search."""
+    bits = F.sequence(F.length(F.bin(F.size(cuts))) - 1, F.lit(0))
+
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(cuts, further - 1) <= place, further).otherwise(passed)
+
+    return F.aggregate(bits, F.lit(0), advance)
+
+
+def _earlier_slices(
+    sliced: DataFrame, keys: Sequence[str], cuts: Column, folds: Mapping[str, Fold]
+) -> DataFrame:
+    """One row for each slice of a hot key, with the folds over the slices before it."""
+    key_before, key_after = (F.get(cuts, F.col(_SLICE) + step)["key"] for step in (-1, 0))
+    key = F.col(_PLACE)["key"]
+    summaries = (
+        sliced.where((key == key_before) | (key == key_after))
+        .groupBy(*keys, _SLICE)
+        .agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
+    )
+    return _fold(summaries, keys, [_SLICE], folds, include_current=False)
+
+
 def _column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column

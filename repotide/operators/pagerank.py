@@ -17,38 +17,72 @@ from pyspark.sql import functions as F
 
 from repotide.operators.grouping import union_all
 from repotide.operators.lookup import lookup
-from repotide.plans.lineage import materialize
+from repotide.plans.lineage import materialize, materialize_sized
+from repotide.session import overridden, shuffle_partitions
 
 CYCLE_STEPS = 12
+MAX_CYCLES = 200
+TASK_LINKS = 20_000
 
+_VERTEX = ["node", "relay"]
+_TARGET = ["to_node", "to_relay"]
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, task_links: int = TASK_LINKS
+) -> DataFrame:
     """The `score` of each `node` of the edges (`source`, `target`, `weight`). Scores sum to 1.
 
-    The relative error of every score is at most about twice `tolerance`.
+    The relative error of every score is at most a few times `tolerance`.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    flows = lookup(edges, outgoing, ["source"]).select(
-        F.col("source").alias("node"),
+    spark = edges.sparkSession
+    links, size = materialize_sized(_links(edges, damping, task_links))
+    # All steps have the same size and no hot key, so planning anew after each would only cost time.
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), 1 + size // task_links)),
+    }
+
+    is_node = F.col("relay") == 0
+    state = links.where(F.col("keep") > 0).select(*_VERTEX, F.lit(0.0), is_node.cast("double"))
+    estimate = F.when(is_node, F.col("score") + F.col("residual"))
+    for _ in range(MAX_CYCLES):
+        with overridden(spark, fixed_plan):
+            steps = materialize(_spread(state.toDF(*_VERTEX, "score", "residual_0"), links))
+            state = steps.select(*_VERTEX, *_extrapolate(steps))
+            worst, total = state.agg(F.max(F.abs("residual")), F.sum(estimate)).first()
+        if worst is None or worst <= tolerance:
+            return state.where(is_node).select("node", (estimate / F.lit(total)).alias("score"))
+    raise ArithmeticError(f"PageRank did not reach the tolerance {tolerance}")
+
+
+def _links(edges: DataFrame, damping: float, task_links: int) -> DataFrame:
+    """The links along which a step passes a `flow` of the residual, or lets a vertex `keep` all.
+
+    A node with more than `task_links` edges passes its residual to numbered relays, which share
+    those edges. That leaves the solution as it is, and the joins without a hot key.
+    """
+    sources = edges.groupBy("source").agg(
+        F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / task_links).alias("relays")
+    )
+    has_relays, no_relay = F.col("relays") > 1, F.lit(0)
+    along_edges = lookup(edges, sources, ["source"]).select(
+        "source",
+        F.when(has_relays, 1 + F.pmod(F.hash("target"), "relays")).otherwise(no_relay),
         "target",
-        (damping * F.col("weight") / F.col("outgoing")).alias("flow"),
-        F.lit(0.0).alias("keep"),
+        no_relay,
+        damping * F.col("weight") / F.col("outgoing"),
     )
-    # A link from each node to itself carries its earlier values through a step.
-    loops = nodes.withColumns({"target": F.col("node"), "flow": F.lit(0.0), "keep": F.lit(1.0)})
-    links = materialize(union_all([flows, loops]))
-
-    state = links.where(F.col("keep") > 0).select("node", F.lit(0.0), F.lit(1.0))
-    estimate = F.col("score") + F.col("residual")
-    while True:
-        steps = materialize(_spread(state.toDF("node", "score", "residual_0"), links))
-        state = steps.select("node", *_extrapolate(steps))
-        worst, total = state.agg(F.max(F.abs("residual")), F.sum(estimate)).first()
-        if worst is None or worst <= tolerance:
-            return state.select("node", (estimate / F.lit(total)).alias("score"))
+    relays = sources.where(has_relays).select(
+        "source", F.explode(F.sequence(F.lit(1), "relays")).alias("relay")
+    )
+    to_relays = relays.select("source", no_relay, "source", "relay", F.lit(1.0))
+    nodes = edges.select(F.explode(F.array("source", "target")), no_relay).distinct()
+    loops = nodes.union(relays).select("*", "*", F.lit(1.0))
+    flows = along_edges.union(to_relays).toDF(*_VERTEX, *_TARGET, "flow")
+    return union_all([flows, loops.toDF(*_VERTEX, *_TARGET, "keep")]).fillna(0, ["flow", "keep"])
 
 
 def _spread(state: DataFrame, links: DataFrame) -> DataFrame:
@@ -56,14 +90,11 @@ def _spread(state: DataFrame, links: DataFrame) -> DataFrame:
 
     All steps are one query, so the links are shuffled once and reused.
     """
+    target = [F.col(name).alias(alias) for name, alias in zip(_TARGET, _VERTEX)]
     for step in range(CYCLE_STEPS):
-        kept = [F.expr(f"sum({name} * keep) as {name}") for name in state.columns[1:]]
+        kept = [F.expr(f"sum({name} * keep) as {name}") for name in state.columns[len(_VERTEX) :]]
         passed_on = F.expr(f"sum(residual_{step} * flow) as residual_{step + 1}")
-        state = (
-            lookup(links, state, ["node"], "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(*kept, passed_on)
-        )
+        state = links.join(state, _VERTEX).groupBy(*target).agg(*kept, passed_on)
     return state
 
 

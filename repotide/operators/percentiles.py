@@ -4,37 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repotide.functions.counts import sums
 from repotide.operators.lookup import lookup
 from repotide.operators.ordered import running, total
-from repotide.plans.lineage import materialize
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    **counts: Column,
 ) -> DataFrame:
-    """One row per key, with one column per entry of `percents` and two counts.
+    """One row per key, with the additive aggregates `counts` and one column per percentage.
 
     A percentile is the smallest `value` with at least that percentage of the non-null values at
-    or below it, and null if there are none. `row_count` counts the key's rows and `value_count`
-    those with a value. Spark's own exact percentile keeps all of a key's values in memory; this
-    walks a histogram that is spread over the cluster.
+    or below it, and null if there are none. Spark's own exact percentile keeps all of a key's
+    values in memory; this walks a histogram that is spread over the cluster.
     """
-    histogram = materialize(
-        rows.groupBy(*keys, value).agg(
-            F.count("*").alias("_rows"), F.count(value).alias("_values")
-        )
-    )
-    counts = histogram.groupBy(*keys).agg(
-        F.sum("_rows").alias("row_count"), F.sum("_values").alias("value_count")
+    histogram = rows.groupBy(*keys, value).agg(
+        F.count(value).alias("_values"), *[count.alias(name) for name, count in counts.items()]
     )
     ranked = running(histogram, keys, [value], {"_at_or_below": total("_values")})
-    percentiles = [
-        F.min(
-            F.when(F.col("_at_or_below") * 100 >= F.col("value_count") * percent, F.col(value))
-        ).alias(name)
-        for name, percent in percents.items()
-    ]
-    return lookup(ranked, counts, keys).groupBy(*keys, "row_count", "value_count").agg(*percentiles)
+    sizes = ranked.groupBy(*keys).agg(F.sum("_values").alias("_size"))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("_at_or_below") * 100 >= F.col("_size") * percent, F.col(value)))
+
+    percentiles = [percentile(percent).alias(name) for name, percent in percents.items()]
+    return lookup(ranked, sizes, keys).groupBy(*keys).agg(*sums(*counts), *percentiles)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from repotide.operators.grouping import union_all
 from repotide.operators.lookup import lookup
 from repotide.operators.ordered import as_of, highest, lowest, running, total
+from repotide.operators.small_groups import crowded_keys
 from repotide.plans.lineage import materialize
 
 SHORT_LIST = 64
@@ -27,21 +28,19 @@ def best_in_range(
     probe_id: str,
     *,
     prefer_highest: bool = False,
-    short_list: int = SHORT_LIST,
 ) -> DataFrame:
     """Add to each probe the lowest (or highest) `match` among the candidates that fit it.
 
     Probes have the columns `after`, `until` and `above`; candidates have `position`, `height`
     and `match`. A candidate fits a probe of the same key if `after < position <= until` and
-    `height > above`. Nulls never fit. `probes` is read several times, so it should be cheap.
+    `height > above`. Nulls never fit.
     """
     candidates = candidates.dropna(subset=[*keys, "position", "height"])
-    sizes = candidates.groupBy(*keys).count()
-    crowded = sizes.where(F.col("count") > short_list).select(*keys)
-    if crowded.isEmpty():
+    crowded = crowded_keys(candidates, keys, SHORT_LIST)
+    if crowded is None:
         return _search_lists(probes, candidates, keys, prefer_highest)
 
-    crowded = materialize(crowded)
+    probes = materialize(probes)
     few, many = (
         [lookup(side, crowded, keys, how) for side in (probes, candidates)]
         for how in ("anti", "semi")
@@ -86,7 +85,7 @@ def _search_blocks(
     numbered = running(
         union_all([candidates, bounds]),
         keys,
-        ["position", F.asc_nulls_first(probe_id)],
+        ["position", probe_id],
         {"number": total(is_candidate.cast("long"))},
     )
 

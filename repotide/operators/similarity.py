@@ -48,7 +48,7 @@ def _ranked_members(members: DataFrame, min_size: int) -> DataFrame:
     sizes = members.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     popularity = members.groupBy("member").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
     described = lookup(lookup(members, sizes, ["set"], "inner"), popularity, ["member"], "inner")
-    common_first = [F.desc("sets"), F.desc("member")]
+    common_first = [-F.col("sets"), "member"]
     return running(described, ["set"], common_first, {"left": total(F.lit(1))}).drop("sets")
 
 

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.sources.locations import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_tables: ContextVar[list[Location]] = ContextVar("own_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -32,15 +39,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/repotide-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder, and return that table.
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once into a new table in the shared folder, and return that table.
 
     A written table, unlike a checkpoint, has a true size and can be read column by column. A
     checkpoint inherits the estimated size of its plan, which every join of a loop multiplies.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="error", partitionBy=list(partition_by) or None)
+    if (tables := _own_tables.get(None)) is not None:
+        tables.append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -49,4 +58,24 @@ def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFram
     observation = Observation()
     counts = [F.count_if(condition).alias(str(n)) for n, condition in enumerate(conditions)]
     table = materialize(rows.observe(observation, *counts))
-    return table, [observation.get[str(n)] for n in range(len(conditions))]
+    observed = observation.get
+    return table, [observed[str(n)] for n in range(len(conditions))]
+
+
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows."""
+    table, (size,) = materialize_counting(rows, F.lit(True))
+    return table, size
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """On leaving the block, remove the tables that `materialize` created in it, and only those."""
+    tables: list[Location] = []
+    token = _own_tables.set(tables)
+    try:
+        yield
+    finally:
+        _own_tables.reset(token)
+        for table in tables:
+            table.remove()

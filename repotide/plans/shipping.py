@@ -14,7 +14,7 @@ Function = TypeVar("Function", bound=Callable)
 def ships_with_tasks(function: Function) -> Function:
     """Send `function` by value, so that executors need not have this package installed.
 
-    The function may use its own module and third-party packages, but no other module of ours.
+    Inside a task it may use third-party packages, and of ours only modules with such a function.
     """
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function

@@ -24,6 +24,11 @@ def build_session(name: str = "repotide") -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of `defaults` for which the session has no value of its own."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -9,14 +9,7 @@ from repotide.functions.commits import COMMITTER_DATE
 from repotide.functions.times import hour_bucket
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import FILES_EDITED
-from repotide.stats.totals import (
-    TOTALS,
-    commit_hours,
-    long_totals,
-    nest,
-    unnest,
-    with_extension_totals,
-)
+from repotide.stats.totals import TOTALS, commit_hours, extension_rows, long_totals, nest, unnest
 
 HOUR_DOCUMENT = (
     f"hour_key string, hour_start timestamp, total_commits bigint, files_edited {FILES_EDITED}"
@@ -45,29 +38,26 @@ def backfill_hours(commits: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
-def stored_documents(table: KeyedTable, totals: DataFrame) -> DataFrame:
-    """The documents in `table` of the hours that occur in the long form `totals`."""
-    return table.rows_matching(totals.select(hour_bucket("hour_start").alias("hour_key")))
-
-
-def refresh_hours(table: KeyedTable, changed: DataFrame, batch: str) -> None:
-    """Apply the `changed` rows of a cumulative long form to the documents in `table`.
+def refreshed_documents(table: KeyedTable, changed: DataFrame) -> DataFrame:
+    """The new documents of the hours with `changed` rows in a cumulative long form.
 
     A streaming aggregate emits only the extensions that changed, so the other entries of an hour
-    are taken over from its stored document.
+    are taken over from its document in `table`.
     """
-    stored = unnest(stored_documents(table, changed), ["hour_start"])
+    stored = table.rows_matching(changed.select(hour_bucket("hour_start").alias("hour_key")))
     unchanged = (
-        stored.where(F.col("extension").isNotNull())
+        unnest(stored, ["hour_start"])
+        .where(F.col("extension").isNotNull())
         .join(changed, ["hour_start", "extension"], "anti")
         .withColumn("total_commits", F.lit(0))
     )
-    table.upsert(hour_documents(changed.unionByName(unchanged)), batch)
+    return hour_documents(changed.unionByName(unchanged))
 
 
 def extension_totals_per_commit(commits: DataFrame) -> DataFrame:
     """One row per commit row and extension among its files."""
     hour_key = hour_bucket(COMMITTER_DATE).alias("hour_key")
-    rows = with_extension_totals(commits.select("record_id", "sha", hour_key, "files"))
-    entries = rows.select("record_id", "sha", "hour_key", F.inline("extensions"))
-    return entries.select("record_id", "extension", "sha", "hour_key", "file_count", *TOTALS)
+    entries = extension_rows(commits.select("record_id", "sha", hour_key, "files"))
+    return entries.dropna(subset="extension").select(
+        "record_id", "extension", "sha", "hour_key", "file_count", *TOTALS
+    )

@@ -17,24 +17,19 @@ from repotide.functions.events import ARRIVAL_ORDER
 from repotide.functions.times import DAY, HOUR, period_start, shift
 from repotide.indexing.documents import append_documents, document_index, read_documents
 from repotide.operators.grouping import last_per_key
+from repotide.plans.lineage import materialize
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import COMMITS
 from repotide.sources.tables import read_stream
-from repotide.stats.hourly import (
-    HOUR_DOCUMENT,
-    hour_table,
-    hour_totals,
-    refresh_hours,
-    stored_documents,
-)
+from repotide.stats.changelog import SNAPSHOT_INTERVAL
+from repotide.stats.hourly import HOUR_DOCUMENT, hour_table, hour_totals, refreshed_documents
 from repotide.stats.totals import TOTALS_SCHEMA, is_dated, long_totals
 from repotide.streaming.deduplication import first_deliveries
 from repotide.streaming.runner import (
     RunOptions,
     Step,
-    cached,
     count_stream,
     publish_stream,
     run_job,
@@ -51,11 +46,13 @@ def run_commit_stats(
     output: str,
     checkpoint: str,
     options: RunOptions = RunOptions(),
+    emit_every: timedelta = SNAPSHOT_INTERVAL,
 ) -> None:
     """Append a JSON document to an index for every hour that changed in an interval."""
     stream = read_stream(spark, commits, COMMITS, options.files_per_batch)
+    table, index = hour_table(spark, output), stats_index(spark, output)
     steps = [
-        stream_hourly_stats(stream, hour_table(spark, output), stats_index(spark, output)),
+        stream_hourly_stats(stream, table, emit_every, index),
         _set_undated_aside(stream, output),
         processed_counter(stream, Counters(spark, output)),
     ]
@@ -68,29 +65,30 @@ def run_commit_stats_upsert(
     output: str,
     checkpoint: str,
     options: RunOptions = RunOptions(),
+    emit_every: timedelta = SNAPSHOT_INTERVAL,
 ) -> None:
     """Keep a table with the current statistics document of every hour."""
     stream = read_stream(spark, commits, COMMITS, options.files_per_batch)
     steps = [
-        stream_hourly_stats(stream, hour_table(spark, output)),
+        stream_hourly_stats(stream, hour_table(spark, output), emit_every),
         _set_undated_aside(stream, output),
     ]
     run_job([steps], checkpoint, options)
 
 
 def stream_hourly_stats(
-    commits: DataFrame, table: KeyedTable, index: Dataset | None = None
+    commits: DataFrame, table: KeyedTable, emit_every: timedelta, index: Dataset | None = None
 ) -> Step:
     """Replace each changed hour's document in `table`, and append it to `index` if given."""
 
     def write(changed: DataFrame, batch: str) -> None:
-        with cached(changed):
-            refresh_hours(table, changed, batch)
-            if index is not None:
-                stamps = {"emission": F.lit(int(batch)), "emitted_at": F.current_timestamp()}
-                append_documents(stored_documents(table, changed).withColumns(stamps), index, batch)
+        documents = refreshed_documents(table, materialize(changed))
+        if index is not None:
+            stamps = {"emission": F.lit(int(batch)), "emitted_at": F.current_timestamp()}
+            append_documents(documents.withColumns(stamps), index, batch)
+        table.upsert(documents, batch)
 
-    return Step("hours", hour_totals(commits), write)
+    return Step("hours", hour_totals(commits), write, interval=emit_every)
 
 
 def processed_counter(commits: DataFrame, counters: Counters) -> Step:

@@ -75,10 +75,11 @@ def unnest(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     return entries.select(*keys, F.col("name").alias("extension"), "total_commits", *numbers)
 
 
-def with_extension_totals(commits: DataFrame) -> DataFrame:
-    """Replace each commit's `files` by `extensions`: `extension`, `file_count` and the totals.
+def extension_rows(commits: DataFrame) -> DataFrame:
+    """One row per commit and `extension` among its `files`, with `file_count` and the totals.
 
-    The work stays inside the row, so nothing is shuffled.
+    A commit without files gives one row of nulls, and one row of each commit `is_first`. The sums
+    are formed inside the commit's row, so nothing is shuffled.
     """
     numbers = ("file_count", *TOTALS)
 
@@ -96,7 +97,9 @@ def with_extension_totals(commits: DataFrame) -> DataFrame:
 
     entries = commits.withColumn("files", F.transform(or_empty("files"), entry))
     extensions = F.transform(F.array_distinct("files.extension"), summed)
-    return entries.withColumn("extensions", extensions).drop("files")
+    others = commits.drop("files").columns
+    rows = entries.select(*others, F.posexplode_outer(extensions).alias("index", "totals"))
+    return rows.select(*others, "totals.*", (or_zero("index") == 0).alias("is_first"))
 
 
 def _file_totals(file: Column) -> list[Column]:

@@ -13,7 +13,7 @@ from repotide.functions.commits import COMMITTER_DATE, file_extension
 from repotide.functions.counts import churn, or_zero, sums
 from repotide.functions.times import HOUR, calendar_periods, micros, period_number, utc_day
 from repotide.operators.grouping import top_per_key, union_all
-from repotide.stats.totals import TOTALS, is_dated, with_extension_totals
+from repotide.stats.totals import TOTALS, extension_rows, is_dated
 
 ALL_EXTENSIONS = "*"
 
@@ -23,14 +23,12 @@ _DAY_HOURS = 24
 
 def calendar_rollup(commits: DataFrame) -> DataFrame:
     """Commits and totals per day, week, month and all time, for each extension and for `*`."""
-    entries = with_extension_totals(_commit_days(commits)).select(
-        "day", F.posexplode_outer("extensions").alias("index", "entry")
-    )
-    daily = entries.groupBy("day", "entry.extension").agg(
+    entries = extension_rows(_commit_days(commits))
+    daily = entries.groupBy("day", "extension").agg(
         F.count("*").alias("commits"),
         # Under `*` a commit counts only once: with its first extension, or with none.
-        F.count_if(or_zero("index") == 0).alias("first_commits"),
-        *[or_zero(F.sum(f"entry.{name}")).alias(name) for name in TOTALS],
+        F.count_if("is_first").alias("first_commits"),
+        *[or_zero(F.sum(name)).alias(name) for name in TOTALS],
     )
     scopes = F.array(
         F.struct("extension", "commits"),

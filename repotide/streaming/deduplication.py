@@ -1,4 +1,8 @@
-"""Dropping redeliveries from a stream."""
+"""Dropping redeliveries from a stream, however late they come.
+
+`dropDuplicates` alone keeps an arbitrary row of a micro-batch, and shuffles all copies of a hot key
+to one task. Both operators here aggregate before the shuffle instead.
+"""
 
 from __future__ import annotations
 
@@ -12,21 +16,24 @@ from repotide.operators.grouping import first_per_key
 # How far the cluster's clock may step back between two micro-batches.
 CLOCK_TOLERANCE = "10 minutes"
 
+# In a stream, `current_timestamp` is the time of the micro-batch, and the same in a replay.
 _BATCH_TIME = "_batch_time"
 
 
-def first_deliveries(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """The first row of each key in a stream, emitted once, however late its repeats come.
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, emitted by the micro-batch in which it first occurs."""
+    is_new = F.min(_BATCH_TIME) == F.max(_BATCH_TIME)
+    timed = rows.withColumn(_BATCH_TIME, F.current_timestamp())
+    return timed.groupBy(*rows.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
+def first_deliveries(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is lowest in `order`, from micro-batches that follow that order.
 
-    `dropDuplicates` alone keeps an arbitrary row of a micro-batch, and shuffles all copies of a
-    hot key to one task. So each micro-batch is first aggregated to the row that is lowest in
-    `order`; without an order, repeats are taken to be exact copies. Whole rows leave the state
-    as the batches' own clock moves on, which makes no row late. Only the keys stay for good.
+    Whole rows leave the state as the batches' own clock moves on, which makes no row late. Only
+    the keys stay for good.
     """
     timed = rows.withColumn(_BATCH_TIME, F.current_timestamp())
     timed = timed.withWatermark(_BATCH_TIME, CLOCK_TOLERANCE)
-    if order:
-        in_batch = first_per_key(timed, [*keys, _BATCH_TIME], order)
-    else:
-        in_batch = timed.groupBy(*timed.columns).count()
+    in_batch = first_per_key(timed, [*keys, _BATCH_TIME], order)
     return in_batch.select(*rows.columns).dropDuplicates(list(keys))

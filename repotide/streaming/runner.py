@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
@@ -13,7 +12,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from repotide.plans.lineage import work_folder
+from repotide.plans.lineage import materialize, temporary_tables, work_folder
 from repotide.session import overridden, unset
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
@@ -28,6 +27,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job emits anything on the mere passing of time.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -49,7 +50,7 @@ class RunOptions:
     """How a streaming job runs. None of these settings changes its final result."""
 
     mode: Mode = Mode.CONTINUOUS
-    interval: timedelta = timedelta(minutes=5)
+    interval: timedelta = timedelta(minutes=1)
     files_per_batch: int | None = None
     restarts: int = 3
     restart_delay: timedelta = timedelta(seconds=10)
@@ -63,13 +64,16 @@ class Step:
     """One streaming query of a job.
 
     `write` gets each micro-batch with a name that is the same when the batch is replayed, and
-    that sorts after the names of earlier batches. `finish` runs when the input has ended.
+    that sorts after the names of earlier batches. `finish` runs when the input has ended, and
+    `interval` takes the place of the job's. Every use of a micro-batch computes it again, state
+    updates included, so `write` should `materialize` a stateful one that it needs twice.
     """
 
     name: str
     rows: DataFrame
     write: Callable[[DataFrame, str], None]
     finish: Callable[[], None] | None = None
+    interval: timedelta | None = None
 
 
 def publish_stream(name: str, rows: DataFrame, dataset: Dataset) -> Step:
@@ -81,8 +85,7 @@ def upsert_stream(name: str, rows: DataFrame, table: KeyedTable) -> Step:
     """A step that keeps `table` equal to the streaming aggregate `rows`."""
 
     def write(changed: DataFrame, batch: str) -> None:
-        with cached(changed):
-            table.upsert(changed, batch)
+        table.upsert(materialize(changed), batch)
 
     return Step(name, rows, write)
 
@@ -96,16 +99,6 @@ def count_stream(name: str, rows: DataFrame, counters: Counters, *counts: Column
     return Step(name, rows, write)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch that is read several times from being computed again."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 def scratch_locations(spark: SparkSession, job: str) -> tuple[str, str]:
     """New output and checkpoint locations in the shared folder, for a single run of `job`."""
     folder = work_folder(spark, job)
@@ -158,13 +151,15 @@ def _run_steps(steps: Sequence[Step], checkpoint: str, options: RunOptions) -> N
 
 def _start(step: Step, checkpoint: str, options: RunOptions) -> StreamingQuery:
     if options.mode is Mode.CONTINUOUS:
-        trigger = {"processingTime": f"{options.interval.total_seconds()} seconds"}
+        interval = step.interval or options.interval
+        trigger = {"processingTime": f"{interval.total_seconds()} seconds"}
     else:
         trigger = {"availableNow": True}
 
     def write(rows: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for a stateful stream, but a batch's joins need it.
-        with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        adaptive = overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, temporary_tables():
             step.write(rows, f"{number:010d}")
 
     spark = step.rows.sparkSession
