@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from repotide.feed.routing import MEMBER_ROUTE, records_of
 from repotide.functions.counts import or_zero
 from repotide.functions.events import ARRIVAL_ORDER, by_person
-from repotide.functions.json_values import json_instant, json_integer, json_text, with_json
+from repotide.functions.json_values import with_json
 from repotide.functions.times import utc_day, week_start
 from repotide.operators.deliveries import unique_pushes
 from repotide.operators.grouping import first_per_key, union_all
 from repotide.operators.ordered import running, total, with_previous
 
+_MEMBER_FIELDS = """
+    id string, created_at timestamp, repo struct<id: bigint>,
+    payload struct<action: string, member: struct<id: bigint>>
+"""
+
 
 def interactions(topics: Iterable[DataFrame]) -> DataFrame:
     """`actor_id`, `repo_id` and `created_at` of every event in `topics` that a person caused."""
@@ -64,14 +69,14 @@ def membership_periods(feed: DataFrame) -> DataFrame:
     action differs from that of the event before.
     """
     events = (
-        with_json(records_of(feed, [MEMBER_ROUTE]))
+        with_json(records_of(feed, [MEMBER_ROUTE]), _MEMBER_FIELDS)
         .select(
             *ARRIVAL_ORDER,
-            json_text("id").alias("id"),
-            json_integer("repo.id").alias("repo_id"),
-            json_integer("payload.member.id").alias("member_id"),
-            json_text("payload.action").alias("action"),
-            json_instant("created_at").alias("created_at"),
+            "json.id",
+            F.col("json.repo.id").alias("repo_id"),
+            F.col("json.payload.member.id").alias("member_id"),
+            "json.payload.action",
+            "json.created_at",
         )
         .where(F.col("action").isin("added", "removed"))
         .dropna()

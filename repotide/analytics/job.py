@@ -15,16 +15,12 @@ from repotide.feed.routing import COMMIT_ROUTE, PUSH_ROUTE, read_event_feed, rec
 from repotide.feed.topics import Topics
 from repotide.functions.commits import SiteCommitter
 from repotide.functions.counts import sum_of
+from repotide.indexing.documents import document_index
 from repotide.sinks.counters import Counters
 from repotide.sources.schemas import COMMITS
 from repotide.stats.changelog import SNAPSHOT_INTERVAL
 from repotide.stats.hourly import hour_table
-from repotide.stats.live import (
-    newest_documents,
-    processed_counter,
-    stats_index,
-    stream_hourly_stats,
-)
+from repotide.stats.live import newest_documents, processed_counter, stream_hourly_stats
 from repotide.stats.totals import commit_hours
 from repotide.streaming.runner import RunOptions, run_job
 
@@ -46,7 +42,7 @@ def run_analytics(
     records = records_of(read_event_feed(spark, feed, options.files_per_batch), topics.routes)
     commits = topics.dataset(COMMIT_ROUTE.topic).stream(COMMITS)
     pushes = topics.dataset(PUSH_ROUTE.topic).stream()
-    table, index = hour_table(spark, output), stats_index(spark, output)
+    table, index = hour_table(spark, output), document_index(spark, output)
     statistics = [
         stream_hourly_stats(commits, table, emit_every, index),
         processed_counter(commits, counters),
@@ -58,7 +54,7 @@ def run_analytics(
 
 def hourly_summary(spark: SparkSession, output: str) -> DataFrame:
     """Each hour's indexed totals, beside how many of its enriched commits have a push."""
-    totals = newest_documents(stats_index(spark, output)).select(
+    totals = newest_documents(document_index(spark, output)).select(
         "hour_start",
         "total_commits",
         sum_of("files_edited.additions").alias("additions"),

@@ -11,7 +11,8 @@ from repotide.enrichment.matching import Visibility, match_commits, minimize_com
 from repotide.functions.commits import SiteCommitter, repo_key
 from repotide.operators.grouping import union_all
 from repotide.sinks.dataset import Dataset, write_together
-from repotide.sources.schemas import COMMITS
+from repotide.sources.schemas import COMMITS, PUSH_EVENTS
+from repotide.sources.tables import read_batch
 
 ENRICHED_COMMITS = f"""
     {COMMITS}, repo_name string, match_kind string,
@@ -41,23 +42,23 @@ def enrich(
     return commits.join(additions, "record_id", "left")
 
 
-def backfill_enrichment(
-    commits: DataFrame,
-    pushes: DataFrame,
+def run_enrichment_backfill(
+    spark: SparkSession,
+    commits: str,
+    pushes: str,
     output: str,
     batch: str,
-    seen: Visibility = Visibility(),
     site: SiteCommitter = SiteCommitter(),
 ) -> None:
-    """Enrich stored commits from stored push events, unless `output` already has this `batch`."""
-    spark = commits.sparkSession
-    has_repo = repo_key().isNotNull()
-    enriched = enrich(commits.where(has_repo), minimize_push(pushes), seen, site)
+    """Enrich stored commits with every push visible, unless the output has this batch already."""
+    history, has_repo = read_batch(spark, commits, COMMITS), repo_key().isNotNull()
+    known_pushes = minimize_push(read_batch(spark, pushes, PUSH_EVENTS))
+    enriched = enrich(history.where(has_repo), known_pushes, Visibility(), site)
     write_together(
         spark,
         [
             partial(enriched_dataset(spark, output).append, enriched, batch),
-            partial(quarantine_dataset(spark, output).append, commits.where(~has_repo), batch),
+            partial(quarantine_dataset(spark, output).append, history.where(~has_repo), batch),
         ],
     )
 

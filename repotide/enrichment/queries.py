@@ -16,7 +16,7 @@ _TABLES = ("commits", "push_events")
 def enrich_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill enrichment over the whole history, with every push visible."""
     output = work_folder(spark, "enrichment-backfill")
-    enriched.backfill_enrichment(*read_tables(spark, data_dir, *_TABLES), output, batch="history")
+    enriched.run_enrichment_backfill(spark, *_paths(data_dir), output, batch="history")
     return enriched.published_matches(spark, output)
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.enrichment.enriched import match_report
-from repotide.enrichment.matching import Visibility, match_commits
+from repotide.enrichment.enriched import enriched_dataset, match_report
+from repotide.enrichment.matching import Visibility, match_commits, minimize_commit, minimize_push
+from repotide.functions.commits import SiteCommitter
 from repotide.plans.lineage import materialize
 from repotide.sinks.keyed_table import KeyedTable
+from repotide.sources.schemas import PUSH_EVENTS
+from repotide.sources.tables import read_batch
 
 MATCH_REPORT = """
     record_id bigint, sha string, repo_name string, match_kind string, push_id bigint,
@@ -21,6 +24,16 @@ def match_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/matches", MATCH_REPORT, ["record_id"])
 
 
+def run_enrichment_repair(
+    spark: SparkSession, pushes: str, output: str, site: SiteCommitter = SiteCommitter()
+) -> None:
+    """Keep a corrected table of the matches that live enrichment has published so far."""
+    published, table = enriched_dataset(spark, output).read(), match_table(spark, output)
+    table.upsert(match_report(published).join(table.read(), "record_id", "anti"))
+    known_pushes = minimize_push(read_batch(spark, pushes, PUSH_EVENTS))
+    repair_matches(table, minimize_commit(published, site), known_pushes)
+
+
 def repair_matches(table: KeyedTable, commits: DataFrame, pushes: DataFrame) -> DataFrame:
     """Match minimal commits again with every push visible, and correct `table` where it differs.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repotide.feed.routing import commit_or_event, read_event_feed
 from repotide.functions.events import ARRIVAL_ORDER
-from repotide.functions.json_values import JSON, json_text, with_json
+from repotide.functions.json_values import JSON, with_json
 from repotide.sinks.dataset import Dataset
 from repotide.sources.schemas import FEED_RECORDS
 from repotide.streaming.deduplication import first_deliveries
@@ -16,9 +16,8 @@ from repotide.streaming.runner import RunOptions, publish_stream, run_job
 
 def with_entity_key(feed: DataFrame) -> DataFrame:
     """Add `entity_key`: a commit's url or an event's id, null if the record has no identity."""
-    key = commit_or_event(json_text("url"), json_text("id"))
-    keyed = with_json(feed).withColumn("entity_key", F.when(F.col("routing_key").isNotNull(), key))
-    return keyed.drop(JSON)
+    key = F.when(F.col("routing_key").isNotNull(), commit_or_event("url", "id"))
+    return with_json(feed, "url string, id string").withColumn("entity_key", key).drop(JSON)
 
 
 def unique_records(spark: SparkSession, output: str) -> Dataset:

@@ -16,12 +16,10 @@ from repotide.feed.routing import (
     read_event_feed,
 )
 from repotide.feed.topics import Topics, quarantine_malformed
-from repotide.functions.json_values import JSON
 from repotide.operators.grouping import union_all
 from repotide.plans.lineage import materialize
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import write_together
-from repotide.sources.schemas import FEED_ROUTES
 from repotide.streaming.runner import RunOptions, Step, run_job
 
 
@@ -34,7 +32,7 @@ def run_mirror(
     options: RunOptions = RunOptions(),
 ) -> None:
     """Route the raw feed into typed topics, and set unusable records aside."""
-    topics = Topics(spark, output, load_routes(spark.read.schema(FEED_ROUTES).parquet(routes)))
+    topics = Topics(spark, output, load_routes(spark, routes))
     records = read_event_feed(spark, feed, options.files_per_batch)
     run_job([[mirror_step(records, topics, Counters(spark, output))]], checkpoint, options)
 
@@ -42,15 +40,10 @@ def run_mirror(
 def mirror_step(feed: DataFrame, topics: Topics, counters: Counters) -> Step:
     """Fan a stream of raw records out to `topics`, and count them as `TOPIC/OUTCOME`.
 
-    One query serves all topics, so the feed is read and each body is parsed only once.
+    One query serves all topics, so the feed is read and checked only once.
     """
-    records = classify_records(feed, topics.routes).withColumns(
-        {
-            "body": F.when(~is_published(), F.col("body")),
-            JSON: F.when(is_published(), F.col(JSON)),
-            "output": F.when(is_published(), F.hash("topic")),
-        }
-    )
+    records = classify_records(feed, topics.routes)
+    records = records.withColumn("output", F.when(is_published(), F.hash("topic")))
 
     def write(new_records: DataFrame, batch: str) -> None:
         # In one folder per output, so that each write reads only its own records.

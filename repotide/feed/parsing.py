@@ -2,79 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.feed.routing import is_published
 from repotide.functions.counts import or_empty
 from repotide.functions.events import is_large_push
-from repotide.functions.json_values import json_integer, json_text, json_value
+from repotide.functions.json_values import with_json
 from repotide.sources.schemas import FILE_FIELDS
 
-# Where a payload names the thing that the event is about, most specific first.
-SUBJECT_PATHS = (
-    "comment.id",
-    "pull_request.id",
-    "issue.id",
-    "deployment.id",
-    "release.id",
-    "forkee.id",
-    "member.id",
-    "team.id",
-    "push_id",
-)
+# The parts of a payload whose id names the thing that the event is about, most specific first.
+SUBJECTS = ("comment", "pull_request", "issue", "deployment", "release", "forkee", "member", "team")
+
+_COMMIT_FIELDS = f"""
+    _id struct<oid: string>, url string, author struct<login: string>,
+    commit struct<
+        author: struct<email: string>, committer: struct<name: string, email: string>,
+        message: string, verification: struct<verified: boolean>
+    >,
+    parents array<struct<sha: string>>, files array<struct<{FILE_FIELDS}>>
+"""
+
+_PUSH_FIELDS = """
+    repo struct<name: string>,
+    payload struct<push_id: bigint, size: int, commits: array<struct<sha: string>>>
+"""
+
+_EVENT_FIELDS = f"""
+    repo struct<id: bigint, name: string>, actor struct<login: string>, org struct<login: string>,
+    payload struct<
+        action: string, push_id: bigint,
+        {", ".join(f"{subject}: struct<id: bigint>" for subject in SUBJECTS)}
+    >
+"""
 
 
 def typed_commits(records: DataFrame) -> DataFrame:
     """The usable ones among classified commit records."""
-    files = or_empty(json_value("files", f"array<struct<{FILE_FIELDS}>>"))
     blank_file = F.from_json(F.lit("{}"), f"struct<{FILE_FIELDS}>")
-    return records.where(is_published()).select(
+    files = F.transform(or_empty("json.files"), lambda file: F.coalesce(file, blank_file))
+    return with_json(records.where(is_published()), _COMMIT_FIELDS).select(
         "record_id",
-        json_text("_id.$oid").alias("oid"),
+        "json._id.oid",
         F.col("entity_id").alias("sha"),
-        json_text("url").alias("url"),
-        json_text("author.login").alias("author_login"),
-        json_text("commit.author.email").alias("author_email"),
-        json_text("commit.committer.name").alias("committer_name"),
-        json_text("commit.committer.email").alias("committer_email"),
+        "json.url",
+        F.col("json.author.login").alias("author_login"),
+        F.col("json.commit.author.email").alias("author_email"),
+        F.col("json.commit.committer.name").alias("committer_name"),
+        F.col("json.commit.committer.email").alias("committer_email"),
         F.col("event_time").alias("committer_date"),
-        json_text("commit.message").alias("message"),
-        json_value("commit.verification.verified", "boolean").alias("verified"),
-        _shas("parents").alias("parent_shas"),
-        F.transform(files, lambda file: F.coalesce(file, blank_file)).alias("files"),
+        "json.commit.message",
+        "json.commit.verification.verified",
+        or_empty("json.parents.sha").alias("parent_shas"),
+        files.alias("files"),
     )
 
 
 def typed_pushes(records: DataFrame) -> DataFrame:
     """The usable ones among classified push records, reduced to what enrichment needs."""
-    pushes = records.where(is_published()).select(
+    size = F.col("json.payload.size")
+    return with_json(records.where(is_published()), _PUSH_FIELDS).select(
         "record_id",
-        json_text("repo.name").alias("repo_name"),
-        json_integer("payload.push_id").alias("push_id"),
-        json_value("payload.size", "int").alias("commit_size"),
+        F.col("json.repo.name").alias("repo_name"),
+        "json.payload.push_id",
+        size.alias("commit_size"),
         F.col("event_time").alias("created_at"),
-        _shas("payload.commits").alias("shas"),
+        or_empty("json.payload.commits.sha").alias("shas"),
+        is_large_push(size).alias("is_large"),
     )
-    return pushes.withColumn("is_large", is_large_push(F.col("commit_size")))
 
 
 def typed_events(records: DataFrame) -> DataFrame:
     """The usable ones among classified event records of any topic, as one activity table."""
-    subject = F.coalesce(*[json_integer(f"payload.{path}") for path in SUBJECT_PATHS])
-    return records.where(is_published()).select(
+    subjects = [f"json.payload.{subject}.id" for subject in SUBJECTS]
+    return with_json(records.where(is_published()), _EVENT_FIELDS).select(
         "record_id",
         "topic",
         F.col("entity_id").alias("event_id"),
         F.col("event_time").alias("created_at"),
-        json_integer("repo.id").alias("repo_id"),
-        json_text("repo.name").alias("repo_name"),
-        json_text("actor.login").alias("actor_login"),
-        json_text("org.login").alias("org_login"),
-        json_text("payload.action").alias("action"),
-        subject.alias("subject_id"),
+        F.col("json.repo.id").alias("repo_id"),
+        F.col("json.repo.name").alias("repo_name"),
+        F.col("json.actor.login").alias("actor_login"),
+        F.col("json.org.login").alias("org_login"),
+        "json.payload.action",
+        F.coalesce(*subjects, "json.payload.push_id").alias("subject_id"),
     )
-
-
-def _shas(path: str) -> Column:
-    return or_empty(json_value(path, "array<struct<sha: string>>")["sha"])

@@ -96,7 +96,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _routes(spark: SparkSession, data_dir: str) -> list[Route]:
-    return load_routes(read_table(spark, data_dir, "feed_routes"))
+    return load_routes(spark, table_path(data_dir, "feed_routes"))
 
 
 def _classify_and_quarantine(spark: SparkSession, data_dir: str, route: Route) -> DataFrame:

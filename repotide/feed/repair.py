@@ -4,52 +4,66 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.feed.routing import (
-    COMMIT_TIME,
-    EVENT_TIME,
     PUBLISHED,
+    WATCH_ROUTE,
     Route,
     classify_routes,
-    commit_or_event,
+    load_routes,
+    record_time,
 )
 from repotide.feed.topics import Topics, quarantine_malformed
 from repotide.functions.events import ARRIVAL_ORDER
-from repotide.functions.json_values import json_integer, json_text
+from repotide.functions.json_values import JSON, with_json
 from repotide.functions.times import OFFSET_INSTANT, parse_instant
 from repotide.operators.grouping import first_per_key
 from repotide.plans.lineage import materialize
 from repotide.sinks.dataset import write_together
+from repotide.sources.schemas import FEED_RECORDS
+from repotide.sources.tables import read_batch
 
 # 2100-01-01 in milliseconds since 1970. Larger numbers are not taken for a time.
 MAX_EPOCH_MILLIS = 4_102_444_800_000
 
 
+def run_dead_letter_replay(spark: SparkSession, routes: str, output: str) -> None:
+    """Add a mirror's dead letters whose time can be repaired to their topics."""
+    topics = Topics(spark, output, load_routes(spark, routes))
+    replay_dead_letters(topics.dead_letters.read(), topics)
+
+
+def run_watch_backfill(spark: SparkSession, feed: str, output: str) -> None:
+    """Fill a mirror's watch topic from the stored feed."""
+    backfill_topic(read_batch(spark, feed, FEED_RECORDS), WATCH_ROUTE, output)
+
+
 def repair_times(records: DataFrame) -> DataFrame:
     """The classified records whose only fault is the format of their time, made publishable.
 
     `repair` is `offset` for a time like `2024-03-01T11:30:00+02:00` and `millis` for a number.
     """
-    text = commit_or_event(json_text(COMMIT_TIME), json_text(EVENT_TIME))
-    millis = commit_or_event(json_integer(COMMIT_TIME), json_integer(EVENT_TIME))
-    repaired = F.coalesce(
-        parse_instant(text, OFFSET_INSTANT),
-        F.timestamp_millis(F.when(millis.between(0, MAX_EPOCH_MILLIS), millis)),
-    )
     lacks_only_time = F.col("entity_id").isNotNull() & F.col("event_time").isNull()
-    return (
-        records.where(lacks_only_time)
-        .withColumns(
-            {
-                "event_time": repaired,
-                "repair": F.when(text.isNotNull(), "offset").otherwise("millis"),
-                "outcome": F.lit(PUBLISHED),
-            }
-        )
-        .where(F.col("event_time").isNotNull())
-    )
+    timed = _with_written_time(records.where(lacks_only_time), "text", "string")
+    timed = _with_written_time(timed, "millis", "bigint")
+    text, millis = F.col("text"), F.col("millis")
+    repairs = {
+        "event_time": F.coalesce(
+            parse_instant(text, OFFSET_INSTANT),
+            F.timestamp_millis(F.when(millis.between(0, MAX_EPOCH_MILLIS), millis)),
+        ),
+        "repair": F.when(text.isNotNull(), "offset").otherwise("millis"),
+        "outcome": F.lit(PUBLISHED),
+    }
+    return timed.withColumns(repairs).dropna(subset="event_time").drop("text", "millis")
+
+
+def _with_written_time(records: DataFrame, name: str, data_type: str) -> DataFrame:
+    """Add the column `name`: the record's time as it is written, if that is of `data_type`."""
+    fields = f"commit struct<committer: struct<date: {data_type}>>, created_at {data_type}"
+    return with_json(records, fields).withColumn(name, record_time()).drop(JSON)
 
 
 def replay_dead_letters(letters: DataFrame, topics: Topics) -> None:
@@ -57,7 +71,7 @@ def replay_dead_letters(letters: DataFrame, topics: Topics) -> None:
 
     Records that a topic already holds are skipped, so a replay can be repeated at any time.
     """
-    recovered = materialize(repair_times(classify_routes(letters, topics.routes)).drop("body"))
+    recovered = materialize(repair_times(classify_routes(letters, topics.routes)))
 
     def merge(topic: str) -> None:
         topics.dataset(topic).insert_missing(topics.parse(recovered, topic), ["record_id"])

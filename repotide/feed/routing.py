@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.functions.json_values import JSON, json_instant, json_text, with_json
-from repotide.sources.schemas import FEED_RECORDS
-from repotide.sources.tables import read_stream
+from repotide.functions.json_values import JSON, with_json
+from repotide.sources.schemas import FEED_RECORDS, FEED_ROUTES
+from repotide.sources.tables import read_batch, read_stream
 
 MAX_BODY_BYTES = 5_000_000
 MAX_ROUTES = 1000
@@ -18,7 +18,11 @@ MAX_ROUTES = 1000
 PUBLISHED = "published"
 OUTCOMES = ("unrouted", "oversize", "malformed", "invalid", PUBLISHED)
 
-COMMIT_TIME, EVENT_TIME = "commit.committer.date", "created_at"
+# The fields that a commit must have, and those that an event must have.
+_REQUIRED_FIELDS = """
+    sha string, url string, commit struct<committer: struct<date: timestamp>>,
+    id string, repo struct<name: string>, created_at timestamp
+"""
 
 
 class Route(NamedTuple):
@@ -42,9 +46,9 @@ def read_event_feed(
     return read_stream(spark, path, FEED_RECORDS, files_per_batch)
 
 
-def load_routes(feed_routes: DataFrame) -> list[Route]:
-    """The routing table, which is configuration: each wired route becomes an output."""
-    rows = feed_routes.select(*Route._fields).take(MAX_ROUTES + 1)
+def load_routes(spark: SparkSession, path: str) -> list[Route]:
+    """The routing table at `path`. It is configuration: each wired route becomes an output."""
+    rows = read_batch(spark, path, FEED_ROUTES).take(MAX_ROUTES + 1)
     if len(rows) > MAX_ROUTES:
         raise ValueError(f"the routing table has more than {MAX_ROUTES} routes")
     return sorted(Route(*row) for row in rows)
@@ -65,30 +69,28 @@ def route_events(feed: DataFrame, routes: Sequence[Route]) -> DataFrame:
     return feed.withColumns({"topic": topics[F.col("routing_key")], "wired": wired})
 
 
-def commit_or_event(for_commit: Column, for_event: Column) -> Column:
-    """Choose by the record's kind: commits and events keep id and time in different fields."""
+def commit_or_event(in_commit: str, in_event: str) -> Column:
+    """The field of the parsed body at the first path for a commit, at the second for an event."""
     is_commit = F.col("routing_key") == COMMIT_ROUTE.routing_key
-    return F.when(is_commit, for_commit).otherwise(for_event)
+    return F.when(is_commit, F.col(f"{JSON}.{in_commit}")).otherwise(F.col(f"{JSON}.{in_event}"))
+
+
+def record_time() -> Column:
+    """The field of the parsed body that says when a commit or an event happened."""
+    return commit_or_event("commit.committer.date", "created_at")
 
 
 def classify_records(feed: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """Route and validate every record, without a shuffle.
 
-    Adds `topic`, `outcome` (the first of `OUTCOMES` that applies), the parsed body `json`, its
-    `event_time`, and its `entity_id`, which is null unless the body also names its repository.
+    Adds `topic`, `outcome` (the first of `OUTCOMES` that applies), the body's `event_time`, and
+    its `entity_id`, which is null unless the body also names its repository.
     """
     oversize = F.octet_length("body") > MAX_BODY_BYTES
     routed = route_events(feed, routes)
-    parsed = with_json(routed, F.when(F.col("wired") & ~oversize, F.col("body")))
-    names_repository = commit_or_event(json_text("url"), json_text("repo.name")).isNotNull()
-    identified = parsed.withColumns(
-        {
-            "entity_id": F.when(
-                names_repository, commit_or_event(json_text("sha"), json_text("id"))
-            ),
-            "event_time": commit_or_event(json_instant(COMMIT_TIME), json_instant(EVENT_TIME)),
-        }
-    )
+    parsed = with_json(routed, _REQUIRED_FIELDS, F.when(F.col("wired") & ~oversize, F.col("body")))
+    entity = F.when(commit_or_event("url", "repo.name").isNotNull(), commit_or_event("sha", "id"))
+    identified = parsed.withColumns({"entity_id": entity, "event_time": record_time()})
     outcome = (
         F.when(~F.col("wired"), "unrouted")
         .when(oversize, "oversize")
@@ -96,7 +98,7 @@ def classify_records(feed: DataFrame, routes: Sequence[Route]) -> DataFrame:
         .when(F.col("entity_id").isNull() | F.col("event_time").isNull(), "invalid")
         .otherwise(PUBLISHED)
     )
-    return identified.withColumn("outcome", outcome).drop("wired")
+    return identified.withColumn("outcome", outcome).drop("wired", JSON)
 
 
 def classify_routes(feed: DataFrame, routes: Sequence[Route]) -> DataFrame:

@@ -44,7 +44,7 @@ def field_inventory(feed: DataFrame) -> DataFrame:
     Bodies differ in their values far more than in their shape. They are counted per shape in the
     JVM, and Python walks each distinct shape once.
     """
-    objects = with_json(feed.where(F.col("routing_key").isNotNull())).where(F.col(JSON).isNotNull())
+    objects = with_json(feed, "type string").dropna(subset=["routing_key", JSON])
     shapes = objects.groupBy("routing_key", body_shape("body").alias("shape")).agg(
         F.count("*").alias("records"),
         F.min("arrived_at").alias("first_seen"),

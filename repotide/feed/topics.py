@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from repotide.feed.routing import Route, is_published
 from repotide.feed.schemas import body_schema
-from repotide.functions.json_values import json_fields
+from repotide.functions.json_values import with_json
 from repotide.sinks.dataset import Dataset
 from repotide.sources.schemas import DELIVERY, FEED_RECORDS
 
@@ -26,7 +26,7 @@ def parse_typed(records: DataFrame, schema: StructType) -> DataFrame:
     """Classified records as their envelope, followed by their body read by `schema`."""
     repair = F.col("repair") if "repair" in records.columns else F.lit(None).cast("string")
     envelope = ["record_id", "arrived_at", "topic", "entity_id", "event_time"]
-    typed = records.select(*envelope, repair.alias("repair"), *json_fields(schema))
+    typed = with_json(records, schema).select(*envelope, repair.alias("repair"), "json.*")
     # The body takes its time from the envelope, where it may have been repaired.
     time = F.col("event_time")
     if "commit" in schema.names:

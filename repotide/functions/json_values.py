@@ -1,20 +1,33 @@
-"""Strict reading of JSON bodies, on top of Spark's variant type.
+"""Strict reading of JSON bodies.
 
-`from_json` and variant casts are forgiving: they turn the number 7 into the text "7" and ignore
-whatever follows the first value. The feed must tell such records apart, so a body is parsed once
-into a variant, and a value is taken from it only if it has the declared JSON type.
+`from_json` is fast but forgiving: it turns the number 7 into the text "7" and ignores whatever
+follows the first value. The feed must tell such records apart. So its result is used only where
+it can be seen to be right, and the few other bodies are read again through Spark's variant type,
+which knows the JSON type of every value but takes about ten times as long.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+    VariantType,
+)
 
 from repotide.functions.times import UTC_INSTANT
 
-# The column in which `with_json` leaves the parsed body, and the body's path inside it.
-JSON, _BODY = "json", "$[0]"
+# The column in which `with_json` leaves the parsed body.
+JSON = "json"
 
 # The variant type that a JSON value must have to be read as each Spark type.
 _VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
@@ -22,72 +35,123 @@ _VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bi
 # Fields whose key in the feed differs from their column name.
 _JSON_KEYS = {"oid": "$oid"}
 
-
-def with_json(records: DataFrame, body: Column | str = "body") -> DataFrame:
-    """Add the column `json` for the functions below; null unless `body` is just one JSON object."""
-    # The parser stops after one value. Parsed as `[body, checksum]`, a body with trailing text
-    # fails or displaces the checksum.
-    checksum = F.xxhash64(body)
-    pair = F.concat(F.lit("["), body, F.lit(","), checksum.cast("string"), F.lit("]"))
-    opens_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
-    # Filters are not pushed through a generator, which keeps each of them from parsing again.
-    parsed = records.withColumn(
-        JSON, F.explode(F.array(F.when(opens_object, F.try_parse_json(pair))))
+# Text that `from_json` may have made from a value that is no string.
+_MAYBE_NOT_TEXT = r'(?s)\A(?:[-0-9][-+.0-9eE]*+|true|false|[\[{"].*[\]}"])\z'
+
+# Strings that always look like numbers. They are parsed as variants at once.
+_QUOTED_NUMBERS = ("id",)
+
+# A body is parsed as the first of two list items, so that trailing text breaks or displaces the
+# second. No body can forge that one without knowing this key.
+_MARK = f"mark_{uuid.uuid4().hex}"
+
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+
+def with_json(
+    records: DataFrame, schema: StructType | str, body: Column | str = "body"
+) -> DataFrame:
+    """Add the struct `json`: `body` read by `schema`, or null unless it is just one JSON object.
+
+    Fields that are absent or of another JSON type are null. A timestamp must be a real instant
+    written like `2024-03-01T09:30:00Z`.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    written = _as_written(declared).add(_MARK, BooleanType())
+    marked = F.concat(F.lit(f'{{"{_MARK}":['), body, F.lit(f',{{"{_MARK}":true}}]}}'))
+    wrapper = StructType().add(_MARK, ArrayType(written)).add("fault", StringType())
+
+    quick = f"get(parsed.{_MARK}, 0)"
+    is_right = f"""
+        parsed.fault is null and get(parsed.{_MARK}, 1).{_MARK}
+        and exists({_texts(quick, written)}, text -> text rlike r'{_MAYBE_NOT_TEXT}') is not true
+    """
+    exact = f"""
+        get(transform(array(try_parse_json(_marked)), tree -> if(
+            try_variant_get(tree, '$.{_MARK}[1].{_MARK}', 'boolean'),
+            {_exact_value("tree", f"$.{_MARK}[0]", written)},
+            null
+        )), 0)
+    """
+    chosen = f"transform(array(_parsed), parsed -> if({is_right}, {quick}, {exact}))"
+    converted = f"transform({chosen}, body -> {_converted('body', written, declared)})"
+    parsed = records.withColumns(
+        {"_marked": marked, "_parsed": F.from_json(marked, wrapper, _OPTIONS)}
     )
-    is_whole = F.try_variant_get(JSON, "$[1]", "bigint") == checksum
-    return parsed.withColumn(JSON, F.explode(F.array(F.when(is_whole, F.col(JSON)))))
-
-
-def json_value(path: str, data_type: DataType | str) -> Column:
-    """The value at the dotted `path` of the column `json`; null unless it is of `data_type`."""
-    if isinstance(data_type, str):
-        data_type = DataType.fromDDL(data_type)
-    return F.expr(_typed(JSON, f"{_BODY}.{path}", data_type))
-
-
-def json_text(path: str) -> Column:
-    """The string at `path`, or null."""
-    return json_value(path, StringType())
-
-
-def json_integer(path: str) -> Column:
-    """The integer at `path`, or null."""
-    return json_value(path, LongType())
+    # Filters are not pushed through a generator, which keeps each of them from parsing again.
+    return parsed.select(*records.columns, F.explode(F.expr(converted)).alias(JSON))
 
 
-def json_instant(path: str) -> Column:
-    """The instant at `path` if it is real and written like `2024-03-01T09:30:00Z`, or null."""
-    return json_value(path, TimestampType())
+def _as_written(declared: DataType, name: str = "") -> DataType:
+    """The type to parse for a `declared` one, with the feed's own keys."""
+    if isinstance(declared, StructType):
+        return StructType(
+            [
+                StructField(_JSON_KEYS.get(key, key), _as_written(declared[key].dataType, key))
+                for key in declared.names
+            ]
+        )
+    if isinstance(declared, ArrayType):
+        return ArrayType(_as_written(declared.elementType))
+    if isinstance(declared, StringType) and name in _QUOTED_NUMBERS:
+        return VariantType()
+    return StringType() if isinstance(declared, TimestampType) else declared
+
+
+def _converted(value: str, written: DataType, declared: DataType) -> str:
+    """SQL that turns the parsed `value` into the `declared` type."""
+    if written == declared:
+        return value
+    if isinstance(declared, StructType):
+        fields = (
+            f"'{new.name}', {_converted(f'{value}.`{old.name}`', old.dataType, new.dataType)}"
+            for old, new in zip(written, declared)
+        )
+        return f"if({value} is null, null, named_struct({', '.join(fields)}))"
+    if isinstance(declared, ArrayType):
+        item = _converted("item", written.elementType, declared.elementType)
+        return f"transform({value}, item -> {item})"
+    if isinstance(declared, TimestampType):
+        return f"try_cast(regexp_extract({value}, r'{UTC_INSTANT}', 0) as timestamp)"
+    return _exact_value(value, "$", declared)
 
 
-def json_fields(schema: StructType) -> list[Column]:
-    """The column `json` as one column per field of `schema`; values of other types are null."""
-    return [
-        F.expr(_typed(JSON, _step(_BODY, field.name), field.dataType)).alias(field.name)
-        for field in schema
-    ]
+def _texts(value: str, data_type: DataType) -> str:
+    """SQL for a list of all strings at any depth of `value`."""
 
+    def lists(part: str, part_type: DataType) -> Iterator[str]:
+        if isinstance(part_type, StringType):
+            yield f"array({part})"
+        elif isinstance(part_type, StructType):
+            for field in part_type:
+                yield from lists(f"{part}.`{field.name}`", field.dataType)
+        elif isinstance(part_type, ArrayType):
+            items = f"transform({part}, item -> {_texts('item', part_type.elementType)})"
+            yield f"coalesce(flatten({items}), array())"
 
-def _step(path: str, field: str) -> str:
-    return f"{path}.{_JSON_KEYS.get(field, field)}"
+    return f"concat({', '.join(['array(string(null))', *lists(value, data_type)])})"
 
 
-def _typed(source: str, path: str, data_type: DataType) -> str:
+def _exact_value(source: str, path: str, data_type: DataType) -> str:
     """SQL for the value at `path` of the variant `source`, if it is of `data_type`."""
 
     def get(target: str) -> str:
         return f"try_variant_get({source}, '{path}', '{target}')"
 
     if isinstance(data_type, StructType):
-        fields = ", ".join(
-            f"'{field.name}', {_typed(source, _step(path, field.name), field.dataType)}"
+        fields = (
+            f"'{field.name}', {_exact_value(source, f'{path}.{field.name}', field.dataType)}"
             for field in data_type
         )
-        return f"if({get('struct<_:variant>')} is null, null, named_struct({fields}))"
+        return f"if({get('struct<_:variant>')} is null, null, named_struct({', '.join(fields)}))"
     if isinstance(data_type, ArrayType):
-        element = _typed("item", "$", data_type.elementType)
-        return f"transform({get('array<variant>')}, item -> {element})"
-    if isinstance(data_type, TimestampType):
-        return f"try_cast(regexp_extract({get('string')}, r'{UTC_INSTANT}', 0) as timestamp)"
+        item = _exact_value("item", "$", data_type.elementType)
+        return f"transform({get('array<variant>')}, item -> {item})"
+    if isinstance(data_type, VariantType):
+        return get("variant")
     name = data_type.simpleString()
     return f"if(schema_of_variant({get('variant')}) = '{_VARIANT_TYPES[name]}', {get(name)}, null)"

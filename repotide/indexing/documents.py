@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repotide.sinks.dataset import Dataset
+from repotide.sources.schemas import COMMITS
+from repotide.sources.tables import read_batch
 
 # The field name that document stores keep for themselves, and the name written in its place.
 RESERVED_FIELD, RENAMED_FIELD = "_id", "idd"
@@ -15,6 +17,11 @@ RESERVED_FIELD, RENAMED_FIELD = "_id", "idd"
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+def run_commit_export(spark: SparkSession, commits: str, output: str, batch: str) -> None:
+    """Append stored commits to an index as JSON documents, unless it has this batch already."""
+    append_documents(read_batch(spark, commits, COMMITS), document_index(spark, output), batch)
+
+
 def rename_reserved_field(rows: DataFrame) -> DataFrame:
     """Rename the top-level column that the store reserves. Nested names stay as they are."""
     return rows.withColumnRenamed(RESERVED_FIELD, RENAMED_FIELD)
@@ -26,9 +33,9 @@ def to_json_document(rows: DataFrame) -> DataFrame:
     return rename_reserved_field(rows).select(document.alias("document"))
 
 
-def document_index(spark: SparkSession, path: str) -> Dataset:
-    """The folder of JSON lines at `path`."""
-    return Dataset(spark, path, "document string", "text")
+def document_index(spark: SparkSession, output: str) -> Dataset:
+    """The folder `OUTPUT/index` of JSON lines."""
+    return Dataset(spark, f"{output}/index", "document string", "text")
 
 
 def append_documents(rows: DataFrame, index: Dataset, batch: str | None = None) -> None:

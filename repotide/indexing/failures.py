@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.operators.grouping import last_per_key
 from repotide.plans.lineage import materialize
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset, write_together
+from repotide.sources.schemas import SINK_FAILURES
+from repotide.sources.tables import read_batch
 
 # The causes by which the index says that it is overloaded, and that it cannot read a document.
 OVERLOADED, UNREADABLE = "rejected_execution", "parse_failure"
@@ -42,14 +44,14 @@ def decide_failures(failures: DataFrame) -> DataFrame:
     return requests.withColumn("action", failure_action("causes"))
 
 
-def apply_failure_policy(failures: DataFrame, output: str, batch: str) -> DataFrame:
-    """Decide on a log of failures, act on the decisions and return them.
+def run_failure_policy(spark: SparkSession, failures: str, output: str, batch: str) -> DataFrame:
+    """Retry, drop or report each request in a log of failed index writes.
 
     Documents to send again go to `OUTPUT/retries` and reported failures to `OUTPUT/dead_letters`;
     all three actions are counted. A log applied again under the same `batch` name adds nothing.
+    Returns the decisions.
     """
-    spark = failures.sparkSession
-    decisions = materialize(decide_failures(failures))
+    decisions = materialize(decide_failures(read_batch(spark, failures, SINK_FAILURES)))
     action = F.col("action")
     retries = Dataset(spark, f"{output}/retries", RETRIES)
     reports = Dataset(spark, f"{output}/dead_letters", REPORTS)

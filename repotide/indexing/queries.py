@@ -9,15 +9,15 @@ from repotide.functions.commits import COMMITTER_DATE
 from repotide.functions.counts import length_of
 from repotide.indexing import documents, failures
 from repotide.plans.lineage import work_folder
-from repotide.sources.tables import read_table
+from repotide.sources.tables import read_table, table_path
 
 
 def commit_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export commits as JSON documents, and read their main fields back."""
-    commits = read_table(spark, data_dir, "commits")
-    index = documents.document_index(spark, work_folder(spark, "commit-documents"))
-    documents.append_documents(commits, index)
-    return documents.read_documents(index, documents.rename_reserved_field(commits).schema).select(
+    output = work_folder(spark, "commit-documents")
+    documents.run_commit_export(spark, table_path(data_dir, "commits"), output, batch="history")
+    schema = documents.rename_reserved_field(read_table(spark, data_dir, "commits")).schema
+    return documents.read_documents(documents.document_index(spark, output), schema).select(
         "record_id",
         "document",
         F.col(documents.RENAMED_FIELD)["oid"].alias("oid"),
@@ -30,8 +30,7 @@ def commit_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_failure_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry, drop or report each failed index request."""
-    log = read_table(spark, data_dir, "sink_failures")
-    decisions = failures.apply_failure_policy(log, work_folder(spark, "failures"), batch="all")
-    return decisions.select(
+    log, output = table_path(data_dir, "sink_failures"), work_folder(spark, "failures")
+    return failures.run_failure_policy(spark, log, output, batch="history").select(
         "request_id", "index_name", "attempts", "first_failed_at", "status_code", "action"
     )

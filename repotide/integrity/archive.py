@@ -17,6 +17,7 @@ from repotide.operators.grouping import last_per_key
 from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import COMMITS
+from repotide.sources.tables import read_batch
 
 # Every merge reads the archive, so a backlog is merged in few, large steps.
 LOADS_PER_MERGE = 92
@@ -27,6 +28,13 @@ ARCHIVED_COMMITS = f"""
 """
 
 
+def run_commit_archive(
+    spark: SparkSession, commits: str, output: str, loads_per_merge: int = LOADS_PER_MERGE
+) -> None:
+    """Merge the days of stored commits that an archive still lacks into it."""
+    CommitArchive(spark, output).catch_up(read_batch(spark, commits, COMMITS), loads_per_merge)
+
+
 class CommitArchive:
     """The table `OUTPUT/commits`, with a quarantine and a list of the loads merged so far.
 

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repotide.integrity import commits, pushes
-from repotide.integrity.archive import CommitArchive
+from repotide.integrity import archive, commits, pushes
 from repotide.plans.lineage import work_folder
-from repotide.sources.tables import read_table, read_tables
+from repotide.sources.tables import read_table, read_tables, table_path
 
 
 def merge_commit_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily loads of commits into an archive that holds each commit once."""
-    archive = CommitArchive(spark, work_folder(spark, "archive"))
-    archive.catch_up(read_table(spark, data_dir, "commits"))
-    return archive.summary()
+    output = work_folder(spark, "archive")
+    archive.run_commit_archive(spark, table_path(data_dir, "commits"), output)
+    return archive.CommitArchive(spark, output).summary()
 
 
 def commit_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:

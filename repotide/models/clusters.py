@@ -61,10 +61,8 @@ def _profiles(commits: DataFrame) -> DataFrame:
 def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     spread = profiles.groupBy("extension").count().orderBy(F.desc("count"), "extension")
     widespread = [row.extension for row in spread.take(OWN_AXES)]
-    if not widespread:
-        return profiles.select("repo_name", F.lit(0).alias("cluster"))
-
-    own_axis = F.nullif(F.array_position(F.lit(widespread), F.col("extension")), F.lit(0)) - 1
+    position = F.array_position(F.lit(widespread).cast("array<string>"), F.col("extension"))
+    own_axis = F.nullif(position, F.lit(0)) - 1
     axis = F.coalesce(own_axis, OWN_AXES + F.pmod(F.hash("extension"), F.lit(SHARED_AXES)))
     coordinates = F.transform(
         F.sequence(F.lit(0), F.lit(OWN_AXES + SHARED_AXES - 1)),
@@ -77,5 +75,10 @@ def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
         .select("repo_name", array_to_vector(coordinates).alias("features"))
     )
-    model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(points)
-    return materialize(model.transform(points).select("repo_name", "cluster"))
+    # KMeans fails unless its start finds k distinct points. Among few, that can take k steps.
+    distinct = points.select(F.xxhash64("features")).distinct().count()
+    if distinct < 2:
+        return points.select("repo_name", F.lit(0).alias("cluster"))
+    steps = clusters if distinct < 8 * clusters else 2
+    means = KMeans(k=min(clusters, distinct), initSteps=steps, seed=seed, predictionCol="cluster")
+    return materialize(means.fit(points).transform(points).select("repo_name", "cluster"))

@@ -13,9 +13,9 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from repotide.operators.grouping import union_all
+from repotide.operators.lookup import lookup
 from repotide.plans.lineage import materialize_sized
 from repotide.session import shuffle_partitions
 
@@ -24,7 +24,7 @@ SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 10_000
 SAMPLES_PER_SLICE = 16
 
-_PLACE, _SLICE, _IS_ROW = "_place", "_slice", "_is_row"
+_PLACE, _CUTS, _SLICE, _IS_ROW = "_place", "_cuts", "_slice", "_is_row"
 
 
 @dataclass(frozen=True)
@@ -71,14 +71,20 @@ def running(
     table, size = materialize_sized(rows)
     values = table.withColumns({name: _column(fold.value) for name, fold in folds.items()})
     steps = [_column(column).alias(f"order_{index}") for index, column in enumerate(order)]
-    placed = values.withColumn(_PLACE, F.struct(F.struct(*keys).alias("key"), *steps))
-    cuts = _cuts_in_hot_keys(placed, size)
+    placed = values.withColumn(_PLACE, F.struct(*steps))
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), size // MIN_SLICE_ROWS)
+    cuts = _cuts_in_hot_keys(placed, keys, size, slices)
     if cuts is None:
         return _fold(values, keys, order, folds, include_current)
 
-    sliced = placed.withColumn(_SLICE, _count_up_to(cuts, F.col(_PLACE)))
-    leading = _earlier_slices(sliced, keys, cuts, folds)
-    both = union_all([sliced.drop(_PLACE).withColumn(_IS_ROW, F.lit(True)), leading])
+    summaries = (
+        _with_slice(lookup(placed, cuts, keys, "inner"), slices)
+        .groupBy(*keys, _SLICE)
+        .agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
+    )
+    leading = _fold(summaries, keys, [_SLICE], folds, include_current=False)
+    sliced = _with_slice(lookup(placed, cuts, keys), slices).withColumn(_IS_ROW, F.lit(True))
+    both = union_all([sliced, leading])
     folded = _fold(both, [*keys, _SLICE], [_IS_ROW, *order], folds, include_current)
     return folded.where(_IS_ROW).drop(_SLICE, _IS_ROW)
 
@@ -136,52 +142,35 @@ def _fold(
     )
 
 
-def _cuts_in_hot_keys(placed: DataFrame, size: int) -> Column | None:
-    """The sorted places at which a hot key's next slice begins, as a constant; None if none.
+def _cuts_in_hot_keys(
+    placed: DataFrame, keys: Sequence[str], size: int, slices: int
+) -> DataFrame | None:
+    """Each hot key with the sorted places at which its next slice begins; None without hot keys.
 
-    Neither the sample nor the cuts grow with the data, only with the number of partitions.
+    A slice has about `size / slices` rows. The sample and the cuts are in proportion to `slices`,
+    whatever the size of the data, so the cuts can be broadcast.
     """
-    slices = SLICES_PER_PARTITION * shuffle_partitions(placed.sparkSession)
-    slice_rows = max(MIN_SLICE_ROWS, size / slices)
-    if size <= 2 * slice_rows:
+    if slices <= 2:
         return None
-    rank = F.row_number().over(Window.partitionBy(f"{_PLACE}.key").orderBy(_PLACE))
-    cuts = (
-        placed.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(_PLACE))
+    cuts, hot_keys = materialize_sized(
+        placed.sample(min(1.0, SAMPLES_PER_SLICE * slices / size), seed=0)
         .withColumn("_rank", rank)
         .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
-        .select(F.to_json(_PLACE))
-        .collect()
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(_PLACE)).alias(_CUTS))
     )
-    if not cuts:
-        return None
-    listed = F.lit(f"[{','.join(cut for (cut,) in cuts)}]")
-    return F.sort_array(F.from_json(listed, ArrayType(placed.schema[_PLACE].dataType)))
-
-
-def _count_up_to(cuts: Column, place: Column) -> Column:
-    """How many of the sorted `cuts` are at or before `place`, by binary search."""
-    bits = F.sequence(F.length(F.bin(F.size(cuts))) - 1, F.lit(0))
+    return F.broadcast(cuts) if hot_keys else None
 
-    def advance(passed: Column, bit: Column) -> Column:
-        further = passed + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(cuts, further - 1) <= place, further).otherwise(passed)
 
-    return F.aggregate(bits, F.lit(0), advance)
-
-
-def _earlier_slices(
-    sliced: DataFrame, keys: Sequence[str], cuts: Column, folds: Mapping[str, Fold]
-) -> DataFrame:
-    """One row for each slice of a hot key, with the folds over the slices before it."""
-    key_before, key_after = (F.get(cuts, F.col(_SLICE) + step)["key"] for step in (-1, 0))
-    key = F.col(_PLACE)["key"]
-    summaries = (
-        sliced.where((key == key_before) | (key == key_after))
-        .groupBy(*keys, _SLICE)
-        .agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
-    )
-    return _fold(summaries, keys, [_SLICE], folds, include_current=False)
+def _with_slice(rows: DataFrame, slices: int) -> DataFrame:
+    """Number each row's slice by the cuts at or before its place, with a binary search."""
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(slices.bit_length())):
+        further = F.col(_SLICE) + (1 << bit)
+        is_past_cut = F.get(_CUTS, further - 1) <= F.col(_PLACE)
+        rows = rows.withColumn(_SLICE, F.when(is_past_cut, further).otherwise(F.col(_SLICE)))
+    return rows.drop(_PLACE, _CUTS)
 
 
 def _column(column: Column | str) -> Column:

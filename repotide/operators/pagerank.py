@@ -33,7 +33,7 @@ def pagerank(
 ) -> DataFrame:
     """The `score` of each `node` of the edges (`source`, `target`, `weight`). Scores sum to 1.
 
-    The relative error of every score is at most a few times `tolerance`.
+    The steps end when the next would change no score by more than `tolerance` of its value.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -48,11 +48,12 @@ def pagerank(
     is_node = F.col("relay") == 0
     state = links.where(F.col("keep") > 0).select(*_VERTEX, F.lit(0.0), is_node.cast("double"))
     estimate = F.when(is_node, F.col("score") + F.col("residual"))
+    error = F.abs("residual") / F.greatest("score", F.lit(1.0))
     for _ in range(MAX_CYCLES):
         with overridden(spark, fixed_plan):
             steps = materialize(_spread(state.toDF(*_VERTEX, "score", "residual_0"), links))
             state = steps.select(*_VERTEX, *_extrapolate(steps))
-            worst, total = state.agg(F.max(F.abs("residual")), F.sum(estimate)).first()
+            worst, total = state.agg(F.max(error), F.sum(estimate)).first()
         if worst is None or worst <= tolerance:
             return state.where(is_node).select("node", (estimate / F.lit(total)).alias("score"))
     raise ArithmeticError(f"PageRank did not reach the tolerance {tolerance}")

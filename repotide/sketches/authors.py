@@ -9,6 +9,8 @@ from repotide.functions.commits import COMMITTER_DATE, author_address, distinct_
 from repotide.functions.times import calendar_periods, utc_day
 from repotide.plans.lineage import materialize
 from repotide.sinks.keyed_table import KeyedTable
+from repotide.sources.schemas import COMMITS
+from repotide.sources.tables import read_batch
 
 # 2^14 registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -22,6 +24,11 @@ def sketch_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/author_sketches", schema, _KEY)
 
 
+def run_author_sketches(spark: SparkSession, commits: str, output: str) -> None:
+    """Merge the authors of stored commits into one sketch per day and extension."""
+    add_commits(sketch_table(spark, output), read_batch(spark, commits, COMMITS))
+
+
 def add_commits(table: KeyedTable, commits: DataFrame) -> None:
     """Merge the authors of `commits` into `table`. Adding commits again changes nothing."""
     changes = commits.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.commits import file_extension
 from repotide.functions.counts import churn
-from repotide.functions.json_values import json_instant, with_json
+from repotide.functions.json_values import with_json
 from repotide.functions.times import utc_day
 
 # The rank of an estimate is off by at most one in this many values.
@@ -35,10 +35,11 @@ def change_sizes(commits: DataFrame) -> DataFrame:
 
 def feed_lags(feed: DataFrame) -> DataFrame:
     """Per day of arrival and event routing key, the milliseconds from creation to arrival."""
-    events = with_json(feed.where(F.col("routing_key").startswith(EVENT_KEY_PREFIX)))
-    lag = F.unix_millis("arrived_at") - F.unix_millis(json_instant("created_at"))
+    events = feed.where(F.col("routing_key").startswith(EVENT_KEY_PREFIX))
+    lag = F.unix_millis("arrived_at") - F.unix_millis("json.created_at")
     return (
-        events.withColumn("lag", lag)
+        with_json(events, "created_at timestamp")
+        .withColumn("lag", lag)
         .groupBy(utc_day("arrived_at").alias("arrival_day"), "routing_key")
         .agg(
             F.count("lag").alias("records"),

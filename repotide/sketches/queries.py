@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotide.plans.lineage import work_folder
 from repotide.sketches import authors, frequent, quantiles, similar
-from repotide.sources.tables import read_table
+from repotide.sources.tables import read_table, table_path
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct authors per extension by day, week and all time, from stored daily sketches."""
-    table = authors.sketch_table(spark, work_folder(spark, "authors"))
-    authors.add_commits(table, read_table(spark, data_dir, "commits"))
-    return authors.estimate_authors(table.read())
+    output = work_folder(spark, "authors")
+    authors.run_author_sketches(spark, table_path(data_dir, "commits"), output)
+    return authors.estimate_authors(authors.sketch_table(spark, output).read())
 
 
 def approx_change_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

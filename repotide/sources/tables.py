@@ -16,9 +16,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def read_batch(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """All rows of the Parquet file or folder `path`, which may be the output of another job."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the input tables, with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    return read_batch(spark, table_path(data_dir, table), TABLES[table])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

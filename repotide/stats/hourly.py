@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from repotide.functions.commits import COMMITTER_DATE
 from repotide.functions.times import hour_bucket
 from repotide.sinks.keyed_table import KeyedTable
-from repotide.sources.schemas import FILES_EDITED
+from repotide.sources.schemas import COMMITS, FILES_EDITED
+from repotide.sources.tables import read_batch
 from repotide.stats.totals import TOTALS, commit_hours, extension_rows, long_totals, nest, unnest
 
 HOUR_DOCUMENT = (
@@ -31,11 +32,10 @@ def hour_documents(totals: DataFrame) -> DataFrame:
     return nest(totals, ["hour_start"]).select(hour_bucket("hour_start").alias("hour_key"), "*")
 
 
-def backfill_hours(commits: DataFrame, output: str) -> DataFrame:
-    """Replace the documents of the hours that `commits` cover, and return the whole table."""
-    table = hour_table(commits.sparkSession, output)
-    table.upsert(hour_documents(hour_totals(commits)))
-    return table.read()
+def run_hour_backfill(spark: SparkSession, commits: str, output: str) -> None:
+    """Replace the statistics documents of the hours that stored commits cover."""
+    totals = hour_totals(read_batch(spark, commits, COMMITS))
+    hour_table(spark, output).upsert(hour_documents(totals))
 
 
 def refreshed_documents(table: KeyedTable, changed: DataFrame) -> DataFrame:

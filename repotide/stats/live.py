@@ -50,7 +50,7 @@ def run_commit_stats(
 ) -> None:
     """Append a JSON document to an index for every hour that changed in an interval."""
     stream = read_stream(spark, commits, COMMITS, options.files_per_batch)
-    table, index = hour_table(spark, output), stats_index(spark, output)
+    table, index = hour_table(spark, output), document_index(spark, output)
     steps = [
         stream_hourly_stats(stream, table, emit_every, index),
         _set_undated_aside(stream, output),
@@ -102,11 +102,6 @@ def processed_counter(commits: DataFrame, counters: Counters) -> Step:
     )
 
 
-def stats_index(spark: SparkSession, output: str) -> Dataset:
-    """The index `OUTPUT/index` of every document ever emitted."""
-    return document_index(spark, f"{output}/index")
-
-
 def newest_documents(index: Dataset) -> DataFrame:
     """The newest document of each hour in `index`."""
     documents = read_documents(index, INDEXED_DOCUMENT).drop("document")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repotide.indexing.documents import document_index
 from repotide.plans.lineage import work_folder
 from repotide.sources.tables import read_table, table_path
 from repotide.stats import changelog, collectors, hourly, live, trends
@@ -13,8 +14,9 @@ from repotide.streaming.runner import TO_THE_END, scratch_locations
 
 def hourly_commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill one statistics document per hour from the stored commits."""
-    commits = read_table(spark, data_dir, "commits")
-    return hourly.backfill_hours(commits, work_folder(spark, "backfill")).drop("hour_start")
+    output = work_folder(spark, "hour-backfill")
+    hourly.run_hour_backfill(spark, table_path(data_dir, "commits"), output)
+    return hourly.hour_table(spark, output).read().drop("hour_start")
 
 
 def commit_extension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def job_commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream commits into an index of hourly documents, and read each hour's newest."""
     output, checkpoint = scratch_locations(spark, "commit-stats")
     live.run_commit_stats(spark, table_path(data_dir, "commits"), output, checkpoint, TO_THE_END)
-    documents = live.newest_documents(live.stats_index(spark, output))
+    documents = live.newest_documents(document_index(spark, output))
     return documents.select("hour_start", "total_commits", "files_edited")
 
 

@@ -40,3 +40,61 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     for table in TABLES:
         pq.write_table(arrow_table(table, tables.get(table, [])), table_path(str(folder), table))
     return str(folder)
+
+
+def add_file(folder: Path, table: str, rows: Sequence[Mapping]) -> str:
+    """Deliver `rows` as one more file in the folder `folder/table`, and return that folder."""
+    target = folder / table
+    target.mkdir(parents=True, exist_ok=True)
+    name = f"{len(list(target.iterdir())):04d}.parquet"
+    # A running stream must not see the file half written.
+    pq.write_table(arrow_table(table, rows), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
+    return str(target)
+
+
+def commit(
+    record_id: int,
+    sha: str = "a",
+    arrived: float = 0,
+    dated: float | None = 0,
+    repo: str | None = "acme/app",
+    by: tuple[str | None, str | None] = ("Ann Lee", "ann@acme.example"),
+    **fields: object,
+) -> dict:
+    """A commit row, with its times in minutes after `START`."""
+    committer = {"name": by[0], "email": by[1], "date": None if dated is None else at(dated)}
+    return {
+        "record_id": record_id,
+        "arrived_at": at(arrived),
+        "sha": sha,
+        "url": repo and f"https://forge.example/repos/{repo}/commits/{sha}",
+        "commit": {"author": committer, "committer": committer},
+        **fields,
+    }
+
+
+def push(
+    push_id: int,
+    shas: Sequence[str] = (),
+    arrived: float = 0,
+    created: float = 0,
+    repo: str = "acme/app",
+    **payload: object,
+) -> dict:
+    """A push row, with its times in minutes after `START`."""
+    listed = {"size": len(shas), "commits": [{"sha": sha} for sha in shas]}
+    return {
+        "record_id": push_id,
+        "event_id": push_id,
+        "arrived_at": at(arrived),
+        "created_at": at(created),
+        "repo_id": 1,
+        "repo": {"name": repo},
+        "payload": {"push_id": push_id, **listed, **payload},
+    }
+
+
+def changed(filename: str, additions: int = 1, deletions: int = 0, status: str = "modified") -> dict:
+    """An entry of a commit's file list."""
+    return {"filename": filename, "status": status, "additions": additions, "deletions": deletions}
