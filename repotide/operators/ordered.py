@@ -13,6 +13,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from repotide.operators.grouping import union_all
 from repotide.operators.lookup import lookup
@@ -109,9 +110,10 @@ def as_of(
     """Add to each probe the folds over its key's events with `event_time relation probe_time`.
 
     Both sides are merged into one sequence and swept once, so the work is linear where a range
-    join would pair each probe with every event of its key. Null keys and times match nothing.
+    join would pair each probe with every event of its key. Times are timestamps or integers.
+    Null keys and times match nothing.
     """
-    inclusive, direction = relation.endswith("="), -1 if relation.startswith(">") else 1
+    inclusive, forward = relation.endswith("="), relation.startswith(">")
     marks = events.select(
         *keys,
         _column(event_time).alias("_time"),
@@ -121,7 +123,9 @@ def as_of(
     questions = probes.withColumns({"_time": _column(probe_time), "_is_probe": F.lit(True)})
     # The order among equals changes no result. Having one lets slices end among them.
     merged = union_all([questions, marks]).withColumn("_tie", F.monotonically_increasing_id())
-    order = [F.unix_micros("_time") * direction, F.col("_is_probe") == inclusive, "_tie"]
+    is_instant = isinstance(merged.schema["_time"].dataType, TimestampType)
+    time = F.unix_micros("_time") if is_instant else F.col("_time")
+    order = [F.bitwise_not(time) if forward else time, F.col("_is_probe") == inclusive, "_tie"]
     over_marks = {name: replace(fold, value=name) for name, fold in folds.items()}
     swept = running(merged, keys, order, over_marks)
     return swept.where("_is_probe").select(*probes.columns, *folds)

@@ -17,6 +17,7 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     percents: Mapping[str, int],
+    /,
     **counts: Column,
 ) -> DataFrame:
     """One row per key, with the additive aggregates `counts` and one column per percentage.

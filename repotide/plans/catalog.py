@@ -51,16 +51,17 @@ def defining_sql() -> dict[str, str]:
     for subject in SUBJECTS:
         folder = resources.files(f"repotide.{subject}") / "sql"
         for file in folder.iterdir() if folder.is_dir() else ():
-            statements[file.name.removesuffix(".sql")] = _with_views(file.read_text("utf-8"))
+            statements[file.name.removesuffix(".sql")] = with_views(file.read_text("utf-8"))
     return dict(sorted(statements.items()))
 
 
 def shared_view(name: str) -> str:
     """The statement of one of the views that several queries' SQL builds on."""
-    return _with_views((resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8"))
+    return with_views((resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8"))
 
 
-def _with_views(statement: str) -> str:
+def with_views(statement: str) -> str:
+    """`statement` with the shared views that its line `-- uses:` names."""
     uses = _USES.search(statement)
     if not uses:
         return statement

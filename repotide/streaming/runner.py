@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +34,7 @@ STREAM_DEFAULTS = {
 }
 
 
-class Mode(Enum):
+class Mode(StrEnum):
     """When a job ends."""
 
     # Never: look for new input at every interval.

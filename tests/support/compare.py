@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from repotide.plans.catalog import defining_sql
+from repotide.plans.catalog import defining_sql, with_views
 from repotide.sources.schemas import TABLES
 from repotide.sources.tables import table_path
 
@@ -21,13 +21,18 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted((_plain(row) for row in table.to_pylist()), key=_nulls_first)
 
 
-def sql_result(query: str, data_dir: str) -> pa.Table:
-    """What the defining SQL of `query` gives on the tables in `data_dir`."""
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB `statement`, which may use shared views, on a folder of tables."""
     with duckdb.connect() as database:
         database.execute("set TimeZone = 'UTC'")
         for table in TABLES:
             database.execute(f"create view {table} as from '{table_path(data_dir, table)}'")
-        return database.sql(defining_sql()[query]).to_arrow_table()
+        return database.sql(with_views(statement)).to_arrow_table()
+
+
+def sql_result(query: str, data_dir: str) -> pa.Table:
+    """What the defining SQL of `query` gives on the tables in `data_dir`."""
+    return run_sql(defining_sql()[query], data_dir)
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, query: str, data_dir: str) -> None:
