@@ -95,7 +95,9 @@ def run_deployment_outcomes(
             F.bool_or(F.col("outcome") == TIMEOUT).alias("timed_out"),
         )
         now = events.agg(F.max("created_at")).scalar()
-        table.upsert(_outcomes(started, results.read(), timeout, now), batch)
+        started = materialize(started)
+        recent = results.read().where(F.col("created_at") >= started.agg(F.min("started_at")).scalar())
+        table.upsert(_outcomes(started, recent, timeout, now), batch)
 
     def finish() -> None:
         table.upsert(table.read().where(is_pending).withColumn("outcome", F.lit(TIMEOUT)))

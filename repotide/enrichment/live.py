@@ -26,7 +26,7 @@ from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import COMMITS, PUSH_EVENTS
 from repotide.sources.tables import read_stream
 from repotide.stats.totals import TOTALS, TOTALS_SCHEMA, extension_rows
-from repotide.streaming.runner import RunOptions, Step, run_job, upsert_stream
+from repotide.streaming.runner import RunOptions, Step, run_job
 
 WITH_PUSH, WITHOUT_PUSH = "commits_with_push", "commits_without_push"
 
@@ -125,17 +125,13 @@ def run_push_hour_stats(
 ) -> None:
     """Keep totals per extension by the hour in which code was pushed rather than committed."""
     commit_stream, push_stream = _read_topics(spark, commits, pushes, options)
-    increments = Dataset(spark, f"{output}/increments", PUSH_HOUR_TOTALS)
-    seen = Visibility.live(lifetime)
+    seen, table = Visibility.live(lifetime), push_hour_table(spark, output)
 
     def publish(ready: DataFrame, in_view: DataFrame, batch: str) -> None:
-        increments.append(_push_hour_totals(ready, in_view, seen), batch)
+        table.add(_push_hour_totals(ready, in_view, seen), batch)
 
     changes = located_commits(commit_stream, *ARRIVAL_ORDER, "files")
-    join = PushJoin(changes, push_stream, seen, publish, checkpoint)
-    totals = increments.stream().groupBy(*PUSH_HOUR_KEY).agg(*sums("commits", *TOTALS))
-    summing = upsert_stream("totals", totals, push_hour_table(spark, output))
-    run_job([*join.stages, [summing]], checkpoint, options)
+    run_job(PushJoin(changes, push_stream, seen, publish, checkpoint).stages, checkpoint, options)
 
 
 def _read_topics(

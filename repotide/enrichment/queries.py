@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repotide.enrichment import enriched, listings, live, repair, reports
+from repotide.enrichment import enriched, listings, live, renames, repair, reports
 from repotide.enrichment.matching import Visibility, match_commits, minimize_commit, minimize_push
 from repotide.plans.lineage import work_folder
 from repotide.sources.tables import read_tables, table_path
@@ -81,6 +81,11 @@ def match_large_push_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.large_push_choices(*_minimal(spark, data_dir))
 
 
+def match_push_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pushes of commits that went unmatched because their repository was renamed."""
+    return renames.matches_across_renames(*read_tables(spark, data_dir, *_TABLES))
+
+
 def push_change_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every push's mirrored commits, and the files and lines that they change."""
     return listings.change_totals(*read_tables(spark, data_dir, *_TABLES))

@@ -83,3 +83,21 @@ def large_push_choices(commits: DataFrame, pushes: DataFrame) -> DataFrame:
         F.col("closest.push_id").alias("closest_push_id"),
         seconds_between("committed_at", "closest.created_at").alias("closest_gap_seconds"),
     )
+
+
+def guess_accuracy(matches: DataFrame, ancestry: DataFrame) -> DataFrame:
+    """Per repository, how the commits that were matched to a large push by time alone fare.
+
+    `ancestry` has the `push_id` of the large pushes whose history holds each commit. A guess is
+    `confirmed` if its push is among those, `contradicted` if only others are, else `unsupported`.
+    """
+    guesses = matches.where(F.col("match_kind") == "large").select(*COMMIT_KEY, "push.push_id")
+    for name, keys in (("in_own", [*COMMIT_KEY, "push_id"]), ("in_any", COMMIT_KEY)):
+        found = ancestry.select(*keys).distinct().withColumn(name, F.lit(True))
+        guesses = lookup(guesses, found, keys)
+    return guesses.groupBy("repo_name").agg(
+        F.count("*").alias("guessed"),
+        F.count("in_own").alias("confirmed"),
+        (F.count("in_any") - F.count("in_own")).alias("contradicted"),
+        (F.count("*") - F.count("in_any")).alias("unsupported"),
+    )

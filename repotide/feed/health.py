@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.feed.routing import OUTCOMES
+from repotide.feed.routing import OUTCOMES, is_published
 from repotide.functions.counts import or_zero
 from repotide.functions.times import exact_seconds_between, period_number, shift, utc_day
 from repotide.operators.ordered import with_previous
@@ -22,6 +22,26 @@ def route_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def rejection_reasons(records: DataFrame) -> DataFrame:
+    """The rejected ones among classified records of wired routes by fault, with an example."""
+    outcome, body = F.col("outcome"), F.ltrim("body", F.lit(" \t\r\n"))
+    reason = (
+        F.when(outcome == "oversize", "too_large")
+        .when((outcome == "invalid") & F.col("entity_id").isNull(), "no_identity")
+        .when(outcome == "invalid", "no_usable_time")
+        .when(body.startswith("{"), "broken_object")
+        .when(body != "", "not_an_object")
+        .otherwise("no_body")
+    )
+    rejected = records.where(~is_published())
+    return rejected.groupBy("topic", "outcome", reason.alias("reason")).agg(
+        F.count("*").alias("records"),
+        F.min("arrived_at").alias("first_seen"),
+        F.max("arrived_at").alias("last_seen"),
+        F.min("record_id").alias("example_record_id"),
+    )
+
+
 def outage_gaps(
     feed: DataFrame,
     silence: timedelta = timedelta(minutes=10),

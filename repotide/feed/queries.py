@@ -51,6 +51,12 @@ def feed_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.route_counts(classify_records(_feed(spark, data_dir), _routes(spark, data_dir)))
 
 
+def feed_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the mirror rejects records of each topic, since when, and an example of each fault."""
+    records = classify_routes(_feed(spark, data_dir), _routes(spark, data_dir))
+    return health.rejection_reasons(records)
+
+
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add records that were rejected only for the format of their time to their topics."""
     topics = Topics(spark, work_folder(spark, "replay"), _routes(spark, data_dir))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.activity.people import interactions
+from repotide.enrichment.matching import Visibility, match_commits, minimize_commit, minimize_push
+from repotide.enrichment.reports import guess_accuracy
 from repotide.graphs import communities, forks, history, people
+from repotide.plans.lineage import materialize
 from repotide.sources.tables import read_table, read_tables
 
 
@@ -14,6 +17,13 @@ def large_push_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.large_push_commits(*read_tables(spark, data_dir, "commits", "push_events"))
 
 
+def large_push_guess_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the parents of commits confirm enrichment's guess of a large push by time."""
+    commits, pushes = read_tables(spark, data_dir, "commits", "push_events")
+    matches = match_commits(minimize_commit(commits), minimize_push(pushes), Visibility())
+    return guess_accuracy(matches, materialize(history.large_push_commits(commits, pushes)))
+
+
 def commit_generation_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commit's depth in its repository's mirrored history."""
     return history.generation_numbers(read_table(spark, data_dir, "commits"))

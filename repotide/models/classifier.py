@@ -1,43 +1,38 @@
-"""Logistic regression on hashed tokens."""
+"""Logistic regression on the presence of tokens."""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.models.features import common_tokens, token_vectors
 from repotide.plans.lineage import materialize_counting, work_folder
 
-# The model has this many weights, whatever the size of the data.
-FEATURES = 1 << 16
+# Tokens seen in fewer examples say more about those examples than about their label.
+MIN_EXAMPLES = 3
 
 
-def predict_probability(
-    examples: DataFrame, targets: DataFrame, prior_strength: float = 1.0
-) -> DataFrame:
+def predict_probability(examples: DataFrame, targets: DataFrame, penalty: float = 0.3) -> DataFrame:
     """Replace the `tokens` of `targets` by the `probability` that their label is true.
 
     The model learns from the `tokens` and boolean `label` of `examples`; those without a label
-    are ignored. `prior_strength` is the precision of a normal prior on each weight, so it matters
-    less the more examples there are. Without examples of both labels, all get their smoothed rate.
+    are ignored. A firm L2 `penalty` on standardised features makes it converge in about a dozen
+    passes. Without examples of both labels or common tokens, all get the labels' smoothed rate.
     """
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
     label = F.col("label")
-    labelled = hashing.transform(examples.where(label.isNotNull()))
-    training, (positives, negatives) = materialize_counting(
-        labelled.select("features", label.cast("double").alias("label")), label == 1, label == 0
-    )
+    labelled = examples.where(label.isNotNull()).select("tokens", label.cast("double"))
+    training, (positives, negatives) = materialize_counting(labelled, label == 1, label == 0)
+    vocabulary = common_tokens(training, MIN_EXAMPLES)
     kept = targets.drop("tokens").columns
-    if not positives or not negatives:
+    if not (positives and negatives and vocabulary):
         rate = (positives + 1) / (positives + negatives + 2)
         return targets.select(*kept, F.lit(rate).alias("probability"))
 
     stored = work_folder(targets.sparkSession, "model")
-    LogisticRegression(
-        regParam=prior_strength / (positives + negatives), standardization=False, tol=1e-4
-    ).fit(training).save(stored)
+    regression = LogisticRegression(regParam=penalty, tol=1e-4)
+    regression.fit(token_vectors(training, vocabulary)).save(stored)
     # A freshly fitted model refers to its session, which cannot always be sent to tasks.
-    scored = LogisticRegressionModel.load(stored).transform(hashing.transform(targets))
+    scored = LogisticRegressionModel.load(stored).transform(token_vectors(targets, vocabulary))
     return scored.select(*kept, vector_to_array("probability")[1].alias("probability"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.commits import file_extension
 from repotide.functions.counts import sums
+from repotide.models.kmeans import assign_clusters
 from repotide.operators.deliveries import unique_commits
 from repotide.operators.lookup import lookup
 from repotide.plans.lineage import materialize
@@ -20,7 +20,7 @@ OWN_AXES, SHARED_AXES = 96, 32
 def cluster_repos(commits: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Each repository's `cluster`, and the exact `distance` of its profile from that one's mean."""
     profiles = materialize(_profiles(commits))
-    members = _assign_clusters(profiles, clusters, seed)
+    members = assign_clusters(_points(profiles), clusters, seed, "euclidean")
     shares = lookup(profiles, members, ["repo_name"])
 
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
@@ -58,7 +58,8 @@ def _profiles(commits: DataFrame) -> DataFrame:
     return lookup(counts, files, ["repo_name"]).withColumn("share", share).drop("count")
 
 
-def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _points(profiles: DataFrame) -> DataFrame:
+    """Each repository's profile as the vector `features`."""
     spread = profiles.groupBy("extension").count().orderBy(F.desc("count"), "extension")
     widespread = [row.extension for row in spread.take(OWN_AXES)]
     position = F.array_position(F.lit(widespread).cast("array<string>"), F.col("extension"))
@@ -68,17 +69,10 @@ def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
         F.sequence(F.lit(0), F.lit(OWN_AXES + SHARED_AXES - 1)),
         lambda index: F.coalesce(F.col("shares")[index], F.lit(0.0)),
     )
-    points = materialize(
+    return (
         profiles.groupBy("repo_name", axis.cast("int").alias("axis"))
         .agg(*sums("share"))
         .groupBy("repo_name")
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
         .select("repo_name", array_to_vector(coordinates).alias("features"))
     )
-    # KMeans fails unless its start finds k distinct points. Among few, that can take k steps.
-    distinct = points.select(F.xxhash64("features")).distinct().count()
-    if distinct < 2:
-        return points.select("repo_name", F.lit(0).alias("cluster"))
-    steps = clusters if distinct < 8 * clusters else 2
-    means = KMeans(k=min(clusters, distinct), initSteps=steps, seed=seed, predictionCol="cluster")
-    return materialize(means.fit(points).transform(points).select("repo_name", "cluster"))

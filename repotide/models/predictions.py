@@ -43,7 +43,7 @@ def bot_commits(commits: DataFrame, cutoff: datetime) -> DataFrame:
     is_bot, is_past = F.col("author.type") == "Bot", F.col("arrived_at") < cutoff
     examples = commits.where(is_past).select(tokens, is_bot.alias("label"))
     targets = commits.where(~is_past).select("record_id", "sha", is_bot.alias("is_bot"), tokens)
-    return predict_probability(examples, targets, prior_strength=5)
+    return predict_probability(examples, targets)
 
 
 def merged_pull_requests(events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -82,7 +82,7 @@ def _predict_at_opening(
 
     examples = labelled(events.where(F.col("created_at") < cutoff))
     targets = labelled(events).where(F.col("opened_at") >= cutoff).drop("opened_at")
-    return predict_probability(examples, targets, prior_strength=3)
+    return predict_probability(examples, targets)
 
 
 def _folder_depth(filename: Column) -> Column:

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.session import is_local
 from repotide.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="repotide-"))
     return context.getCheckpointDir()

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from repotide.functions.counts import sums
 from repotide.operators.grouping import last_per_key, union_all
 from repotide.operators.lookup import lookup
+from repotide.plans.lineage import materialize
 from repotide.sinks.dataset import Dataset
 
 SMALL_TABLE_BYTES = 64 << 20
@@ -95,6 +97,12 @@ class KeyedTable:
             # The previous snapshot stays, for readers that are still busy with it.
             self._store.discard_own_batches(before=live[0].name)
 
+    def add(self, increments: DataFrame, batch: str) -> None:
+        """Add the numbers of `increments` to those stored under their keys, once per `batch`."""
+        increments = materialize(increments)
+        both = increments.unionByName(self.rows_matching(increments.select(*self.keys)))
+        self.upsert(both.groupBy(*self.keys).agg(*sums(*both.drop(*self.keys).columns)), batch)
+
     def _versions(self) -> list[_Version]:
         parts = (name.split("-", 2) for name in self._store.batches())
         return [_Version(int(number), kind, batch) for number, kind, batch in parts]

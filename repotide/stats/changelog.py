@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.events import ARRIVAL_ORDER
-from repotide.functions.times import hour_bucket, period_start
+from repotide.functions.times import HOUR, hour_bucket, period_start, seconds_between, shift, utc_day
 from repotide.operators.ordered import running, total
+from repotide.operators.percentiles import exact_percentiles
 from repotide.stats.totals import TOTALS, commit_hours, long_totals, nest
 
 SNAPSHOT_INTERVAL = timedelta(minutes=5)
@@ -59,3 +60,16 @@ def snapshots(commits: DataFrame, interval: timedelta = SNAPSHOT_INTERVAL) -> Da
     repeated = cumulative.withColumn("snapshot", F.explode(F.sequence("snapshot", "until")))
     window_start = F.max("window_start").alias("window_start")
     return nest(repeated, ["hour_start", "snapshot"], window_start).drop("snapshot")
+
+
+def settling_times(commits: DataFrame) -> DataFrame:
+    """Per day, how long after the end of their hour half, most and all of its commits had arrived.
+
+    This tells how long hours must stay open, and when their statistics can be trusted.
+    """
+    delay = F.greatest(seconds_between(shift("hour_start", HOUR), "arrived_at"), F.lit(0))
+    delays = commit_hours(commits, "arrived_at").select(
+        utc_day("hour_start").alias("commit_day"), delay.alias("delay")
+    )
+    percents = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99, "max_seconds": 100}
+    return exact_percentiles(delays, ["commit_day"], "delay", percents, commits=F.count("*"))

@@ -1,7 +1,7 @@
 """Streaming jobs that keep the hourly statistics current.
 
-The totals are a streaming aggregate without a watermark: a commit of any age reopens its hour.
-Its state grows with hours times extensions, not with commits.
+The documents come from a streaming aggregate without a watermark: a commit of any age reopens its
+hour. Its state grows with hours times extensions, not with commits.
 """
 
 from __future__ import annotations
@@ -27,14 +27,7 @@ from repotide.stats.changelog import SNAPSHOT_INTERVAL
 from repotide.stats.hourly import HOUR_DOCUMENT, hour_table, hour_totals, refreshed_documents
 from repotide.stats.totals import TOTALS_SCHEMA, is_dated, long_totals
 from repotide.streaming.deduplication import first_deliveries
-from repotide.streaming.runner import (
-    RunOptions,
-    Step,
-    count_stream,
-    publish_stream,
-    run_job,
-    upsert_stream,
-)
+from repotide.streaming.runner import RunOptions, Step, count_stream, publish_stream, run_job
 
 # `emission` numbers the job's intervals, so an hour's newest document has the highest.
 INDEXED_DOCUMENT = f"{HOUR_DOCUMENT}, emission bigint, emitted_at timestamp"
@@ -127,13 +120,12 @@ def run_distinct_commit_stats(
     first = first_deliveries(
         stream.select("sha", *ARRIVAL_ORDER, hour, "files"), ["sha"], ARRIVAL_ORDER
     )
-    distinct = Dataset(spark, f"{output}/distinct_commits", first.schema)
-    totals = long_totals(distinct.stream().dropna(subset="hour_start"), ["hour_start"])
-    stages = [
-        [publish_stream("distinct_commits", first, distinct)],
-        [upsert_stream("totals", totals, distinct_commit_totals(spark, output))],
-    ]
-    run_job(stages, checkpoint, options)
+    table = distinct_commit_totals(spark, output)
+
+    def add(new: DataFrame, batch: str) -> None:
+        table.add(long_totals(new, ["hour_start"]), batch)
+
+    run_job([[Step("totals", first.dropna(subset="hour_start"), add)]], checkpoint, options)
 
 
 def closing_hour_totals(spark: SparkSession, output: str) -> KeyedTable:
@@ -156,23 +148,27 @@ def run_closing_commit_stats(
     """Keep hourly statistics that close each hour some time after its end.
 
     A commit is late by its own arrival time alone. A watermark would not do: one commit dated in
-    the future would close every hour, and the result would depend on batch boundaries.
+    the future would close every hour, and the result would depend on batch boundaries. No hour is
+    held in streaming state; each batch's sums are added to the table.
     """
     stream = read_stream(spark, commits, COMMITS, options.files_per_batch).where(is_dated())
-    hour = period_start(COMMITTER_DATE, HOUR)
-    is_late = F.col("arrived_at") >= shift(hour, HOUR + grace)
+    stream = stream.withColumn("hour_start", period_start(COMMITTER_DATE, HOUR))
+    is_late = F.col("arrived_at") >= shift("hour_start", HOUR + grace)
     on_time = {
         "total_commits": F.lit(1),
         "file_count": length_of("files.additions"),
         "additions": sum_of("files.additions"),
         "deletions": sum_of("files.deletions"),
     }
-    totals = stream.groupBy(hour.alias("hour_start")).agg(
-        *[or_zero(F.sum(F.when(~is_late, value))).alias(name) for name, value in on_time.items()],
-        F.count_if(is_late).alias("late_commits"),
-    )
+    counts = [or_zero(F.sum(F.when(~is_late, n))).alias(name) for name, n in on_time.items()]
+    counts.append(F.count_if(is_late).alias("late_commits"))
+    table = closing_hour_totals(spark, output)
+
+    def add(new: DataFrame, batch: str) -> None:
+        table.add(new.groupBy("hour_start").agg(*counts), batch)
+
     steps = [
-        upsert_stream("totals", totals, closing_hour_totals(spark, output)),
+        Step("totals", stream.select("hour_start", "arrived_at", "files"), add),
         publish_stream("late", stream.where(is_late), Dataset(spark, f"{output}/late", COMMITS)),
     ]
     run_job([steps], checkpoint, options)

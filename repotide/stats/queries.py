@@ -34,6 +34,11 @@ def snapshot_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.snapshots(read_table(spark, data_dir, "commits"))
 
 
+def hour_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the end of an hour its commits keep arriving, per day."""
+    return changelog.settling_times(read_table(spark, data_dir, "commits"))
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the collectors' documents to the newest one per collector and hour."""
     updates = read_table(spark, data_dir, "stats_updates")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from repotide.plans.lineage import materialize, temporary_tables, work_folder
-from repotide.session import overridden, unset
+from repotide.session import is_local, overridden, unset
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
@@ -162,8 +162,11 @@ def _start(step: Step, checkpoint: str, options: RunOptions) -> StreamingQuery:
         with adaptive, temporary_tables():
             step.write(rows, f"{number:010d}")
 
-    spark = step.rows.sparkSession
-    with overridden(spark, unset(spark, STREAM_DEFAULTS)):
+    spark, defaults = step.rows.sparkSession, dict(STREAM_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with overridden(spark, unset(spark, defaults)):
         return (
             step.rows.writeStream.outputMode("update")
             .foreachBatch(write)

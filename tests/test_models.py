@@ -140,7 +140,7 @@ def test_topics_separate_two_vocabularies_and_follow_them_by_week(spark):
     fixes = ["fix", "crash", "leak", "race", "overflow"]
     docs = ["document", "guide", "readme", "typo", "example"]
     themes_by_week = [3 * [fixes] + [docs], [fixes] + 3 * [docs]]
-    rows = [commit(0, "no message"), commit(1, "no date", dated=None)]
+    rows = [commit(0, "no message", dated=-1), commit(1, "no date", dated=None)]
     for week, themes in enumerate(themes_by_week):
         for theme in themes:
             for left_out in theme:
@@ -148,7 +148,8 @@ def test_topics_separate_two_vocabularies_and_follow_them_by_week(spark):
                 row["commit"]["message"] = "The " + " ".join(w for w in theme if w != left_out)
                 rows.append(row)
 
-    topics = rows_of(weekly_topics(frame(spark, "commits", rows), topics=2, terms=5))
+    wordless, *topics = rows_of(weekly_topics(frame(spark, "commits", rows), topics=2, terms=5))
+    assert wordless == (at(days=-7).date(), None, None, 1, 1.0)
     shares = {(week, frozenset(terms.split())): share for week, _, terms, _, share in topics}
     first, second = at().date(), at(days=7).date()
     assert shares == {
