@@ -102,4 +102,4 @@ def closed_by_commits(commits: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def _closings(issues: DataFrame) -> DataFrame:
-    return issues.where(F.col("action") == "closed").select(ISSUE, "created_at")
+    return issues.where(F.col("action") == "closed").select(ISSUE, "created_at").distinct()

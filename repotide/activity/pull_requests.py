@@ -32,7 +32,8 @@ PULL_REQUEST_STATE = """
 def review_times(pulls: DataFrame, comments: DataFrame) -> DataFrame:
     """Per repository, exact percentiles of the seconds to a first review and to the merge."""
     opened = opened_threads(pulls, PULL)
-    merges = since_opening(pulls.where(is_merge()).select(PULL, "created_at"), opened, PULL)
+    merge_events = pulls.where(is_merge()).select(PULL, "created_at").distinct()
+    merges = since_opening(merge_events, opened, PULL)
     reviews = replies(comments, "PullRequestReviewCommentEvent", opened, PULL)
     times = (
         opened.join(merges.groupBy(PULL).agg(F.min("seconds").alias("merge")), PULL, "left")

@@ -121,7 +121,7 @@ def with_listing_push(commits: DataFrame, pushes: DataFrame, seen: Visibility) -
 def with_large_push(commits: DataFrame, pushes: DataFrame, seen: Visibility) -> DataFrame:
     """Add `large`: the first-arrived large push in view that was created after `open_since`."""
     if seen.before is not None:
-        return search_large_pushes(commits, pushes, seen, "open_since")
+        return search_large_pushes(commits, pushes, seen)
     commits, is_open = materialize(commits), F.col("open_since").isNotNull()
     large, first = large_pushes(pushes), {"large": lowest(push_by_arrival())}
     matched = as_of(
@@ -131,7 +131,7 @@ def with_large_push(commits: DataFrame, pushes: DataFrame, seen: Visibility) ->
 
 
 def search_large_pushes(
-    commits: DataFrame, pushes: DataFrame, seen: Visibility, since: str, last_arrived: bool = False
+    commits: DataFrame, pushes: DataFrame, seen: Visibility, last_arrived: bool = False
 ) -> DataFrame:
     """`with_large_push` where pushes expire, which bounds both their arrival and their creation.
 
@@ -153,7 +153,7 @@ def search_large_pushes(
             "period": period_number(until, view),
             "after": shift("arrived_at", -seen.before),
             "until": until,
-            "above": F.col(since),
+            "above": F.col("open_since"),
         }
     )
     found = best_in_range(

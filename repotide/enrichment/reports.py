@@ -46,10 +46,12 @@ def lifetime_sweep(
     last = {"listed_at": highest("arrived_at")}
     listed = as_of(commits, listings(pushes), COMMIT_KEY, "arrived_at", "<=", "arrived_at", last)
     longest = Visibility.live(timedelta(minutes=max(minutes)))
-    searched = search_large_pushes(listed, pushes, longest, "committed_at", last_arrived=True)
+    is_settled = F.col("on_site") | (F.col("listed_at") > _expiry(min(minutes)))
+    listed = listed.withColumn("open_since", F.when(is_settled, None).otherwise(F.col("committed_at")))
+    searched = search_large_pushes(listed, pushes, longest, last_arrived=True)
 
     def outcome_counts(lifetime: int) -> Column:
-        expiry = shift("arrived_at", -timedelta(minutes=lifetime))
+        expiry = _expiry(lifetime)
         outcome = (
             F.when(F.col("repo_name").isNull(), "no_repo")
             .when(F.col("listed_at") > expiry, "by_sha")
@@ -65,6 +67,10 @@ def lifetime_sweep(
     return searched.agg(sweep.alias("sweep")).select(F.inline("sweep"))
 
 
+def _expiry(minutes: int) -> Column:
+    return shift("arrived_at", -timedelta(minutes=minutes))
+
+
 def large_push_choices(commits: DataFrame, pushes: DataFrame) -> DataFrame:
     """For minimal commits that no push lists: the first-arrived and the closest large push."""
     listed = listings(pushes).select(*COMMIT_KEY).distinct()
