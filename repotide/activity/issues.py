@@ -14,6 +14,7 @@ from repotide.operators.deliveries import unique_commits
 from repotide.operators.grouping import first_per_key, last_per_key
 from repotide.operators.lookup import lookup
 from repotide.operators.ordered import as_of, lowest
+from repotide.plans.lineage import materialize
 
 ISSUE = "issue_id"
 
@@ -94,7 +95,7 @@ def closed_by_commits(commits: DataFrame, issues: DataFrame) -> DataFrame:
     citing = unique_commits(commits, COMMITTER_DATE, F.array_distinct(cited).alias("cited"))
     citations = citing.select("repo_name", "sha", "date", F.explode("cited").alias("number"))
     ids = issues.groupBy("repo_name", "number").agg(F.min(ISSUE).alias(ISSUE))
-    linked = lookup(citations, ids, ["repo_name", "number"])
+    linked = materialize(lookup(citations, ids, ["repo_name", "number"]))
     closing = {"closed_at": lowest("created_at")}
     return as_of(linked, _closings(issues), [ISSUE], "created_at", ">=", "date", closing).select(
         "repo_name", "sha", F.col("number").alias("issue_number"), ISSUE, "closed_at"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from repotide.enrichment.matching import Visibility, match_commits, minimize_commit, minimize_push
 from repotide.functions.commits import SiteCommitter, repo_key
 from repotide.operators.grouping import union_all
+from repotide.plans.lineage import materialize
 from repotide.sinks.dataset import Dataset, write_together
 from repotide.sources.schemas import COMMITS, PUSH_EVENTS
 from repotide.sources.tables import read_batch
@@ -37,7 +38,9 @@ def enrich(
 
     Matching works on a few narrow columns. The wide rows move once, on their unique record id.
     """
-    matches = match_commits(minimize_commit(commits, site), pushes, seen)
+    minimal = minimize_commit(commits, site)
+    # Where pushes expire, matching reads its commits several times.
+    matches = match_commits(minimal if seen.before is None else materialize(minimal), pushes, seen)
     additions = matches.select("record_id", "repo_name", "match_kind", "push")
     return commits.join(additions, "record_id", "left")
 

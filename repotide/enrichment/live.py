@@ -20,6 +20,7 @@ from repotide.functions.counts import sums
 from repotide.functions.events import ARRIVAL_ORDER
 from repotide.functions.times import HOUR, exact_seconds_between, period_start
 from repotide.operators.deliveries import located_commits
+from repotide.plans.lineage import materialize
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
@@ -145,7 +146,7 @@ def _read_topics(
 
 def _with_awaited_push(commits: DataFrame, pushes: DataFrame, seen: Visibility) -> DataFrame:
     delay = exact_seconds_between("arrived_at", "listing.arrived_at")
-    matches = with_listing_push(minimize_commit(commits), pushes, seen).select(
+    matches = with_listing_push(materialize(minimize_commit(commits)), pushes, seen).select(
         "record_id",
         "repo_name",
         "listing.push_id",
@@ -157,7 +158,7 @@ def _with_awaited_push(commits: DataFrame, pushes: DataFrame, seen: Visibility)
 
 def _push_hour_totals(commits: DataFrame, pushes: DataFrame, seen: Visibility) -> DataFrame:
     hours = (
-        with_listing_push(commits.drop("files"), pushes, seen)
+        with_listing_push(materialize(commits.drop("files")), pushes, seen)
         .where(F.col("listing").isNotNull())
         .select("record_id", period_start("listing.created_at", HOUR).alias("push_hour"))
     )

@@ -20,6 +20,7 @@ from repotide.functions.times import HOUR, period_start, seconds_between, shift
 from repotide.operators.deliveries import COMMIT_KEY
 from repotide.operators.lookup import lookup
 from repotide.operators.ordered import as_of, highest, lowest, running, total
+from repotide.plans.lineage import materialize
 
 SWEPT_MINUTES = (5, 15, 60, 360, 1440)
 
@@ -74,7 +75,7 @@ def _expiry(minutes: int) -> Column:
 def large_push_choices(commits: DataFrame, pushes: DataFrame) -> DataFrame:
     """For minimal commits that no push lists: the first-arrived and the closest large push."""
     listed = listings(pushes).select(*COMMIT_KEY).distinct()
-    unlisted = lookup(commits.where(F.col("repo_name").isNotNull()), listed, COMMIT_KEY, "anti")
+    unlisted = materialize(lookup(commits.dropna(subset="repo_name"), listed, COMMIT_KEY, "anti"))
     choices = {
         "first": lowest(push_by_arrival()),
         "closest": lowest(F.struct("created_at", *ARRIVAL_ORDER, "push_id")),

@@ -12,7 +12,7 @@ COMMITTER_DATE = "commit.committer.date"
 
 # The owner and name in a commit's url, a file's extension, and the name used when it has none.
 REPOSITORY_PATTERN = r"repos/([^/]*/[^/]*)"
-EXTENSION_PATTERN = r"\.([0-9a-z]+)\z"
+EXTENSION_PATTERN = r"\A[0-9a-z]+\z"
 UNKNOWN_EXTENSION = "unknown"
 
 # The file statuses that statistics count. Files with any other status only add their lines.
@@ -55,8 +55,9 @@ def author_address() -> Column:
 
 def file_extension(filename: Column | str) -> Column:
     """What follows the last dot if that is lower-case letters and digits, else `unknown`."""
-    found = F.regexp_extract(filename, EXTENSION_PATTERN, 1)
-    return F.coalesce(F.nullif(found, F.lit("")), F.lit(UNKNOWN_EXTENSION))
+    ending = F.substring_index(filename, ".", -1)
+    has_dot = F.octet_length(ending) < F.octet_length(filename)
+    return F.when(has_dot & ending.rlike(EXTENSION_PATTERN), ending).otherwise(UNKNOWN_EXTENSION)
 
 
 def distinct_extensions(filenames: Column | str = "files.filename") -> Column:

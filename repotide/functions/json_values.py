@@ -9,7 +9,6 @@ which knows the JSON type of every value but takes about ten times as long.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +67,7 @@ def with_json(
     quick = f"get(parsed.{_MARK}, 0)"
     is_right = f"""
         parsed.fault is null and get(parsed.{_MARK}, 1).{_MARK}
-        and exists({_texts(quick, written)}, text -> text rlike r'{_MAYBE_NOT_TEXT}') is not true
+        and {_is_doubtful(quick, written)} is not true
     """
     exact = f"""
         get(transform(array(try_parse_json(_marked)), tree -> if(
@@ -120,20 +119,14 @@ def _converted(value: str, written: DataType, declared: DataType) -> str:
     return _exact_value(value, "$", declared)
 
 
-def _texts(value: str, data_type: DataType) -> str:
-    """SQL for a list of all strings at any depth of `value`."""
-
-    def lists(part: str, part_type: DataType) -> Iterator[str]:
-        if isinstance(part_type, StringType):
-            yield f"array({part})"
-        elif isinstance(part_type, StructType):
-            for field in part_type:
-                yield from lists(f"{part}.`{field.name}`", field.dataType)
-        elif isinstance(part_type, ArrayType):
-            items = f"transform({part}, item -> {_texts('item', part_type.elementType)})"
-            yield f"coalesce(flatten({items}), array())"
-
-    return f"concat({', '.join(['array(string(null))', *lists(value, data_type)])})"
+def _is_doubtful(value: str, data_type: DataType) -> str:
+    """SQL for whether any string inside `value` may have been made from something else."""
+    if isinstance(data_type, StructType):
+        fields = (_is_doubtful(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+        return f"({' or '.join(fields)})"
+    if isinstance(data_type, ArrayType):
+        return f"exists({value}, item -> {_is_doubtful('item', data_type.elementType)})"
+    return f"{value} rlike r'{_MAYBE_NOT_TEXT}'" if isinstance(data_type, StringType) else "false"
 
 
 def _exact_value(source: str, path: str, data_type: DataType) -> str:

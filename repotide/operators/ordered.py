@@ -8,7 +8,7 @@ one leading row that stands for all earlier slices. The rows themselves are shuf
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,23 +71,8 @@ def running(
 
     table, size = materialize_sized(rows)
     values = table.withColumns({name: _column(fold.value) for name, fold in folds.items()})
-    steps = [_column(column).alias(f"order_{index}") for index, column in enumerate(order)]
-    placed = values.withColumn(_PLACE, F.struct(*steps))
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), size // MIN_SLICE_ROWS)
-    cuts = _cuts_in_hot_keys(placed, keys, size, slices)
-    if cuts is None:
-        return _fold(values, keys, order, folds, include_current)
-
-    summaries = (
-        _with_slice(lookup(placed, cuts, keys, "inner"), slices)
-        .groupBy(*keys, _SLICE)
-        .agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
-    )
-    leading = _fold(summaries, keys, [_SLICE], folds, include_current=False)
-    sliced = _with_slice(lookup(placed, cuts, keys), slices).withColumn(_IS_ROW, F.lit(True))
-    both = union_all([sliced, leading])
-    folded = _fold(both, [*keys, _SLICE], [_IS_ROW, *order], folds, include_current)
-    return folded.where(_IS_ROW).drop(_SLICE, _IS_ROW)
+    apply = _fold if size <= 2 * MIN_SLICE_ROWS else _fold_in_slices
+    return apply(values, keys, order, folds, include_current)
 
 
 def with_previous(
@@ -111,7 +96,8 @@ def as_of(
 
     Both sides are merged into one sequence and swept once, so the work is linear where a range
     join would pair each probe with every event of its key. Times are timestamps or integers.
-    Null keys and times match nothing.
+    Null keys and times match nothing. Both sides are read up to three times, so a costly one
+    should be stored first.
     """
     inclusive, forward = relation.endswith("="), relation.startswith(">")
     marks = events.select(
@@ -121,13 +107,11 @@ def as_of(
         *[_column(fold.value).alias(name) for name, fold in folds.items()],
     ).dropna(subset=[*keys, "_time"])
     questions = probes.withColumns({"_time": _column(probe_time), "_is_probe": F.lit(True)})
-    # The order among equals changes no result. Having one lets slices end among them.
-    merged = union_all([questions, marks]).withColumn("_tie", F.monotonically_increasing_id())
+    merged = union_all([questions, marks])
     is_instant = isinstance(merged.schema["_time"].dataType, TimestampType)
     time = F.unix_micros("_time") if is_instant else F.col("_time")
-    order = [F.bitwise_not(time) if forward else time, F.col("_is_probe") == inclusive, "_tie"]
-    over_marks = {name: replace(fold, value=name) for name, fold in folds.items()}
-    swept = running(merged, keys, order, over_marks)
+    order = [F.bitwise_not(time) if forward else time, F.col("_is_probe") == inclusive]
+    swept = _fold_in_slices(merged, keys, order, folds, include_current=True)
     return swept.where("_is_probe").select(*probes.columns, *folds)
 
 
@@ -146,19 +130,50 @@ def _fold(
     )
 
 
+def _fold_in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    folds: Mapping[str, Fold],
+    include_current: bool,
+) -> DataFrame:
+    """`_fold`, with every hot key spread over many tasks."""
+    steps = [_column(column).alias(f"order_{index}") for index, column in enumerate(order)]
+    # The hash lets a slice end among rows that are equal in `order`.
+    place = F.struct(*steps, F.xxhash64(*rows.columns).alias("tie")).alias(_PLACE)
+    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    cuts = _cuts_in_hot_keys(rows, keys, place, slices)
+    if cuts is None:
+        return _fold(rows, keys, order, folds, include_current)
+
+    placed = rows.select("*", place)
+    summaries = (
+        _with_slice(lookup(placed, cuts, keys, "inner"), slices)
+        .groupBy(*keys, _SLICE)
+        .agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
+    )
+    leading = _fold(summaries, keys, [_SLICE], folds, include_current=False)
+    sliced = _with_slice(lookup(placed, cuts, keys), slices).withColumn(_IS_ROW, F.lit(True))
+    both = union_all([sliced, leading])
+    folded = _fold(both, [*keys, _SLICE], [_IS_ROW, *order], folds, include_current)
+    return folded.where(_IS_ROW).drop(_SLICE, _IS_ROW)
+
+
 def _cuts_in_hot_keys(
-    placed: DataFrame, keys: Sequence[str], size: int, slices: int
+    rows: DataFrame, keys: Sequence[str], place: Column, slices: int
 ) -> DataFrame | None:
     """Each hot key with the sorted places at which its next slice begins; None without hot keys.
 
-    A slice has about `size / slices` rows. The sample and the cuts are in proportion to `slices`,
-    whatever the size of the data, so the cuts can be broadcast.
+    The sample is thinned to a fixed number of rows per slice. So there are at most about `slices`
+    cuts, whatever the size of the data, and they can be broadcast.
     """
-    if slices <= 2:
+    sampled = rows.sample(min(1.0, SAMPLES_PER_SLICE / MIN_SLICE_ROWS), seed=0)
+    sample, size = materialize_sized(sampled.select(*keys, place))
+    if size <= 2 * SAMPLES_PER_SLICE:
         return None
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(_PLACE))
     cuts, hot_keys = materialize_sized(
-        placed.sample(min(1.0, SAMPLES_PER_SLICE * slices / size), seed=0)
+        sample.sample(min(1.0, SAMPLES_PER_SLICE * slices / size), seed=1)
         .withColumn("_rank", rank)
         .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)

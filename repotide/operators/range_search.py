@@ -87,7 +87,7 @@ def _search_blocks(
         keys,
         ["position", probe_id],
         {"number": total(is_candidate.cast("long"))},
-    )
+    ).transform(materialize)
 
     members = (
         numbered.where(is_candidate)
