@@ -93,10 +93,10 @@ def run_deployment_outcomes(
             [DEPLOYMENT],
             ["started_at", "event_id"],
             F.bool_or(F.col("outcome") == TIMEOUT).alias("timed_out"),
-        )
+        ).transform(materialize)
+        earliest = started.agg(F.min("started_at")).scalar()
+        recent = results.read().where(F.col("created_at") >= earliest)
         now = events.agg(F.max("created_at")).scalar()
-        started = materialize(started)
-        recent = results.read().where(F.col("created_at") >= started.agg(F.min("started_at")).scalar())
         table.upsert(_outcomes(started, recent, timeout, now), batch)
 
     def finish() -> None:

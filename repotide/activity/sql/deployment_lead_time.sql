@@ -12,7 +12,9 @@ with started as (
 ), leads as (
     select repo_id, environment, succeeded_at, has_failed,
         date_diff('second', committed_at, succeeded_at) as waited
-    from started left join results using (deployment_id) left join kept_commits using (repo_name, sha)
+    from started
+    left join results using (deployment_id)
+    left join kept_commits using (repo_name, sha)
 )
 select repo_id, environment, count(*) as deployments, count(succeeded_at) as succeeded,
     count(*) filter (has_failed) as failed, count(*) filter (waited >= 0) as timed,

@@ -31,6 +31,7 @@ from repotide.sketches.authors import run_author_sketches
 from repotide.stats import live as live_stats
 from repotide.stats.collectors import run_document_upsert
 from repotide.stats.hourly import run_hour_backfill
+from repotide.streaming.kafka import run_publishing
 
 # Each job's parameters, after the session, are its options on the command line.
 JOBS: dict[str, Callable] = {
@@ -49,6 +50,7 @@ JOBS: dict[str, Callable] = {
     "trending-repos": trending.run_trending_repos,
     "push-sessions": sessions.run_push_sessions,
     "deployment-outcomes": deployments.run_deployment_outcomes,
+    "publish": run_publishing,
     "replay-dead-letters": run_dead_letter_replay,
     "backfill-watch": run_watch_backfill,
     "backfill-enrichment": run_enrichment_backfill,
@@ -62,10 +64,12 @@ JOBS: dict[str, Callable] = {
 
 _HELP = {
     "data_dir": "folder of the input tables",
+    "feed": "Parquet file or folder of the raw feed, or kafka://HOST:PORT/TOPIC",
+    "topic": "kafka://HOST:PORT/TOPIC",
     "output": "folder of the job's datasets and tables",
     "checkpoint": "folder of the job's progress and state; use it again to resume",
     "batch": "name of this load; a name that the output has already adds nothing",
-    "mode": "continuous, catch-up (stop at the end of the input) or finish (also release what waits)",
+    "mode": "continuous, catch-up (stop when caught up) or finish (also release what waits)",
     "interval": "how often to look for new input, like 30s, 5m, 1h or 2d",
     "files_per_batch": "most input files per micro-batch; they must then be in arrival order",
     "restarts": "how often to start again after a failure",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.enrichment.matching import MINIMAL_PUSHES, Visibility, minimize_push
-from repotide.functions.times import micros
+from repotide.functions.times import DAY, micros
 from repotide.operators.grouping import union_all
 from repotide.sinks.dataset import Dataset
 from repotide.streaming.runner import Step
@@ -17,6 +17,9 @@ from repotide.streaming.runner import Step
 # How far the push stream has come before its first push, and after its last.
 _NOT_BEGUN, _ENDED = -(2**63), 2**63 - 1
 
+# How long expired pushes stay in the log, for commits that are read out of arrival order.
+LOG_RETENTION = DAY
+
 # Added to the last batch's name for the commits that were still waiting at the end.
 _REST = "rest"
 
@@ -36,7 +39,7 @@ class PushJoin:
     """Hands each commit to `publish` once, as soon as every push that it may see has been read.
 
     One query logs the pushes. Another holds each commit until that log has moved past the end of
-    the commit's view, or until the input ends. So if pushes come in arrival order, the result is
+    the commit's view, or until the input ends. So if both come in arrival order, the result is
     that of the batch operator wherever the micro-batches are cut. Spark's stream-stream join would
     drop late commits and never emit the last ones, and state keyed by repository would put a hot
     one on one core.
@@ -90,9 +93,15 @@ class PushJoin:
         self._waiting.append(commits.where(~is_ready), current.name)
 
         ready = commits.where(is_ready)
-        self._publish(ready, self._pushes_in_view(ready, logged), batch)
-        for name in previous:
-            self._waiting.discard_own_batches(before=name)
+        expiry = self._expiry(ready) if len(logged) > 1 else _NOT_BEGUN
+        in_view = [part.name for part in logged if part.reached > expiry]
+        self._publish(ready, self._log.read(in_view), batch)
+
+        if previous:
+            self._waiting.discard_own_batches(before=previous[0])
+        if in_view and not self._pushes_ended:
+            kept = (part for part in logged if part.reached > expiry - micros(LOG_RETENTION))
+            self._log.discard_own_batches(before=next(kept).name)
 
     def _release_rest(self) -> None:
         held = [part for part in _parts(self._waiting) if not part.batch.endswith(_REST)]
@@ -105,13 +114,12 @@ class PushJoin:
             return F.lit(True)
         return _arrival() + micros(self._seen.after) < reached
 
-    def _pushes_in_view(self, commits: DataFrame, logged: list[_Part]) -> DataFrame:
-        """The log without the batches that have expired for all of `commits`."""
-        if self._seen.before is not None and len(logged) > 1:
-            oldest = commits.agg(F.min(_arrival())).first()[0]
-            expiry = _ENDED if oldest is None else oldest - micros(self._seen.before)
-            logged = [part for part in logged if part.reached > expiry]
-        return self._log.read([part.name for part in logged])
+    def _expiry(self, commits: DataFrame) -> int:
+        """The arrival time up to which pushes have expired for all of `commits`."""
+        if self._seen.before is None:
+            return _NOT_BEGUN
+        oldest = commits.agg(F.min(_arrival())).first()[0]
+        return _ENDED if oldest is None else oldest - micros(self._seen.before)
 
 
 def _parts(dataset: Dataset) -> list[_Part]:

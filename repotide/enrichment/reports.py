@@ -48,7 +48,8 @@ def lifetime_sweep(
     listed = as_of(commits, listings(pushes), COMMIT_KEY, "arrived_at", "<=", "arrived_at", last)
     longest = Visibility.live(timedelta(minutes=max(minutes)))
     is_settled = F.col("on_site") | (F.col("listed_at") > _expiry(min(minutes)))
-    listed = listed.withColumn("open_since", F.when(is_settled, None).otherwise(F.col("committed_at")))
+    open_since = F.when(is_settled, None).otherwise(F.col("committed_at"))
+    listed = listed.withColumn("open_since", open_since)
     searched = search_large_pushes(listed, pushes, longest, last_arrived=True)
 
     def outcome_counts(lifetime: int) -> Column:

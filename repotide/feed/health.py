@@ -65,12 +65,10 @@ def outage_gaps(
     period = period_number("gap_end", recovery)
     backlogs = gaps.withColumn("period", F.explode(F.array(period, period + 1)))
     arrivals = feed.select("arrived_at", period_number("arrived_at", recovery).alias("period"))
-    arrived = F.col("arrived_at")
+    arrived, seconds = F.col("arrived_at"), exact_seconds_between("gap_start", "gap_end")
     return (
         arrivals.join(backlogs, "period")
         .where((arrived >= F.col("gap_end")) & (arrived < shift("gap_end", recovery)))
-        .groupBy(
-            "gap_start", "gap_end", exact_seconds_between("gap_start", "gap_end").alias("gap_seconds")
-        )
+        .groupBy("gap_start", "gap_end", seconds.alias("gap_seconds"))
         .agg(F.count("*").alias("backlog_records"))
     )

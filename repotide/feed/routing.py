@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from repotide.functions.json_values import JSON, with_json
 from repotide.sources.schemas import FEED_RECORDS, FEED_ROUTES
 from repotide.sources.tables import read_batch, read_stream
+from repotide.streaming import kafka
 
 MAX_BODY_BYTES = 5_000_000
 MAX_ROUTES = 1000
@@ -42,7 +43,9 @@ MEMBER_ROUTE = Route("evt.member.insert", "member")
 def read_event_feed(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The raw feed at `path` as a stream."""
+    """The raw feed as a stream, from a Parquet file or folder or from a Kafka address."""
+    if path.startswith(kafka.SCHEME):
+        return kafka.read_kafka_feed(spark, path)
     return read_stream(spark, path, FEED_RECORDS, files_per_batch)
 
 

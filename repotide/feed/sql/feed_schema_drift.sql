@@ -6,7 +6,8 @@ with recursive nodes as (
 ), paths as (
     select *, null::varchar as path from nodes where parent is null
     union all
-    select child.*, if(above.type = 'ARRAY', above.path || '[]', concat_ws('.', above.path, child.key))
+    select child.*,
+        if(above.type = 'ARRAY', above.path || '[]', concat_ws('.', above.path, child.key))
     from paths above join nodes child
         on child.record_id = above.record_id and child.parent = above.id
 )

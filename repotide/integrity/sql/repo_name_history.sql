@@ -7,7 +7,8 @@ with marked as (
     window history as (partition by repo_id order by created_at, event_id)
 ), numbered as (
     select *,
-        (sum(renamed::int) over (partition by repo_id order by created_at, event_id))::int as version
+        (sum(renamed::int) over (partition by repo_id order by created_at, event_id))::int
+            as version
     from marked
 )
 select repo_id, version, repo_name, min(created_at)::timestamp as valid_from,

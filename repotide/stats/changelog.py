@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.events import ARRIVAL_ORDER
-from repotide.functions.times import HOUR, hour_bucket, period_start, seconds_between, shift, utc_day
+from repotide.functions.times import (
+    HOUR,
+    hour_bucket,
+    period_start,
+    seconds_between,
+    shift,
+    utc_day,
+)
 from repotide.operators.ordered import running, total
 from repotide.operators.percentiles import exact_percentiles
 from repotide.stats.totals import TOTALS, commit_hours, long_totals, nest

@@ -60,12 +60,13 @@ def merge_collectors(updates: DataFrame) -> DataFrame:
     # The null put before the entries stands for the update itself.
     entries = F.posexplode(F.array_prepend("files_edited", F.lit(None)))
     is_entry, entry = F.col("index") > 0, F.col("entry")
+    extension = F.coalesce(entry["name"], F.lit(UNKNOWN_EXTENSION))
     totals = (
         newest_updates(updates)
         .select("hour_start", "total_commits", entries.alias("index", "entry"))
         .select(
             hour_bucket("hour_start").alias("hour_key"),
-            F.when(is_entry, F.coalesce(entry["name"], F.lit(UNKNOWN_EXTENSION))).alias("extension"),
+            F.when(is_entry, extension).alias("extension"),
             (~is_entry).cast("long").alias("collectors"),
             F.when(~is_entry, F.col("total_commits")).alias("total_commits"),
             *[or_zero(entry[name]).alias(name) for name in TOTALS],

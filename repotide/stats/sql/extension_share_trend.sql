@@ -14,5 +14,6 @@ select w.window_end, w.extension, w.files_7d, w.files_7d / o.files as share,
     coalesce(earlier.files_7d, 0) / all_earlier.files as previous_share
 from windows w
 join overall o on o.window_end = w.window_end
-left join windows earlier on earlier.window_end = w.window_end - 7 and earlier.extension = w.extension
+left join windows earlier
+    on earlier.window_end = w.window_end - 7 and earlier.extension = w.extension
 left join overall all_earlier on all_earlier.window_end = w.window_end - 7

@@ -1,7 +1,8 @@
 -- uses: commit_rows
 with delays as (
     select committed_at::date as commit_day,
-        greatest(0, date_diff('second', hour_start + interval 1 hour, arrived_at::timestamp)) as delay
+        greatest(0, date_diff('second', hour_start + interval 1 hour, arrived_at::timestamp))
+            as delay
     from commit_rows
     where committed_at is not null
 ), sorted as (

@@ -1 +1 @@
-"""What all streaming jobs share: running with restarts, and dropping redeliveries."""
+"""What all streaming jobs share: running with restarts, dropping redeliveries, and Kafka."""

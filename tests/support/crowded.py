@@ -97,7 +97,7 @@ class Crowd(random.Random):
         }
 
     def signature(self) -> dict | None:
-        old = datetime(1969, 12, 31, 23, 30, tzinfo=UTC)
+        far = datetime(self.one_of(1899, 1969, 2106), 12, 31, 23, 30, tzinfo=UTC)
         name, email = self.one_of(
             ("GitHub", "noreply@github.example"),
             ("GitHub", "NOREPLY@github.example"),
@@ -107,7 +107,7 @@ class Crowd(random.Random):
             ("émile z", "é@c.example"),
             ("root", self.one_of("", " ", "r1@d.example", "r2@d.example")),
         )
-        date = self.maybe(old if self.random() < 0.03 else self.instant())
+        date = self.maybe(far if self.random() < 0.05 else self.instant())
         return self.maybe({"name": self.maybe(name), "email": self.maybe(email), "date": date})
 
     def file(self) -> dict:
@@ -122,16 +122,17 @@ class Crowd(random.Random):
         sha = self.sha()
         url = f"https://forge.example/repos/{self.choice(REPOS)}/commits/{sha}"
         login = self.one_of("", None) if self.random() < 0.99 else "ann"
+        details = {
+            "author": self.signature(),
+            "committer": self.signature(),
+            "message": self.maybe(self.choice(MESSAGES)),
+            "verification": self.maybe({"verified": self.one_of(True, False, None)}),
+        }
         return {
             "_id": self.maybe({"oid": self.maybe(sha)}),
             "sha": sha,
             "url": url if self.random() < 0.9 else self.one_of(None, "", "repos/owner"),
-            "commit": {
-                "author": self.signature(),
-                "committer": self.signature(),
-                "message": self.maybe(self.choice(MESSAGES)),
-                "verification": self.maybe({"verified": self.one_of(True, False, None)}),
-            },
+            "commit": self.maybe(details),
             "author": self.maybe({"login": login, "type": self.one_of("User", "Bot", None)}),
             "parents": self.some(lambda: {"sha": self.maybe(self.sha())}, 4),
             "stats": self.maybe({"additions": self.maybe(5), "deletions": self.maybe(0)}),
@@ -142,7 +143,7 @@ class Crowd(random.Random):
         return {
             "push_id": self.maybe(self.randrange(1000)),
             "size": self.maybe(self.one_of(0, 1, 2, 3, 20, 21, 300)),
-            "ref": self.maybe(self.one_of("refs/heads/main", "refs/heads/dev", "refs/heads/", "dev")),
+            "ref": self.one_of("refs/heads/main", "refs/heads/dev", "refs/heads/", "dev", None),
             "before": self.maybe(self.one_of(self.sha(), self.sha(), "0" * 40)),
             "head": self.maybe(self.sha()),
             "commits": self.some(lambda: {"sha": self.maybe(self.sha())}, 3),
@@ -193,7 +194,7 @@ class Crowd(random.Random):
         if isinstance(value, datetime):
             return self.choice(ODD_TIMES) if self.random() < 0.15 else f"{value:%Y-%m-%dT%H:%M:%SZ}"
         if isinstance(value, dict):
-            return {key: self.spoiled(field) for key, field in value.items() if self.random() > 0.01}
+            return {key: self.spoiled(value[key]) for key in value if self.random() > 0.01}
         return [self.spoiled(item) for item in value] if isinstance(value, list) else value
 
     def stats_update(self) -> dict:
@@ -260,8 +261,8 @@ class Crowd(random.Random):
         }
 
     def fork(self) -> dict:
-        forkee = self.maybe(self.randrange(60))
-        return {"type": "ForkEvent", "repo_id": self.one_of(1, self.randrange(60)), "forkee_id": forkee}
+        parent, forkee = self.one_of(1, self.randrange(60)), self.maybe(self.randrange(60))
+        return {"type": "ForkEvent", "repo_id": parent, "forkee_id": forkee}
 
     def ref(self) -> dict:
         return {
@@ -273,7 +274,7 @@ class Crowd(random.Random):
 
     def deployment(self) -> dict:
         return {
-            "type": self.one_of("DeploymentEvent", "DeploymentStatusEvent", "DeploymentStatusEvent"),
+            "type": self.choice(["DeploymentEvent"] + 2 * ["DeploymentStatusEvent"]),
             "deployment_id": self.randrange(40),
             "sha": self.maybe(self.sha()),
             "environment": self.one_of("production", "Production", None),

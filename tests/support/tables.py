@@ -95,6 +95,6 @@ def push(
     }
 
 
-def changed(filename: str, additions: int = 1, deletions: int = 0, status: str = "modified") -> dict:
+def changed(name: str, additions: int = 1, deletions: int = 0, status: str = "modified") -> dict:
     """An entry of a commit's file list."""
-    return {"filename": filename, "status": status, "additions": additions, "deletions": deletions}
+    return {"filename": name, "status": status, "additions": additions, "deletions": deletions}

@@ -21,7 +21,16 @@ from repotide.sinks.counters import Counters
 from repotide.streaming.runner import TO_THE_END, Mode, RunOptions
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.crowded import Crowd
-from tests.support.tables import add_file, arrow_table, at, changed, commit, frame, push, write_tables
+from tests.support.tables import (
+    add_file,
+    arrow_table,
+    at,
+    changed,
+    commit,
+    frame,
+    push,
+    write_tables,
+)
 
 SITE = (SiteCommitter().name, SiteCommitter().email)
 
@@ -60,7 +69,7 @@ def test_rules_apply_in_order_of_precedence(spark):
     ]
 
 
-@pytest.mark.parametrize("rule", [{"shas": ["a"]}, {"size": 21, "created": 1}], ids=["sha", "large"])
+@pytest.mark.parametrize("rule", [{"shas": ["a"]}, {"size": 21, "created": 1}])
 def test_a_live_commit_sees_pushes_from_its_own_arrival_to_just_under_an_hour_before(spark, rule):
     pushes = [push(1, arrived=10, **rule), push(2, arrived=40, **rule)]
     arrivals = [9.999, 10, 69.999, 70, 100]
@@ -93,12 +102,14 @@ def test_backfill_publishes_whole_commits_once_and_quarantines_the_rest(spark, t
 def test_live_job_takes_its_settings_and_a_backlog_in_any_file_order(spark, tmp_path):
     site, output = SiteCommitter("Forge", "web@forge.example"), str(tmp_path / "output")
     add_file(tmp_path, "commits", [commit(1, "b", arrived=504), commit(2, "b", arrived=505)])
-    commits = add_file(tmp_path, "commits", [commit(3, "a"), commit(4, "c", by=(site.name, site.email))])
+    on_site = commit(4, "c", by=(site.name, site.email))
+    commits = add_file(tmp_path, "commits", [commit(3, "a"), on_site])
     add_file(tmp_path, "push_events", [push(20, ["b"], arrived=500)])
     pushes = add_file(tmp_path, "push_events", [push(10, ["a"])])
 
     options, lifetime = RunOptions(Mode.FINISH, files_per_batch=1), timedelta(minutes=5)
-    live.run_enrichment(spark, commits, pushes, output, f"{tmp_path}/state", options, lifetime, site)
+    checkpoint = str(tmp_path / "checkpoint")
+    live.run_enrichment(spark, commits, pushes, output, checkpoint, options, lifetime, site)
     published = rows_of(published_matches(spark, output), "record_id", "push_id")
     assert published == [(1, 20), (2, None), (3, 10), (4, -1)]
     assert Counters(spark, output).totals() == {"commits_with_push": 3, "commits_without_push": 1}

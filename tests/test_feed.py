@@ -91,7 +91,8 @@ def test_every_topic_holds_its_bodies_whole_and_compressed(spark, sample_tables,
 def test_dead_letters_keep_their_raw_body(mirrored):
     *_, topics = mirrored
     letters = rows_of(topics.dead_letters.read(), "record_id", "outcome", "body")
-    assert [outcome for _, outcome, _ in letters] == 3 * ["invalid"] + ["malformed"] + 3 * ["unrouted"]
+    outcomes = [outcome for _, outcome, _ in letters]
+    assert outcomes == 3 * ["invalid"] + ["malformed"] + 3 * ["unrouted"]
     assert letters[3] == (4, "malformed", "<html>")
 
 

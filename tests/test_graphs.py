@@ -150,8 +150,8 @@ def test_communities_are_not_pulled_together_by_a_repository_that_everyone_touch
         for day in range(3)
     ]
     rows += [(person, hub, at()) for person, _, _ in rows]
-    interactions = spark.createDataFrame(rows, "actor_id bigint, repo_id bigint, created_at timestamp")
-    result = describe_repo_communities(interactions).toPandas().set_index("repo_id")
+    events = spark.createDataFrame(rows, "actor_id bigint, repo_id bigint, created_at timestamp")
+    result = describe_repo_communities(events).toPandas().set_index("repo_id")
 
     communities = [set(result.community_id[list(repos)]) for repos in teams]
     assert [len(found) for found in communities] == [1] * len(teams)

@@ -46,8 +46,8 @@ def test_running_folds(spark, keys):
         expected.append((number, *folded))
 
     folds = {"sum": total("value"), "min": lowest("value"), "value": highest("value")}
-    result = running(spark.createDataFrame(rows, "key string, id int, value int"), keys, ["id"], folds)
-    assert rows_of(result, "id", *folds) == expected
+    table = spark.createDataFrame(rows, "key string, id int, value int")
+    assert rows_of(running(table, keys, ["id"], folds), "id", *folds) == expected
 
 
 def test_previous_row_is_found_across_slices(spark):
@@ -60,7 +60,7 @@ def test_previous_row_is_found_across_slices(spark):
 
 
 def test_a_hot_key_is_spread_over_all_partitions(spark):
-    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    rows = spark.range(60_000).withColumn("key", F.col("id") * (F.col("id") % 3))
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = running(rows, ["key"], ["id"], {"number": total(F.lit(1))})
         placed = rows_of(numbered.select("key", "number", F.spark_partition_id()))

@@ -35,7 +35,7 @@ def test_a_job_restarts_three_times_ten_seconds_apart(monkeypatch):
     assert pauses == [10, 10, 10]
 
 
-def test_a_continuous_job_releases_a_waiting_commit_when_only_pushes_arrive(spark, tmp_path):
+def test_new_pushes_release_waiting_commits_and_old_ones_are_forgotten(spark, tmp_path):
     session, output = spark.newSession(), str(tmp_path / "output")
     commits = add_file(tmp_path, "commits", [commit(1, "a", arrived=1), commit(2, "b", arrived=9)])
     pushes = add_file(tmp_path, "push_events", [push(10, ["a"]), push(11, arrived=5)])
@@ -51,8 +51,13 @@ def test_a_continuous_job_releases_a_waiting_commit_when_only_pushes_arrive(spar
             eventually(matches, [(1, 10)])
             add_file(tmp_path, "push_events", [push(12, ["b"], arrived=9), push(13, arrived=10)])
             eventually(matches, [(1, 10), (2, 12)])
+            add_file(tmp_path, "commits", [commit(3, "c", arrived=5000)])
+            days_later = [push(14, ["c"], arrived=4999), push(15, arrived=5001)]
+            add_file(tmp_path, "push_events", days_later)
+            eventually(matches, [(1, 10), (2, 12), (3, 14)])
         finally:
             for query in session.streams.active:
                 query.processAllAvailable()
                 query.stop()
         job.result()
+    assert len(list(tmp_path.glob("checkpoint/push_log/batch=*"))) == 1

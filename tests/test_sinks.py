@@ -21,8 +21,8 @@ SCHEMA = "key bigint, value string"
 def test_a_batch_is_appended_at_most_once(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path / "ids"), "id bigint")
     assert rows_of(dataset.read()) == []
-    for batch, rows in (("first", spark.range(2)), ("first", spark.range(9)), ("next", spark.range(1))):
-        dataset.append(rows, batch)
+    for batch, size in (("first", 2), ("first", 9), ("next", 1)):
+        dataset.append(spark.range(size), batch)
     assert dataset.batches() == ["first", "next"]
     assert rows_of(dataset.read()) == [(0,), (0,), (1,)]
 
@@ -71,7 +71,8 @@ def test_a_keyed_table_removes_only_outdated_snapshots_of_its_own_run(spark, tmp
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch in "abcd":
         table.upsert(row, batch)
-    assert [path.name.split("-")[-1] for path in sorted(tmp_path.iterdir())] == ["earlier", "c", "d"]
+    remaining = [path.name.split("-")[-1] for path in sorted(tmp_path.iterdir())]
+    assert remaining == ["earlier", "c", "d"]
 
 
 def test_counters_ignore_a_replayed_batch(spark, tmp_path):

@@ -47,8 +47,8 @@ def test_sketches_of_overlapping_loads_merge(spark, tmp_path):
         rows = [commit(1, by=("Name", address), files=files) for address in addresses]
         authors.add_commits(table, frame(spark, "commits", rows))
     estimates = rows_of(authors.estimate_authors(table.read()))
-    monday = at().date()
-    assert estimates == [("all", None, "py", 3), ("day", monday, "py", 3), ("week", monday, "py", 3)]
+    day = at().date()
+    assert estimates == [("all", None, "py", 3), ("day", day, "py", 3), ("week", day, "py", 3)]
 
 
 def test_change_size_quantiles(spark, large_tables):

@@ -55,7 +55,7 @@ def test_the_index_gets_a_whole_document_for_each_changed_hour_and_keeps_the_old
         commits = add_file(tmp_path, "commits", rows)
         live.run_commit_stats(spark, commits, str(output), checkpoint, TO_THE_END)
 
-    lines = [line for file in output.glob("index/*/*.txt") for line in file.read_text().splitlines()]
+    lines = "".join(file.read_text() for file in output.glob("index/*/*.txt")).splitlines()
     documents = [
         (doc["hour_key"], doc["total_commits"], [entry["name"] for entry in doc["files_edited"]])
         for doc in map(json.loads, lines)
