@@ -14,6 +14,8 @@ from repotide.operators.grouping import top_per_key, union_all
 from repotide.operators.lookup import lookup
 from repotide.operators.ordered import running, total
 
+_RANKS_PER_LIST = 10_000
+
 
 def recommend_repos(interactions: DataFrame, count: int = 10) -> DataFrame:
     """The `count` best repositories that each account has not taken part in, by `position`.
@@ -29,12 +31,8 @@ def recommend_repos(interactions: DataFrame, count: int = 10) -> DataFrame:
     by_popularity = [-F.col("people"), REPO]
     by_interest = [-or_zero("weight"), *by_popularity]
 
-    places = (
-        ties.groupBy(PERSON)
-        .agg((F.count("*") + count).alias("depth"))
-        .join(people, PERSON)
-        .select(PERSON, "community", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    )
+    depths = ties.groupBy(PERSON).agg((F.count("*") + count).alias("depth"))
+    places = _with_ranks(depths.join(people, PERSON))
 
     def offers(repos: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
         ranking = running(repos, keys, order, {"rank": total(F.lit(1))})
@@ -56,3 +54,11 @@ def backtest_recommendations(interactions: DataFrame, cutoff: datetime) -> DataF
     later = interactions.where(~is_past).select(PERSON, REPO, F.lit(True).alias("hit")).distinct()
     recommended = recommend_repos(interactions.where(is_past))
     return lookup(recommended, later, [PERSON, REPO]).fillna({"hit": False})
+
+
+def _with_ranks(accounts: DataFrame) -> DataFrame:
+    """One row for each `rank` from 1 to an account's `depth`, without ever listing them all."""
+    firsts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_LIST))
+    ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_LIST - 1, "depth"))
+    blocks = accounts.withColumn("first", F.explode(firsts))
+    return blocks.withColumn("rank", F.explode(ranks)).drop("first", "depth")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -93,6 +94,8 @@ class Dataset:
             self._written.pop(batch).remove()
 
     def _folder(self, batch: str) -> str:
+        if not re.fullmatch(r"[\w.-]+", batch):
+            raise ValueError(f"the batch name {batch!r} cannot be the name of a folder")
         return f"{self.path}/{_BATCH_PREFIX}{batch}"
 
 

@@ -27,6 +27,11 @@ def test_a_batch_is_appended_at_most_once(spark, tmp_path):
     assert rows_of(dataset.read()) == [(0,), (0,), (1,)]
 
 
+def test_a_batch_name_cannot_lead_out_of_the_dataset(spark, tmp_path):
+    with pytest.raises(ValueError, match="batch name"):
+        Dataset(spark, str(tmp_path), "id bigint").append(spark.range(1), "a/../../b")
+
+
 def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path), "id bigint")
     failing = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("made up"))
