@@ -113,7 +113,10 @@ def run_pull_request_state(
     checkpoint: str,
     options: RunOptions = RunOptions(),
 ) -> None:
-    """Keep a table with the current state of every pull request, from events in any order."""
+    """Keep a table with the current state of every pull request, from events in any order.
+
+    Logs each event once in `OUTPUT/events`, and merges those into the table `OUTPUT/pull_requests`.
+    """
     stream = read_stream(spark, pulls, PULL_REQUEST_EVENTS, options.files_per_batch).select(
         PULL, *EVENT_ORDER, "repo_id", "action", "merged", "title", "additions", "deletions"
     )

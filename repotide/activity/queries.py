@@ -19,65 +19,112 @@ from repotide.streaming.runner import TO_THE_END, scratch_locations
 
 
 def repo_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's pushes, pull requests, issues, comments, forks and actors per day."""
+    """Each repository's pushes, pull requests, issues, comments, forks and actors per day.
+
+    One row per repository and day with any event, each event counted once. It is the base table for
+    activity dashboards.
+    """
     tables = ("push_events", "pull_request_events", "issue_events", "comment_events", "fork_events")
     return daily.daily_activity(*read_tables(spark, data_dir, *tables))
 
 
 def pull_request_review_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each repository's pull requests get a first review and are merged."""
+    """How fast each repository's pull requests get a first review and are merged.
+
+    Exact percentiles in seconds since the opening. A review is a review comment by someone other
+    than the opener. Pull requests whose opening was not seen are left out.
+    """
     tables = read_tables(spark, data_dir, "pull_request_events", "comment_events")
     return pull_requests.review_times(*tables)
 
 
 def fork_contribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of a repository's forkers open a pull request, and get one merged."""
+    """How many of a repository's forkers open a pull request, and get one merged.
+
+    Only pull requests opened within two weeks of a person's first fork count, and each person
+    counts once per step.
+    """
     tables = read_tables(spark, data_dir, "fork_events", "pull_request_events")
     return pull_requests.fork_funnel(*tables)
 
 
 def issue_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time until another person first answers each issue, and until it is first closed."""
+    """The time until another person first answers each issue, and until it is first closed.
+
+    One row per issue that was seen opened. Comments by its opener and by bots are no answers.
+    """
     return issues.first_responses(*read_tables(spark, data_dir, "issue_events", "comment_events"))
 
 
 def issue_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's open and closed issues at the end of every day."""
+    """Each repository's open and closed issues at the end of every day.
+
+    An issue has the state of its last event so far, so lost or repeated closings cannot make a
+    count negative. Days without events are included.
+    """
     return issues.daily_backlog(read_table(spark, data_dir, "issue_events"))
 
 
 def issues_closed_by_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issues that commit messages say they close."""
+    """The issues that commit messages say they close.
+
+    One row per commit and number in a phrase like `fixes #12`, with the issue of that number and
+    its next closing, where those were mirrored.
+    """
     return issues.closed_by_commits(*read_tables(spark, data_dir, "commits", "issue_events"))
 
 
 def branch_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each branch lives and how many pushes it gets."""
+    """How long each branch lives and how many pushes it gets.
+
+    One row per creation of a branch, since names are used again. It ends `deleted`, `recreated` if
+    the deletion was not seen, or is still `open`.
+    """
     return refs.branch_lifetimes(*read_tables(spark, data_dir, "ref_events", "push_events"))
 
 
 def release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time and the pushed work between each repository's releases."""
+    """The time and the pushed work between each repository's releases.
+
+    One row per tag whose first release is not a prerelease. Every push counts towards the
+    repository's next release.
+    """
     return refs.release_cadence(*read_tables(spark, data_dir, "ref_events", "push_events"))
 
 
 def deployment_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many deployments succeed, and how long a commit takes to be deployed."""
+    """How many deployments succeed, and how long a commit takes to be deployed.
+
+    One row per repository and environment. The lead time runs from the committer date of the
+    deployed commit to the deployment's first success.
+    """
     return deployments.lead_times(*read_tables(spark, data_dir, "deployment_events", "commits"))
 
 
 def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly cohorts of each repository's pushers, and how many of them keep pushing."""
+    """Weekly cohorts of each repository's pushers, and how many of them keep pushing.
+
+    One row per repository, week of the first push and number of weeks since, quiet weeks included.
+    Bots are left out.
+    """
     return people.weekly_retention(read_table(spark, data_dir, "push_events"))
 
 
 def collaborator_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who could write to each repository, and when."""
+    """Who could write to each repository, and when.
+
+    One row per unbroken membership, rebuilt from the raw feed's member events. It has no end while
+    it lasts.
+    """
     return people.membership_periods(read_table(spark, data_dir, "feed_records"))
 
 
 def stream_pull_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every pull request, kept from its out-of-order events."""
+    """The current state of every pull request, kept from its out-of-order events.
+
+    The event created last decides, whenever it arrives, so a delayed opening never reopens a merged
+    pull request.
+    """
     output, checkpoint = scratch_locations(spark, "pull-request-state")
     pulls = table_path(data_dir, "pull_request_events")
     pull_requests.run_pull_request_state(spark, pulls, output, checkpoint, TO_THE_END)
@@ -85,7 +132,11 @@ def stream_pull_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten repositories that draw the most people in each sliding day."""
+    """The ten repositories that draw the most people in each sliding day.
+
+    A window starts every six hours, and counts the distinct accounts that pushed, forked or acted
+    on a pull request in it. Late events still count.
+    """
     output, checkpoint = scratch_locations(spark, "trending")
     tables = ("push_events", "fork_events", "pull_request_events")
     paths = [table_path(data_dir, table) for table in tables]
@@ -94,7 +145,11 @@ def stream_trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_push_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's live pushes, grouped into working sessions."""
+    """Each account's live pushes, grouped into working sessions.
+
+    A session ends at a pause of more than thirty minutes, across all repositories. A push that
+    arrives late can join two sessions into one.
+    """
     output, checkpoint = scratch_locations(spark, "sessions")
     pushes = table_path(data_dir, "push_events")
     sessions.run_push_sessions(spark, pushes, output, checkpoint, TO_THE_END)
@@ -102,7 +157,11 @@ def stream_push_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deployment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live deployment's first result, or a timeout after one hour."""
+    """Each live deployment's first result, or a timeout after one hour.
+
+    One row per deployment, with the seconds to its success, failure or error. Statuses may arrive
+    before their deployment.
+    """
     output, checkpoint = scratch_locations(spark, "deployment-outcomes")
     events = table_path(data_dir, "deployment_events")
     deployments.run_deployment_outcomes(spark, events, output, checkpoint, TO_THE_END)

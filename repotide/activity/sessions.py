@@ -82,7 +82,10 @@ def run_push_sessions(
     options: RunOptions = RunOptions(),
     gap: timedelta = SESSION_GAP,
 ) -> None:
-    """Group each account's live pushes into sessions that end after a pause."""
+    """Group each account's live pushes into sessions that end after a pause.
+
+    Keeps the table `OUTPUT/sessions`, of which `whole_sessions` gives one row per session.
+    """
     stream = read_stream(spark, pushes, PUSH_EVENTS, options.files_per_batch).select(
         "event_id", *ARRIVAL_ORDER, "actor_id", "repo_id", "created_at", "payload.size"
     )

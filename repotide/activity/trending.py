@@ -37,7 +37,11 @@ def run_trending_repos(
     options: RunOptions = RunOptions(),
     places: int = 10,
 ) -> None:
-    """Rank repositories by their distinct actors in each sliding day, however late events come."""
+    """Rank repositories by their distinct actors in each sliding day, however late events come.
+
+    Logs how many actors are new to each window and repository in `OUTPUT/newcomers`, and keeps the
+    leaders by their sum in the table `OUTPUT/ranking`.
+    """
     events = union_all(
         read_stream(spark, path, _ACTIONS, options.files_per_batch)
         for path in (pushes, forks, pulls)

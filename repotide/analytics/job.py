@@ -35,7 +35,11 @@ def run_analytics(
     site: SiteCommitter = SiteCommitter(),
     emit_every: timedelta = SNAPSHOT_INTERVAL,
 ) -> None:
-    """From the raw feed, publish commits with their push and index hourly statistics."""
+    """From the raw feed, publish commits with their push and index hourly statistics.
+
+    Mirrors the commit and push topics into `OUTPUT/topics`, and from those writes `OUTPUT/enriched`
+    and `OUTPUT/index`. `OUTPUT/counters` has the commits processed, with and without a push.
+    """
     topics = Topics(spark, output, [COMMIT_ROUTE, PUSH_ROUTE])
     counters = Counters(spark, output)
 

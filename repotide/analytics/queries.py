@@ -10,7 +10,11 @@ from repotide.streaming.runner import TO_THE_END, scratch_locations
 
 
 def job_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run enrichment and hourly statistics from the raw feed, and summarise both per hour."""
+    """Run enrichment and hourly statistics from the raw feed, and summarise both per hour.
+
+    One row per commit hour, built from the job's two outputs: commits and changed lines from the
+    index, and how many of those commits got a push from the enriched dataset.
+    """
     output, checkpoint = scratch_locations(spark, "analytics")
     run_analytics(spark, table_path(data_dir, "feed_records"), output, checkpoint, TO_THE_END)
     return hourly_summary(spark, output)

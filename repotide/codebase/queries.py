@@ -9,30 +9,54 @@ from repotide.sources.tables import read_table
 
 
 def commit_punchcard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's commits by weekday and hour, and how many were made on the site."""
+    """Each repository's commits by weekday and hour, and how many were made on the site.
+
+    Weekdays run from 1 for Monday, in UTC, and a repository's shares add up to 1. The pattern tells
+    office hours from spare time and from automation.
+    """
     return commits.punchcard(read_table(spark, data_dir, "commits"))
 
 
 def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How few authors account for most of each repository's commits."""
+    """How few authors account for most of each repository's commits.
+
+    The bus factor is the smallest number of authors who together made more than half of the
+    commits. Authors are told apart by e-mail address.
+    """
     return commits.bus_factor(read_table(spark, data_dir, "commits"))
 
 
 def commits_across_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commits that appear in several repositories, and where each was seen first."""
+    """The commits that appear in several repositories, and where each was seen first.
+
+    One row per such sha and repository. These copies, mostly in forks, are what the plain hourly
+    statistics count more than once.
+    """
     return commits.shared_commits(read_table(spark, data_dir, "commits"))
 
 
 def repo_extension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's mix of file extensions, and its main one."""
+    """Each repository's mix of file extensions, and its main one.
+
+    One row per repository and extension, with its commits, files and changed lines. The main
+    extension is the one with the most changed lines.
+    """
     return files.extension_profile(read_table(spark, data_dir, "commits"))
 
 
 def file_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most often changed files of each repository."""
+    """The ten most often changed files of each repository.
+
+    Files are ranked by commits, then by changed lines. Those that many authors keep changing are
+    where conflicts and defects gather.
+    """
     return files.hotspots(read_table(spark, data_dir, "commits"))
 
 
 def file_cochange_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of files that change together in at least three commits."""
+    """The pairs of files that change together in at least three commits.
+
+    `jaccard` is the share of either file's commits that change both. A high one shows a coupling
+    that the folder layout may hide.
+    """
     return cochange.cochange_pairs(read_table(spark, data_dir, "commits"))

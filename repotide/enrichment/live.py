@@ -49,7 +49,11 @@ def run_enrichment(
     lifetime: timedelta = PUSH_LIFETIME,
     site: SiteCommitter = SiteCommitter(),
 ) -> None:
-    """Publish each live commit with the push that delivered it."""
+    """Publish each live commit with the push that delivered it.
+
+    Writes whole commits with their push to `OUTPUT/enriched`, those whose url names no repository
+    to `OUTPUT/quarantine`, and how many got a push to `OUTPUT/counters`.
+    """
     commit_stream, push_stream = _read_topics(spark, commits, pushes, options)
     has_repo = repo_key().isNotNull()
     quarantine, counters = quarantine_dataset(spark, output), Counters(spark, output)
@@ -100,7 +104,10 @@ def run_waiting_enrichment(
     lifetime: timedelta = PUSH_LIFETIME,
     wait: timedelta = HOUR,
 ) -> None:
-    """Publish each live commit with the push that lists it, waiting a while for a late one."""
+    """Publish each live commit with the push that lists it, waiting a while for a late one.
+
+    Writes each commit once to `OUTPUT/commits`, when its wait is over.
+    """
     seen, awaited = Visibility(lifetime, wait), awaited_dataset(spark, output)
 
     def publish(ready: DataFrame, in_view: DataFrame, batch: str) -> None:
@@ -124,7 +131,10 @@ def run_push_hour_stats(
     options: RunOptions = RunOptions(),
     lifetime: timedelta = PUSH_LIFETIME,
 ) -> None:
-    """Keep totals per extension by the hour in which code was pushed rather than committed."""
+    """Keep totals per extension by the hour in which code was pushed rather than committed.
+
+    Keeps the table `OUTPUT/totals`. Commits that no push in view lists are left out.
+    """
     commit_stream, push_stream = _read_topics(spark, commits, pushes, options)
     seen, table = Visibility.live(lifetime), push_hour_table(spark, output)
 

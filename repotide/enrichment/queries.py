@@ -14,32 +14,52 @@ _TABLES = ("commits", "push_events")
 
 
 def enrich_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill enrichment over the whole history, with every push visible."""
+    """Backfill enrichment over the whole history, with every push visible.
+
+    One row per commit delivery, with its push and the rule that found it. This is the most complete
+    answer, as it does not matter when a push arrived.
+    """
     output = work_folder(spark, "enrichment-backfill")
     enriched.run_enrichment_backfill(spark, *_paths(data_dir), output, batch="history")
     return enriched.published_matches(spark, output)
 
 
 def enrich_commits_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay live enrichment as if no push were ever forgotten."""
+    """Replay live enrichment as if no push were ever forgotten.
+
+    One row per commit delivery. A commit sees the pushes that arrived up to its own arrival, so
+    what stays unmatched here is lost to order, not to the push lifetime.
+    """
     seen = Visibility.live(lifetime=None)
     return enriched.match_report(match_commits(*_minimal(spark, data_dir), seen))
 
 
 def enrich_commits_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay live enrichment in one batch, with pushes remembered for one hour."""
+    """Replay live enrichment in one batch, with pushes remembered for one hour.
+
+    One row per commit delivery, equal to what the streaming job publishes. It can check or rebuild
+    that output without a stream.
+    """
     return enriched.match_report(match_commits(*_minimal(spark, data_dir), Visibility.live()))
 
 
 def job_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the commit stream from the push stream, and report each commit's push."""
+    """Enrich the commit stream from the push stream, and report each commit's push.
+
+    One row per commit delivery, read back from the enriched dataset and the quarantine. A commit
+    sees the pushes of the hour up to its arrival, and is never revised.
+    """
     output, checkpoint = scratch_locations(spark, "enrichment")
     live.run_enrichment(spark, *_paths(data_dir), output, checkpoint, TO_THE_END)
     return enriched.published_matches(spark, output)
 
 
 def stream_enrich_with_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join live commits to the push that lists them, waiting up to an hour for it."""
+    """Join live commits to the push that lists them, waiting up to an hour for it.
+
+    One row per commit delivery, with the seconds it had to wait. This trades latency for the
+    commits that overtake their push. Only pushes that list the sha count.
+    """
     output, checkpoint = scratch_locations(spark, "waiting-enrichment")
     live.run_waiting_enrichment(spark, *_paths(data_dir), output, checkpoint, TO_THE_END)
     commits = live.awaited_dataset(spark, output).read()
@@ -47,24 +67,40 @@ def stream_enrich_with_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_push_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live totals per extension by the hour in which code was pushed."""
+    """Live totals per extension by the hour in which code was pushed.
+
+    Commit dates come from the committer's clock and may be days old; the time of a push is the
+    site's own. Commits that no push of the last hour lists are left out.
+    """
     output, checkpoint = scratch_locations(spark, "push-hour-stats")
     live.run_push_hour_stats(spark, *_paths(data_dir), output, checkpoint, TO_THE_END)
     return live.push_hour_table(spark, output).read()
 
 
 def enrichment_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly and running counts of commits that live enrichment could and could not match."""
+    """Hourly and running counts of commits that live enrichment could and could not match.
+
+    One row per hour in which commits arrived. A rising share without a push points to trouble in
+    the push topic.
+    """
     return reports.hourly_counters(match_commits(*_minimal(spark, data_dir), Visibility.live()))
 
 
 def enrichment_ttl_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the time for which pushes are remembered changes the outcome of enrichment."""
+    """How the time for which pushes are remembered changes the outcome of enrichment.
+
+    One row per lifetime from five minutes to a day, with the commits that each rule would match. It
+    shows what a longer lifetime, and so more state, would gain.
+    """
     return reports.lifetime_sweep(*_minimal(spark, data_dir))
 
 
 def enrichment_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the live results of commits whose push came too late or had been forgotten."""
+    """Correct the live results of commits whose push came too late or had been forgotten.
+
+    One row per commit delivery whose rule or push changes once all pushes are visible, with both
+    results. The corrections are merged into a stored table of the live results.
+    """
     commits, pushes = _minimal(spark, data_dir)
     table = repair.match_table(spark, work_folder(spark, "enrichment-repair"))
     table.upsert(enriched.match_report(match_commits(commits, pushes, Visibility.live())))
@@ -72,27 +108,47 @@ def enrichment_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_push_by_sha(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first push that lists each commit, and how many pushes and branches carried it."""
+    """The first push that lists each commit, and how many pushes and branches carried it.
+
+    One row per commit delivery, with nulls and zeros if no push of its repository lists it. Nothing
+    is guessed here, so these are the matches that are certain.
+    """
     return listings.pushes_per_commit(*read_tables(spark, data_dir, *_TABLES))
 
 
 def match_large_push_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For commits that no push lists, the first-arrived and the closest later large push."""
+    """For commits that no push lists, the first-arrived and the closest later large push.
+
+    Enrichment takes the first-arrived one. Where the two differ, or the gap to the closest is long,
+    its guess is doubtful.
+    """
     return reports.large_push_choices(*_minimal(spark, data_dir))
 
 
 def match_push_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pushes of commits that went unmatched because their repository was renamed."""
+    """The pushes of commits that went unmatched because their repository was renamed.
+
+    One row per commit delivery that is listed only under another name of the same repository, given
+    as `pushed_as`. After a rename, pushes and commit urls disagree for a while.
+    """
     return renames.matches_across_renames(*read_tables(spark, data_dir, *_TABLES))
 
 
 def push_change_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every push's mirrored commits, and the files and lines that they change."""
+    """Every push's mirrored commits, and the files and lines that they change.
+
+    One row per push. It is `complete` if as many commits were found as it holds; otherwise its
+    totals are lower bounds.
+    """
     return listings.change_totals(*read_tables(spark, data_dir, *_TABLES))
 
 
 def commit_to_push_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long commits wait before they are pushed, per repository."""
+    """How long commits wait before they are pushed, per repository.
+
+    Exact percentiles of the seconds from the committer date to the earliest push that lists the
+    commit. Negative times come from wrong clocks and are only counted.
+    """
     return listings.push_latency(*read_tables(spark, data_dir, *_TABLES))
 
 

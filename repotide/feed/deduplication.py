@@ -28,7 +28,10 @@ def unique_records(spark: SparkSession, output: str) -> Dataset:
 def run_feed_deduplication(
     spark: SparkSession, feed: str, output: str, checkpoint: str, options: RunOptions = RunOptions()
 ) -> None:
-    """Keep the first delivery of each event and commit, and set records without an id aside."""
+    """Keep the first delivery of each event and commit, and set records without an id aside.
+
+    Writes `OUTPUT/records`, which other jobs can read as their feed, and `OUTPUT/dead_letters`.
+    """
     records = with_entity_key(read_event_feed(spark, feed, options.files_per_batch))
     identified = F.col("entity_key").isNotNull()
     kept = first_deliveries(records.where(identified), ["routing_key", "entity_key"], ARRIVAL_ORDER)

@@ -31,7 +31,11 @@ def run_mirror(
     checkpoint: str,
     options: RunOptions = RunOptions(),
 ) -> None:
-    """Route the raw feed into typed topics, and set unusable records aside."""
+    """Route the raw feed into typed topics, and set unusable records aside.
+
+    Writes `OUTPUT/topics/NAME` for each wired route, `OUTPUT/dead_letters` with the raw body and
+    outcome of all other records, and counts per topic and outcome to `OUTPUT/counters`.
+    """
     topics = Topics(spark, output, load_routes(spark, routes))
     records = read_event_feed(spark, feed, options.files_per_batch)
     run_job([[mirror_step(records, topics, Counters(spark, output))]], checkpoint, options)

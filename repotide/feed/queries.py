@@ -22,7 +22,11 @@ from repotide.streaming.runner import TO_THE_END, scratch_locations
 
 
 def job_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the feed into typed topics, and report what became of each record."""
+    """Mirror the feed into typed topics, and report what became of each record.
+
+    One row per record, read back from the topics and dead letters, with its topic and outcome.
+    Published records also have their id and time. Redeliveries stay.
+    """
     output, checkpoint = scratch_locations(spark, "mirror")
     feed, routes = table_path(data_dir, "feed_records"), table_path(data_dir, "feed_routes")
     mirror.run_mirror(spark, feed, routes, output, checkpoint, TO_THE_END)
@@ -30,42 +34,69 @@ def job_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_commit_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's commit records as typed commits. Unusable ones are quarantined."""
+    """The feed's commit records as typed commits. Unusable ones are quarantined.
+
+    One row per delivery, with parents and files in the order of the body. Optional fields that are
+    absent or of the wrong JSON type are null, and absent lists are empty.
+    """
     return parsing.typed_commits(_classify_and_quarantine(spark, data_dir, COMMIT_ROUTE))
 
 
 def parse_push_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's push records as minimal pushes. Unusable ones are quarantined."""
+    """The feed's push records as minimal pushes. Unusable ones are quarantined.
+
+    One row per delivery. A push `is_large` if it holds more commits than its event can list, in
+    which case enrichment has to guess the others.
+    """
     return parsing.typed_pushes(_classify_and_quarantine(spark, data_dir, PUSH_ROUTE))
 
 
 def parse_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all wired event topics as one typed activity table."""
+    """The records of all wired event topics as one typed activity table.
+
+    One row per usable delivery: who did what in which repository, and the id of the comment, pull
+    request, issue or other subject. It serves reports that need no topic's whole payload.
+    """
     routes = _routes(spark, data_dir)
     event_routes = [route for route in routes if route.routing_key != COMMIT_ROUTE.routing_key]
     return parsing.typed_events(classify_routes(_feed(spark, data_dir), event_routes))
 
 
 def feed_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records of each routing key were published, unrouted or rejected each day."""
+    """How many records of each routing key were published, unrouted or rejected each day.
+
+    Keys are taken as they come, so misspelt and null ones get rows of their own. The counts per
+    outcome add up to `records`, which shows that the mirror loses nothing.
+    """
     return health.route_counts(classify_records(_feed(spark, data_dir), _routes(spark, data_dir)))
 
 
 def feed_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the mirror rejects records of each topic, since when, and an example of each fault."""
+    """Why the mirror rejects records of each topic, since when, and an example of each fault.
+
+    One row per wired topic and fault. It tells a cut-off body from an error page, and a missing id
+    from a time in another format, which a replay can still repair.
+    """
     records = classify_routes(_feed(spark, data_dir), _routes(spark, data_dir))
     return health.rejection_reasons(records)
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add records that were rejected only for the format of their time to their topics."""
+    """Add records that were rejected only for the format of their time to their topics.
+
+    One row per recovered record. Its `repair` is `offset` for a time with a zone offset and
+    `millis` for milliseconds since 1970.
+    """
     topics = Topics(spark, work_folder(spark, "replay"), _routes(spark, data_dir))
     repair.replay_dead_letters(_feed(spark, data_dir), topics)
     return topics.envelopes().drop("arrived_at")
 
 
 def backfill_watch_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the watch topic, which the mirror does not publish, from the stored feed."""
+    """Fill the watch topic, which the mirror does not publish, from the stored feed.
+
+    One row per watch event, from its first usable delivery, with the number of `deliveries`.
+    """
     topic = repair.backfill_topic(_feed(spark, data_dir), WATCH_ROUTE, work_folder(spark, "watch"))
     return topic.select(
         F.col("id").alias("event_id"),
@@ -79,7 +110,11 @@ def backfill_watch_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the at-least-once feed to the first delivery of each event and commit."""
+    """Reduce the at-least-once feed to the first delivery of each event and commit.
+
+    An event is known by its routing key and id, and a commit by its url, so a copy in a fork is
+    another commit. A repeat is dropped however late it comes and whatever its body.
+    """
     output, checkpoint = scratch_locations(spark, "feed-deduplication")
     feed = table_path(data_dir, "feed_records")
     deduplication.run_feed_deduplication(spark, feed, output, checkpoint, TO_THE_END)
@@ -88,12 +123,20 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_outage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times when the feed was silent, and the backlog that followed each."""
+    """The times when the feed was silent, and the backlog that followed each.
+
+    One row per silence of more than ten minutes. The backlog is what arrived in the five minutes
+    after it: large after an outage, small after a quiet night.
+    """
     return health.outage_gaps(_feed(spark, data_dir))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON fields and types of each routing key, and when they appeared."""
+    """The JSON fields and types of each routing key, and when they appeared.
+
+    One row per routing key, path such as `files[].status`, and JSON type. A late `first_seen`
+    points to a field that the typed schemas may still lack.
+    """
     return schema_drift.field_inventory(_feed(spark, data_dir))
 
 

@@ -13,38 +13,66 @@ from repotide.sources.tables import read_table, read_tables
 
 
 def large_push_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commits of pushes too large to list them all, recovered by following parents."""
+    """The commits of pushes too large to list them all, recovered by following parents.
+
+    One row per push and commit, numbered by the steps back from its head. The commits that are not
+    `listed` are those that enrichment can only guess.
+    """
     return history.large_push_commits(*read_tables(spark, data_dir, "commits", "push_events"))
 
 
 def large_push_guess_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the parents of commits confirm enrichment's guess of a large push by time."""
+    """How often the parents of commits confirm enrichment's guess of a large push by time.
+
+    One row per repository with such guesses. A guess is confirmed if the commit lies in that push's
+    history, and contradicted if it lies only in another's.
+    """
     commits, pushes = read_tables(spark, data_dir, "commits", "push_events")
     matches = match_commits(minimize_commit(commits), minimize_push(pushes), Visibility())
     return guess_accuracy(matches, materialize(history.large_push_commits(commits, pushes)))
 
 
 def commit_generation_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every commit's depth in its repository's mirrored history."""
+    """Every commit's depth in its repository's mirrored history.
+
+    A commit's generation is above that of all its parents, so it orders commits whatever their
+    dates say. Missing parents show where the history has holes.
+    """
     return history.generation_numbers(read_table(spark, data_dir, "commits"))
 
 
 def fork_network_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repository that each fork's network began with."""
+    """The repository that each fork's network began with.
+
+    One row per fork or forked repository, with its parent, root, depth and the size of its network.
+    Grouping by the root counts a project once.
+    """
     return forks.fork_networks(read_table(spark, data_dir, "fork_events"))
 
 
 def author_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The e-mail addresses under which one person commits."""
+    """The e-mail addresses under which one person commits.
+
+    One row per address. Addresses that share an account or a full name, directly or through others,
+    have the same `identity`: the lowest among them.
+    """
     return people.identity_clusters(read_table(spark, data_dir, "commits"))
 
 
 def developer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts ranked by the comments that their threads draw from well-regarded accounts."""
+    """Accounts ranked by the comments that their threads draw from well-regarded accounts.
+
+    The score is the weighted PageRank on the graph from commenters to the authors of threads.
+    Scores add up to 1.
+    """
     return people.attention_ranking(read_table(spark, data_dir, "comment_events"))
 
 
 def repo_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories grouped into ecosystems by the people they share."""
+    """Repositories grouped into ecosystems by the people they share.
+
+    One row per repository, with its community and that one's size. A low `cohesion` marks a
+    repository whose people mostly work in other communities.
+    """
     topics = read_tables(spark, data_dir, "push_events", "pull_request_events", "issue_events")
     return communities.describe_repo_communities(interactions(topics))

@@ -13,7 +13,11 @@ from repotide.sources.tables import read_table, table_path
 
 
 def commit_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export commits as JSON documents, and read their main fields back."""
+    """Export commits as JSON documents, and read their main fields back.
+
+    One row per commit delivery. Its `document` holds the whole commit, with `_id` renamed to `idd`
+    because document stores reserve that name.
+    """
     output = work_folder(spark, "commit-documents")
     documents.run_commit_export(spark, table_path(data_dir, "commits"), output, batch="history")
     schema = documents.rename_reserved_field(read_table(spark, data_dir, "commits")).schema
@@ -29,7 +33,11 @@ def commit_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_failure_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retry, drop or report each failed index request."""
+    """Retry, drop or report each failed index request.
+
+    One row per request, decided by its last attempt: retried if the index was overloaded, dropped
+    if it cannot read the document, and otherwise reported.
+    """
     log, output = table_path(data_dir, "sink_failures"), work_folder(spark, "failures")
     return failures.run_failure_policy(spark, log, output, batch="history").select(
         "request_id", "index_name", "attempts", "first_failed_at", "status_code", "action"

@@ -10,27 +10,47 @@ from repotide.sources.tables import read_table, read_tables, table_path
 
 
 def merge_commit_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the daily loads of commits into an archive that holds each commit once."""
+    """Merge the daily loads of commits into an archive that holds each commit once.
+
+    One row per repository and sha, with the content of its last delivery, and how often and when it
+    was delivered.
+    """
     output = work_folder(spark, "archive")
     archive.run_commit_archive(spark, table_path(data_dir, "commits"), output)
     return archive.CommitArchive(spark, output).summary()
 
 
 def commit_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commit records that would break or distort enrichment and statistics."""
+    """The commit records that would break or distort enrichment and statistics.
+
+    One row per record and problem: no repository, a missing, future or unset date, no file list,
+    totals that differ from the files, or a redelivery.
+    """
     return commits.audit_records(read_table(spark, data_dir, "commits"))
 
 
 def missing_commit_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commits that pushes announce but the mirror never received."""
+    """The commits that pushes announce but the mirror never received.
+
+    One row per repository and sha to fetch again. Those that are `known_elsewhere` can be copied
+    from another repository instead.
+    """
     return commits.missing_commits(*read_tables(spark, data_dir, "commits", "push_events"))
 
 
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's names over time. A rename splits the key of commits and pushes."""
+    """Each repository's names over time. A rename splits the key of commits and pushes.
+
+    One row per stretch of consecutive pushes under the same name, with the times between which it
+    was valid.
+    """
     return pushes.name_history(read_table(spark, data_dir, "push_events"))
 
 
 def push_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pushes before which another push to the same branch is missing."""
+    """The pushes before which another push to the same branch is missing.
+
+    A push should begin at the sha where the previous one ended. Each row has both shas, and the
+    time in which the lost push must lie.
+    """
     return pushes.chain_breaks(read_table(spark, data_dir, "push_events"))

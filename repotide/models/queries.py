@@ -17,21 +17,33 @@ CUTOFF = datetime(2024, 3, 25, tzinfo=UTC)
 def commit_volume_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """The hourly commits of each extension in the week from the cutoff, forecast and actual."""
+    """The hourly commits of each extension in the week from the cutoff, forecast and actual.
+
+    One row per known extension and hour. The forecast spreads the extension's recent weekly volume
+    over the weekdays and hours as all commits are spread.
+    """
     return forecast.forecast_week(read_table(spark, data_dir, "commits"), cutoff)
 
 
 def bot_commit_classifier(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """How likely each new commit was made by a bot, also where no account is linked."""
+    """How likely each new commit was made by a bot, also where no account is linked.
+
+    One row per commit that arrived from the cutoff on. `is_bot` is the linked account's type, if
+    there is one, so the scores can be checked before statistics rely on them.
+    """
     return predictions.bot_commits(read_table(spark, data_dir, "commits"), cutoff)
 
 
 def pull_request_merge_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """How likely each newly opened pull request is to be merged."""
+    """How likely each newly opened pull request is to be merged.
+
+    One row per pull request opened from the cutoff on, scored from its opening alone. `was_merged`
+    is what became of it, and null while it is open.
+    """
     events = read_table(spark, data_dir, "pull_request_events")
     return predictions.merged_pull_requests(events, cutoff)
 
@@ -39,24 +51,40 @@ def pull_request_merge_model(
 def issue_bug_classifier(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """How likely each new issue reports a bug, by its text."""
+    """How likely each new issue reports a bug, by its text.
+
+    One row per issue opened from the cutoff on, for triage before anyone has labelled it. `is_bug`
+    comes from the labels that it got later, if any.
+    """
     return predictions.bug_reports(read_table(spark, data_dir, "issue_events"), cutoff)
 
 
 def repo_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Ten new repositories for each account, and whether it went on to take part in them."""
+    """Ten new repositories for each account, and whether it went on to take part in them.
+
+    Offers come from what the account's community worked on before the cutoff, and then from what
+    was popular. A `hit` is one that it took part in afterwards.
+    """
     tables = ("push_events", "pull_request_events", "issue_events", "fork_events")
     events = interactions(read_tables(spark, data_dir, *tables))
     return recommendations.backtest_recommendations(events, cutoff)
 
 
 def repo_extension_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories grouped into eight kinds by their mix of file extensions."""
+    """Repositories grouped into eight kinds by their mix of file extensions.
+
+    `distance` is from the repository's shares of extensions to the mean of its kind, so a large one
+    marks a repository that fits none.
+    """
     return clusters.cluster_repos(read_table(spark, data_dir, "commits"))
 
 
 def commit_message_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of commit messages, and their share from week to week."""
+    """The themes of commit messages, and their share from week to week.
+
+    One row per week and theme, which is named by its leading words. It shows, for example, when
+    work turns from features to fixes.
+    """
     return topics.weekly_topics(read_table(spark, data_dir, "commits"))

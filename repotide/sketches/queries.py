@@ -10,27 +10,47 @@ from repotide.sources.tables import read_table, table_path
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct authors per extension by day, week and all time, from stored daily sketches."""
+    """Distinct authors per extension by day, week and all time, from stored daily sketches.
+
+    Estimates have a standard error of about 1%. Unlike distinct counts, the sketches can be merged
+    into any longer period without reading the commits again.
+    """
     output = work_folder(spark, "authors")
     authors.run_author_sketches(spark, table_path(data_dir, "commits"), output)
     return authors.estimate_authors(authors.sketch_table(spark, output).read())
 
 
 def approx_change_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large typical and extreme file changes are for each extension."""
+    """How large typical and extreme file changes are for each extension.
+
+    A size is a file entry's added plus deleted lines. The count and the maximum are exact, and the
+    rank of each quantile is off by at most 0.1%.
+    """
     return quantiles.change_sizes(read_table(spark, data_dir, "commits"))
 
 
 def approx_feed_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the feed lags behind the events that it carries, each day."""
+    """How far the feed lags behind the events that it carries, each day.
+
+    One row per day of arrival and event routing key, in milliseconds. The count and the maximum are
+    exact, and the rank of each quantile is off by at most 0.1%.
+    """
     return quantiles.feed_lags(read_table(spark, data_dir, "feed_records"))
 
 
 def approx_frequent_filenames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file paths changed most often across all repositories."""
+    """The file paths changed most often across all repositories.
+
+    Every path with at least 0.2% of all file entries appears, and none with under 0.1%. Memory does
+    not grow with the number of paths.
+    """
     return frequent.frequent_filenames(read_table(spark, data_dir, "commits"))
 
 
 def approx_similar_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of repositories that share at least half of their pushers."""
+    """The pairs of repositories that share at least half of their pushers.
+
+    Bots and repositories with a single pusher are left out. Although most pairs are never compared,
+    none is missed and the similarity is exact.
+    """
     return similar.similar_repos(read_table(spark, data_dir, "push_events"))

@@ -113,7 +113,10 @@ def run_document_upsert(
     checkpoint: str,
     options: RunOptions = RunOptions(),
 ) -> None:
-    """Keep the last-arrived statistics document of each collector and hour in a table."""
+    """Keep the last-arrived statistics document of each collector and hour in a table.
+
+    The table is `OUTPUT/documents`. Documents without an hour key go to `OUTPUT/quarantine`.
+    """
     stream = read_stream(spark, updates, STATS_UPDATES, options.files_per_batch)
     has_key = F.col("hour_key").isNotNull()
     documents = stream.where(has_key).withColumn("files_edited", or_empty("files_edited"))

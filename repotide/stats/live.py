@@ -41,7 +41,11 @@ def run_commit_stats(
     options: RunOptions = RunOptions(),
     emit_every: timedelta = SNAPSHOT_INTERVAL,
 ) -> None:
-    """Append a JSON document to an index for every hour that changed in an interval."""
+    """Append a JSON document to an index for every hour that changed in an interval.
+
+    Appends to `OUTPUT/index`, keeps each hour's current document in the table `OUTPUT/hours`, sets
+    commits without a date aside in `OUTPUT/undated`, and counts in `OUTPUT/counters`.
+    """
     stream = read_stream(spark, commits, COMMITS, options.files_per_batch)
     table, index = hour_table(spark, output), document_index(spark, output)
     steps = [
@@ -60,7 +64,10 @@ def run_commit_stats_upsert(
     options: RunOptions = RunOptions(),
     emit_every: timedelta = SNAPSHOT_INTERVAL,
 ) -> None:
-    """Keep a table with the current statistics document of every hour."""
+    """Keep a table with the current statistics document of every hour.
+
+    The table is `OUTPUT/hours`. Commits without a date are set aside in `OUTPUT/undated`.
+    """
     stream = read_stream(spark, commits, COMMITS, options.files_per_batch)
     steps = [
         stream_hourly_stats(stream, hour_table(spark, output), emit_every),
@@ -114,7 +121,10 @@ def run_distinct_commit_stats(
     checkpoint: str,
     options: RunOptions = RunOptions(),
 ) -> None:
-    """Keep hourly statistics in which redeliveries and copies in forks don't count again."""
+    """Keep hourly statistics in which redeliveries and copies in forks don't count again.
+
+    Keeps the table `OUTPUT/totals`. Every sha that was ever seen stays in the job's state.
+    """
     hour = period_start(COMMITTER_DATE, HOUR).alias("hour_start")
     stream = read_stream(spark, commits, COMMITS, options.files_per_batch)
     first = first_deliveries(

@@ -13,50 +13,86 @@ from repotide.streaming.runner import TO_THE_END, scratch_locations
 
 
 def hourly_commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill one statistics document per hour from the stored commits."""
+    """Backfill one statistics document per hour from the stored commits.
+
+    One row per hour of the committer date, with its commits and, per extension, the lines added and
+    deleted and the files added, removed and modified. Redeliveries count again, as they do in the
+    live job, whose table this can fill or correct.
+    """
     output = work_folder(spark, "hour-backfill")
     hourly.run_hour_backfill(spark, table_path(data_dir, "commits"), output)
     return hourly.hour_table(spark, output).read().drop("hour_start")
 
 
 def commit_extension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each commit's totals per file extension."""
+    """Each commit's totals per file extension.
+
+    One row per commit delivery and extension among its files. These are the parts from which the
+    hourly documents are summed.
+    """
     return hourly.extension_totals_per_commit(read_table(spark, data_dir, "commits"))
 
 
 def running_commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cumulative totals of each commit's hour right after that commit."""
+    """The cumulative totals of each commit's hour right after that commit.
+
+    One row per commit delivery and extension that it touches, in arrival order. It is the changelog
+    of the statistics: what a reader would have seen at any moment.
+    """
     return changelog.running_totals(read_table(spark, data_dir, "commits"))
 
 
 def snapshot_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document of each hour after every five minutes in which it changed."""
+    """The document of each hour after every five minutes in which it changed.
+
+    Each document is cumulative and has all of the hour's extensions so far. This is what the live
+    job appends to its index, replayed from the recorded arrival times.
+    """
     return changelog.snapshots(read_table(spark, data_dir, "commits"))
 
 
 def hour_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after the end of an hour its commits keep arriving, per day."""
+    """How long after the end of an hour its commits keep arriving, per day.
+
+    Exact percentiles of that delay in seconds, as evidence for when an hour may be closed.
+    """
     return changelog.settling_times(read_table(spark, data_dir, "commits"))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the collectors' documents to the newest one per collector and hour."""
+    """Compact the collectors' documents to the newest one per collector and hour.
+
+    Newest is by time of emission, then by the count of commits, and never by arrival. Documents
+    whose key names no real hour are quarantined.
+    """
     updates = read_table(spark, data_dir, "stats_updates")
     return collectors.compact_index(updates, work_folder(spark, "compaction"))
 
 
 def merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics of all collectors as one document per hour."""
+    """The statistics of all collectors as one document per hour.
+
+    Documents are cumulative, so only each collector's newest counts. Their entries are summed by
+    extension.
+    """
     return collectors.merge_collectors(read_table(spark, data_dir, "stats_updates"))
 
 
 def snapshot_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collectors' cumulative documents as increments, with losses of state marked."""
+    """The collectors' cumulative documents as increments, with losses of state marked.
+
+    One row per document, with what it adds to the one emitted before it. If its count of commits
+    falls, the collector has started over, and all of it counts as new.
+    """
     return collectors.update_deltas(read_table(spark, data_dir, "stats_updates"))
 
 
 def upsert_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the collectors' documents into a table in which an hour's last write wins."""
+    """Stream the collectors' documents into a table in which an hour's last write wins.
+
+    One row per collector and hour key. This is how a store with replace-by-key behaves: a document
+    that arrives last replaces the stored one whole, even if it is older.
+    """
     output, checkpoint = scratch_locations(spark, "document-upsert")
     updates = table_path(data_dir, "stats_updates")
     collectors.run_document_upsert(spark, updates, output, checkpoint, TO_THE_END)
@@ -64,7 +100,11 @@ def upsert_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream commits into an index of hourly documents, and read each hour's newest."""
+    """Stream commits into an index of hourly documents, and read each hour's newest.
+
+    The index is append-only, so it also keeps how each hour grew. A commit of any age reopens its
+    hour; those without a date are set aside.
+    """
     output, checkpoint = scratch_locations(spark, "commit-stats")
     live.run_commit_stats(spark, table_path(data_dir, "commits"), output, checkpoint, TO_THE_END)
     documents = live.newest_documents(document_index(spark, output))
@@ -72,7 +112,11 @@ def job_commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_commit_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream commits into a table of one document per hour, and read it per extension."""
+    """Stream commits into a table of one document per hour, and read it per extension.
+
+    Each row repeats its hour's number of commits. An hour without files has one row with a null
+    extension.
+    """
     output, checkpoint = scratch_locations(spark, "commit-stats-upsert")
     commits = table_path(data_dir, "commits")
     live.run_commit_stats_upsert(spark, commits, output, checkpoint, TO_THE_END)
@@ -80,7 +124,11 @@ def job_commit_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_stats_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live hourly statistics that count each sha once."""
+    """Live hourly statistics that count each sha once.
+
+    One row per hour and extension. Only a sha's first delivery counts, so neither redeliveries nor
+    copies in forks inflate the totals.
+    """
     output, checkpoint = scratch_locations(spark, "distinct-commit-stats")
     commits = table_path(data_dir, "commits")
     live.run_distinct_commit_stats(spark, commits, output, checkpoint, TO_THE_END)
@@ -89,7 +137,11 @@ def stream_hourly_stats_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_stats_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live hourly statistics that set commits aside once their hour has been over for a day."""
+    """Live hourly statistics that set commits aside once their hour has been over for a day.
+
+    One row per hour, with its on-time totals and its number of late commits. The totals of a closed
+    hour never change again, so they can be reported as final.
+    """
     output, checkpoint = scratch_locations(spark, "closing-commit-stats")
     commits = table_path(data_dir, "commits")
     live.run_closing_commit_stats(spark, commits, output, checkpoint, TO_THE_END)
@@ -97,20 +149,36 @@ def stream_hourly_stats_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit statistics per day, week, month and all time, by extension and overall."""
+    """Commit statistics per day, week, month and all time, by extension and overall.
+
+    The extension `*` stands for all files. A commit counts once for each extension that it touches,
+    and once under `*`. Weeks start on Monday.
+    """
     return trends.calendar_rollup(read_table(spark, data_dir, "commits"))
 
 
 def top_extensions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most changed file extensions of each day."""
+    """The five most changed file extensions of each day.
+
+    Extensions are ranked by `churn`, the lines added plus those deleted, and have their share of
+    the day's churn.
+    """
     return trends.top_extensions(read_table(spark, data_dir, "commits"))
 
 
 def extension_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each extension's seven-day share of all file changes, and that of the week before."""
+    """Each extension's seven-day share of all file changes, and that of the week before.
+
+    One row per extension and last day of a window. A whole week evens out weekends, so a change
+    against the previous share is a real shift.
+    """
     return trends.share_trend(read_table(spark, data_dir, "commits"))
 
 
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which far more or fewer commits arrived than in the past week."""
+    """Hours in which far more or fewer commits arrived than in the past week.
+
+    One row per hour of arrival from the second week on, empty hours included, judged `spike`,
+    `drop` or `normal` against the same hour of the seven days before.
+    """
     return trends.volume_anomalies(read_table(spark, data_dir, "commits"))
