@@ -19,6 +19,7 @@ from repotide.enrichment import live as live_enrichment
 from repotide.enrichment.enriched import run_enrichment_backfill
 from repotide.enrichment.repair import run_enrichment_repair
 from repotide.feed.deduplication import run_feed_deduplication
+from repotide.feed.flattening import run_topic_flattening
 from repotide.feed.mirror import run_mirror
 from repotide.feed.repair import run_dead_letter_replay, run_watch_backfill
 from repotide.indexing.documents import run_commit_export
@@ -36,6 +37,7 @@ from repotide.streaming.kafka import run_publishing
 # Each job's parameters, after the session, are its options on the command line.
 JOBS: dict[str, Callable] = {
     "mirror": run_mirror,
+    "flatten-topics": run_topic_flattening,
     "analytics": run_analytics,
     "dedup-feed": run_feed_deduplication,
     "enrich": live_enrichment.run_enrichment,
@@ -65,6 +67,7 @@ JOBS: dict[str, Callable] = {
 _HELP = {
     "data_dir": "folder of the input tables",
     "feed": "Parquet file or folder of the raw feed, or kafka://HOST:PORT/TOPIC",
+    "mirror": "output folder of the mirror",
     "topic": "kafka://HOST:PORT/TOPIC",
     "output": "folder of the job's datasets and tables",
     "checkpoint": "folder of the job's progress and state; use it again to resume",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from repotide.feed.routing import COMMIT_ROUTE
 from repotide.sources.schemas import COMMIT_WITHOUT_FILES, FILE_FIELDS, PUSH_PAYLOAD_FIELDS
@@ -59,12 +59,21 @@ def body_schema(routing_keys: Iterable[str]) -> StructType:
 
     Events without an entry in `PAYLOADS` have only the fields that all events share.
     """
-    payload = {}
+    payload = StructType()
     for key in routing_keys:
         if key == COMMIT_ROUTE.routing_key:
             return StructType.fromDDL(COMMIT_BODY)
         if key in PAYLOADS:
-            fields = StructType.fromDDL(f"struct<{PAYLOADS[key]}>")
-            payload.update({field.name: field for field in fields})
+            payload = _merged(payload, StructType.fromDDL(f"struct<{PAYLOADS[key]}>"))
     event = StructType.fromDDL(EVENT_BODY)
-    return event.add("payload", StructType(list(payload.values()))) if payload else event
+    return event.add("payload", payload) if payload.fields else event
+
+
+def _merged(one: StructType, other: StructType) -> StructType:
+    """The fields of both structs, at any depth."""
+    types = {field.name: field.dataType for field in one}
+    for field in other:
+        known = types.get(field.name)
+        is_struct = isinstance(known, StructType)
+        types[field.name] = _merged(known, field.dataType) if is_struct else field.dataType
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])

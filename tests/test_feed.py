@@ -10,11 +10,13 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from repotide.activity.queries import release_cadence
 from repotide.feed import deduplication, repair
+from repotide.feed.flattening import RECIPES, run_topic_flattening
 from repotide.feed.mirror import run_mirror
 from repotide.feed.routing import MAX_BODY_BYTES, PUSH_ROUTE, classify_records, load_routes
 from repotide.feed.topics import Topics
-from repotide.sources.tables import table_path
+from repotide.sources.tables import read_table, table_path
 from repotide.streaming.runner import TO_THE_END
 from tests.support.compare import rows_of
 from tests.support.crowded import ROUTES
@@ -64,6 +66,14 @@ def mirrored(spark, tmp_path_factory):
     return feed, routes, output, Topics(spark, output, load_routes(spark, routes))
 
 
+@pytest.fixture(scope="module")
+def sample_mirror(spark, sample_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("sample")
+    feed, routes = (table_path(sample_tables, table) for table in ("feed_records", "feed_routes"))
+    run_mirror(spark, feed, routes, str(folder), str(folder / "checkpoint"), TO_THE_END)
+    return dict(rows_of(pq.read_table(feed), "record_id", "body")), routes, folder
+
+
 def test_the_size_limit_counts_bytes(spark):
     room = MAX_BODY_BYTES - len(event("1", note=""))
     bodies = [(PUSH, event("1", note=last.rjust(room))) for last in ("e", "é")]
@@ -71,15 +81,12 @@ def test_the_size_limit_counts_bytes(spark):
     assert rows_of(classified.select("record_id", "outcome")) == [(0, "published"), (1, "oversize")]
 
 
-def test_every_topic_holds_its_bodies_whole_and_compressed(spark, sample_tables, tmp_path):
-    feed, routes = (table_path(sample_tables, table) for table in ("feed_records", "feed_routes"))
-    run_mirror(spark, feed, routes, str(tmp_path), str(tmp_path / "checkpoint"), TO_THE_END)
-    bodies = dict(rows_of(pq.read_table(feed), "record_id", "body"))
-
-    folders = list((tmp_path / "topics").iterdir())
+def test_every_topic_holds_its_bodies_whole_and_compressed(spark, sample_mirror):
+    bodies, routes, output = sample_mirror
+    folders = list((output / "topics").iterdir())
     wired = {route.topic for route in load_routes(spark, routes) if route.wired}
     assert {folder.name for folder in folders} == wired
-    for file in tmp_path.glob("topics/*/*/*.parquet"):
+    for file in output.glob("topics/*/*/*.parquet"):
         assert ".zstd." in file.name
         table = pq.ParquetFile(file).read()
         body_columns = table.column_names[table.column_names.index("_id") :]
@@ -88,6 +95,31 @@ def test_every_topic_holds_its_bodies_whole_and_compressed(spark, sample_tables,
             assert written(typed) == written(json.loads(bodies[row["record_id"]]))
 
 
+def test_flattened_topics_are_tables_that_queries_can_read(spark, sample_mirror, tmp_path):
+    bodies, routes, mirror = sample_mirror
+    tables = str(tmp_path / "tables")
+    run_topic_flattening(spark, str(mirror), routes, tables, str(tmp_path / "state"), TO_THE_END)
+    published = rows_of(Topics(spark, str(mirror), []).envelopes(), "topic", "record_id")
+    topic_of = {route.routing_key: route.topic for route in load_routes(spark, routes)}
+
+    def bodies_for(table):
+        topics = {topic_of[key] for key in RECIPES[table].routing_keys}
+        return [json.loads(bodies[record]) for topic, record in published if topic in topics]
+
+    for table in RECIPES:
+        assert read_table(spark, tables, table).toArrow().num_rows == len(bodies_for(table))
+    comments = [
+        (int(body["id"]), body["repo"]["id"], thread.get("id"), comment.get("commit_id"))
+        for body in bodies_for("comment_events")
+        for comment in [body["payload"]["comment"]]
+        for thread in [body["payload"].get("issue") or body["payload"].get("pull_request", {})]
+    ]
+    flat = read_table(spark, tables, "comment_events")
+    assert rows_of(flat, "event_id", "repo_id", "thread_id", "commit_sha") == sorted(comments)
+    tags = {body["payload"].get("release", {}).get("tag_name") for body in bodies_for("ref_events")}
+    assert {tag for (tag,) in rows_of(release_cadence(spark, tables), "tag")} == tags - {None}
+
+
 def test_dead_letters_keep_their_raw_body(mirrored):
     *_, topics = mirrored
     letters = rows_of(topics.dead_letters.read(), "record_id", "outcome", "body")
