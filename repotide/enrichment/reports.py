@@ -44,10 +44,10 @@ def lifetime_sweep(
     A rule applies under a lifetime exactly if the last push that fits it is young enough. So one
     search for that push per rule serves all lifetimes.
     """
-    last = {"listed_at": highest("arrived_at")}
+    last = {"listing": highest(push_by_arrival())}
     listed = as_of(commits, listings(pushes), COMMIT_KEY, "arrived_at", "<=", "arrived_at", last)
     longest = Visibility.live(timedelta(minutes=max(minutes)))
-    is_settled = F.col("on_site") | (F.col("listed_at") > _expiry(min(minutes)))
+    is_settled = F.col("on_site") | (F.col("listing.arrived_at") > _expiry(min(minutes)))
     open_since = F.when(is_settled, None).otherwise(F.col("committed_at"))
     listed = listed.withColumn("open_since", open_since)
     searched = search_large_pushes(listed, pushes, longest, last_arrived=True)
@@ -56,7 +56,7 @@ def lifetime_sweep(
         expiry = _expiry(lifetime)
         outcome = (
             F.when(F.col("repo_name").isNull(), "no_repo")
-            .when(F.col("listed_at") > expiry, "by_sha")
+            .when(F.col("listing.arrived_at") > expiry, "by_sha")
             .when(F.col("on_site"), "by_site")
             .when(F.col("large.arrived_at") > expiry, "by_large")
             .otherwise("unmatched")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,6 @@ def body_shape(body: Column | str) -> Column:
     return F.regexp_replace(body, _UP_TO_NEXT_VALUE, r"$1$2\0$2")
 
 
-@ships_with_tasks
 def shape_fields(shape: str) -> list[tuple[str, str]]:
     """The distinct (path, JSON type) pairs of the values inside the object `shape`."""
     fields = set()
@@ -38,6 +38,11 @@ def shape_fields(shape: str) -> list[tuple[str, str]]:
     return sorted(fields)
 
 
+@ships_with_tasks
+def _fields_of(shapes: pd.Series) -> pd.Series:
+    return shapes.map(shape_fields)
+
+
 def field_inventory(feed: DataFrame) -> DataFrame:
     """Per routing key, path and JSON type: how many records had it, first and last when.
 
@@ -50,7 +55,7 @@ def field_inventory(feed: DataFrame) -> DataFrame:
         F.min("arrived_at").alias("first_seen"),
         F.max("arrived_at").alias("last_seen"),
     )
-    fields = F.udf(shape_fields, "array<struct<path: string, json_type: string>>", useArrow=True)
+    fields = F.pandas_udf(_fields_of, "array<struct<path: string, json_type: string>>")
     return (
         shapes.select("*", F.inline(fields("shape")))
         .groupBy("routing_key", "path", "json_type")

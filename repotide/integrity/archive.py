@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.functions.commits import COMMITTER_DATE, repo_key
-from repotide.functions.counts import length_of, sum_of
+from repotide.functions.counts import length_of, sums
 from repotide.functions.events import ARRIVAL_ORDER
 from repotide.functions.times import DAY, utc_day
 from repotide.operators.deliveries import COMMIT_KEY
 from repotide.operators.grouping import last_per_key
-from repotide.sinks.dataset import Dataset
+from repotide.plans.lineage import materialize
+from repotide.sinks.dataset import Dataset, write_together
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import COMMITS
 from repotide.sources.tables import read_batch
@@ -22,10 +24,9 @@ from repotide.sources.tables import read_batch
 # Every merge reads the archive, so a backlog is merged in few, large steps.
 LOADS_PER_MERGE = 92
 
-ARCHIVED_COMMITS = f"""
-    {COMMITS}, repo_name string,
-    loads array<struct<day: date, deliveries: bigint, first_arrived_at: timestamp>>
-"""
+ARCHIVED_COMMITS = f"{COMMITS}, repo_name string"
+
+DELIVERIES = "sha string, repo_name string, day date, deliveries bigint, first_arrived_at timestamp"
 
 
 def run_commit_archive(
@@ -36,58 +37,67 @@ def run_commit_archive(
 
 
 class CommitArchive:
-    """The table `OUTPUT/commits`, with a quarantine and a list of the loads merged so far.
+    """The table `OUTPUT/commits` of whole commits, and what is needed to keep it.
 
-    A load is all commit rows that arrived on one UTC day. Every archived commit keeps its number
-    of deliveries per load, so merging is idempotent and loads may come in any order or grouping.
+    A load is all commit rows that arrived on one UTC day. A commit's content is only ever replaced
+    by a later delivery, and `OUTPUT/deliveries` counts per commit and load. So merging can be
+    repeated or interrupted, and loads may come in any order or grouping.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.table = KeyedTable(spark, f"{output}/commits", ARCHIVED_COMMITS, COMMIT_KEY)
         self.quarantine = Dataset(spark, f"{output}/quarantine", COMMITS)
+        self._counts = KeyedTable(spark, f"{output}/deliveries", DELIVERIES, [*COMMIT_KEY, "day"])
         self._merged = Dataset(spark, f"{output}/loads", "day date, deliveries bigint")
 
     def catch_up(self, commits: DataFrame, loads_per_merge: int = LOADS_PER_MERGE) -> list[date]:
         """Merge the loads among `commits` that are new or have grown, and return their days."""
         loads = _per_day(commits).join(self._merged.read(), ["day", "deliveries"], "anti")
+        loads = materialize(loads)
         # One row per calendar day.
         pending = sorted(load.day for load in loads.select("day").collect())
         for start in range(0, len(pending), loads_per_merge):
-            rows = _arrived_on(commits, pending[start : start + loads_per_merge])
-            self.merge(rows)
-            self._merged.append(_per_day(rows))
+            days = pending[start : start + loads_per_merge]
+            self.merge(_arrived_on(commits, days))
+            self._merged.append(loads.where(F.col("day").isin(days)))
         return pending
 
     def merge(self, loads: DataFrame) -> None:
         """Merge whole loads. The last-arrived delivery of a commit gives its content."""
         has_repo = repo_key().isNotNull()
-        self.quarantine.insert_missing(loads.where(~has_repo), ["record_id"])
-
         new = loads.where(has_repo).withColumn("repo_name", repo_key())
-        known = self.table.rows_matching(new.select(*COMMIT_KEY))
-        content = last_per_key(new.unionByName(known.drop("loads")), COMMIT_KEY, ARRIVAL_ORDER)
-        per_day = _per_day(new, *COMMIT_KEY).union(known.select(*COMMIT_KEY, F.inline("loads")))
-        load = F.struct("day", "deliveries", "first_arrived_at")
-        history = (
-            last_per_key(per_day, [*COMMIT_KEY, "day"], ["deliveries"])
-            .groupBy(*COMMIT_KEY)
-            .agg(F.sort_array(F.collect_list(load)).alias("loads"))
-        )
-        self.table.upsert(content.join(history, list(COMMIT_KEY)))
+        writes = [
+            partial(self.table.upsert, self._later_than_stored(new)),
+            partial(self._counts.upsert, _per_day(new, *COMMIT_KEY)),
+            partial(self.quarantine.insert_missing, loads.where(~has_repo), ["record_id"]),
+        ]
+        write_together(loads.sparkSession, writes)
 
     def summary(self) -> DataFrame:
         """One narrow row per archived commit."""
-        return self.table.read().select(
+        first_arrival = F.min("first_arrived_at").alias("first_arrived_at")
+        history = self._counts.read().groupBy(*COMMIT_KEY).agg(*sums("deliveries"), first_arrival)
+        return history.join(self.table.read(), list(COMMIT_KEY)).select(
             "repo_name",
             "sha",
             "record_id",
             F.col(COMMITTER_DATE).alias("committer_date"),
-            length_of("files").alias("file_count"),
-            sum_of("loads.deliveries").alias("deliveries"),
-            F.array_min("loads.first_arrived_at").alias("first_arrived_at"),
+            length_of("files.additions").alias("file_count"),
+            "deliveries",
+            "first_arrived_at",
             F.col("arrived_at").alias("last_arrived_at"),
         )
 
+    def _later_than_stored(self, new: DataFrame) -> DataFrame:
+        """The new contents. Of the archive, only keys and arrivals are read to find them."""
+        arrival, stored = F.struct(*ARRIVAL_ORDER), F.col("stored")
+        arrivals = self.table.read().select(*COMMIT_KEY, arrival.alias("stored"))
+        return (
+            last_per_key(new, COMMIT_KEY, ARRIVAL_ORDER)
+            .join(arrivals, list(COMMIT_KEY), "left")
+            .where(stored.isNull() | (arrival > stored))
+        )
+
 
 def _per_day(commits: DataFrame, *keys: str) -> DataFrame:
     return commits.groupBy(*keys, utc_day("arrived_at").alias("day")).agg(

@@ -55,10 +55,11 @@ class Dataset:
             paths = [self.path] if Location(self.spark, self.path).exists() else []
         else:
             paths = [self._folder(batch) for batch in batches]
+        if not paths:
+            # The limit tells the optimizer that there is nothing to join or read.
+            return self.spark.range(0).drop("id").to(self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        rows = reader.format(self._format).load(paths)
-        # The limit tells the optimizer that there is nothing to join or read.
-        return rows if paths else rows.limit(0)
+        return reader.format(self._format).load(paths)
 
     def stream(self, schema: StructType | str | None = None) -> DataFrame:
         """A Parquet dataset's present and future batches, or the part of them in `schema`."""

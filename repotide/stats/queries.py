@@ -17,7 +17,7 @@ def hourly_commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per hour of the committer date, with its commits and, per extension, the lines added and
     deleted and the files added, removed and modified. Redeliveries count again, as they do in the
-    live job, whose table this can fill or correct.
+    live job.
     """
     output = work_folder(spark, "hour-backfill")
     hourly.run_hour_backfill(spark, table_path(data_dir, "commits"), output)
