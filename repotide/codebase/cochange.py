@@ -16,55 +16,54 @@ from repotide.operators.grouping import top_per_key
 from repotide.operators.lookup import lookup
 from repotide.plans.lineage import materialize
 
-_FILE = ["repo_name", "filename"]
-_PAIR = ["repo_name", "file_a", "file_b"]
+_NAME = ["filename", "repo_name"]
+_PAIR = ["a", "b"]
 
 
 def cochange_pairs(commits: DataFrame, support: int = 3) -> DataFrame:
     """The pairs of a repository's files that are together in at least `support` commits."""
     if support < 2:
         raise ValueError("support must be at least 2")
-    touches = materialize(_touches(commits))
-    files = materialize(_frequent_files(touches, support))
+    entries = materialize(_entries(commits))
+    files = materialize(_frequent_files(entries, support))
 
-    remaining = (
-        lookup(touches, files, _FILE, "inner")
-        .where(F.col("commit") < F.array_min("largest"))
-        .select(*_FILE, "commit.sha")
-    )
+    # From here on files and commits are numbers, which are far cheaper to pair than names.
+    is_kept = (F.col("commit") < F.array_min("largest")).alias("is_kept")
+    numbered = lookup(entries, files, _NAME, "inner")
+    touches = materialize(numbered.select("file", "commit.id", is_kept))
+    kept = touches.where("is_kept").drop("is_kept")
     candidates = (
-        remaining.withColumnRenamed("filename", "file_a")
-        .join(remaining.withColumnRenamed("filename", "file_b"), ["repo_name", "sha"])
-        .where(F.col("file_a") < F.col("file_b"))
+        kept.toDF("a", "id")
+        .join(kept.toDF("b", "id"), "id")
+        .where(F.col("a") < F.col("b"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("together"))
     )
-    together = F.col("together")
-    jaccard = together / (F.col("commits_a") + F.col("commits_b") - together)
     pairs = _add_largest_commits(candidates, files, touches)
-    return pairs.where(together >= support).withColumn("jaccard", jaccard)
+    return _described(pairs.where(F.col("together") >= support), files)
 
 
-def _touches(commits: DataFrame) -> DataFrame:
+def _entries(commits: DataFrame) -> DataFrame:
     """One row per commit and file. `commit` is a struct that sorts by the number of files."""
     filenames = F.array_compact(F.array_distinct("files.filename")).alias("filenames")
-    commit = F.struct(F.size("filenames").alias("size"), "sha").alias("commit")
+    commit = F.struct(F.size("filenames").alias("size"), "id").alias("commit")
     return (
-        unique_commits(commits, filenames)
+        unique_commits(commits, F.col("record_id").alias("id"), filenames)
         .select("repo_name", commit, "filenames")
         .select("repo_name", "commit", F.explode("filenames").alias("filename"))
     )
 
 
-def _frequent_files(touches: DataFrame, support: int) -> DataFrame:
-    """The files with enough `commits`, each with its `support - 1` `largest` ones."""
-    counts = touches.groupBy(*_FILE).agg(F.count("*").alias("commits"))
+def _frequent_files(entries: DataFrame, support: int) -> DataFrame:
+    """The files with enough `commits`, each with a number and its `support - 1` `largest` ones."""
+    counts = entries.groupBy(*_NAME).agg(F.count("*").alias("commits"))
     largest = (
-        top_per_key(touches, _FILE, [F.desc("commit")], support - 1)
-        .groupBy(*_FILE)
+        top_per_key(entries, _NAME, [F.desc("commit")], support - 1)
+        .groupBy(*_NAME)
         .agg(F.collect_list("commit").alias("largest"))
     )
-    return counts.where(F.col("commits") >= support).join(largest, _FILE)
+    frequent = counts.where(F.col("commits") >= support).join(largest, _NAME)
+    return frequent.withColumn("file", F.monotonically_increasing_id())
 
 
 def _add_largest_commits(candidates: DataFrame, files: DataFrame, touches: DataFrame) -> DataFrame:
@@ -72,19 +71,35 @@ def _add_largest_commits(candidates: DataFrame, files: DataFrame, touches: DataF
 
     All of them are among the largest commits of the file whose largest begin lower.
     """
-    for side in "ab":
-        described = files.toDF("repo_name", f"file_{side}", f"commits_{side}", f"largest_{side}")
-        candidates = lookup(candidates, described, ["repo_name", f"file_{side}"])
-    a_is_lower = F.array_min("largest_a") <= F.array_min("largest_b")
-    set_aside = F.when(a_is_lower, F.col("largest_a")).otherwise(F.col("largest_b"))
-    other_file = F.when(a_is_lower, F.col("file_b")).otherwise(F.col("file_a"))
-    questions = candidates.withColumns({"commit": F.explode(set_aside), "filename": other_file})
+    pairs = _with_both(candidates, files, F.col("largest"))
+    a_is_lower = F.array_min("of_a") <= F.array_min("of_b")
+    set_aside = F.when(a_is_lower, F.col("of_a.id")).otherwise(F.col("of_b.id"))
+    other_file = F.when(a_is_lower, F.col("b")).otherwise(F.col("a"))
+    questions = pairs.withColumn("file", other_file).withColumn("id", F.explode(set_aside))
     return (
-        lookup(questions, touches.withColumn("shared", F.lit(True)), [*_FILE, "commit"])
+        lookup(questions, touches.withColumn("shared", F.lit(True)), ["id", "file"])
         .groupBy(*_PAIR)
-        .agg(
-            (F.max("together") + F.count("shared")).alias("together"),
-            F.max("commits_a").alias("commits_a"),
-            F.max("commits_b").alias("commits_b"),
-        )
+        .agg((F.max("together") + F.count("shared")).alias("together"))
+    )
+
+
+def _described(pairs: DataFrame, files: DataFrame) -> DataFrame:
+    """Pairs of numbers as pairs of names in their order, with each file's commits."""
+    named = _with_both(pairs, files, F.struct(*_NAME, "commits"))
+    first, second, together = F.least("of_a", "of_b"), F.greatest("of_a", "of_b"), F.col("together")
+    return named.select(
+        "of_a.repo_name",
+        first["filename"].alias("file_a"),
+        second["filename"].alias("file_b"),
+        together,
+        first["commits"].alias("commits_a"),
+        second["commits"].alias("commits_b"),
+        (together / (first["commits"] + second["commits"] - together)).alias("jaccard"),
     )
+
+
+def _with_both(pairs: DataFrame, files: DataFrame, detail: Column) -> DataFrame:
+    """Add the `detail` of a pair's two files as `of_a` and `of_b`."""
+    for side in _PAIR:
+        pairs = lookup(pairs, files.select("file", detail).toDF(side, f"of_{side}"), [side])
+    return pairs
