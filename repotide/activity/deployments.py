@@ -15,7 +15,6 @@ from repotide.operators.grouping import first_per_key, union_all
 from repotide.operators.lookup import lookup
 from repotide.operators.percentiles import exact_percentiles
 from repotide.plans.lineage import materialize
-from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import DEPLOYMENT_EVENTS
 from repotide.sources.tables import read_stream
@@ -73,18 +72,20 @@ def run_deployment_outcomes(
 ) -> None:
     """Follow each live deployment to its first result, or raise a timeout.
 
-    A deployment is `pending` until the stream's events pass its deadline or the input ends. Events
-    may come in any order, so results are logged, and a late one corrects a timeout.
+    A deployment is `pending` until the stream's events pass its deadline or the input ends. Results
+    may come in any order, so `OUTPUT/results` keeps them, and a late one corrects a timeout in the
+    table `OUTPUT/deployments`.
     """
     stream = read_stream(spark, deployments, DEPLOYMENT_EVENTS, options.files_per_batch)
     stream = stream.select(DEPLOYMENT, *EVENT_ORDER, "type", "repo_id", "environment", "state")
     table = outcome_table(spark, output)
-    results = Dataset(spark, f"{output}/results", _results(stream).schema)
+    result_keys = [DEPLOYMENT, "event_id"]
+    results = KeyedTable(spark, f"{output}/results", _results(stream).schema, result_keys)
     is_pending = F.col("outcome") == PENDING
 
     def write(events: DataFrame, batch: str) -> None:
         events = materialize(events)
-        results.append(_results(events).distinct(), batch)
+        results.upsert(_results(events).distinct(), batch)
         new = _starts(events, "repo_id", "environment")
         known = table.rows_matching(events.select(DEPLOYMENT))
         candidates = union_all([new, known, table.read().where(is_pending)])
@@ -94,10 +95,9 @@ def run_deployment_outcomes(
             ["started_at", "event_id"],
             F.bool_or(F.col("outcome") == TIMEOUT).alias("timed_out"),
         ).transform(materialize)
-        earliest = started.agg(F.min("started_at")).scalar()
-        recent = results.read().where(F.col("created_at") >= earliest)
+        their_results = results.rows_matching(started.select(DEPLOYMENT))
         now = events.agg(F.max("created_at")).scalar()
-        table.upsert(_outcomes(started, recent, timeout, now), batch)
+        table.upsert(_outcomes(started, their_results, timeout, now), batch)
 
     def finish() -> None:
         table.upsert(table.read().where(is_pending).withColumn("outcome", F.lit(TIMEOUT)))

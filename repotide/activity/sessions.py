@@ -105,8 +105,10 @@ def run_push_sessions(
             shift(F.min("session_start"), -gap).alias("earliest"),
             shift(F.max("session_end"), gap).alias("latest"),
         )
+        # This bound reaches the table's scan, so old sessions are not even joined.
+        is_recent = F.col("session_end") >= reach.agg(F.min("earliest")).scalar()
         reached = (
-            lookup(table.rows_matching(new.select("actor_id")), reach, ["actor_id"])
+            lookup(table.read().where(is_recent), reach, ["actor_id"], "inner")
             .where(F.col("session_end") >= F.col("earliest"))
             .where(F.col("session_start") <= F.col("latest"))
             .select(*new.columns)

@@ -119,7 +119,10 @@ def with_listing_push(commits: DataFrame, pushes: DataFrame, seen: Visibility) -
 
 
 def with_large_push(commits: DataFrame, pushes: DataFrame, seen: Visibility) -> DataFrame:
-    """Add `large`: the first-arrived large push in view that was created after `open_since`."""
+    """Add `large`: the first-arrived large push in view that was created after `open_since`.
+
+    That column is the commit's date, or null if the commit needs no large push.
+    """
     if seen.before is not None:
         return search_large_pushes(commits, pushes, seen)
     commits, is_open = materialize(commits), F.col("open_since").isNotNull()

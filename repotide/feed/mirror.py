@@ -57,7 +57,7 @@ def mirror_step(feed: DataFrame, topics: Topics, counters: Counters) -> Step:
             own = rows.where(output == F.hash(F.lit(topic)))
             topics.dataset(topic).append(topics.parse(own, topic), batch)
 
-        # At most one row per route and outcome.
+        # At most one row per route and outcome. The largest topics are started first.
         counts = rows.groupBy("topic", "outcome").count().collect()
         counts.sort(key=itemgetter("count"), reverse=True)
         writes = [partial(publish, topic) for topic, kind, _ in counts if kind == PUBLISHED]

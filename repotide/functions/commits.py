@@ -29,7 +29,7 @@ class SiteCommitter:
 
 def repo_key(url: Column | str = "url") -> Column:
     """The `owner/name` in a commit's url, or null if it names no repository."""
-    return F.nullif(F.regexp_extract(url, REPOSITORY_PATTERN, 1), F.lit(""))
+    return F.get(F.regexp_extract_all(url, F.lit(REPOSITORY_PATTERN), 1), 0)
 
 
 def pushed_from_site(site: SiteCommitter = SiteCommitter()) -> Column:
@@ -43,9 +43,14 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def non_empty(text: Column) -> Column:
+    """`text`, or null if it is empty. `nullif` would keep a scan from pruning nested columns."""
+    return F.when(text != "", text)
+
+
 def identity_key(text: Column | str) -> Column:
     """A name or address without outer spaces and in ASCII lower case; null if nothing is left."""
-    return F.nullif(ascii_lower(F.trim(text)), F.lit(""))
+    return ascii_lower(non_empty(F.trim(text)))
 
 
 def author_address() -> Column:

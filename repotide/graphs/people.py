@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.commits import author_address, identity_key
+from repotide.functions.commits import author_address, identity_key, non_empty
 from repotide.functions.counts import or_zero
 from repotide.operators.deliveries import unique_events
 from repotide.operators.forests import connected_components
@@ -24,7 +24,7 @@ def identity_clusters(commits: DataFrame) -> DataFrame:
     authors = commits.select(
         author_address().alias("address"),
         F.when(name.contains(" "), name).alias("name"),
-        F.nullif("author.login", F.lit("")).alias("login"),
+        non_empty(F.col("author.login")).alias("login"),
         "sha",
     ).dropna(subset="address")
     clues = materialize(

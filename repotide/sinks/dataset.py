@@ -57,7 +57,7 @@ class Dataset:
             paths = [self._folder(batch) for batch in batches]
         if not paths:
             # The limit tells the optimizer that there is nothing to join or read.
-            return self.spark.range(0).drop("id").to(self.schema).limit(0)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.format(self._format).load(paths)
 

@@ -42,18 +42,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        small_table_bytes: int = SMALL_TABLE_BYTES,
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
     ) -> None:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         stored = StructType([*self.schema, StructField(_DELETED, BooleanType())])
         self._store = Dataset(spark, path, stored)
-        self._small_table_bytes = small_table_bytes
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -111,7 +105,7 @@ class KeyedTable:
         if not live or len(live) > MAX_CHANGE_SETS:
             return True
         snapshot, *changes = (self._store.size(version.name) for version in live)
-        return snapshot <= max(self._small_table_bytes, 2 * sum(changes))
+        return snapshot <= max(SMALL_TABLE_BYTES, 2 * sum(changes))
 
     def _layers(self, live: Sequence[_Version]) -> tuple[DataFrame, list[DataFrame]]:
         """The rows of the snapshot, and of each set of changes since."""

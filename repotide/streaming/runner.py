@@ -109,7 +109,7 @@ def run_job(stages: Sequence[Sequence[Step]], checkpoint: str, options: RunOptio
     """Run a job's steps from their checkpoints. A stage may read what earlier stages write."""
 
     def attempt() -> None:
-        if options.mode is Mode.CONTINUOUS:
+        if options.mode == Mode.CONTINUOUS:
             _run_steps([step for stage in stages for step in stage], checkpoint, options)
             return
         for stage in stages:
@@ -143,14 +143,14 @@ def _run_steps(steps: Sequence[Step], checkpoint: str, options: RunOptions) -> N
     finally:
         for query in queries:
             query.stop()
-    if options.mode is Mode.FINISH:
+    if options.mode == Mode.FINISH:
         for step in steps:
             if step.finish:
                 step.finish()
 
 
 def _start(step: Step, checkpoint: str, options: RunOptions) -> StreamingQuery:
-    if options.mode is Mode.CONTINUOUS:
+    if options.mode == Mode.CONTINUOUS:
         interval = step.interval or options.interval
         trigger = {"processingTime": f"{interval.total_seconds()} seconds"}
     else:

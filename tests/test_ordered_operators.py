@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from repotide.operators import ordered, range_search
@@ -69,6 +70,18 @@ def test_a_hot_key_is_spread_over_all_partitions(spark):
     assert len({partition for _, partition in hot}) >= 5
 
 
+def test_tasks_that_are_lost_halfway_and_tried_again_change_nothing(spark):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("loss made up for the test")
+
+    rows = spark.range(500).mapInArrow(lose_first_attempt, "id bigint").withColumn("key", F.lit(0))
+    folds, expected = {"count": total(F.lit(1))}, [(n, n + 1) for n in range(500)]
+    assert rows_of(running(rows, ["key"], ["id"], folds), "id", "count") == expected
+    assert rows_of(as_of(rows, rows, ["key"], "id", "<=", "id", folds), "id", "count") == expected
+
+
 @pytest.mark.parametrize("relation", RELATIONS)
 def test_as_of(spark, relation):
     def timed(rows):

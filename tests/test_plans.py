@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from repotide.enrichment.queries import enrich_commits_ttl, match_push_by_sha
 from repotide.feed.queries import parse_event_records, parse_push_records
+from repotide.functions.commits import author_address, distinct_extensions, pushed_from_site
+from repotide.operators.deliveries import unique_commits
 from repotide.operators.lookup import lookup
 from repotide.session import overridden
+from repotide.sinks.dataset import Dataset
 from repotide.sources.tables import read_table
 from repotide.stats.hourly import hour_totals
 from repotide.stats.queries import commit_extension_stats
@@ -58,6 +61,17 @@ def test_matching_joins_on_keys_and_reads_neither_files_nor_messages(spark, samp
     assert not re.search("NestedLoop|Cartesian|Python|filename|message", plan)
 
 
+@pytest.mark.parametrize("column", [author_address, pushed_from_site, distinct_extensions])
+def test_dropping_redeliveries_reads_only_the_nested_fields_asked_for(spark, sample_tables, column):
+    kept = unique_commits(read_table(spark, sample_tables, "commits"), column().alias("value"))
+    assert not re.search("message|signature|additions", plan_of(kept))
+
+
+def test_joining_a_dataset_that_does_not_exist_yet_costs_nothing(spark, tmp_path):
+    empty = Dataset(spark, str(tmp_path / "none"), "id bigint").read()
+    assert "Join" not in plan_of(lookup(spark.range(9), empty, ["id"], "anti"))
+
+
 def test_a_lookup_lets_spark_split_a_hot_key(spark):
     rows = spark.range(300_000).withColumn("key", F.col("id") * (F.col("id") % 3))
     settings = {

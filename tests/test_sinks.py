@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotide.plans.lineage import materialize, shared_folder, temporary_tables
+from repotide.sinks import keyed_table
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
@@ -43,8 +44,9 @@ def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize("small_table_bytes", [1 << 30, 0], ids=["snapshots", "change sets"])
-def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, small_table_bytes):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], small_table_bytes)
+def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, small_table_bytes):
+    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", small_table_bytes)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     draw, expected = random.Random(1), {}
     for size in (3000, 20, 20, 2500, 20, 20):
         keys = [None, *draw.sample(range(3000), size)]
