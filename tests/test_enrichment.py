@@ -18,6 +18,7 @@ from repotide.enrichment.matching import Visibility, match_commits, minimize_com
 from repotide.functions.commits import SiteCommitter
 from repotide.operators import ordered, range_search
 from repotide.sinks.counters import Counters
+from repotide.sources.locations import Location
 from repotide.streaming.runner import TO_THE_END, Mode, RunOptions
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.crowded import Crowd
@@ -130,6 +131,26 @@ def test_a_commit_waits_for_its_push_until_the_pushes_pass_it_or_end(spark, tmp_
     assert run(Mode.FINISH) == run(Mode.FINISH) == [(1, 3600), (2, None), (3, None)]
 
 
+def test_a_batch_can_be_replayed_after_it_trimmed_the_push_log(spark, tmp_path, monkeypatch):
+    remove, removed = Location.remove, []
+
+    def remove_and_crash(location):
+        remove(location)
+        if "push_log" in location.path:
+            removed.append(location.path)
+            raise OSError("crash made up for the test")
+
+    monkeypatch.setattr(Location, "remove", remove_and_crash)
+    commits = add_file(tmp_path, "commits", [commit(1, arrived=5000)])
+    for rows in ([push(1, ["a"])], [push(2, ["a"], arrived=4999), push(3, arrived=5001)]):
+        pushes = add_file(tmp_path, "push_events", rows)
+    options = RunOptions(Mode.CATCH_UP, files_per_batch=1, restarts=1, restart_delay=timedelta(0))
+    output = str(tmp_path / "output")
+    live.run_enrichment(spark, commits, pushes, output, str(tmp_path / "checkpoint"), options)
+    assert len(removed) == 1
+    assert rows_of(published_matches(spark, output), "record_id", "push_id") == [(1, 2)]
+
+
 def test_repair_corrects_what_the_live_job_published_and_can_be_repeated(spark, tmp_path):
     commits = add_file(tmp_path, "commits", [commit(1, "a", arrived=1), commit(2, "b", arrived=1)])
     pushes = add_file(tmp_path, "push_events", [push(10, ["a"]), push(20, ["b"], arrived=2)])
