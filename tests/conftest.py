@@ -7,7 +7,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.support.crowded import Crowd
+from tests.support.tables import write_tables
+
+pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -19,8 +22,11 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tests run many short queries, for which compiling takes longer than running.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The tests run many short queries, for which starting takes longer than running.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.default.parallelism": "3",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -41,6 +47,11 @@ def large_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def crowded_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("crowded"), **Crowd(1).tables())
+
+
 @pytest.fixture(scope="session")
 def side_by_side(spark: SparkSession) -> Callable[..., dict[str, Future]]:
     """Runs `work` for all selected tests of a fixture at once, each in a session of its own.

@@ -12,8 +12,7 @@ from repotide.indexing.queries import commit_json_documents
 from repotide.sinks.counters import Counters
 from repotide.sources.tables import read_table
 from tests.support.compare import rows_of
-from tests.support.crowded import Crowd
-from tests.support.tables import add_file, at, write_tables
+from tests.support.tables import add_file, at
 
 
 def as_json(value: object) -> object:
@@ -24,9 +23,9 @@ def as_json(value: object) -> object:
     return f"{value:%Y-%m-%dT%H:%M:%S.%fZ}" if isinstance(value, datetime) else value
 
 
-@pytest.mark.parametrize("crowded", [False, True], ids=["sample", "crowded"])
-def test_documents_hold_the_whole_commit(spark, sample_tables, tmp_path, crowded):
-    tables = write_tables(tmp_path, **Crowd(4).tables()) if crowded else sample_tables
+@pytest.mark.parametrize("folder", ["sample_tables", "crowded_tables"])
+def test_documents_hold_the_whole_commit(spark, request, folder):
+    tables = request.getfixturevalue(folder)
     commits = read_table(spark, tables, "commits")
     result = commit_json_documents(spark, tables).toArrow()
 

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotide.models import queries
+from repotide.models.clusters import cluster_repos
+from repotide.models.forecast import forecast_week
 from repotide.models.predictions import bot_commits
 from repotide.models.recommendations import recommend_repos
 from repotide.models.topics import weekly_topics
 from repotide.sources.tables import read_table
 from tests.support.compare import rows_of, run_sql
-from tests.support.tables import at, commit, frame
+from tests.support.tables import at, changed, commit, frame
 
 CUTOFF = f"timestamptz '{queries.CUTOFF}'"
 
@@ -39,6 +41,36 @@ def test_classifiers_rank_held_out_rows(spark, large_tables, query, label, at_le
     assert area_under_curve(scored[label], scored.probability) >= at_least
 
 
+@pytest.mark.parametrize(
+    ("query", "thread", "label"),
+    [
+        (
+            queries.pull_request_merge_model,
+            "pull_request",
+            "if(action = 'closed', coalesce(merged, false), null)",
+        ),
+        (
+            queries.issue_bug_classifier,
+            "issue",
+            "if(len(labels) > 0, list_contains([lower(name) for name in labels], 'bug'), null)",
+        ),
+    ],
+    ids=["pull requests", "issues"],
+)
+def test_new_threads_get_a_score_and_their_last_label(spark, crowded_tables, query, thread, label):
+    expected = run_sql(
+        f"""
+        select {thread}_id, last({label} order by created_at, event_id) from {thread}_events
+        group by all
+        having min(created_at) filter (action = 'opened') >= {CUTOFF}
+        """,
+        crowded_tables,
+    )
+    scored = rows_of(query(spark, crowded_tables))
+    assert [row[:2] for row in scored] == rows_of(expected)
+    assert all(0 <= probability <= 1 for *_, probability in scored)
+
+
 def test_bot_scores_depend_on_neither_identity_nor_held_out_labels(spark, sample_tables):
     commits = read_table(spark, sample_tables, "commits")
     anonymous = commits.withColumns(
@@ -79,6 +111,36 @@ def test_forecast_beats_repeating_last_week(spark, large_tables):
     assert error <= 0.85 * naive_error
 
 
+def test_forecast_learns_only_from_commits_that_were_known_before_the_cutoff(spark):
+    def python_commit(**times):
+        return commit(0, files=[changed("a.py"), changed("b.py")], **times)
+
+    known = [python_commit(dated=-60 * hours, arrived=-1) for hours in range(1, 200)]
+    known += [python_commit(dated=None, arrived=-1), commit(0, dated=-1, arrived=-1, files=[None])]
+    unknown = 50 * [python_commit(dated=-1, arrived=0), python_commit(dated=0, arrived=-1)]
+    unknown.append(commit(0, files=[changed("new.rs")]))
+    before, after = (
+        forecast_week(frame(spark, "commits", rows), at()).toArrow()
+        for rows in (known, known + unknown)
+    )
+    assert set(rows_of(after, "extension")) == {("py",), ("unknown",)}
+    assert rows_of(after.drop_columns("actual")) == rows_of(before.drop_columns("actual"))
+    assert [row[:3] for row in rows_of(after) if row[2]] == [("py", at(), 50)]
+
+
+def test_fewer_kinds_of_repositories_than_clusters_each_get_their_own(spark):
+    python, unnamed = [changed("a.py")], [None, changed("")]
+    files = {"a/one": python, "a/two": 2 * python, "b/odd": unnamed, "c/empty": [], None: python}
+    rows = [commit(n, repo=repo, files=own) for n, (repo, own) in enumerate(files.items())]
+    repos = rows_of(cluster_repos(frame(spark, "commits", rows)))
+    assert [(name, count, distance) for name, count, _, distance in repos] == [
+        ("a/one", 1, 0),
+        ("a/two", 2, 0),
+        ("b/odd", 2, 0),
+    ]
+    assert repos[0][2] == repos[1][2] != repos[2][2]
+
+
 def test_clusters_are_tight_and_their_distances_exact(spark, large_tables):
     entries = run_sql(
         """-- uses: kept_commits, commit_files

@@ -7,7 +7,6 @@ import pytest
 from repotide.plans.catalog import defining_sql, named_queries
 from repotide.plans.lineage import temporary_tables
 from tests.support.compare import assert_matches_sql
-from tests.support.crowded import Crowd
 from tests.support.tables import write_tables
 
 QUERIES = named_queries()
@@ -15,12 +14,9 @@ DEFINED = list(defining_sql())
 
 
 @pytest.fixture(scope="module")
-def folders(sample_tables, tmp_path_factory):
-    return {
-        "sample": sample_tables,
-        "crowded": write_tables(tmp_path_factory.mktemp("crowded"), **Crowd(1).tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def folders(sample_tables, crowded_tables, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_tables, "crowded": crowded_tables, "empty": empty}
 
 
 @pytest.fixture(scope="module")

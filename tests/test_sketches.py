@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 
+import pytest
 from pyspark.sql import functions as F
 
 from repotide.sketches import authors, frequent, queries
@@ -12,6 +13,11 @@ from tests.support.compare import rows_of, run_sql
 from tests.support.tables import at, changed, commit, frame
 
 
+@pytest.fixture(params=["large_tables", "crowded_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def assert_quantiles(estimates, values, shares):
     count, *quantiles, largest = estimates
     assert (count, largest) == (len(values), values[-1])
@@ -21,7 +27,7 @@ def assert_quantiles(estimates, values, shares):
         assert below <= (share + 0.01) * count and at_or_below >= (share - 0.01) * count
 
 
-def test_distinct_authors(spark, large_tables):
+def test_distinct_authors(spark, tables):
     exact = run_sql(
         """-- uses: commit_rows, commit_files
         select grain, period_start, extension, count(distinct address)
@@ -33,9 +39,9 @@ def test_distinct_authors(spark, large_tables):
         where committed_at is not null and address is not null
         group by all
         """,
-        large_tables,
+        tables,
     )
-    estimated = rows_of(queries.approx_distinct_authors(spark, large_tables))
+    estimated = rows_of(queries.approx_distinct_authors(spark, tables))
     for (*key, estimate), (*exact_key, count) in zip(estimated, rows_of(exact), strict=True):
         assert key == exact_key
         assert estimate >= 1 and abs(estimate - count) <= max(2, 0.05 * count)
@@ -51,22 +57,22 @@ def test_sketches_of_overlapping_loads_merge(spark, tmp_path):
     assert estimates == [("all", None, "py", 3), ("day", day, "py", 3), ("week", day, "py", 3)]
 
 
-def test_change_size_quantiles(spark, large_tables):
+def test_change_size_quantiles(spark, tables):
     exact = run_sql(
         """-- uses: commit_files
         select extension, list_sort(list(additions + deletions)) from commit_files
         where has_size
         group by all
         """,
-        large_tables,
+        tables,
     )
-    estimated = rows_of(queries.approx_change_size_quantiles(spark, large_tables))
+    estimated = rows_of(queries.approx_change_size_quantiles(spark, tables))
     for (extension, *estimates), (name, sizes) in zip(estimated, rows_of(exact), strict=True):
         assert extension == name
         assert_quantiles(estimates, sizes, (0.5, 0.9, 0.99))
 
 
-def test_feed_lag_quantiles(spark, large_tables):
+def test_feed_lag_quantiles(spark, tables):
     exact = run_sql(
         """-- uses: checked_records
         select arrived_at::date, routing_key,
@@ -75,9 +81,9 @@ def test_feed_lag_quantiles(spark, large_tables):
         where starts_with(routing_key, 'evt.') and event_time is not null
         group by all
         """,
-        large_tables,
+        tables,
     )
-    estimated = rows_of(queries.approx_feed_lag_quantiles(spark, large_tables))
+    estimated = rows_of(queries.approx_feed_lag_quantiles(spark, tables))
     for (day, key, *estimates), (*group, lags) in zip(estimated, rows_of(exact), strict=True):
         assert [day, key] == group
         assert_quantiles(estimates, lags, (0.5, 0.95, 0.99))
