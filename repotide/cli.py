@@ -28,6 +28,7 @@ from repotide.integrity.archive import run_commit_archive
 from repotide.plans.catalog import named_queries
 from repotide.plans.lineage import temporary_tables
 from repotide.session import build_session
+from repotide.sinks.counters import print_counters
 from repotide.sketches.authors import run_author_sketches
 from repotide.stats import live as live_stats
 from repotide.stats.collectors import run_document_upsert
@@ -62,6 +63,7 @@ JOBS: dict[str, Callable] = {
     "export-commits": run_commit_export,
     "failure-policy": run_failure_policy,
     "sketch-authors": run_author_sketches,
+    "counters": print_counters,
 }
 
 _HELP = {

@@ -34,15 +34,21 @@ def quarantine_dataset(spark: SparkSession, output: str) -> Dataset:
 def enrich(
     commits: DataFrame, pushes: DataFrame, seen: Visibility, site: SiteCommitter = SiteCommitter()
 ) -> DataFrame:
-    """Whole commits with their match among minimal `pushes`, as `ENRICHED_COMMITS`.
-
-    Matching works on a few narrow columns. The wide rows move once, on their unique record id.
-    """
+    """Whole commits with their match among minimal `pushes`, as `ENRICHED_COMMITS`."""
     minimal = minimize_commit(commits, site)
     # Where pushes expire, matching reads its commits several times.
     matches = match_commits(minimal if seen.before is None else materialize(minimal), pushes, seen)
-    additions = matches.select("record_id", "repo_name", "match_kind", "push")
-    return commits.join(additions, "record_id", "left")
+    return with_matches(commits, matches.select("record_id", "match_kind", "push"))
+
+
+def with_matches(commits: DataFrame, matches: DataFrame) -> DataFrame:
+    """Whole commits with their `repo_name` and the narrow `matches` found for their record id.
+
+    The matches are stored so that Spark knows their size. If they are small enough to broadcast,
+    as in a usual micro-batch, the wide rows do not move at all; otherwise once, on a unique key.
+    """
+    named = commits.withColumn("repo_name", repo_key())
+    return named.join(materialize(matches), "record_id", "left")
 
 
 def run_enrichment_backfill(

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.enrichment.enriched import enrich, enriched_dataset, quarantine_dataset
+from repotide.enrichment.enriched import enrich, enriched_dataset, quarantine_dataset, with_matches
 from repotide.enrichment.matching import (
     PUSH_LIFETIME,
     Visibility,
@@ -158,12 +158,11 @@ def _with_awaited_push(commits: DataFrame, pushes: DataFrame, seen: Visibility)
     delay = exact_seconds_between("arrived_at", "listing.arrived_at")
     matches = with_listing_push(materialize(minimize_commit(commits)), pushes, seen).select(
         "record_id",
-        "repo_name",
         "listing.push_id",
         F.col("listing.created_at").alias("push_date"),
         F.when(delay < 0, 0.0).otherwise(delay).alias("waited_seconds"),
     )
-    return commits.join(matches, "record_id", "left")
+    return with_matches(commits, matches)
 
 
 def _push_hour_totals(commits: DataFrame, pushes: DataFrame, seen: Visibility) -> DataFrame:

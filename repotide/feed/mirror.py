@@ -38,6 +38,8 @@ def run_mirror(
     """
     topics = Topics(spark, output, load_routes(spark, routes))
     records = read_event_feed(spark, feed, options.files_per_batch)
+    for topic in {route.topic for route in topics.routes if route.wired}:
+        topics.dataset(topic).create()
     run_job([[mirror_step(records, topics, Counters(spark, output))]], checkpoint, options)
 
 

@@ -41,3 +41,8 @@ class Counters:
         """Every counter, summed over all batches and runs."""
         sums = self._dataset.read().groupBy("counter").agg(F.sum("value"))
         return dict(sorted(sums.collect()))
+
+
+def print_counters(spark: SparkSession, output: str) -> None:
+    """Print as JSON what the job that writes to a folder has counted so far."""
+    print(json.dumps(Counters(spark, output).totals(), indent=2))

@@ -38,6 +38,10 @@ class Dataset:
         self._format = format
         self._written: dict[str, Location] = {}
 
+    def create(self) -> None:
+        """Make sure that the folder exists, so that readers can start before the first batch."""
+        Location(self.spark, self.path).make_folder()
+
     def batches(self) -> list[str]:
         """The names of the complete batches, sorted."""
         names = Location(self.spark, self.path).children()
@@ -63,7 +67,7 @@ class Dataset:
 
     def stream(self, schema: StructType | str | None = None) -> DataFrame:
         """A Parquet dataset's present and future batches, or the part of them in `schema`."""
-        Location(self.spark, self.path).make_folder()
+        self.create()
         return read_stream(self.spark, self.path, schema or self.schema)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from repotide import cli
@@ -24,7 +26,7 @@ def test_every_command_explains_itself(command, capsys):
     assert f"usage: repotide {command}" in capsys.readouterr().out
 
 
-def test_a_job_takes_its_settings_from_options(spark, tmp_path):
+def test_a_job_takes_its_settings_from_options_and_reports_its_counters(spark, tmp_path, capsys):
     rows = [commit(1, arrived=90), commit(2, "b", by=("Forge", "web@forge.example"))]
     options = {
         "commits": add_file(tmp_path, "commits", rows),
@@ -40,6 +42,10 @@ def test_a_job_takes_its_settings_from_options(spark, tmp_path):
     published = published_matches(spark, options["output"])
     assert rows_of(published, "record_id", "match_kind") == [(1, "sha"), (2, "site")]
 
+    cli.main(["counters", "--output", options["output"]])
+    counters = json.loads(capsys.readouterr().out)
+    assert counters == {"commits_with_push": 2, "commits_without_push": 0}
+
 
 def test_a_query_writes_its_result(spark, sample_tables, tmp_path):
     output = str(tmp_path / "result")
