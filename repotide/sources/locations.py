@@ -13,6 +13,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
