@@ -19,6 +19,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def has_words(text: Column) -> Column:
+    """Whether `text` has more than spaces, tabs, line ends and form feeds."""
+    return text.rlike(r"[^\x20\x09-\x0D]")
+
+
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     """`doc_id`, `text` and `more`. No other column is left to clash with an operator's own."""
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)

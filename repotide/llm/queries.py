@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.llm.corpus import read_corpus
+from repotide.llm.decontamination import find_leaks
 from repotide.llm.html_extraction import extract_main_text
+from repotide.llm.jaccard_join import near_duplicate_groups
 from repotide.llm.language_id import identify_languages, train_language_model
+from repotide.llm.line_dedup import remove_duplicate_lines
+from repotide.llm.mixing import mix_sources, profile_documents
 from repotide.llm.quality import assess_quality
 from repotide.llm.secret_scan import BASE_RULES, DEFAULT_RULES, find_secrets
 from repotide.llm.token_counts import longest_prefix_within, prefix_token_counts
@@ -18,6 +24,22 @@ from repotide.plans.lineage import work_folder
 CONTEXT_TOKENS = 2048
 FOLDS = 5
 
+# DuckDB statements over the input tables that state what two of the queries return.
+_SQL = resources.files(__package__) / "sql"
+NGRAM_JACCARD_JOIN_SQL = (_SQL / "ngram_jaccard_join.sql").read_text("utf-8")
+WARC_ROUND_TRIP_SQL = (_SQL / "warc_round_trip.sql").read_text("utf-8")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from each document the lines that nearly repeat an earlier line of the corpus."""
+    documents = remove_duplicate_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return documents.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select half of all tokens, with flatter shares of sources, languages and topics."""
+    return mix_sources(profile_documents(read_corpus(spark, data_dir)))
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens, and find where to cut it to fit a context of 2,048."""
@@ -46,7 +68,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(stored, F.sha1("payload")).otherwise(F.col("declared_sha1")).alias("payload_digest"),
         "record_type",
         page_id_in("warc-refers-to").alias("refers_to"),
-        "url",
     )
 
 
@@ -83,6 +104,26 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the documents that contain a benchmark item, and name the items."""
+    documents = read_corpus(spark, data_dir)
+    leaks = find_leaks(documents, read_corpus(spark, data_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(
+        F.max("similarity").alias("similarity"), F.collect_list("item_id").alias("item_ids")
+    )
+    return lookup(documents.select("doc_id"), found, ["doc_id"]).select(
+        "doc_id",
+        F.col("similarity").isNotNull().alias("contaminated"),
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        F.sort_array(F.coalesce("item_ids", F.array())).alias("item_ids"),
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 80% of their five-word shingles."""
+    return near_duplicate_groups(read_corpus(spark, data_dir))
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     return extract_main_text(read_corpus(spark, data_dir, "pages"))
