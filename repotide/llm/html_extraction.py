@@ -21,6 +21,10 @@ from repotide.plans.shipping import ships_with_tasks
 
 # Elements that are part of a flow of text, as opposed to boxes of a layout.
 _PROSE = HEADINGS | {TEXT_RUN, *"blockquote dd dl dt figure li ol p pre ul".split()}
+# How much more the box of the headline counts, so that an unmarked discussion does not outweigh it.
+_HEADLINE_WEIGHT = 4
+# Boxes like "Back to top" or "Share this" are shorter than this.
+_CALL_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -49,10 +53,10 @@ def _extract(batch: pa.RecordBatch) -> Columns:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    nodes = parse_blocks(html.removeprefix("﻿"))
+    nodes = parse_blocks(html.removeprefix("\N{BOM}"))
     _spread_furniture(nodes)
     _measure(nodes)
-    heart = max(nodes, key=lambda node: node.density_sum)
+    heart = max(nodes, key=_weighted_sum)
     if heart.density_sum <= 0:
         return ""
     threshold = min(node.density for node in _path_to_body(heart))
@@ -76,6 +80,11 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(plainness + 1, math.log(linkage + math.e + 1))
 
 
+def _weighted_sum(node: Node) -> float:
+    is_titled = node.tag != "body" and any(child.tag == "h1" for child in node.children)
+    return node.density_sum * (_HEADLINE_WEIGHT if is_titled or node.tag == "article" else 1)
+
+
 def _path_to_body(node: Node | None) -> Iterator[Node]:
     while node is not None:
         yield node
@@ -146,6 +155,8 @@ def _article_parts(heart: Node, threshold: float) -> Iterator[Node]:
 
 
 def _is_menu(node: Node, threshold: float) -> bool:
-    """Whether `node` is a sparse box or list that consists mostly of links."""
-    mostly_links = node.links > 1 and 3 * node.link_chars > 2 * node.chars
-    return mostly_links and node.density < threshold and node.tag not in ("p", TEXT_RUN)
+    """Whether `node` is a sparse list of links, or a sparse box with a call to follow one."""
+    share = node.link_chars / max(node.chars, 1)
+    is_list = node.links > 1 and share > 2 / 3 and node.tag not in ("p", TEXT_RUN)
+    is_call = node.tag == "div" and node.links > 0 and share > 1 / 3 and node.chars < _CALL_CHARS
+    return (is_list or is_call) and node.density < threshold

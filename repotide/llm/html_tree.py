@@ -47,6 +47,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits. Eight are already beyond any code point.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -78,7 +80,7 @@ class _Open(NamedTuple):
 def parse_blocks(html: str) -> list[Node]:
     """The nodes of a page in page order, starting with its body. Any text is accepted."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return builder.nodes
 

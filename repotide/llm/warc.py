@@ -81,8 +81,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` and `size` of all `.warc.gz` files at or below `folder`."""
     options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": "true"}
     files = spark.read.load(folder, "binaryFile", **options)
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return files.select(path.alias("path"), F.col("length").alias("size"))
+    return files.select("path", F.col("length").alias("size"))
 
 
 def read_archives(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
