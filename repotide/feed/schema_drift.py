@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.json_values import JSON, with_json
+from repotide.functions.json_values import JSON, JSON_STRING, with_json
 from repotide.plans.shipping import ships_with_tasks
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
 # From the end of the last match: punctuation, literals and keys, then one string or number.
-_UP_TO_NEXT_VALUE = rf'\G((?:[^"0-9-]++|{_STRING}\s*+:)*+)(?:(?=(")){_STRING}|[-+.0-9eE]++)'
+_UP_TO_NEXT_VALUE = (
+    rf'\G((?:[^"0-9-]++|{JSON_STRING}\s*+:)*+)(?:(?=(")){JSON_STRING}|[-+.0-9eE]++)'
+)
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
+# In a shape: a key, a value or a bracket. A value's type shows in its first character.
+_TOKEN = re.compile(rf'({JSON_STRING})\s*:|"0"|true|false|null|[0\[\]{{}}]')
+_JSON_TYPES = {"{": "object", "[": "array", '"': "string", "0": "number", "n": "null"}
 
 
 def body_shape(body: Column | str) -> Column:
@@ -26,15 +29,20 @@ def body_shape(body: Column | str) -> Column:
 
 def shape_fields(shape: str) -> list[tuple[str, str]]:
     """The distinct (path, JSON type) pairs of the values inside the object `shape`."""
-    fields = set()
-    pending = list(json.loads(shape).items())
-    while pending:
-        path, value = pending.pop()
-        fields.add((path.encode(errors="replace").decode(), _JSON_TYPES.get(type(value), "null")))
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{key}", child) for key, child in value.items())
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", child) for child in value)
+    fields, member = set(), ""
+    # The path of each open object or list, with `.` or `[]` behind it, and whether it is a list.
+    inside: list[tuple[str, bool]] = [("", False)]
+    for token in _TOKEN.finditer(shape, shape.index("{") + 1):
+        first = token[0][0]
+        if token[1]:
+            member = inside[-1][0] + json.loads(token[1]).encode(errors="replace").decode()
+        elif first in "]}":
+            inside.pop()
+        else:
+            path = inside[-1][0] if inside[-1][1] else member
+            fields.add((path, _JSON_TYPES.get(first, "boolean")))
+            if first in "[{":
+                inside.append((f"{path}[]", True) if first == "[" else (f"{path}.", False))
     return sorted(fields)
 
 

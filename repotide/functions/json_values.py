@@ -50,6 +50,16 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# The parser refuses keys of 50,000 characters, numbers of 1,000 digits and 1,000 levels of nesting.
+# No declared field lies in such a value, so a body that has one is read with that value cut short.
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY = rf'("{_CHARACTER}{{9999}}+){_CHARACTER}++(")(?=\s*+:)'
+_KEY_STRING_OR_DIGITS = rf"{_LONG_KEY}|({JSON_STRING}?+)|([0-9]{{99}})[0-9]++"
+_BRACKET_OR_BETWEEN = rf'(?:{JSON_STRING}|[^"\[\]{{}}]++)++|.'
+_KEPT_DEPTH = 32
+
 
 def with_json(
     records: DataFrame, schema: StructType | str, body: Column | str = "body"
@@ -70,7 +80,7 @@ def with_json(
         and {_is_doubtful(quick, written)} is not true
     """
     exact = f"""
-        get(transform(array(try_parse_json(_marked)), tree -> if(
+        get(transform(array({_variant_of("_marked")}), tree -> if(
             try_variant_get(tree, '$.{_MARK}[1].{_MARK}', 'boolean'),
             {_exact_value("tree", f"$.{_MARK}[0]", written)},
             null
@@ -85,6 +95,24 @@ def with_json(
     return parsed.select(*records.columns, F.explode(F.expr(converted)).alias(JSON))
 
 
+def _variant_of(text: str) -> str:
+    """SQL for the variant of the JSON `text`, however large or deep; null if it is not valid."""
+    is_valid = """from_json(short, 'fault string, other boolean', map(
+        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+        'columnNameOfCorruptRecord', 'fault', 'maxNestingDepth', '2147483647')).fault is null"""
+    depth = "read.depth + int(token in ('[', '{')) - int(token in (']', '}'))"
+    shallow = f"""aggregate(
+        regexp_extract_all(short, r'{_BRACKET_OR_BETWEEN}', 0),
+        named_struct('depth', 0, 'text', ''),
+        (read, token) -> named_struct('depth', {depth}, 'text',
+            if(least(read.depth, {depth}) < {_KEPT_DEPTH}, read.text || token, read.text)),
+        read -> read.text)"""
+    may_be_deep = r"regexp_count(short, r'[\[{]') > 900"
+    return f"""coalesce(try_parse_json({text}), get(transform(
+        array(regexp_replace({text}, r'{_KEY_STRING_OR_DIGITS}', '$1$2$3$4')),
+        short -> try_parse_json(if({may_be_deep} and {is_valid}, {shallow}, short))), 0))"""
+
+
 def _as_written(declared: DataType, name: str = "") -> DataType:
     """The type to parse for a `declared` one, with the feed's own keys."""
     if isinstance(declared, StructType):
