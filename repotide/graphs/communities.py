@@ -8,6 +8,7 @@ keeps a repository that everybody touches from pulling all others into one commu
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,20 +38,24 @@ def weighted_ties(interactions: DataFrame) -> DataFrame:
     return materialize(interactions.groupBy(PERSON, REPO).agg(weight))
 
 
-def find_communities(ties: DataFrame, merges: int = 2) -> Communities:
-    """Start from one community per repository, merge `merges` times, then let everyone move once.
+def find_communities(ties: DataFrame) -> Communities:
+    """Merge single repositories for as long as modularity rises, then let everyone move once.
 
     Each merge makes communities two to three times as large.
     """
     total = float(ties.agg(F.sum("weight")).first()[0] or 1)
     repos = ties.select(REPO, F.col(REPO).alias("community")).distinct()
-    people = _choose_communities(ties, PERSON, repos, total)
-    for _ in range(merges):
-        merged = _merge_communities(ties, Communities(people, repos), total)
+    best, people = -math.inf, None
+    while True:
+        found = Communities(_choose_communities(ties, PERSON, repos, total), repos)
+        ends = _ties_between(ties, found)
+        modularity = _modularity(ends, total)
+        if modularity <= best:
+            return Communities(people, _choose_communities(ties, REPO, people, total))
+        best, people = modularity, found.people
+        merged = lookup(repos, _merge_communities(ends, total), ["community"])
         community = F.coalesce("merged", "community").alias("community")
-        repos = materialize(lookup(repos, merged, ["community"]).select(REPO, community))
-        people = _choose_communities(ties, PERSON, repos, total)
-    return Communities(people, _choose_communities(ties, REPO, people, total))
+        repos = materialize(merged.select(REPO, community))
 
 
 def describe_repo_communities(interactions: DataFrame) -> DataFrame:
@@ -95,26 +100,38 @@ def _choose_communities(ties: DataFrame, side: str, others: DataFrame, total: fl
     return materialize(last_per_key(options, [side], [gain, "community"]).select(side, "community"))
 
 
-def _merge_communities(ties: DataFrame, found: Communities, total: float) -> DataFrame:
+def _ties_between(ties: DataFrame, found: Communities) -> DataFrame:
+    """The weight that each `community` has `given` to a `partner`'s repositories, or `taken`."""
+    between = materialize(
+        _with_communities(ties, found).groupBy("person_community", "community").agg(*sums("weight"))
+    )
+    by_people = between.toDF("community", "partner", "given")
+    to_repos = between.toDF("partner", "community", "taken")
+    return union_all([by_people, to_repos]).fillna(0)
+
+
+def _modularity(ends: DataFrame, total: float) -> float:
+    inside = F.when(F.col("community") == F.col("partner"), F.col("given")).otherwise(0)
+    volumes = ends.groupBy("community").agg(F.sum(inside).alias("inside"), *sums("given", "taken"))
+    excess = F.col("inside") - F.col("given") / total * F.col("taken")
+    # Rounded, so that the order in which tasks add up cannot pass for a rise.
+    return round((volumes.agg(F.sum(excess)).first()[0] or 0.0) / total, 12)
+
+
+def _merge_communities(ends: DataFrame, total: float) -> DataFrame:
     """Map each `community` that merges to the `merged` one.
 
     Two communities that gain most from each other merge, along with all that gain most from them.
     """
-    gains = _merge_gains(ties, found, total).where(F.col("gain") > 0)
+    gains = _merge_gains(ends, total).where(F.col("gain") > 0)
     choices = materialize(last_per_key(gains, ["community"], ["gain", "partner"]).drop("gain"))
     mutual = choices.join(choices.toDF("partner", "community"), ["community", "partner"])
     cores = mutual.select("partner", F.least("community", "partner").alias("merged"))
     return lookup(choices, cores, ["partner"], "inner").select("community", "merged")
 
 
-def _merge_gains(ties: DataFrame, found: Communities, total: float) -> DataFrame:
+def _merge_gains(ends: DataFrame, total: float) -> DataFrame:
     """The `gain` from merging each `community` with each `partner` that it has ties to."""
-    between = materialize(
-        _with_communities(ties, found).groupBy("person_community", "community").agg(*sums("weight"))
-    )
-    by_people = between.toDF("community", "partner", "given")
-    to_repos = between.toDF("partner", "community", "taken")
-    ends = union_all([by_people, to_repos]).fillna(0)
     volumes = ends.groupBy("community").agg(F.struct(*sums("given", "taken")).alias("own"))
     pairs = (
         ends.where(F.col("community") != F.col("partner"))

@@ -7,32 +7,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.models.features import common_tokens, token_vectors
+from repotide.models.features import token_axes, token_vectors
 from repotide.plans.lineage import materialize_counting, work_folder
 
-# Tokens seen in fewer examples say more about those examples than about their label.
-MIN_EXAMPLES = 3
 
-
-def predict_probability(examples: DataFrame, targets: DataFrame, penalty: float = 0.3) -> DataFrame:
+def predict_probability(examples: DataFrame, targets: DataFrame, penalty: float = 20) -> DataFrame:
     """Replace the `tokens` of `targets` by the `probability` that their label is true.
 
     The model learns from the `tokens` and boolean `label` of `examples`; those without a label
-    are ignored. A firm L2 `penalty` on standardised features makes it converge in about a dozen
-    passes. Without examples of both labels or common tokens, all get the labels' smoothed rate.
+    are ignored. Every token counts; the L2 `penalty` is set against the summed loss, so a token's
+    weight grows with the evidence for it. Without examples of both labels, all get their smoothed
+    rate.
     """
     label = F.col("label")
     labelled = examples.where(label.isNotNull()).select("tokens", label.cast("double"))
     training, (positives, negatives) = materialize_counting(labelled, label == 1, label == 0)
-    vocabulary = common_tokens(training, MIN_EXAMPLES)
     kept = targets.drop("tokens").columns
-    if not (positives and negatives and vocabulary):
+    if not (positives and negatives):
         rate = (positives + 1) / (positives + negatives + 2)
         return targets.select(*kept, F.lit(rate).alias("probability"))
 
     stored = work_folder(targets.sparkSession, "model")
-    regression = LogisticRegression(regParam=penalty, tol=1e-4)
-    regression.fit(token_vectors(training, vocabulary)).save(stored)
+    axes, per_example = token_axes(training), penalty / (positives + negatives)
+    regression = LogisticRegression(regParam=per_example, standardization=False, tol=1e-4)
+    regression.fit(token_vectors(training, axes)).save(stored)
     # A freshly fitted model refers to its session, which cannot always be sent to tasks.
-    scored = LogisticRegressionModel.load(stored).transform(token_vectors(targets, vocabulary))
+    scored = LogisticRegressionModel.load(stored).transform(token_vectors(targets, axes))
     return scored.select(*kept, vector_to_array("probability")[1].alias("probability"))

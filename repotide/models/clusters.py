@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from repotide.functions.commits import file_extension
 from repotide.functions.counts import sums
 from repotide.models.kmeans import assign_clusters
 from repotide.operators.deliveries import unique_commits
 from repotide.operators.lookup import lookup
-from repotide.plans.lineage import materialize
-
-# The most widespread extensions get an axis each. All others are hashed onto the shared axes.
-OWN_AXES, SHARED_AXES = 96, 32
+from repotide.operators.ordered import running, total
+from repotide.plans.lineage import materialize, materialize_sized
 
 
 def cluster_repos(commits: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
@@ -59,20 +58,14 @@ def _profiles(commits: DataFrame) -> DataFrame:
 
 
 def _points(profiles: DataFrame) -> DataFrame:
-    """Each repository's profile as the vector `features`."""
-    spread = profiles.groupBy("extension").count().orderBy(F.desc("count"), "extension")
-    widespread = [row.extension for row in spread.take(OWN_AXES)]
-    position = F.array_position(F.lit(widespread).cast("array<string>"), F.col("extension"))
-    own_axis = F.nullif(position, F.lit(0)) - 1
-    axis = F.coalesce(own_axis, OWN_AXES + F.pmod(F.hash("extension"), F.lit(SHARED_AXES)))
-    coordinates = F.transform(
-        F.sequence(F.lit(0), F.lit(OWN_AXES + SHARED_AXES - 1)),
-        lambda index: F.coalesce(F.col("shares")[index], F.lit(0.0)),
-    )
-    return (
-        profiles.groupBy("repo_name", axis.cast("int").alias("axis"))
-        .agg(*sums("share"))
-        .groupBy("repo_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-        .select("repo_name", array_to_vector(coordinates).alias("features"))
-    )
+    """Each repository's profile as the sparse vector `features`, with an axis per extension."""
+    extensions = profiles.select("extension").distinct()
+    axes, size = materialize_sized(running(extensions, [], ["extension"], {"n": total(F.lit(1))}))
+    entry = F.struct((F.col("n") - 1).alias("axis"), "share")
+    entries = lookup(profiles, axes, ["extension"]).groupBy("repo_name")
+    # No built-in function makes a sparse vector, but one can be read from its stored form.
+    stored = F.expr(f"""named_struct('features', named_struct(
+        'type', 0, 'size', {size}, 'indices', entries.axis, 'values', entries.share))""")
+    vector = F.from_json(F.to_json(stored), StructType().add("features", VectorUDT()))["features"]
+    sorted_entries = entries.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return sorted_entries.select("repo_name", vector.alias("features"))

@@ -6,7 +6,8 @@ its weekly volume, and all share the spread over weekdays and hours of the day.
 
 from __future__ import annotations
 
-from datetime import datetime
+import math
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,24 +19,28 @@ from repotide.plans.lineage import materialize
 from repotide.stats.totals import commit_hours
 
 
-def forecast_week(commits: DataFrame, cutoff: datetime, history_weeks: int = 4) -> DataFrame:
+def forecast_week(commits: DataFrame, cutoff: datetime, half_life: timedelta = 4 * WEEK) -> DataFrame:
     """The `forecast` and the `actual` commits of each known extension in the week from `cutoff`.
 
     `cutoff` is the start of an hour. The model knows only commits that both arrived and are dated
-    before it, and learns from the last `history_weeks` of them.
+    before it, and learns from all of them. A commit's weight halves with every `half_life` of age.
     """
     is_known = (F.col("arrived_at") < cutoff) & (F.col(COMMITTER_DATE) < cutoff)
     counts = materialize(
-        commit_hours(commits, is_known.alias("is_known"))
-        .select("hour_start", "is_known", F.explode(distinct_extensions()).alias("extension"))
+        commit_hours(commits, F.when(is_known, F.unix_seconds("arrived_at")).alias("arrival"))
+        .select("hour_start", "arrival", F.explode(distinct_extensions()).alias("extension"))
         .groupBy("extension", "hour_start")
-        .agg(F.count("*").alias("actual"), F.count_if("is_known").alias("known"))
+        .agg(
+            F.count("*").alias("actual"),
+            F.count("arrival").alias("known"),
+            F.min("arrival").alias("arrival"),
+        )
     )
     known = counts.where(F.col("known") > 0)
-    is_recent = F.col("hour_start") >= cutoff - history_weeks * WEEK
-    volumes = known.groupBy("extension").agg(
-        or_zero(F.sum(F.when(is_recent, F.col("known")))).alias("volume")
-    )
+    age = (cutoff.timestamp() - F.unix_seconds("hour_start")) / half_life.total_seconds()
+    # Decimals add up exactly, so the result does not depend on the order of rows.
+    weighted = (F.col("known") * 0.5**age).cast("decimal(28,15)")
+    volumes = known.groupBy("extension").agg(F.sum(weighted).cast("double").alias("volume"))
 
     start = F.unix_micros(F.lit(cutoff))
     hours = F.sequence(start, start + micros(WEEK - HOUR), F.lit(micros(HOUR)))
@@ -46,22 +51,24 @@ def forecast_week(commits: DataFrame, cutoff: datetime, history_weeks: int = 4)
             "extension",
             "hour_start",
             or_zero("actual").alias("actual"),
-            (F.col("volume") * _share_of_hour(known.where(is_recent), cutoff)).alias("forecast"),
+            (F.col("volume") * _share_of_hour(known, cutoff, half_life)).alias("forecast"),
         )
     )
 
 
-def _share_of_hour(history: DataFrame, cutoff: datetime) -> Column:
-    """The share of all commits in `history` that one hour like `hour_start` is expected to have."""
+def _share_of_hour(history: DataFrame, cutoff: datetime, half_life: timedelta) -> Column:
+    """The share of the weighted `history` that one hour like `hour_start` is expected to have."""
     seasons = [(F.weekday(utc_day("hour_start")), 7), (hour_of_day("hour_start"), 24)]
     # Adding one to every count keeps a thin history from ruling out an hour.
     profiles = [
         F.array(*[or_zero(F.sum(F.when(season == n, F.col("known")))) + 1 for n in range(length)])
         for season, length in seasons
     ]
-    first, *counts = history.agg(F.min(F.unix_seconds("hour_start")), *profiles).first()
-    weeks = 1 if first is None else max(1, (cutoff.timestamp() - first) / WEEK.total_seconds())
-    share = F.lit(1 / weeks)
+    # The feed has been watched since its first arrival. Dates would not tell: some are of 1970.
+    first, *counts = history.agg(F.min("arrival"), *profiles).first()
+    watched = WEEK if first is None else max(WEEK, timedelta(seconds=cutoff.timestamp() - first))
+    weighted_weeks = half_life / WEEK * (1 - 0.5 ** (watched / half_life)) / math.log(2)
+    share = F.lit(1 / weighted_weeks)
     for (season, _), profile in zip(seasons, counts):
         share *= F.get(F.lit([count / sum(profile) for count in profile]), season)
     return share

@@ -13,6 +13,7 @@ from repotide.graphs.communities import PERSON, REPO, find_communities, weighted
 from repotide.operators.grouping import top_per_key, union_all
 from repotide.operators.lookup import lookup
 from repotide.operators.ordered import running, total
+from repotide.session import shuffle_partitions
 
 _RANKS_PER_LIST = 10_000
 
@@ -32,11 +33,16 @@ def recommend_repos(interactions: DataFrame, count: int = 10) -> DataFrame:
     by_interest = [-or_zero("weight"), *by_popularity]
 
     depths = ties.groupBy(PERSON).agg((F.count("*") + count).alias("depth"))
-    places = _with_ranks(depths.join(people, PERSON))
+    ranks = _with_ranks(depths.join(people, PERSON))
 
     def offers(repos: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+        # Every account asks for the first overall ranks, so those are spread over copies.
+        spread = 1 if keys else shuffle_partitions(ties.sparkSession)
+        copy_count = F.ceil(spread * F.least(count / F.col("rank"), F.lit(1)))
+        places = ranks.withColumn("copy", F.pmod(F.xxhash64(PERSON), copy_count))
         ranking = running(repos, keys, order, {"rank": total(F.lit(1))})
-        return lookup(places, ranking, [*keys, "rank"], "inner")
+        copies = ranking.withColumn("copy", F.explode(F.sequence(F.lit(0), copy_count - 1)))
+        return lookup(places, copies, [*keys, "rank", "copy"], "inner")
 
     from_community = offers(lookup(interest, popularity, [REPO]), ["community"], by_interest)
     candidates = (

@@ -220,3 +220,34 @@ def test_topics_separate_two_vocabularies_and_follow_them_by_week(spark):
         (second, frozenset(fixes)): 0.25,
         (second, frozenset(docs)): 0.75,
     }
+
+
+def test_old_commits_count_for_less_but_still_count(spark):
+    rows = [
+        commit(0, dated=-days * 24 * 60, arrived=-1, files=[changed(name)])
+        for days, name in ((1, "a.py"), (57, "a.rs"))
+    ]
+    week = forecast_week(frame(spark, "commits", rows), at())
+    totals = dict(rows_of(week.groupBy("extension").sum("forecast")))
+    assert totals["rs"] == pytest.approx(totals["py"] / 4)
+
+
+def test_every_extension_has_an_axis_of_its_own(spark):
+    shared = [changed(f"a.e{number}") for number in range(150)]
+    rows = [
+        commit(n, repo=f"acme/{n}", files=shared + 100 * [changed(f"a.rare{n % 8}")])
+        for n in range(120)
+    ]
+    repos = rows_of(cluster_repos(frame(spark, "commits", rows)), "cluster", "distance")
+    assert {cluster for cluster, _ in repos} == set(range(8))
+    assert max(distance for _, distance in repos) < 1e-6
+
+
+def test_no_word_is_too_rare_for_a_topic(spark):
+    word = F.translate(F.concat(F.lit("q"), "id"), "0123456789", "abcdefghij")
+    commits = frame(spark, "commits", [commit(0)])
+    commits = commits.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(12_000)))).withColumns(
+        {"sha": word, "commit": F.col("commit").withField("message", word)}
+    )
+    weeks = rows_of(weekly_topics(commits, topics=2), "topic", "commits")
+    assert sum(count for topic, count in weeks if topic is not None) == 12_000
