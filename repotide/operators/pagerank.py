@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from repotide.operators.grouping import union_all
 from repotide.operators.lookup import lookup
-from repotide.plans.lineage import materialize, materialize_sized
-from repotide.session import overridden, shuffle_partitions
+from repotide.plans.lineage import materialize, materialize_sized, reopened
+from repotide.session import session_with, shuffle_partitions
 
 CYCLE_STEPS = 12
 MAX_CYCLES = 200
@@ -44,18 +44,20 @@ def pagerank(
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), 1 + size // task_links)),
     }
+    links = reopened(links, session_with(spark, fixed_plan))
 
     is_node = F.col("relay") == 0
     state = links.where(F.col("keep") > 0).select(*_VERTEX, F.lit(0.0), is_node.cast("double"))
     estimate = F.when(is_node, F.col("score") + F.col("residual"))
     error = F.abs("residual") / F.greatest("score", F.lit(1.0))
     for _ in range(MAX_CYCLES):
-        with overridden(spark, fixed_plan):
-            steps = materialize(_spread(state.toDF(*_VERTEX, "score", "residual_0"), links))
-            state = steps.select(*_VERTEX, *_extrapolate(steps))
-            worst, total = state.agg(F.max(error), F.sum(estimate)).first()
+        steps = materialize(_spread(state.toDF(*_VERTEX, "score", "residual_0"), links))
+        best_mix = [*_VERTEX, *_extrapolate(steps)]
+        state = steps.select(best_mix)
+        worst, total = state.agg(F.max(error), F.sum(estimate)).first()
         if worst is None or worst <= tolerance:
-            return state.where(is_node).select("node", (estimate / F.lit(total)).alias("score"))
+            scores = reopened(steps, spark).select(best_mix).where(is_node)
+            return scores.select("node", (estimate / F.lit(total)).alias("score"))
     raise ArithmeticError(f"PageRank did not reach the tolerance {tolerance}")
 
 

@@ -69,6 +69,11 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, size
 
 
+def reopened(table: DataFrame, spark: SparkSession) -> DataFrame:
+    """A table that `materialize` returned, as another session sees it."""
+    return spark.read.schema(table.schema).parquet(*table.inputFiles())
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """On leaving the block, remove the tables that `materialize` created in it, and only those."""

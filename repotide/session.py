@@ -39,6 +39,17 @@ def unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other `settings`, which queries beside it do not notice."""
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            copy.conf.set(key, value)
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` to the session, and restore it afterwards."""
