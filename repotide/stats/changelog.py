@@ -16,6 +16,7 @@ from repotide.functions.times import (
     shift,
     utc_day,
 )
+from repotide.operators.lookup import lookup
 from repotide.operators.ordered import running, total
 from repotide.operators.percentiles import exact_percentiles
 from repotide.stats.totals import TOTALS, commit_hours, long_totals, nest
@@ -46,15 +47,18 @@ def running_totals(commits: DataFrame) -> DataFrame:
 def snapshots(commits: DataFrame, interval: timedelta = SNAPSHOT_INTERVAL) -> DataFrame:
     """The cumulative document of each hour after every arrival window in which it changed.
 
-    The windows below run over sums per (hour, window, extension). The calendar bounds their
-    size, however many commits an hour has.
+    Only an hour's list of windows, which the calendar bounds, is numbered in one task. Totals
+    accumulate per hour and extension, and documents are put together per hour and snapshot.
     """
     arrivals = commit_hours(commits, period_start("arrived_at", interval).alias("window_start"))
-    increments = long_totals(arrivals, ["hour_start", "window_start"])
-
-    hour = Window.partitionBy("hour_start")
-    numbered = increments.withColumn("snapshot", F.dense_rank().over(hour.orderBy("window_start")))
-    numbered = numbered.withColumn("final", F.max("snapshot").over(hour))
+    keys, hour = ["hour_start", "window_start"], Window.partitionBy("hour_start")
+    windows = (
+        arrivals.select(keys)
+        .distinct()
+        .withColumn("snapshot", F.row_number().over(hour.orderBy("window_start")))
+        .withColumn("final", F.max("snapshot").over(hour))
+    )
+    numbered = lookup(long_totals(arrivals, keys), windows, keys, "inner")
 
     # An extension's totals repeat in every snapshot until they change again.
     history = Window.partitionBy("hour_start", "extension").orderBy("snapshot")

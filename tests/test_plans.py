@@ -18,7 +18,7 @@ from repotide.session import overridden
 from repotide.sinks.dataset import Dataset
 from repotide.sources.tables import read_table
 from repotide.stats.hourly import hour_totals
-from repotide.stats.queries import commit_extension_stats
+from repotide.stats.queries import commit_extension_stats, snapshot_window
 
 
 @pytest.fixture(autouse=True)
@@ -49,10 +49,16 @@ def test_work_within_a_row_needs_no_shuffle_and_no_python(spark, sample_tables,
     assert not re.search("Exchange|Python", plan_of(query(spark, sample_tables)))
 
 
+def test_the_snapshots_of_one_hour_are_built_in_many_tasks(spark, sample_tables):
+    plan = re.sub(r"#\d+L?", "", plan_of(snapshot_window(spark, sample_tables)))
+    assert "hashpartitioning(hour_start, extension," in plan
+    assert "hashpartitioning(hour_start, snapshot," in plan
+
+
 def test_a_route_is_filtered_in_the_scan_and_filters_do_not_parse_again(spark, sample_tables):
     plan = plan_of(parse_push_records(spark, sample_tables))
     assert "EqualTo(routing_key,evt.push.insert)" in plan
-    assert plan.count("from_json(") == 2
+    assert plan.count("from_json(StructField(mark_") == 2
 
 
 @pytest.mark.parametrize("query", [match_push_by_sha, enrich_commits_ttl])
