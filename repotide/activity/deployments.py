@@ -13,9 +13,10 @@ from repotide.functions.times import HOUR, seconds_between, shift
 from repotide.operators.deliveries import COMMIT_KEY, unique_commits
 from repotide.operators.grouping import first_per_key, union_all
 from repotide.operators.lookup import lookup
+from repotide.operators.ordered import highest, running
 from repotide.operators.percentiles import exact_percentiles
 from repotide.plans.lineage import materialize
-from repotide.sinks.keyed_table import KeyedTable
+from repotide.sinks.keyed_table import KeyedTable, id_ranges
 from repotide.sources.schemas import DEPLOYMENT_EVENTS
 from repotide.sources.tables import read_stream
 from repotide.streaming.runner import RunOptions, Step, run_job
@@ -42,7 +43,7 @@ def lead_times(events: DataFrame, commits: DataFrame) -> DataFrame:
         )
     )
     target = ["repo_id", "environment"]
-    started = _starts(events, *target, *COMMIT_KEY).join(results, DEPLOYMENT, "left")
+    started = deployment_starts(events, *target, *COMMIT_KEY).join(results, DEPLOYMENT, "left")
     dated = lookup(started, unique_commits(commits, COMMITTER_DATE), COMMIT_KEY)
     lead = seconds_between("date", "succeeded_at")
     return exact_percentiles(
@@ -57,9 +58,32 @@ def lead_times(events: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def incidents(events: DataFrame) -> DataFrame:
+    """Each run of failed results in a repository's environment, and the success that ended it.
+
+    The results of one incident, that success included, all follow the same earlier success.
+    """
+    target, succeeded = ["repo_id", "environment"], F.col("state") == "success"
+    last_success = {"since": highest(F.when(succeeded, F.struct(*EVENT_ORDER)))}
+    results = _results(events, *target).distinct()
+    spells = running(results, target, EVENT_ORDER, last_success, include_current=False)
+    runs = spells.groupBy(*target, "since").agg(
+        F.min_by("event_id", F.struct(*EVENT_ORDER)).alias("event_id"),
+        F.min("created_at").alias("started_at"),
+        F.count_if(~succeeded).alias("failures"),
+        F.count_distinct(F.when(~succeeded, F.col(DEPLOYMENT))).alias("deployments"),
+        F.max(F.when(succeeded, F.col("created_at"))).alias("recovered_at"),
+        F.max(F.when(succeeded, F.col(DEPLOYMENT))).alias("recovered_by"),
+    )
+    recovery = seconds_between("started_at", "recovered_at").alias("recovery_seconds")
+    details = runs.drop("since", "event_id").columns
+    return runs.where(F.col("failures") > 0).select("event_id", *details, recovery)
+
+
 def outcome_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table `OUTPUT/deployments` of `DEPLOYMENT_OUTCOMES`."""
-    return KeyedTable(spark, f"{output}/deployments", DEPLOYMENT_OUTCOMES, [DEPLOYMENT])
+    path = f"{output}/deployments"
+    return KeyedTable(spark, path, DEPLOYMENT_OUTCOMES, [DEPLOYMENT], id_ranges(DEPLOYMENT))
 
 
 def run_deployment_outcomes(
@@ -74,21 +98,22 @@ def run_deployment_outcomes(
 
     A deployment is `pending` until the stream's events pass its deadline or the input ends. Results
     may come in any order, so `OUTPUT/results` keeps them, and a late one corrects a timeout in the
-    table `OUTPUT/deployments`.
+    table `OUTPUT/deployments`. A batch reads only the id ranges of its own and the pending ones.
     """
     stream = read_stream(spark, deployments, DEPLOYMENT_EVENTS, options.files_per_batch)
     stream = stream.select(DEPLOYMENT, *EVENT_ORDER, "type", "repo_id", "environment", "state")
     table = outcome_table(spark, output)
-    result_keys = [DEPLOYMENT, "event_id"]
-    results = KeyedTable(spark, f"{output}/results", _results(stream).schema, result_keys)
+    result_keys, part = [DEPLOYMENT, "event_id"], id_ranges(DEPLOYMENT)
+    results = KeyedTable(spark, f"{output}/results", _results(stream).schema, result_keys, part)
+    pending = KeyedTable(spark, f"{output}/pending", f"{DEPLOYMENT} bigint", [DEPLOYMENT])
     is_pending = F.col("outcome") == PENDING
 
     def write(events: DataFrame, batch: str) -> None:
         events = materialize(events)
         results.upsert(_results(events).distinct(), batch)
-        new = _starts(events, "repo_id", "environment")
-        known = table.rows_matching(events.select(DEPLOYMENT))
-        candidates = union_all([new, known, table.read().where(is_pending)])
+        new = deployment_starts(events, "repo_id", "environment")
+        concerned = materialize(events.select(DEPLOYMENT).union(pending.read()).distinct())
+        candidates = union_all([new, table.rows_matching(concerned)])
         started = first_per_key(
             candidates.drop("duration_seconds"),
             [DEPLOYMENT],
@@ -97,10 +122,13 @@ def run_deployment_outcomes(
         ).transform(materialize)
         their_results = results.rows_matching(started.select(DEPLOYMENT))
         now = events.agg(F.max("created_at")).scalar()
-        table.upsert(_outcomes(started, their_results, timeout, now), batch)
+        outcomes = materialize(_outcomes(started, their_results, timeout, now))
+        table.upsert(outcomes, batch)
+        pending.upsert(outcomes.where(is_pending), batch, delete=pending.read())
 
     def finish() -> None:
-        table.upsert(table.read().where(is_pending).withColumn("outcome", F.lit(TIMEOUT)))
+        waiting = table.rows_matching(pending.read()).where(is_pending)
+        table.upsert(waiting.withColumn("outcome", F.lit(TIMEOUT)))
 
     run_job([[Step("deployments", stream, write, finish)]], checkpoint, options)
 
@@ -117,7 +145,7 @@ def _outcomes(started: DataFrame, results: DataFrame, timeout: timedelta, now: C
     return started.join(first, DEPLOYMENT, "left").withColumn("outcome", outcome)
 
 
-def _starts(events: DataFrame, *columns: str) -> DataFrame:
+def deployment_starts(events: DataFrame, *columns: str) -> DataFrame:
     """`started_at`, `event_id` and `columns` of the first event that announces each deployment."""
     announced = events.where(F.col("type") == "DeploymentEvent")
     rows = announced.select(DEPLOYMENT, *EVENT_ORDER, *columns)
@@ -125,7 +153,7 @@ def _starts(events: DataFrame, *columns: str) -> DataFrame:
     return first.withColumnRenamed("created_at", "started_at")
 
 
-def _results(events: DataFrame) -> DataFrame:
+def _results(events: DataFrame, *columns: str) -> DataFrame:
     """The statuses that end a deployment."""
     is_result = (F.col("type") == "DeploymentStatusEvent") & F.col("state").isin(*RESULT_STATES)
-    return events.where(is_result).select(DEPLOYMENT, *EVENT_ORDER, "state")
+    return events.where(is_result).select(DEPLOYMENT, *EVENT_ORDER, "state", *columns)

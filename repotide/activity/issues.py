@@ -9,8 +9,8 @@ from repotide.activity.threads import opened_threads, replies, since_opening
 from repotide.functions.commits import COMMITTER_DATE
 from repotide.functions.counts import or_zero, sums
 from repotide.functions.events import EVENT_ORDER, by_person
-from repotide.functions.times import utc_day
-from repotide.operators.deliveries import unique_commits
+from repotide.functions.times import DAY, exact_seconds_between, utc_day
+from repotide.operators.deliveries import openings, unique_commits
 from repotide.operators.grouping import first_per_key, last_per_key
 from repotide.operators.lookup import lookup
 from repotide.operators.ordered import as_of, lowest
@@ -104,3 +104,31 @@ def closed_by_commits(commits: DataFrame, issues: DataFrame) -> DataFrame:
 
 def _closings(issues: DataFrame) -> DataFrame:
     return issues.where(F.col("action") == "closed").select(ISSUE, "created_at").distinct()
+
+
+def survival_curves(events: DataFrame) -> DataFrame:
+    """Per repository and age in days, the Kaplan-Meier share of issues that are still unclosed.
+
+    An issue whose closing was not seen is censored at the last event of the table. The windows run
+    over counts per age, so the calendar bounds their size.
+    """
+    opened = openings(events, ISSUE, "repo_id")
+    closings = lookup(events.where(F.col("action") == "closed").drop("repo_id"), opened, [ISSUE])
+    in_time = closings.where(F.col("created_at") >= F.col("opened_at"))
+    closed = in_time.groupBy(ISSUE).agg(F.min("created_at").alias("closed_at"))
+    end = F.coalesce("closed_at", events.agg(F.max("created_at")).scalar())
+    age = F.floor(exact_seconds_between("opened_at", end) / DAY.total_seconds()).cast("int")
+    repo = Window.partitionBy("repo_id")
+    at_risk = F.sum(F.col("closed") + F.col("censored")).over(repo.orderBy(F.desc("age_days")))
+    still_open = F.product(1 - F.col("closed") / F.col("at_risk")).over(repo.orderBy("age_days"))
+    return (
+        opened.join(closed, ISSUE, "left")
+        .withColumn("age_days", age)
+        .groupBy("repo_id", "age_days")
+        .agg(
+            F.count("closed_at").alias("closed"),
+            F.count_if(F.col("closed_at").isNull()).alias("censored"),
+        )
+        .select("repo_id", "age_days", at_risk.alias("at_risk"), "closed", "censored")
+        .withColumn("still_open", still_open)
+    )

@@ -14,7 +14,7 @@ from repotide.operators.grouping import last_per_key
 from repotide.operators.lookup import lookup
 from repotide.operators.percentiles import exact_percentiles
 from repotide.sinks.dataset import Dataset
-from repotide.sinks.keyed_table import KeyedTable
+from repotide.sinks.keyed_table import KeyedTable, id_ranges
 from repotide.sources.schemas import PULL_REQUEST_EVENTS
 from repotide.sources.tables import read_stream
 from repotide.streaming.deduplication import distinct_rows
@@ -103,7 +103,7 @@ def current_states(events: DataFrame) -> DataFrame:
 
 def state_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table `OUTPUT/pull_requests` of `PULL_REQUEST_STATE`."""
-    return KeyedTable(spark, f"{output}/pull_requests", PULL_REQUEST_STATE, [PULL])
+    return KeyedTable(spark, f"{output}/pull_requests", PULL_REQUEST_STATE, [PULL], id_ranges(PULL))
 
 
 def run_pull_request_state(

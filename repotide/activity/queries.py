@@ -56,6 +56,15 @@ def issue_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.first_responses(*read_tables(spark, data_dir, "issue_events", "comment_events"))
 
 
+def issue_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each repository's issues that are still unclosed at each age.
+
+    One row per repository and age at which an issue closed or was last seen open. Unlike the mean
+    time of closed issues, the estimate is not flattered by leaving out those that linger.
+    """
+    return issues.survival_curves(read_table(spark, data_dir, "issue_events"))
+
+
 def issue_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's open and closed issues at the end of every day.
 
@@ -92,6 +101,15 @@ def release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return refs.release_cadence(*read_tables(spark, data_dir, "ref_events", "push_events"))
 
 
+def deployment_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell of failing deployments in an environment, and how long it took to recover.
+
+    One row per run of failures, which lasts until the next success of any deployment there. Only
+    an environment's last incident can be open.
+    """
+    return deployments.incidents(read_table(spark, data_dir, "deployment_events"))
+
+
 def deployment_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many deployments succeed, and how long a commit takes to be deployed.
 

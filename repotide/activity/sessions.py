@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.counts import or_zero, sums
 from repotide.functions.events import ARRIVAL_ORDER
-from repotide.functions.times import period_number, shift
+from repotide.functions.times import WEEK, period_number, shift
 from repotide.operators.lookup import lookup
 from repotide.plans.lineage import materialize
 from repotide.sinks.keyed_table import KeyedTable
@@ -62,9 +62,9 @@ def merge_sessions(parts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 def session_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table `OUTPUT/sessions` of `SESSION_PARTS`."""
-    keys = ["actor_id", "session_start", "repo_id"]
-    return KeyedTable(spark, f"{output}/sessions", SESSION_PARTS, keys)
+    """The table `OUTPUT/sessions` of `SESSION_PARTS`, stored by the week in which they end."""
+    keys, week = ["actor_id", "session_end", "repo_id"], period_number("session_end", WEEK)
+    return KeyedTable(spark, f"{output}/sessions", SESSION_PARTS, keys, week)
 
 
 def whole_sessions(parts: DataFrame) -> DataFrame:
@@ -84,9 +84,10 @@ def run_push_sessions(
 ) -> None:
     """Group each account's live pushes into sessions that end after a pause.
 
-    Keeps the table `OUTPUT/sessions`, of which `whole_sessions` gives one row per session.
+    Keeps the table `OUTPUT/sessions`, of which `whole_sessions` gives one row per session. A
+    backlog is read as one batch, because any of its files may hold a push's first delivery.
     """
-    stream = read_stream(spark, pushes, PUSH_EVENTS, options.files_per_batch).select(
+    stream = read_stream(spark, pushes, PUSH_EVENTS).select(
         "event_id", *ARRIVAL_ORDER, "actor_id", "repo_id", "created_at", "payload.size"
     )
     single_pushes = first_deliveries(stream, ["event_id"], ARRIVAL_ORDER).select(
@@ -105,10 +106,11 @@ def run_push_sessions(
             shift(F.min("session_start"), -gap).alias("earliest"),
             shift(F.max("session_end"), gap).alias("latest"),
         )
-        # This bound reaches the table's scan, so old sessions are not even joined.
-        is_recent = F.col("session_end") >= reach.agg(F.min("earliest")).scalar()
+        first_week = reach.agg(F.min(period_number("earliest", WEEK))).first()[0]
+        if first_week is None:
+            return
         reached = (
-            lookup(table.read().where(is_recent), reach, ["actor_id"], "inner")
+            lookup(table.read(lambda week: week >= first_week), reach, ["actor_id"], "inner")
             .where(F.col("session_end") >= F.col("earliest"))
             .where(F.col("session_start") <= F.col("latest"))
             .select(*new.columns)

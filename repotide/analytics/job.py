@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from repotide.enrichment.enriched import enriched_dataset
 from repotide.enrichment.live import stream_enrich
-from repotide.enrichment.matching import PUSH_LIFETIME
+from repotide.enrichment.matching import PUSH_LIFETIME, minimize_push
+from repotide.enrichment.push_join import Pace
 from repotide.feed.mirror import mirror_step
 from repotide.feed.routing import COMMIT_ROUTE, PUSH_ROUTE, read_event_feed, records_of
 from repotide.feed.topics import Topics
@@ -20,9 +21,9 @@ from repotide.sinks.counters import Counters
 from repotide.sources.schemas import COMMITS
 from repotide.stats.changelog import SNAPSHOT_INTERVAL
 from repotide.stats.hourly import hour_table
-from repotide.stats.live import newest_documents, processed_counter, stream_hourly_stats
+from repotide.stats.live import newest_documents, stream_hourly_stats
 from repotide.stats.totals import commit_hours
-from repotide.streaming.runner import RunOptions, run_job
+from repotide.streaming.runner import Mode, RunOptions, run_job
 
 
 def run_analytics(
@@ -44,16 +45,18 @@ def run_analytics(
     counters = Counters(spark, output)
 
     records = records_of(read_event_feed(spark, feed, options.files_per_batch), topics.routes)
-    commits = topics.dataset(COMMIT_ROUTE.topic).stream(COMMITS)
-    pushes = topics.dataset(PUSH_ROUTE.topic).stream()
+    commits = topics.dataset(COMMIT_ROUTE.topic).stream(COMMITS, options.files_per_batch)
+    pushes = minimize_push(topics.dataset(PUSH_ROUTE.topic).stream(None, options.files_per_batch))
     table, index = hour_table(spark, output), document_index(spark, output)
-    statistics = [
-        stream_hourly_stats(commits, table, emit_every, index),
-        processed_counter(commits, counters),
-    ]
-    *earlier, last = stream_enrich(commits, pushes, output, checkpoint, lifetime, site)
-    stages = [[mirror_step(records, topics, counters)], *earlier, [*last, *statistics]]
-    run_job(stages, checkpoint, options)
+    statistics = stream_hourly_stats(commits, table, emit_every, index, counters)
+    # One feed carries both topics. Only while their queries run side by side can one be behind.
+    lag = 3 * options.interval if options.mode == Mode.CONTINUOUS else timedelta(0)
+    pace = Pace(lag, options.step_rows)
+    join = stream_enrich(
+        commits, pushes, output, checkpoint, lifetime, site, pace, quarantine=False
+    )
+    stages = [[mirror_step(records, topics, counters)], [*join.intake, statistics]]
+    run_job(stages, checkpoint, options, join.advance)
 
 
 def hourly_summary(spark: SparkSession, output: str) -> DataFrame:

@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame
 from repotide.activity import deployments, pull_requests, sessions, trending
 from repotide.analytics.job import run_analytics
 from repotide.enrichment import live as live_enrichment
+from repotide.enrichment.catch_up import run_catch_up
 from repotide.enrichment.enriched import run_enrichment_backfill
 from repotide.enrichment.repair import run_enrichment_repair
+from repotide.feed.archive import run_feed_archive, verify_feed_archive
+from repotide.feed.catalog import run_repo_catalog
 from repotide.feed.deduplication import run_feed_deduplication
 from repotide.feed.flattening import run_topic_flattening
 from repotide.feed.mirror import run_mirror
@@ -41,6 +44,9 @@ JOBS: dict[str, Callable] = {
     "flatten-topics": run_topic_flattening,
     "analytics": run_analytics,
     "dedup-feed": run_feed_deduplication,
+    "archive-feed": run_feed_archive,
+    "repo-catalog": run_repo_catalog,
+    "catch-up": run_catch_up,
     "enrich": live_enrichment.run_enrichment,
     "enrich-with-wait": live_enrichment.run_waiting_enrichment,
     "push-hour-stats": live_enrichment.run_push_hour_stats,
@@ -55,6 +61,7 @@ JOBS: dict[str, Callable] = {
     "deployment-outcomes": deployments.run_deployment_outcomes,
     "publish": run_publishing,
     "replay-dead-letters": run_dead_letter_replay,
+    "verify-feed-archive": verify_feed_archive,
     "backfill-watch": run_watch_backfill,
     "backfill-enrichment": run_enrichment_backfill,
     "repair-enrichment": run_enrichment_repair,
@@ -76,7 +83,11 @@ _HELP = {
     "batch": "name of this load; a name that the output has already adds nothing",
     "mode": "continuous, catch-up (stop when caught up) or finish (also release what waits)",
     "interval": "how often to look for new input, like 30s, 5m, 1h or 2d",
-    "files_per_batch": "most input files per micro-batch; they must then be in arrival order",
+    "files_per_batch": "most input files per micro-batch",
+    "step_rows": "about the most commits that are joined to their pushes in one step",
+    "step": "how much arrival time one step covers",
+    "lag": "how far the push topic may trail the commit topic",
+    "quarantine": "folder for unusable records; else one in the shared scratch folder",
     "restarts": "how often to start again after a failure",
     "restart_delay": "pause before starting again",
     "lifetime": "how long a push is remembered",
@@ -148,6 +159,7 @@ def _add_command(
 
 
 def _add_options(command: argparse.ArgumentParser, function: Callable, prefix: str = "") -> None:
+    parsers = {timedelta: duration, datetime: instant, int | None: int, str | None: str}
     for parameter in _parameters(function):
         kind, name = parameter.annotation, prefix + parameter.name
         if dataclasses.is_dataclass(kind):
@@ -157,7 +169,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable, prefix: s
         meaning = _HELP.get(name, f"Parquet file or folder of the {name}")
         command.add_argument(
             "--" + name.replace("_", "-"),
-            type={timedelta: duration, datetime: instant, int | None: int}.get(kind, kind),
+            type=parsers.get(kind, kind),
             required=required,
             default=None if required else parameter.default,
             help=meaning if required else f"{meaning} (default: %(default)s)",

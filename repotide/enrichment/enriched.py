@@ -11,10 +11,13 @@ from repotide.enrichment.matching import Visibility, match_commits, minimize_com
 from repotide.functions.commits import SiteCommitter, repo_key
 from repotide.operators.grouping import union_all
 from repotide.plans.lineage import materialize
+from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset, write_together
 from repotide.sources.schemas import COMMITS, PUSH_EVENTS
 from repotide.sources.tables import read_batch
 
+WITH_PUSH, WITHOUT_PUSH = "commits_with_push", "commits_without_push"
+
 ENRICHED_COMMITS = f"""
     {COMMITS}, repo_name string, match_kind string,
     push struct<push_id: bigint, push_date: timestamp, from_site: boolean>
@@ -51,6 +54,31 @@ def with_matches(commits: DataFrame, matches: DataFrame) -> DataFrame:
     return named.join(materialize(matches), "record_id", "left")
 
 
+def publish_enriched(
+    commits: DataFrame,
+    pushes: DataFrame,
+    seen: Visibility,
+    site: SiteCommitter,
+    output: str,
+    batch: str,
+    quarantine: bool = True,
+) -> None:
+    """Write and count one batch. With `quarantine`, commits without a repository are set aside."""
+    spark, has_repo = commits.sparkSession, repo_key().isNotNull()
+    enriched, set_aside = enriched_dataset(spark, output), quarantine_dataset(spark, output)
+
+    def write_enriched() -> None:
+        usable = commits.where(has_repo) if quarantine else commits
+        enriched.append(enrich(usable, pushes, seen, site), batch)
+
+    others = [partial(set_aside.append, commits.where(~has_repo), batch)] if quarantine else []
+    write_together(spark, [write_enriched, *others])
+    written = union_all([enriched.read([batch]), set_aside.read([batch] if quarantine else [])])
+    rows, matched = written.agg(F.count("*"), F.count("push.from_site")).first()
+    counts = {WITH_PUSH: matched, WITHOUT_PUSH: rows - matched}
+    Counters(spark, output).add("enriched", batch, counts)
+
+
 def run_enrichment_backfill(
     spark: SparkSession,
     commits: str,

@@ -7,15 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.enrichment.enriched import enrich, enriched_dataset, quarantine_dataset, with_matches
+from repotide.enrichment.enriched import publish_enriched, with_matches
 from repotide.enrichment.matching import (
     PUSH_LIFETIME,
     Visibility,
     minimize_commit,
+    minimize_push,
     with_listing_push,
 )
-from repotide.enrichment.push_join import PushJoin
-from repotide.functions.commits import SiteCommitter, repo_key
+from repotide.enrichment.push_join import Pace, PushJoin, Release
+from repotide.functions.commits import SiteCommitter
 from repotide.functions.counts import sums
 from repotide.functions.events import ARRIVAL_ORDER
 from repotide.functions.times import HOUR, exact_seconds_between, period_start
@@ -27,9 +28,7 @@ from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import COMMITS, PUSH_EVENTS
 from repotide.sources.tables import read_stream
 from repotide.stats.totals import TOTALS, TOTALS_SCHEMA, extension_rows
-from repotide.streaming.runner import RunOptions, Step, run_job
-
-WITH_PUSH, WITHOUT_PUSH = "commits_with_push", "commits_without_push"
+from repotide.streaming.runner import RunOptions, run_job
 
 AWAITED_COMMITS = f"""
     {COMMITS}, repo_name string, push_id bigint, push_date timestamp, waited_seconds double
@@ -48,25 +47,16 @@ def run_enrichment(
     options: RunOptions = RunOptions(),
     lifetime: timedelta = PUSH_LIFETIME,
     site: SiteCommitter = SiteCommitter(),
+    lag: timedelta = Pace.lag,
 ) -> None:
     """Publish each live commit with the push that delivered it.
 
     Writes whole commits with their push to `OUTPUT/enriched`, those whose url names no repository
     to `OUTPUT/quarantine`, and how many got a push to `OUTPUT/counters`.
     """
-    commit_stream, push_stream = _read_topics(spark, commits, pushes, options)
-    has_repo = repo_key().isNotNull()
-    quarantine, counters = quarantine_dataset(spark, output), Counters(spark, output)
-
-    def set_aside(rows: DataFrame, batch: str) -> None:
-        quarantine.append(rows, batch)
-        counters.add("quarantine", batch, {WITHOUT_PUSH: quarantine.read([batch]).count()})
-
-    first, *later = stream_enrich(
-        commit_stream.where(has_repo), push_stream, output, checkpoint, lifetime, site
-    )
-    quarantining = Step("quarantine", commit_stream.where(~has_repo), set_aside)
-    run_job([[*first, quarantining], *later], checkpoint, options)
+    topics = _read_topics(spark, commits, pushes, options)
+    join = stream_enrich(*topics, output, checkpoint, lifetime, site, Pace(lag, options.step_rows))
+    run_job([join.intake], checkpoint, options, join.advance)
 
 
 def stream_enrich(
@@ -76,17 +66,16 @@ def stream_enrich(
     checkpoint: str,
     lifetime: timedelta = PUSH_LIFETIME,
     site: SiteCommitter = SiteCommitter(),
-) -> list[list[Step]]:
-    """The stages that publish and count enriched commits, remembering pushes for `lifetime`."""
-    spark, seen = commits.sparkSession, Visibility.live(lifetime)
-    enriched, counters = enriched_dataset(spark, output), Counters(spark, output)
+    pace: Pace = Pace(),
+    quarantine: bool = True,
+) -> PushJoin:
+    """The join that publishes and counts commits with their match among minimal `pushes`."""
+    seen, counters = Visibility.live(lifetime), Counters(commits.sparkSession, output)
 
-    def publish(ready: DataFrame, in_view: DataFrame, batch: str) -> None:
-        enriched.append(enrich(ready, in_view, seen, site), batch)
-        rows, matched = enriched.read([batch]).agg(F.count("*"), F.count("push.from_site")).first()
-        counters.add("enriched", batch, {WITH_PUSH: matched, WITHOUT_PUSH: rows - matched})
+    def publish(step: Release) -> None:
+        publish_enriched(step.commits, step.pushes, seen, site, output, step.batch, quarantine)
 
-    return PushJoin(commits, pushes, seen, publish, checkpoint).stages
+    return PushJoin(commits, pushes, seen, publish, checkpoint, counters, pace)
 
 
 def awaited_dataset(spark: SparkSession, output: str) -> Dataset:
@@ -103,18 +92,20 @@ def run_waiting_enrichment(
     options: RunOptions = RunOptions(),
     lifetime: timedelta = PUSH_LIFETIME,
     wait: timedelta = HOUR,
+    lag: timedelta = Pace.lag,
 ) -> None:
     """Publish each live commit with the push that lists it, waiting a while for a late one.
 
-    Writes each commit once to `OUTPUT/commits`, when its wait is over.
+    Writes each commit once to `OUTPUT/commits`, as soon as a push lists it or its wait is over.
     """
     seen, awaited = Visibility(lifetime, wait), awaited_dataset(spark, output)
 
-    def publish(ready: DataFrame, in_view: DataFrame, batch: str) -> None:
-        awaited.append(_with_awaited_push(ready, in_view, seen), batch)
+    def publish(step: Release) -> None:
+        awaited.append(_with_awaited_push(step.commits, step.pushes, seen), step.batch)
 
-    join = PushJoin(*_read_topics(spark, commits, pushes, options), seen, publish, checkpoint)
-    run_job(join.stages, checkpoint, options)
+    topics, pace = _read_topics(spark, commits, pushes, options), Pace(lag, options.step_rows)
+    join = PushJoin(*topics, seen, publish, checkpoint, Counters(spark, output), pace)
+    run_job([join.intake], checkpoint, options, join.advance)
 
 
 def push_hour_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -130,6 +121,7 @@ def run_push_hour_stats(
     checkpoint: str,
     options: RunOptions = RunOptions(),
     lifetime: timedelta = PUSH_LIFETIME,
+    lag: timedelta = Pace.lag,
 ) -> None:
     """Keep totals per extension by the hour in which code was pushed rather than committed.
 
@@ -138,11 +130,14 @@ def run_push_hour_stats(
     commit_stream, push_stream = _read_topics(spark, commits, pushes, options)
     seen, table = Visibility.live(lifetime), push_hour_table(spark, output)
 
-    def publish(ready: DataFrame, in_view: DataFrame, batch: str) -> None:
-        table.add(_push_hour_totals(ready, in_view, seen), batch)
+    def publish(step: Release) -> None:
+        located = located_commits(step.commits, *ARRIVAL_ORDER, "files")
+        table.add(_push_hour_totals(located, step.pushes, seen), step.batch)
 
-    changes = located_commits(commit_stream, *ARRIVAL_ORDER, "files")
-    run_job(PushJoin(changes, push_stream, seen, publish, checkpoint).stages, checkpoint, options)
+    changes = commit_stream.select(*ARRIVAL_ORDER, "sha", "url", "files")
+    counters, pace = Counters(spark, output), Pace(lag, options.step_rows)
+    join = PushJoin(changes, push_stream, seen, publish, checkpoint, counters, pace)
+    run_job([join.intake], checkpoint, options, join.advance)
 
 
 def _read_topics(
@@ -150,7 +145,7 @@ def _read_topics(
 ) -> tuple[DataFrame, DataFrame]:
     return (
         read_stream(spark, commits, COMMITS, options.files_per_batch),
-        read_stream(spark, pushes, PUSH_EVENTS, options.files_per_batch),
+        minimize_push(read_stream(spark, pushes, PUSH_EVENTS, options.files_per_batch)),
     )
 
 

@@ -66,7 +66,12 @@ class Visibility:
 
 def minimize_push(pushes: DataFrame) -> DataFrame:
     """Push events reduced to `MINIMAL_PUSHES`. Those without a repository can match nothing."""
-    return pushes.where(push_repo_key().isNotNull()).select(
+    return pushes.where(push_repo_key().isNotNull()).select(minimal_push_columns())
+
+
+def minimal_push_columns() -> list[Column | str]:
+    """The columns of `MINIMAL_PUSHES`, from those of a push event."""
+    return [
         "record_id",
         "arrived_at",
         push_repo_key().alias("repo_name"),
@@ -74,7 +79,7 @@ def minimize_push(pushes: DataFrame) -> DataFrame:
         F.col("payload.size").alias("commit_size"),
         "created_at",
         F.col("payload.commits.sha").alias("shas"),
-    )
+    ]
 
 
 def minimize_commit(commits: DataFrame, site: SiteCommitter = SiteCommitter()) -> DataFrame:

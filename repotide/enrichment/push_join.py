@@ -1,131 +1,204 @@
-"""Joining a stream of commits to a stream of pushes, whatever their relative speed."""
+"""Joining a stream of commits to a stream of pushes, in bounded steps of arrival time."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.enrichment.matching import MINIMAL_PUSHES, Visibility, minimize_push
-from repotide.functions.times import DAY, micros
-from repotide.operators.grouping import union_all
+from repotide.enrichment.matching import Visibility, with_listing_push
+from repotide.functions.commits import repo_key
+from repotide.functions.times import DAY, HOUR, micros
+from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
+from repotide.streaming.arrival_log import BEGINNING, END, ArrivalLog, Part, arrival
 from repotide.streaming.runner import Step
 
-# How far the push stream has come before its first push, and after its last.
-_NOT_BEGUN, _ENDED = -(2**63), 2**63 - 1
+# Steps of a fixed length are counted from a Monday, 5 January 1970.
+_FIRST_MONDAY = 4 * DAY
 
-# How long expired pushes stay in the log, for commits that are read out of arrival order.
-LOG_RETENTION = DAY
 
-# Added to the last batch's name for the commits that were still waiting at the end.
-_REST = "rest"
+@dataclass(frozen=True)
+class Pace:
+    """How the join moves on.
 
+    `lag` is how far the push topic may trail the commit topic. Pushes count as read up to the
+    newest of them, and while they are quiet up to `lag` before the newest commit. With None, all
+    that has been read is published at once. A step has about `rows` commits at most, or covers
+    one `period` if that is set.
+    """
+
+    lag: timedelta | None = HOUR
+    rows: int = 50_000_000
+    period: timedelta | None = None
 
-class _Part(NamedTuple):
-    """A stored micro-batch, and an arrival time in microseconds that the pushes had reached."""
+
+class Release(NamedTuple):
+    """One step: its `commits`, the `pushes` in their view, and those that arrived during it."""
 
     batch: str
-    reached: int
+    commits: DataFrame
+    pushes: DataFrame
+    new_pushes: DataFrame
+
+
+class _Mark(NamedTuple):
+    """Where a step ends: at an arrival time, within the log parts up to two batch numbers."""
+
+    number: int = -1
+    until: int = BEGINNING
+    commit_batch: int = -1
+    push_batch: int = -1
+    early_until: int = BEGINNING
 
     @property
     def name(self) -> str:
-        return f"{self.batch}_{self.reached}"
+        return "_".join([f"{self.number:010d}", *map(str, self[1:])])
+
+
+def step_start(period: timedelta) -> Column:
+    """When the step of length `period` begins in which a row arrived, in microseconds."""
+    return arrival() - F.pmod(arrival() - micros(_FIRST_MONDAY), F.lit(micros(period)))
 
 
 class PushJoin:
-    """Hands each commit to `publish` once, as soon as every push that it may see has been read.
+    """Hands each commit to `publish` once, as soon as its push is certain.
 
-    One query logs the pushes. Another holds each commit until that log has moved past the end of
-    the commit's view, or until the input ends. So if both come in arrival order, the result is
-    that of the batch operator wherever the micro-batches are cut. Spark's stream-stream join would
-    drop late commits and never emit the last ones, and state keyed by repository would put a hot
-    one on one core.
+    The `intake` queries log both streams under `state`, each row once and in any order of files.
+    `advance` then cuts what has been logged into steps by arrival time. A commit goes out when the
+    pushes have passed the end of its view, or earlier if one already lists it. Each step is
+    recorded before it runs, so a restart repeats at most one, with the very same rows. Rows that
+    turn up behind a finished step join the next one and are counted in `counters`.
 
-    `publish` gets ready commits, the minimal pushes in their view and a batch name, and must
-    ignore a name that it has had before. The log and the waiting commits lie under `state`.
+    Spark's stream-stream join would drop late commits and never emit the last ones, and state
+    keyed by repository would put a hot one on one core. `publish` must ignore a batch name that it
+    has had before.
     """
 
     def __init__(
         self,
         commits: DataFrame,
-        pushes: DataFrame,
+        minimal_pushes: DataFrame,
         seen: Visibility,
-        publish: Callable[[DataFrame, DataFrame, str], None],
+        publish: Callable[[Release], None],
         state: str,
+        counters: Counters,
+        pace: Pace = Pace(),
     ) -> None:
         if seen.after is None:
             raise ValueError("a live commit cannot wait for pushes without a limit")
-        self._seen = seen
-        self._publish = publish
-        self._log = Dataset(commits.sparkSession, f"{state}/push_log", MINIMAL_PUSHES)
-        self._waiting = Dataset(commits.sparkSession, f"{state}/waiting", commits.schema)
-        self._pushes_ended = False
-
-        # Adds no row, but starts a micro-batch whenever new pushes may release waiting commits.
-        wake_up = self._log.stream("record_id bigint").where(F.lit(False))
-        self.stages = [
-            [Step("pushes", minimize_push(pushes), self._log_pushes, self._end_pushes)],
-            [Step("commits", union_all([commits, wake_up]), self._release, self._release_rest)],
+        self._seen, self._publish, self._counters, self._pace = seen, publish, counters, pace
+        self._lifetime = END if seen.before is None else micros(seen.before)
+        self._commits = ArrivalLog(commits, f"{state}/commit_log")
+        self._pushes = ArrivalLog(minimal_pushes, f"{state}/push_log")
+        # A planned step holds the ids of the commits that it releases early.
+        self._planned = Dataset(commits.sparkSession, f"{state}/planned", "record_id bigint")
+        self._finished = Dataset(commits.sparkSession, f"{state}/finished", "record_id bigint")
+        self.intake = [
+            Step("commits", commits, self._commits.append),
+            Step("pushes", minimal_pushes, self._pushes.append),
         ]
 
-    def _log_pushes(self, pushes: DataFrame, batch: str) -> None:
-        newest = pushes.agg(F.max(_arrival())).first()[0]
-        if newest is not None:
-            self._log.append(pushes, _Part(batch, newest).name)
-
-    def _end_pushes(self) -> None:
-        self._pushes_ended = True
-
-    def _release(self, arrived: DataFrame, batch: str) -> None:
-        """Publish the ready ones among the `arrived` and the waiting commits; hold the others."""
-        held, logged = _parts(self._waiting), _parts(self._log)
-        previous = [part.name for part in held if part.batch < batch][-1:]
-        commits = arrived.unionByName(self._waiting.read(previous))
-
-        reached = max((part.reached for part in logged), default=_NOT_BEGUN)
-        new = _Part(batch, _ENDED if self._pushes_ended else reached)
-        # A replay must divide the commits as the first attempt did, though the log has grown.
-        current = next((part for part in held if part.batch == batch), new)
-        is_ready = self._has_seen_all_pushes(current.reached)
-        self._waiting.append(commits.where(~is_ready), current.name)
-
-        ready = commits.where(is_ready)
-        expiry = self._expiry(ready) if len(logged) > 1 else _NOT_BEGUN
-        in_view = [part.name for part in logged if part.reached > expiry]
-        self._publish(ready, self._log.read(in_view), batch)
-
-        if previous:
-            self._waiting.discard_own_batches(before=previous[0])
-        if in_view and not self._pushes_ended:
-            kept = (part for part in logged if part.reached > expiry - micros(LOG_RETENTION))
-            self._log.discard_own_batches(before=next(kept).name)
-
-    def _release_rest(self) -> None:
-        held = [part for part in _parts(self._waiting) if not part.batch.endswith(_REST)]
-        if held and held[-1].reached != _ENDED:
-            self._release(self._waiting.read([]), held[-1].batch + _REST)
-
-    def _has_seen_all_pushes(self, reached: int) -> Column:
-        """Whether a commit's view ends before the newest push, whose equals may yet follow."""
-        if reached == _ENDED:
-            return F.lit(True)
-        return _arrival() + micros(self._seen.after) < reached
-
-    def _expiry(self, commits: DataFrame) -> int:
-        """The arrival time up to which pushes have expired for all of `commits`."""
-        if self._seen.before is None:
-            return _NOT_BEGUN
-        oldest = commits.agg(F.min(_arrival())).first()[0]
-        return _ENDED if oldest is None else oldest - micros(self._seen.before)
-
-
-def _parts(dataset: Dataset) -> list[_Part]:
-    names = (name.split("_") for name in dataset.batches())
-    return [_Part(batch, int(reached)) for batch, reached in names]
-
-
-def _arrival() -> Column:
-    return F.unix_micros("arrived_at")
+    def advance(self, ended: bool) -> None:
+        """Publish all that is ready, which is everything if the input has `ended`."""
+        marks = [_Mark(), *(_Mark(*map(int, n.split("_"))) for n in self._planned.batches())]
+        commits, pushes = self._commits.parts(), self._pushes.parts()
+        if len(marks) > 1 and not self._finished.has(marks[-1].name):
+            self._run(marks, commits, pushes)
+
+        horizon = max(marks[-1].until, self._horizon(commits, pushes, ended))
+        logged = [parts[-1].batch if parts else -1 for parts in (commits, pushes)]
+        if [horizon, *logged] == [marks[-1].until, marks[-1].commit_batch, marks[-1].push_batch]:
+            return
+        for until in [*self._cuts(marks[-1], horizon, commits, pushes), horizon]:
+            mark = _Mark(marks[-1].number + 1, until, *logged)
+            marks.append(self._plan(mark, commits if until == horizon else [], pushes))
+            self._run(marks, commits, pushes)
+        self._commits.discard(commits, horizon)
+
+    def _horizon(self, commits: list[Part], pushes: list[Part], ended: bool) -> int:
+        """The arrival up to which commits have seen all pushes. Equal times may yet follow."""
+        if ended or self._pace.lag is None:
+            return _newest([*commits, *pushes])
+        progress = max(_newest(pushes), _newest(commits) - micros(self._pace.lag))
+        return progress - micros(self._seen.after) - 1
+
+    def _cuts(
+        self, last: _Mark, horizon: int, commits: list[Part], pushes: list[Part]
+    ) -> list[int]:
+        """The arrival times before `horizon` at which steps should end."""
+        pending = _since(self._commits, commits, last.commit_batch, last.until, horizon)
+        if period := self._pace.period:
+            new_pushes = _since(self._pushes, pushes, last.push_batch, last.until, horizon)
+            times = pending.select("arrived_at").union(new_pushes.select("arrived_at"))
+            ends = times.select(step_start(period) + micros(period) - 1).distinct()
+            cuts = [end for (end,) in ends.collect()]
+        else:
+            rows = sum(part.rows for part in commits if part.last > last.until)
+            shares = [n / rows for n in range(self._pace.rows, rows, self._pace.rows)]
+            cuts = shares and pending.agg(F.percentile_approx(arrival(), shares)).first()[0]
+        return sorted({cut for cut in cuts or () if last.until < cut < horizon})
+
+    def _plan(self, mark: _Mark, commits: list[Part], pushes: list[Part]) -> _Mark:
+        """Record a step, along with those of the later `commits` that a push lists already."""
+        listable = min(_newest(commits), _newest(pushes) + self._lifetime)
+        if listable <= mark.until:
+            self._planned.mark(mark.name)
+            return mark
+        waiting = self._commits.read(commits, mark.until, listable)
+        keys = waiting.select("record_id", "arrived_at", "sha", repo_key().alias("repo_name"))
+        in_view = self._pushes.read(pushes, max(BEGINNING, mark.until - self._lifetime))
+        listed = with_listing_push(keys, in_view, self._seen).where(F.col("listing").isNotNull())
+        mark = mark._replace(early_until=listable)
+        self._planned.append(listed, mark.name)
+        return mark
+
+    def _run(self, marks: list[_Mark], commits: list[Part], pushes: list[Part]) -> None:
+        """Publish the last of `marks`, from the parts that had been logged when it was planned."""
+        previous, mark = marks[-2:]
+        commits = [part for part in commits if part.batch <= mark.commit_batch]
+        pushes = [part for part in pushes if part.batch <= mark.push_batch]
+        ready = _since(self._commits, commits, previous.commit_batch, previous.until, mark.until)
+        if mark.early_until > mark.until:
+            waiting = self._commits.read(commits, mark.until, mark.early_until)
+            ready = ready.unionByName(waiting.join(self._early([mark]), "record_id", "semi"))
+        if ahead := [earlier for earlier in marks[:-1] if earlier.early_until > previous.until]:
+            ready = ready.join(self._early(ahead), "record_id", "anti")
+
+        new = [part for part in commits if part.batch > previous.commit_batch]
+        oldest = min([previous.until + 1, *(part.first for part in new)])
+        view_end = max(mark.until, mark.early_until) + micros(self._seen.after)
+        in_view = self._pushes.read(pushes, max(BEGINNING, oldest - self._lifetime), view_end)
+        arrived = _since(self._pushes, pushes, previous.push_batch, previous.until, mark.until)
+        batch = f"{mark.number:010d}"
+        self._publish(Release(batch, ready, in_view.dropna(subset="repo_name"), arrived))
+
+        late_commits = _behind(self._commits, commits, previous.commit_batch, previous.until)
+        late_pushes = _behind(self._pushes, pushes, previous.push_batch, previous.until)
+        if late_commits or late_pushes:
+            late = {"commits_behind_progress": late_commits, "pushes_behind_progress": late_pushes}
+            self._counters.add("progress", batch, late)
+        self._finished.mark(mark.name)
+
+    def _early(self, marks: list[_Mark]) -> DataFrame:
+        return self._planned.read([mark.name for mark in marks])
+
+
+def _newest(parts: list[Part]) -> int:
+    return max((part.last for part in parts), default=BEGINNING)
+
+
+def _since(log: ArrivalLog, parts: list[Part], batch: int, after: int, until: int) -> DataFrame:
+    """The rows up to `until` that a step left over which ended at `batch` and `after`."""
+    left_over = log.read([part for part in parts if part.batch <= batch], after, until)
+    return left_over.union(log.read([part for part in parts if part.batch > batch], until=until))
+
+
+def _behind(log: ArrivalLog, parts: list[Part], batch: int, until: int) -> int:
+    """How many rows were logged after `batch` although they arrived by `until`."""
+    late = [part for part in parts if part.batch > batch and part.first <= until]
+    return log.read(late, until=until).count() if late else 0

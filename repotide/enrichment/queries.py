@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repotide.enrichment import enriched, listings, live, renames, repair, reports
+from repotide.enrichment import catch_up, enriched, listings, live, renames, repair, reports
 from repotide.enrichment.matching import Visibility, match_commits, minimize_commit, minimize_push
 from repotide.plans.lineage import work_folder
 from repotide.sources.tables import read_tables, table_path
@@ -54,6 +54,18 @@ def job_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.published_matches(spark, output)
 
 
+def job_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the commit and push topics one week of arrivals at a time, and report each step.
+
+    One row per week with any input: what it read, and how many commits had been published,
+    quarantined and given a push by its end.
+    """
+    output, checkpoint = scratch_locations(spark, "catch-up")
+    catch_up.run_catch_up(spark, *_paths(data_dir), output, checkpoint)
+    steps = catch_up.progress_table(spark, output).read()
+    return steps.drop("published", "quarantined", "with_push")
+
+
 def stream_enrich_with_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join live commits to the push that lists them, waiting up to an hour for it.
 

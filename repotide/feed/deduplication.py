@@ -30,9 +30,10 @@ def run_feed_deduplication(
 ) -> None:
     """Keep the first delivery of each event and commit, and set records without an id aside.
 
-    Writes `OUTPUT/records`, which other jobs can read as their feed, and `OUTPUT/dead_letters`.
+    Writes `OUTPUT/records`, which other jobs can read as their feed, and `OUTPUT/dead_letters`. A
+    backlog is read as one batch, because any of its files may hold a record's first delivery.
     """
-    records = with_entity_key(read_event_feed(spark, feed, options.files_per_batch))
+    records = with_entity_key(read_event_feed(spark, feed))
     identified = F.col("entity_key").isNotNull()
     kept = first_deliveries(records.where(identified), ["routing_key", "entity_key"], ARRIVAL_ORDER)
     dead_letters = Dataset(spark, f"{output}/dead_letters", FEED_RECORDS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -13,10 +14,21 @@ from repotide.feed.routing import COMMIT_ROUTE, load_routes
 from repotide.feed.schemas import body_schema
 from repotide.feed.topics import Topics
 from repotide.operators.grouping import union_all
+from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
 from repotide.sources.schemas import DELIVERY, TABLES
 from repotide.sources.tables import table_path
-from repotide.streaming.runner import RunOptions, publish_stream, run_job
+from repotide.streaming.runner import RunOptions, Step, run_job
+
+logger = logging.getLogger(__name__)
+
+# The columns that the feed does not carry, and the queries that need them.
+UNSERVED_QUERIES = {
+    "comment_events.thread_author_id": "developer_pagerank",
+    "issue_events.labels": "issue_bug_classifier",
+    "pull_request_events.association": "pull_request_merge_model",
+    "ref_events.prerelease": "release_cadence",
+}
 
 
 class Recipe(NamedTuple):
@@ -98,9 +110,12 @@ def run_topic_flattening(
 ) -> None:
     """Keep the flat tables of commits and events up to date from a mirror's topics.
 
-    `OUTPUT` becomes a folder of tables for the named queries. An event without the ids that its
-    table depends on stays in its topic only.
+    `OUTPUT` becomes a folder of tables for the named queries, except for `UNSERVED_QUERIES`. An
+    event without the ids that its table depends on stays in its topic, and is counted in
+    `OUTPUT/counters` as `TABLE/left_out`.
     """
+    for column, query in UNSERVED_QUERIES.items():
+        logger.warning("the feed lacks %s, so these tables cannot serve %s", column, query)
     topics = Topics(spark, mirror, load_routes(spark, routes))
     steps = []
     for table, recipe in RECIPES.items():
@@ -108,12 +123,19 @@ def run_topic_flattening(
         names = sorted({route.topic for route in topics.routes if route.routing_key in keys})
         if names:
             nested = StructType([*StructType.fromDDL(DELIVERY), *body_schema(keys)])
-            records = union_all(topics.dataset(name).stream(nested) for name in names)
-            dataset = Dataset(spark, table_path(output, table), TABLES[table])
-            steps.append(publish_stream(table, _flatten(records, recipe, dataset.schema), dataset))
+            streams = (topics.dataset(n).stream(nested, options.files_per_batch) for n in names)
+            steps.append(_flattening_step(table, union_all(streams), recipe, output))
     run_job([steps], checkpoint, options)
 
 
-def _flatten(records: DataFrame, recipe: Recipe, schema: StructType) -> DataFrame:
+def _flattening_step(table: str, records: DataFrame, recipe: Recipe, output: str) -> Step:
+    spark = records.sparkSession
+    dataset = Dataset(spark, table_path(output, table), TABLES[table])
+
+    def write(rows: DataFrame, batch: str) -> None:
+        dataset.append(rows.dropna(subset=list(recipe.required)).to(dataset.schema), batch)
+        left_out = rows.count() - dataset.read([batch]).count()
+        Counters(spark, output).add(table, batch, {f"{table}/left_out": left_out})
+
     columns = {name: F.expr(source) for name, source in recipe.columns.items()}
-    return records.withColumns(columns).dropna(subset=list(recipe.required)).to(schema)
+    return Step(table, records.withColumns(columns), write)

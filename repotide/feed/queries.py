@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.feed import deduplication, health, mirror, parsing, repair, schema_drift
+from repotide.feed import (
+    archive,
+    catalog,
+    deduplication,
+    health,
+    mirror,
+    parsing,
+    repair,
+    schema_drift,
+)
 from repotide.feed.routing import (
     COMMIT_ROUTE,
     PUSH_ROUTE,
@@ -15,8 +24,9 @@ from repotide.feed.routing import (
     classify_routes,
     load_routes,
 )
-from repotide.feed.topics import Topics, quarantine_malformed
+from repotide.feed.topics import DEAD_LETTERS, Topics, quarantine_malformed
 from repotide.plans.lineage import work_folder
+from repotide.sinks.dataset import Dataset
 from repotide.sources.tables import read_table, table_path
 from repotide.streaming.runner import TO_THE_END, scratch_locations
 
@@ -33,22 +43,51 @@ def job_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.mirrored_records(spark, output)
 
 
-def parse_commit_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw feed as dumps per day and topic, verify them, and return their manifest.
+
+    One row per dump, with its records, bytes, span of arrivals and a checksum of the bodies. Broken
+    and repeated records are archived like all others.
+    """
+    output, checkpoint = scratch_locations(spark, "feed-archive")
+    feed, routes = table_path(data_dir, "feed_records"), table_path(data_dir, "feed_routes")
+    archive.run_feed_archive(spark, feed, routes, output, checkpoint, TO_THE_END)
+    archive.verify_feed_archive(spark, output)
+    return archive.FeedArchive(spark, output).manifest.read()
+
+
+def job_repo_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the catalog of repositories from the feed's events, and return it.
+
+    One row per repository, with the name and organisation of its last event, its number of
+    distinct events, and when it was last pushed to, archived and made public.
+    """
+    output, checkpoint = scratch_locations(spark, "catalog")
+    feed, routes = table_path(data_dir, "feed_records"), table_path(data_dir, "feed_routes")
+    catalog.run_repo_catalog(spark, feed, routes, output, checkpoint, TO_THE_END)
+    return catalog.repo_catalog(spark, output)
+
+
+def parse_commit_records(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None
+) -> DataFrame:
     """The feed's commit records as typed commits. Unusable ones are quarantined.
 
     One row per delivery, with parents and files in the order of the body. Optional fields that are
     absent or of the wrong JSON type are null, and absent lists are empty.
     """
-    return parsing.typed_commits(_classify_and_quarantine(spark, data_dir, COMMIT_ROUTE))
+    return parsing.typed_commits(_classified(spark, data_dir, COMMIT_ROUTE, quarantine))
 
 
-def parse_push_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_push_records(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None
+) -> DataFrame:
     """The feed's push records as minimal pushes. Unusable ones are quarantined.
 
     One row per delivery. A push `is_large` if it holds more commits than its event can list, in
     which case enrichment has to guess the others.
     """
-    return parsing.typed_pushes(_classify_and_quarantine(spark, data_dir, PUSH_ROUTE))
+    return parsing.typed_pushes(_classified(spark, data_dir, PUSH_ROUTE, quarantine))
 
 
 def parse_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +187,10 @@ def _routes(spark: SparkSession, data_dir: str) -> list[Route]:
     return load_routes(spark, table_path(data_dir, "feed_routes"))
 
 
-def _classify_and_quarantine(spark: SparkSession, data_dir: str, route: Route) -> DataFrame:
+def _classified(
+    spark: SparkSession, data_dir: str, route: Route, quarantine: str | None
+) -> DataFrame:
     records = classify_routes(_feed(spark, data_dir), [route])
-    topics = Topics(spark, work_folder(spark, route.topic), [route])
-    topics.dead_letters.append(quarantine_malformed(records))
+    folder = quarantine or work_folder(spark, f"{route.topic}-quarantine")
+    Dataset(spark, folder, DEAD_LETTERS).append(quarantine_malformed(records))
     return records

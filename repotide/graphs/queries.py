@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repotide.activity.people import interactions
 from repotide.enrichment.matching import Visibility, match_commits, minimize_commit, minimize_push
 from repotide.enrichment.reports import guess_accuracy
-from repotide.graphs import communities, forks, history, people
+from repotide.graphs import communities, descent, forks, history, people
 from repotide.plans.lineage import materialize
 from repotide.sources.tables import read_table, read_tables
 
@@ -32,6 +32,24 @@ def large_push_guess_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return guess_accuracy(matches, materialize(history.large_push_commits(commits, pushes)))
 
 
+def forced_push_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pushes rewrote a branch's history, and how many commits each of them dropped.
+
+    One row per push. It stays undecided if a commit that the mirror lost could hide that the new
+    head descends from the old one.
+    """
+    return descent.push_verdicts(*read_tables(spark, data_dir, "commits", "push_events"))
+
+
+def commit_first_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployment that first brought each commit to each environment.
+
+    Most commits are never deployed themselves, but go live as ancestors of one that is. One row
+    per commit and environment that it reached.
+    """
+    return descent.first_deployments(*read_tables(spark, data_dir, "commits", "deployment_events"))
+
+
 def commit_generation_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commit's depth in its repository's mirrored history.
 

@@ -21,7 +21,7 @@ from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import COMMITS
 from repotide.sources.tables import read_batch
 
-# Every merge reads the archive, so a backlog is merged in few, large steps.
+# A backlog is merged in steps of this many days.
 LOADS_PER_MERGE = 92
 
 ARCHIVED_COMMITS = f"{COMMITS}, repo_name string"
@@ -45,9 +45,13 @@ class CommitArchive:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.table = KeyedTable(spark, f"{output}/commits", ARCHIVED_COMMITS, COMMIT_KEY)
+        # The table itself prefers the later delivery, so a merge need not look into it.
+        self.table = KeyedTable(
+            spark, f"{output}/commits", ARCHIVED_COMMITS, COMMIT_KEY, order=ARRIVAL_ORDER
+        )
         self.quarantine = Dataset(spark, f"{output}/quarantine", COMMITS)
-        self._counts = KeyedTable(spark, f"{output}/deliveries", DELIVERIES, [*COMMIT_KEY, "day"])
+        keys, week = [*COMMIT_KEY, "day"], F.floor(F.unix_date("day") / 7)
+        self._counts = KeyedTable(spark, f"{output}/deliveries", DELIVERIES, keys, week)
         self._merged = Dataset(spark, f"{output}/loads", "day date, deliveries bigint")
 
     def catch_up(self, commits: DataFrame, loads_per_merge: int = LOADS_PER_MERGE) -> list[date]:
@@ -67,7 +71,7 @@ class CommitArchive:
         has_repo = repo_key().isNotNull()
         new = loads.where(has_repo).withColumn("repo_name", repo_key())
         writes = [
-            partial(self.table.upsert, self._later_than_stored(new)),
+            partial(self.table.upsert, last_per_key(new, COMMIT_KEY, ARRIVAL_ORDER)),
             partial(self._counts.upsert, _per_day(new, *COMMIT_KEY)),
             partial(self.quarantine.insert_missing, loads.where(~has_repo), ["record_id"]),
         ]
@@ -88,16 +92,6 @@ class CommitArchive:
             F.col("arrived_at").alias("last_arrived_at"),
         )
 
-    def _later_than_stored(self, new: DataFrame) -> DataFrame:
-        """The new contents. Of the archive, only keys and arrivals are read to find them."""
-        arrival, stored = F.struct(*ARRIVAL_ORDER), F.col("stored")
-        arrivals = self.table.read().select(*COMMIT_KEY, arrival.alias("stored"))
-        return (
-            last_per_key(new, COMMIT_KEY, ARRIVAL_ORDER)
-            .join(arrivals, list(COMMIT_KEY), "left")
-            .where(stored.isNull() | (arrival > stored))
-        )
-
 
 def _per_day(commits: DataFrame, *keys: str) -> DataFrame:
     return commits.groupBy(*keys, utc_day("arrived_at").alias("day")).agg(

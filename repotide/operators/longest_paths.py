@@ -9,10 +9,10 @@ nodes are then filled in from their parents, in reverse order.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from repotide.operators.small_groups import (
     by_group_size,
     crowded_keys,
     map_small_groups,
+    number_nodes,
 )
 from repotide.plans.lineage import materialize
 from repotide.plans.shipping import ships_with_tasks
@@ -59,7 +60,7 @@ def _shrink_and_solve(edges: DataFrame, task_rows: int) -> DataFrame:
     edges = materialize(edges)
     layers: list[DataFrame] = []
     while crowded_keys(edges, ["graph"], task_rows) is not None:
-        staying = materialize(_staying_nodes(edges, seed=len(layers)))
+        staying = materialize(staying_nodes(edges, seed=len(layers)))
         layers.append(lookup(edges, staying, _NODE, "anti"))
         edges = materialize(_bypass(lookup(edges, staying, _NODE, "semi"), layers[-1]))
 
@@ -71,7 +72,7 @@ def _shrink_and_solve(edges: DataFrame, task_rows: int) -> DataFrame:
     return union_all(known)
 
 
-def _staying_nodes(edges: DataFrame, seed: int) -> DataFrame:
+def staying_nodes(edges: DataFrame, seed: int) -> DataFrame:
     """The nodes with a neighbour that is cheaper to bypass. No two of the others are neighbours.
 
     Bypassing a node replaces its edges by one for each pair of a child and a parent.
@@ -113,21 +114,36 @@ def _solve_in_tasks(edges: DataFrame) -> DataFrame:
 
 
 @ships_with_tasks
-def _solve(edges: Iterable[tuple]) -> Iterator[tuple]:
-    """Visit one graph's nodes parents first. Those that are never reached lead into a cycle."""
-    children, unvisited_parents = defaultdict(list), Counter()
-    for graph, node, parent, length in edges:
-        children[parent].append((node, length))
-        unvisited_parents[node] += 1
-
-    longest, ready = defaultdict(float), [None]
-    while ready:
-        parent = ready.pop()
-        for node, length in children[parent]:
-            longest[node] = max(longest[node], longest[parent] + length)
-            unvisited_parents[node] -= 1
-            if not unvisited_parents[node]:
-                ready.append(node)
-
-    for node, unvisited in unvisited_parents.items():
-        yield node, graph, math.inf if unvisited else longest[node]
+def _solve(edges: pa.Table) -> list:
+    """Skip runs of single parents by doubling, which leaves only the nodes with several."""
+    names, (nodes, parents) = number_nodes(edges, "node", "parent")
+    lengths, end = edges["length"].to_numpy(), len(names)
+    is_single = np.bincount(nodes)[nodes] == 1
+    anchors, offsets = np.arange(end + 1), np.zeros(end + 1)
+    anchors[nodes[is_single]], offsets[nodes[is_single]] = parents[is_single], lengths[is_single]
+    for _ in range(end.bit_length()):
+        anchors, offsets = anchors[anchors], offsets + offsets[anchors]
+
+    nodes, parents, lengths = nodes[~is_single], parents[~is_single], lengths[~is_single]
+    longest = _parents_first(nodes, anchors[parents], lengths + offsets[parents], end)
+    return [names["node"], names["graph"], (offsets + longest[anchors])[:end]]
+
+
+def _parents_first(
+    nodes: np.ndarray, parents: np.ndarray, lengths: np.ndarray, end: int
+) -> np.ndarray:
+    """The longest path from each node to `end`. Those that are never reached lead into a cycle."""
+    order = np.argsort(parents)
+    starts = np.searchsorted(parents[order], np.arange(end + 2))
+    children, steps = nodes[order].tolist(), lengths[order].tolist()
+    unvisited, longest, ready = np.bincount(nodes).tolist(), {end: 0.0}, [end]
+    for parent in ready:
+        for edge in range(starts[parent], starts[parent + 1]):
+            child = children[edge]
+            longest[child] = max(longest.get(child, 0.0), longest[parent] + steps[edge])
+            unvisited[child] -= 1
+            if not unvisited[child]:
+                ready.append(child)
+    found = np.full(end + 1, math.inf)
+    found[ready] = [longest[node] for node in ready]
+    return found

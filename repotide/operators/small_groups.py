@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,10 +16,10 @@ from repotide.operators.lookup import lookup
 from repotide.plans.lineage import materialize_sized
 from repotide.plans.shipping import ships_with_tasks
 
-# The most rows of one group that a task is given to hold in memory.
-TASK_ROWS = 200_000
+# The most rows of one group that a task is given to hold in memory: about 300 MB as arrays.
+TASK_ROWS = 1_000_000
 
-_BATCH_ROWS = 10_000
+_BATCH_ROWS = 100_000
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
@@ -49,20 +49,45 @@ def by_group_size(
 
 @ships_with_tasks
 def map_small_groups(
-    rows: DataFrame, function: Callable[[Iterable[tuple]], Iterable[tuple]], schema: str
+    rows: DataFrame, function: Callable[[pa.Table], Sequence], schema: str
 ) -> DataFrame:
-    """Replace the rows that agree in their first column by `function` of them, as `schema`.
+    """The columns, as `schema`, that `function` makes of tables of whole groups.
 
-    The caller has checked that every group is small. Unlike `applyInArrow`, this sends many
-    groups per Arrow batch, which matters when most have only a few rows.
+    A group is the rows that agree in their first column, and the caller has checked that each is
+    small. Unlike `applyInArrow`, this hands over many at once, as most have only a few rows.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        results = (row for _, group in groupby(records, itemgetter(0)) for row in function(group))
-        while chunk := list(islice(results, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        for groups in _whole_groups(batches):
+            yield from pa.table(list(function(groups)), schema=arrow_schema).to_batches(_BATCH_ROWS)
 
     key = rows.columns[0]
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
+def number_nodes(rows: pa.Table, *columns: str) -> tuple[pa.Table, np.ndarray]:
+    """The distinct `graph` and `node` named in `columns`, and each column as positions in those.
+
+    Null becomes the position after the last.
+    """
+    graphs = rows["graph"].combine_chunks().dictionary_encode()
+    names = pa.concat_arrays([rows[name].combine_chunks() for name in columns]).dictionary_encode()
+    graph_of = np.tile(graphs.indices.to_numpy().astype(np.int64), len(columns))
+    nodes = pc.add(graph_of * len(names.dictionary), names.indices).dictionary_encode()
+    graph, name = np.divmod(nodes.dictionary.to_numpy(), len(names.dictionary))
+    table = pa.table({"graph": graphs.dictionary.take(graph), "node": names.dictionary.take(name)})
+    positions = nodes.indices.fill_null(len(table)).to_numpy().astype(np.int64)
+    return table, positions.reshape(len(columns), -1)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_group = pc.index(batch[0], batch[0][-1]).as_py()
+        if last_group and sum(map(len, held)) >= _BATCH_ROWS:
+            yield pa.Table.from_batches([*held, batch[:last_group]])
+            held, batch = [], batch[last_group:]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)

@@ -1,19 +1,19 @@
 """Walks along single parents in many graphs, of any length and with any cycles.
 
-A graph that has been checked to be small is walked inside a task. In larger ones all walks advance
-together by joins that double their length, so even long ones take few steps.
+All walks advance together and double their length in each step, so even long ones take few. In a
+graph that has been checked to be small that is done on arrays inside a task, otherwise by joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.grouping import union_all
 from repotide.operators.lookup import lookup
-from repotide.operators.small_groups import TASK_ROWS, by_group_size, map_small_groups
+from repotide.operators.small_groups import TASK_ROWS, by_group_size, map_small_groups, number_nodes
 from repotide.plans.lineage import materialize, materialize_counting
 from repotide.plans.shipping import ships_with_tasks
 
@@ -28,7 +28,7 @@ def parent_walks(nodes: DataFrame, walks: DataFrame, task_rows: int = TASK_ROWS)
     `walk` id with its `graph` and first `node`. A walk ends before its `stop`, before a node that
     is unknown or was visited already, or after `length` nodes, which is at least 1.
     """
-    rows = materialize(union_all([nodes, walks]))
+    rows = materialize(union_all([nodes, walks.dropna(subset=_NODE)]))
     return by_group_size(rows, "graph", task_rows, _walk_in_tasks, _walk_by_doubling)
 
 
@@ -38,19 +38,30 @@ def _walk_in_tasks(rows: DataFrame) -> DataFrame:
 
 
 @ships_with_tasks
-def _walk(rows: Iterable[tuple]) -> Iterator[tuple]:
-    parents, walks = {}, []
-    for _, node, parent, walk, stop, length in rows:
-        if walk is None:
-            parents[node] = parent
-        else:
-            walks.append((walk, node, stop, length))
-    for walk, node, stop, length in walks:
-        visited = set()
-        while node in parents and node != stop and node not in visited and len(visited) < length:
-            yield walk, node, len(visited)
-            visited.add(node)
-            node = parents[node]
+def _walk(rows: pa.Table) -> list:
+    """Walks are known by their row, and `ends` is how many nodes each may visit."""
+    names, (nodes, parents, stops) = number_nodes(rows, "node", "parent", "stop")
+    is_node, size = rows["walk"].is_null().to_numpy(), len(names) + 1
+    known, jumps = np.zeros(size, bool), np.full(size, size - 1)
+    known[nodes[is_node]], jumps[nodes[is_node]] = True, parents[is_node]
+    ends = rows["length"].fill_null(0).to_numpy().astype(np.int64)
+
+    walk = np.flatnonzero(~is_node)
+    visits = np.stack([walk, nodes[walk], np.zeros_like(walk)])
+    finished, stride = [visits[:, :0]], 1
+    while visits.size:
+        walk, node, steps = visits
+        is_repeat = np.ones(len(walk), bool)
+        is_repeat[np.unique(walk * size + node, return_index=True)[1]] = False
+        blocked = is_repeat | ~known[node] | (node == stops[walk])
+        np.minimum.at(ends, walk[blocked], steps[blocked])
+        goes_on = ends[walk] > stride
+        finished.append(visits[:, ~goes_on & (steps < ends[walk])])
+        walk, node, steps = visits = visits[:, goes_on]
+        visits = np.hstack([visits, [walk, jumps[node], steps + stride]])
+        jumps, stride = jumps[jumps], 2 * stride
+    walk, node, steps = np.hstack(finished)
+    return [rows["walk"].take(walk), names["node"].take(node), steps]
 
 
 def _walk_by_doubling(rows: DataFrame) -> DataFrame:

@@ -49,26 +49,36 @@ class Dataset:
             name.removeprefix(_BATCH_PREFIX) for name in names if name.startswith(_BATCH_PREFIX)
         ]
 
-    def size(self, batch: str) -> int:
-        """The bytes that `batch` takes up."""
-        return Location(self.spark, self._folder(batch)).size()
+    def has(self, batch: str) -> bool:
+        """Whether `batch` is complete."""
+        return Location(self.spark, self.folder(batch)).exists()
+
+    def mark(self, batch: str) -> None:
+        """Add a batch that has no rows, only its name."""
+        Location(self.spark, self.folder(batch)).make_folder()
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         if batches is None:
             paths = [self.path] if Location(self.spark, self.path).exists() else []
         else:
-            paths = [self._folder(batch) for batch in batches]
+            paths = [self.folder(batch) for batch in batches]
+        return self.read_folders(paths)
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows at or below `paths`, which may be parts of batches."""
         if not paths:
             # The limit tells the optimizer that there is nothing to join or read.
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.format(self._format).load(paths)
+        return reader.format(self._format).load(list(paths))
 
-    def stream(self, schema: StructType | str | None = None) -> DataFrame:
+    def stream(
+        self, schema: StructType | str | None = None, files_per_batch: int | None = None
+    ) -> DataFrame:
         """A Parquet dataset's present and future batches, or the part of them in `schema`."""
         self.create()
-        return read_stream(self.spark, self.path, schema or self.schema)
+        return read_stream(self.spark, self.path, schema or self.schema, files_per_batch)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add `rows` as the batch of that name, unless it exists. Without a name, always add."""
@@ -82,23 +92,28 @@ class Dataset:
 
     def publish(self, batch: str, write: Callable[[str], None]) -> None:
         """Unless `batch` exists, have `write` fill a new folder and make that the batch."""
-        target = Location(self.spark, self._folder(batch))
-        if target.exists():
-            return
+        if not self.has(batch):
+            self.publish_and_name(write, lambda: batch)
+
+    def publish_and_name(self, write: Callable[[str], None], name: Callable[[], str]) -> None:
+        """Like `publish`, for a new batch whose `name` is known only once it is written."""
         hidden = Location(self.spark, f"{self.path}/_writing-{uuid.uuid4().hex}")
         write(hidden.path)
+        batch = name()
+        target = Location(self.spark, self.folder(batch))
         hidden.rename(target)
         self._written[batch] = target
 
-    def discard_own_batches(self, before: str) -> None:
-        """Remove the batches that this very object wrote and whose names sort `before`.
+    def discard_own_batch(self, batch: str) -> None:
+        """Remove `batch` if this very object wrote it.
 
         Whatever an earlier run or anyone else put into the folder is never touched.
         """
-        for batch in [name for name in self._written if name < before]:
+        if batch in self._written:
             self._written.pop(batch).remove()
 
-    def _folder(self, batch: str) -> str:
+    def folder(self, batch: str) -> str:
+        """Where `batch` lies."""
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"the batch name {batch!r} cannot be the name of a folder")
         return f"{self.path}/{_BATCH_PREFIX}{batch}"

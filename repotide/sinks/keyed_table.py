@@ -2,66 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from repotide.functions.counts import sums
+from repotide.functions.counts import or_zero, sums
 from repotide.operators.grouping import last_per_key, union_all
 from repotide.operators.lookup import lookup
 from repotide.plans.lineage import materialize
 from repotide.sinks.dataset import Dataset
+from repotide.sources.locations import Location
 
 SMALL_TABLE_BYTES = 64 << 20
 MAX_CHANGE_SETS = 100
+IDS_PER_PART, MAX_ID_PARTS = 1 << 22, 1024
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_DELETED, _VERSION = "_deleted", "_version"
+# A layer holds a whole part, all changes since that part's snapshot, or those of one write.
+_SNAPSHOT, _MERGED, _CHANGES = "snapshot", "merged", "changes"
+_DELETED, _VERSION, _LAYER = "_deleted", "_version", "table_layer"
 
 
-class _Version(NamedTuple):
-    number: int
+class _Layer(NamedTuple):
+    version: str
+    part: int
     kind: str
-    batch: str
+    location: Location
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.batch}"
+
+def id_ranges(column: str) -> Column:
+    """Parts of consecutive ids, for tables in which mostly the recent ids change."""
+    return F.pmod(F.floor(F.col(column) / IDS_PER_PART), F.lit(MAX_ID_PARTS))
 
 
 class KeyedTable:
     """Insert-or-replace by key, for a single writer.
 
-    Each write adds one numbered batch to a `Dataset`, so it takes effect wholly or not at all.
-    While the table is small, that is a new snapshot of it. A large table gets only the changed
-    rows, which override the snapshot on reading, until they amount to half of it. So the cost of
-    writing follows the size of the changes rather than that of the table.
+    `part` is a whole number computed from the keys, with a bounded number of values. Writes and
+    lookups touch only the parts of their keys. A small part is rewritten; a large one gets only
+    the changed rows, which override its snapshot on reading until they amount to half of it. Each
+    write adds one batch to a `Dataset`, so it takes effect wholly or not at all.
+
+    The last write of a key wins, or with `order` the row that is highest in those columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        part: Column | None = None,
+        order: Sequence[str] = (),
     ) -> None:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = list(keys)
-        stored = StructType([*self.schema, StructField(_DELETED, BooleanType())])
+        self.keys, self._order = list(keys), list(order)
+        self._has_parts = part is not None
+        self._part = or_zero(part if self._has_parts else F.lit(0))
+        stored = StructType(list(self.schema)).add(_DELETED, "boolean").add(_VERSION, "long")
         self._store = Dataset(spark, path, stored)
+        self._listed: dict[str, list[_Layer]] = {}
+        self._own: list[_Layer] = []
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._overlay(*self._layers(_live(self._versions()))).drop(_DELETED)
+    def read(self, parts: Callable[[int], bool] = lambda part: True) -> DataFrame:
+        """The current row of every key in the chosen `parts`."""
+        live = [layer for part, layers in self._live().items() if parts(part) for layer in layers]
+        return self._overlay(*self._rows(live)).select(*self.schema.names)
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted`, whose columns are among the keys."""
-        snapshot, changes = self._layers(_live(self._versions()))
+        """The current rows that agree with a row of `wanted`, whose columns are among the keys.
+
+        They must include those that `part` is computed from.
+        """
+        live = self._live()
+        snapshot, changes = self._rows([x for part in self._parts_of(wanted) for x in live[part]])
 
         def narrowed(rows: DataFrame) -> DataFrame:
             return lookup(rows, wanted.distinct(), wanted.columns, "semi")
 
-        changes = [narrowed(union_all(changes))] if changes else []
-        return self._overlay(narrowed(snapshot), changes).drop(_DELETED)
+        current = self._overlay(narrowed(snapshot), [narrowed(rows) for rows in changes])
+        return current.select(*self.schema.names)
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, delete: DataFrame | None = None
@@ -70,61 +93,121 @@ class KeyedTable:
 
         A write that names the same `batch` as the one before is a replay and does nothing.
         """
-        versions = self._versions()
-        if batch and any(version.batch == batch for version in versions):
+        versions = [name.split("-", 2) for name in self._store.batches()]
+        if batch and any(name == batch for _, _, name in versions):
             return
+        number = int(versions[-1][0]) + 1 if versions else 0
         changes = rows.select(*self.schema.names, F.lit(False).alias(_DELETED))
         if delete is not None:
             gone = lookup(delete.select(*self.keys), rows.select(*self.keys), self.keys, "anti")
             changes = union_all([changes, gone.withColumn(_DELETED, F.lit(True))])
-
-        live = _live(versions)
-        number = live[-1].number + 1 if live else 0
-        if not self._is_snapshot_due(live):
-            self._store.append(changes, _Version(number, _CHANGES, batch or "").name)
-            return
-        old, pending = self._layers(live)
-        pending.append(changes.withColumn(_VERSION, F.lit(number)))
-        snapshot = self._overlay(old, pending) if live else changes.where(~F.col(_DELETED))
-        self._store.append(snapshot, _Version(number, _SNAPSHOT, batch or "").name)
-        if live:
-            # The previous snapshot stays, for readers that are still busy with it.
-            self._store.discard_own_batches(before=live[0].name)
-
-    def add(self, increments: DataFrame, batch: str) -> None:
+        changes = changes.withColumn(_VERSION, F.lit(number).cast("long"))
+
+        live = self._live()
+        if live and self._has_parts:
+            changes = materialize(changes)
+        kinds = {part: _kind_due(live[part]) for part in (self._parts_of(changes) if live else ())}
+        layers = self._new_layers(changes, kinds, live)
+        writer = layers.write.partitionBy(_LAYER).option("compression", "zstd")
+        kind = _SNAPSHOT if set(kinds.values()) <= {_SNAPSHOT} else _CHANGES
+        version = f"{number:010d}-{kind}-{batch or ''}"
+        self._store.publish(version, writer.parquet)
+        self._own += self._layers_of(version)
+        self._discard_outdated(live)
+
+    def add(self, increments: DataFrame, batch: str, drop_zeros: bool = False) -> None:
         """Add the numbers of `increments` to those stored under their keys, once per `batch`."""
         increments = materialize(increments)
+        numbers = increments.drop(*self.keys).columns
         both = increments.unionByName(self.rows_matching(increments.select(*self.keys)))
-        self.upsert(both.groupBy(*self.keys).agg(*sums(*both.drop(*self.keys).columns)), batch)
-
-    def _versions(self) -> list[_Version]:
-        parts = (name.split("-", 2) for name in self._store.batches())
-        return [_Version(int(number), kind, batch) for number, kind, batch in parts]
-
-    def _is_snapshot_due(self, live: Sequence[_Version]) -> bool:
-        if not live or len(live) > MAX_CHANGE_SETS:
-            return True
-        snapshot, *changes = (self._store.size(version.name) for version in live)
-        return snapshot <= max(SMALL_TABLE_BYTES, 2 * sum(changes))
-
-    def _layers(self, live: Sequence[_Version]) -> tuple[DataFrame, list[DataFrame]]:
-        """The rows of the snapshot, and of each set of changes since."""
-        snapshot = self._store.read([version.name for version in live[:1]])
-        changes = [
-            self._store.read([version.name]).withColumn(_VERSION, F.lit(version.number))
-            for version in live[1:]
-        ]
-        return snapshot, changes
+        totals = both.groupBy(*self.keys).agg(*sums(*numbers))
+        if drop_zeros:
+            self.upsert(totals.where(F.exists(F.array(*numbers), lambda n: n != 0)), batch, totals)
+        else:
+            self.upsert(totals, batch)
+
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        if not self._has_parts:
+            return [0]
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
+
+    def _layers_of(self, version: str) -> list[_Layer]:
+        if version not in self._listed:
+            spark, folder = self._store.spark, self._store.folder(version)
+            self._listed[version] = []
+            for name in Location(spark, folder).children():
+                if name.startswith(f"{_LAYER}="):
+                    part, kind = name.removeprefix(f"{_LAYER}=").split("_")
+                    location = Location(spark, f"{folder}/{name}")
+                    self._listed[version].append(_Layer(version, int(part), kind, location))
+        return self._listed[version]
+
+    def _live(self) -> dict[int, list[_Layer]]:
+        """Each part's newest snapshot, followed by the changes since."""
+        live: dict[int, list[_Layer]] = defaultdict(list)
+        for version in self._store.batches():
+            for layer in self._layers_of(version):
+                still_needed = {_SNAPSHOT: 0, _MERGED: 1}.get(layer.kind)
+                live[layer.part] = [*live[layer.part][:still_needed], layer]
+        return live
+
+    def _rows(self, layers: Sequence[_Layer]) -> tuple[DataFrame, list[DataFrame]]:
+        """The rows of the snapshots among `layers`, and those of the others if there are any."""
+        snapshots = [layer.location.path for layer in layers if layer.kind == _SNAPSHOT]
+        changes = [layer.location.path for layer in layers if layer.kind != _SNAPSHOT]
+        read = self._store.read_folders
+        return read(snapshots), [read(changes)] if changes else []
+
+    def _newest(self, rows: Sequence[DataFrame]) -> DataFrame:
+        return last_per_key(union_all(rows), self.keys, [*self._order, _VERSION])
 
     def _overlay(self, snapshot: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes:
-            return snapshot
-        newest = last_per_key(union_all(changes), self.keys, [_VERSION]).drop(_VERSION)
-        untouched = lookup(snapshot, newest.select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(newest.where(~F.col(_DELETED)))
-
-
-def _live(versions: Sequence[_Version]) -> Sequence[_Version]:
-    """The newest snapshot and the changes since."""
-    snapshots = [index for index, version in enumerate(versions) if version.kind == _SNAPSHOT]
-    return versions[snapshots[-1] :] if snapshots else []
+        if changes:
+            changed = union_all(changes).select(*self.keys).distinct()
+            rivals = [lookup(snapshot, changed, self.keys, "semi")] if self._order else []
+            untouched = lookup(snapshot, changed, self.keys, "anti")
+            snapshot = untouched.unionByName(self._newest([*rivals, *changes]))
+        return snapshot.where(~F.col(_DELETED))
+
+    def _new_layers(
+        self, changes: DataFrame, kinds: dict[int, str], live: dict[int, list[_Layer]]
+    ) -> DataFrame:
+        """The rows to write for the parts in `kinds`; without any, `changes` are all there is."""
+
+        def labelled(rows: DataFrame, kind: str) -> DataFrame:
+            return rows.withColumn(_LAYER, F.concat_ws("_", self._part, F.lit(kind)))
+
+        def layer(kind: str) -> DataFrame:
+            parts = [part for part in kinds if kinds[part] == kind]
+            new = changes.where(self._part.isin(parts))
+            if kind == _CHANGES:
+                return labelled(new, kind)
+            snapshot, pending = self._rows([old for part in parts for old in live[part]])
+            if kind == _MERGED:
+                return labelled(self._newest([*pending, new]), kind)
+            # The new deletions stay, so that a part that became empty still gets its layer.
+            current = self._overlay(snapshot, [*pending, new])
+            return labelled(current.unionByName(new.where(_DELETED)), kind)
+
+        return union_all(map(layer, set(kinds.values()))) if kinds else labelled(changes, _SNAPSHOT)
+
+    def _discard_outdated(self, before: dict[int, list[_Layer]]) -> None:
+        """Remove this run's layers that were outdated even `before` the last write.
+
+        The layers that were live until then stay, for readers that are still busy with them.
+        """
+        newest = self._store.batches()[-1]
+        outdated = [x for x in self._own if x.version != newest and x not in before[x.part]]
+        self._own = [layer for layer in self._own if layer not in outdated]
+        for layer in outdated:
+            layer.location.remove()
+        for version in {x.version for x in outdated} - {x.version for x in self._own}:
+            self._store.discard_own_batch(version)
+
+
+def _kind_due(live: Sequence[_Layer]) -> str:
+    """How to write the next changes of a part that has the `live` layers."""
+    snapshot, *changes = [layer.location.size() for layer in live] or [0]
+    if snapshot <= max(SMALL_TABLE_BYTES, 2 * sum(changes)):
+        return _SNAPSHOT
+    return _MERGED if len(changes) >= MAX_CHANGE_SETS else _CHANGES

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from repotide.functions.commits import COMMITTER_DATE
 from repotide.functions.counts import length_of, or_zero, sum_of
 from repotide.functions.events import ARRIVAL_ORDER
-from repotide.functions.times import DAY, HOUR, period_start, shift
+from repotide.functions.times import DAY, HOUR, hour_bucket, period_start, shift
 from repotide.indexing.documents import append_documents, document_index, read_documents
-from repotide.operators.grouping import last_per_key
-from repotide.plans.lineage import materialize
+from repotide.operators.grouping import first_per_key, last_per_key
+from repotide.plans.lineage import materialize, materialize_counting
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
@@ -25,9 +25,9 @@ from repotide.sources.schemas import COMMITS
 from repotide.sources.tables import read_stream
 from repotide.stats.changelog import SNAPSHOT_INTERVAL
 from repotide.stats.hourly import HOUR_DOCUMENT, hour_table, hour_totals, refreshed_documents
-from repotide.stats.totals import TOTALS_SCHEMA, is_dated, long_totals
-from repotide.streaming.deduplication import first_deliveries
-from repotide.streaming.runner import RunOptions, Step, count_stream, publish_stream, run_job
+from repotide.stats.totals import TOTALS, TOTALS_SCHEMA, is_dated, long_totals
+from repotide.streaming.deduplication import leading_deliveries
+from repotide.streaming.runner import RunOptions, Step, publish_stream, run_job
 
 # `emission` numbers the job's intervals, so an hour's newest document has the highest.
 INDEXED_DOCUMENT = f"{HOUR_DOCUMENT}, emission bigint, emitted_at timestamp"
@@ -49,9 +49,8 @@ def run_commit_stats(
     stream = read_stream(spark, commits, COMMITS, options.files_per_batch)
     table, index = hour_table(spark, output), document_index(spark, output)
     steps = [
-        stream_hourly_stats(stream, table, emit_every, index),
+        stream_hourly_stats(stream, table, emit_every, index, Counters(spark, output)),
         _set_undated_aside(stream, output),
-        processed_counter(stream, Counters(spark, output)),
     ]
     run_job([steps], checkpoint, options)
 
@@ -77,12 +76,19 @@ def run_commit_stats_upsert(
 
 
 def stream_hourly_stats(
-    commits: DataFrame, table: KeyedTable, emit_every: timedelta, index: Dataset | None = None
+    commits: DataFrame,
+    table: KeyedTable,
+    emit_every: timedelta,
+    index: Dataset | None = None,
+    counters: Counters | None = None,
 ) -> Step:
     """Replace each changed hour's document in `table`, and append it to `index` if given."""
 
     def write(changed: DataFrame, batch: str) -> None:
-        documents = refreshed_documents(table, materialize(changed))
+        changed = materialize(changed)
+        if counters is not None:
+            counters.add("processed", batch, processed_counter(changed, table))
+        documents = refreshed_documents(table, changed)
         if index is not None:
             stamps = {"emission": F.lit(int(batch)), "emitted_at": F.current_timestamp()}
             append_documents(documents.withColumns(stamps), index, batch)
@@ -91,15 +97,11 @@ def stream_hourly_stats(
     return Step("hours", hour_totals(commits), write, interval=emit_every)
 
 
-def processed_counter(commits: DataFrame, counters: Counters) -> Step:
-    """Count the commits that enter the statistics, and those that cannot."""
-    return count_stream(
-        "processed",
-        commits.select(is_dated().alias("dated")),
-        counters,
-        F.count_if("dated").alias("total_commits_processed"),
-        F.count_if(~F.col("dated")).alias("commits_without_date"),
-    )
+def processed_counter(changed: DataFrame, table: KeyedTable) -> dict[str, int]:
+    """How many commits a batch adds: by so much its `changed` hours exceed those in `table`."""
+    stored = table.rows_matching(changed.select(hour_bucket("hour_start").alias("hour_key")))
+    growth = changed.select("total_commits").union(stored.select(-F.col("total_commits")))
+    return {"total_commits_processed": growth.agg(or_zero(F.sum("total_commits"))).first()[0]}
 
 
 def newest_documents(index: Dataset) -> DataFrame:
@@ -123,19 +125,31 @@ def run_distinct_commit_stats(
 ) -> None:
     """Keep hourly statistics in which redeliveries and copies in forks don't count again.
 
-    Keeps the table `OUTPUT/totals`. Every sha that was ever seen stays in the job's state.
+    Keeps the table `OUTPUT/totals`. The first delivery of every sha stays in the job's state and in
+    `OUTPUT/counted`. If an earlier one turns up, it takes the place of the one that was counted.
     """
     hour = period_start(COMMITTER_DATE, HOUR).alias("hour_start")
     stream = read_stream(spark, commits, COMMITS, options.files_per_batch)
-    first = first_deliveries(
-        stream.select("sha", *ARRIVAL_ORDER, hour, "files"), ["sha"], ARRIVAL_ORDER
-    )
+    deliveries = stream.select("sha", *ARRIVAL_ORDER, hour, "files")
     table = distinct_commit_totals(spark, output)
+    counted = Dataset(spark, f"{output}/counted", deliveries.schema)
 
-    def add(new: DataFrame, batch: str) -> None:
-        table.add(long_totals(new, ["hour_start"]), batch)
+    def totals(rows: DataFrame, sign: int) -> DataFrame:
+        sums = long_totals(rows.dropna(subset="hour_start"), ["hour_start"])
+        return sums.withColumns({name: sign * F.col(name) for name in ("total_commits", *TOTALS)})
+
+    def add(leading: DataFrame, batch: str) -> None:
+        leading, (displacing,) = materialize_counting(leading, F.col("displaces"))
+        counted.append(leading, batch)
+        changes = totals(leading, 1)
+        if displacing:
+            earlier = counted.read([name for name in counted.batches() if name < batch])
+            rivals = earlier.join(leading.where("displaces"), "sha", "semi")
+            changes = changes.union(totals(first_per_key(rivals, ["sha"], ARRIVAL_ORDER), -1))
+        table.add(changes, batch, drop_zeros=bool(displacing))
 
-    run_job([[Step("totals", first.dropna(subset="hour_start"), add)]], checkpoint, options)
+    leading = leading_deliveries(deliveries, ["sha"], ARRIVAL_ORDER)
+    run_job([[Step("totals", leading, add)]], checkpoint, options)
 
 
 def closing_hour_totals(spark: SparkSession, output: str) -> KeyedTable:
@@ -186,4 +200,10 @@ def run_closing_commit_stats(
 
 def _set_undated_aside(commits: DataFrame, output: str) -> Step:
     undated = Dataset(commits.sparkSession, f"{output}/undated", COMMITS)
-    return publish_stream("undated", commits.where(~is_dated()), undated)
+
+    def write(rows: DataFrame, batch: str) -> None:
+        undated.append(rows, batch)
+        counts = {"commits_without_date": undated.read([batch]).count()}
+        Counters(commits.sparkSession, output).add("undated", batch, counts)
+
+    return Step("undated", commits.where(~is_dated()), write)

@@ -1,14 +1,14 @@
 """Dropping redeliveries from a stream, however late they come.
 
 `dropDuplicates` alone keeps an arbitrary row of a micro-batch, and shuffles all copies of a hot key
-to one task. Both operators here aggregate before the shuffle instead.
+to one task. The operators here aggregate before the shuffle instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.grouping import first_per_key
@@ -20,11 +20,29 @@ CLOCK_TOLERANCE = "10 minutes"
 _BATCH_TIME = "_batch_time"
 
 
+def merge_deliveries(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The `aggregates` of each key whenever it is delivered, and whether that `is_new`."""
+    is_new = F.min(_BATCH_TIME) == F.max(_BATCH_TIME)
+    timed = rows.withColumn(_BATCH_TIME, F.current_timestamp())
+    return timed.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, emitted by the micro-batch in which it first occurs."""
-    is_new = F.min(_BATCH_TIME) == F.max(_BATCH_TIME)
+    return merge_deliveries(rows, rows.columns).where("is_new").drop("is_new")
+
+
+def leading_deliveries(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each row that becomes the lowest of its key in `order`, and whether it `displaces` another.
+
+    Micro-batches may come in any order. The leading row of every key stays in the state.
+    """
     timed = rows.withColumn(_BATCH_TIME, F.current_timestamp())
-    return timed.groupBy(*rows.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+    span = F.min(_BATCH_TIME).alias("_first_batch"), F.max(_BATCH_TIME).alias("_this_batch")
+    leading = first_per_key(timed, keys, order, *span)
+    displaces = (F.col("_first_batch") < F.col("_this_batch")).alias("displaces")
+    new = leading.where(F.col(_BATCH_TIME) == F.col("_this_batch"))
+    return new.select(*rows.columns, displaces)
 
 
 def first_deliveries(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

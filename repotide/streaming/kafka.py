@@ -19,6 +19,9 @@ SCHEME = "kafka://"
 # Messages are compressed, and may be as large as the largest body that the mirror accepts.
 PRODUCER_OPTIONS = {"kafka.compression.type": "gzip", "kafka.max.request.size": "5000000"}
 
+# A backlog is worked off in micro-batches of at most this many messages.
+MESSAGES_PER_BATCH = 50_000_000
+
 _PARTITION_BITS = 16
 
 
@@ -46,7 +49,8 @@ def run_publishing(
 def read_kafka_feed(spark: SparkSession, address: str) -> DataFrame:
     """The topic at `address`, from its beginning, as a stream of raw feed records."""
     reader = spark.readStream.format("kafka").options(**broker_options(address, "subscribe"))
-    return as_feed_records(reader.option("startingOffsets", "earliest").load())
+    bounded = reader.options(startingOffsets="earliest", maxOffsetsPerTrigger=MESSAGES_PER_BATCH)
+    return as_feed_records(bounded.load())
 
 
 def as_feed_records(messages: DataFrame) -> DataFrame:

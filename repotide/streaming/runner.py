@@ -5,16 +5,15 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from repotide.plans.lineage import materialize, temporary_tables, work_folder
 from repotide.session import is_local, overridden, unset
-from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
 from repotide.sinks.keyed_table import KeyedTable
 
@@ -47,11 +46,16 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How a streaming job runs. None of these settings changes its final result."""
+    """How a streaming job runs.
+
+    `files_per_batch` and `step_rows` bound the work that a failure repeats. They do not change the
+    result, whatever the order of a backlog's files.
+    """
 
     mode: Mode = Mode.CONTINUOUS
     interval: timedelta = timedelta(minutes=1)
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 2_000
+    step_rows: int = 50_000_000
     restarts: int = 3
     restart_delay: timedelta = timedelta(seconds=10)
 
@@ -90,30 +94,38 @@ def upsert_stream(name: str, rows: DataFrame, table: KeyedTable) -> Step:
     return Step(name, rows, write)
 
 
-def count_stream(name: str, rows: DataFrame, counters: Counters, *counts: Column) -> Step:
-    """A step that adds the named aggregates `counts` of each batch to `counters`."""
-
-    def write(new_rows: DataFrame, batch: str) -> None:
-        counters.add(name, batch, new_rows.agg(*counts).first().asDict())
-
-    return Step(name, rows, write)
-
-
 def scratch_locations(spark: SparkSession, job: str) -> tuple[str, str]:
     """New output and checkpoint locations in the shared folder, for a single run of `job`."""
     folder = work_folder(spark, job)
     return f"{folder}/output", f"{folder}/checkpoint"
 
 
-def run_job(stages: Sequence[Sequence[Step]], checkpoint: str, options: RunOptions) -> None:
-    """Run a job's steps from their checkpoints. A stage may read what earlier stages write."""
+def run_job(
+    stages: Sequence[Sequence[Step]],
+    checkpoint: str,
+    options: RunOptions,
+    advance: Callable[[bool], None] | None = None,
+) -> None:
+    """Run a job's steps from their checkpoints. A stage may read what earlier stages write.
+
+    `advance` works on what the steps have stored, and is told whether the input has ended. It is
+    first called when they have read the whole backlog, and from then on at every interval.
+    """
+
+    def tick(ended: bool = False) -> None:
+        if advance:
+            with temporary_tables():
+                advance(ended)
 
     def attempt() -> None:
-        if options.mode == Mode.CONTINUOUS:
-            _run_steps([step for stage in stages for step in stage], checkpoint, options)
-            return
-        for stage in stages:
-            _run_steps(stage, checkpoint, options)
+        continuous = options.mode == Mode.CONTINUOUS
+        if advance or not continuous:
+            backlog = replace(options, mode=Mode.CATCH_UP) if continuous else options
+            for stage in stages:
+                _run_steps(stage, checkpoint, backlog)
+            tick(options.mode == Mode.FINISH)
+        if continuous:
+            _run_steps([step for stage in stages for step in stage], checkpoint, options, tick)
 
     restartable_stream(attempt, options)
 
@@ -131,15 +143,23 @@ def restartable_stream(attempt: Callable[[], None], options: RunOptions) -> None
             time.sleep(options.restart_delay.total_seconds())
 
 
-def _run_steps(steps: Sequence[Step], checkpoint: str, options: RunOptions) -> None:
+def _run_steps(
+    steps: Sequence[Step],
+    checkpoint: str,
+    options: RunOptions,
+    tick: Callable[[], None] = lambda: None,
+) -> None:
     """Run `steps` side by side until all have ended. If one fails, stop the others."""
     queries: list[StreamingQuery] = []
     try:
         for step in steps:
             queries.append(_start(step, checkpoint, options))
-        active = queries
+        active, due = queries, time.monotonic()
         while active:
             active = [query for query in active if not query.awaitTermination(1)]
+            if time.monotonic() >= due:
+                due = time.monotonic() + options.interval.total_seconds()
+                tick()
     finally:
         for query in queries:
             query.stop()

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from repotide.enrichment import live, queries, repair
+from repotide.enrichment import catch_up, live, queries, repair
 from repotide.enrichment.enriched import (
     enriched_dataset,
     match_report,
@@ -18,7 +18,6 @@ from repotide.enrichment.matching import Visibility, match_commits, minimize_com
 from repotide.functions.commits import SiteCommitter
 from repotide.operators import ordered, range_search
 from repotide.sinks.counters import Counters
-from repotide.sources.locations import Location
 from repotide.streaming.runner import TO_THE_END, Mode, RunOptions
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.crowded import Crowd
@@ -126,29 +125,67 @@ def test_a_commit_waits_for_its_push_until_the_pushes_pass_it_or_end(spark, tmp_
         live.run_waiting_enrichment(spark, commits, pushes, output, checkpoint, RunOptions(mode))
         return rows_of(live.awaited_dataset(spark, output).read(), "record_id", "waited_seconds")
 
-    assert run(Mode.CATCH_UP, push(1, ["in time"], arrived=60)) == []
+    assert run(Mode.CATCH_UP, push(1, ["in time"], arrived=60)) == [(1, 3600)]
     assert run(Mode.CATCH_UP, push(2, ["too late"], arrived=60.001)) == [(1, 3600), (2, None)]
     assert run(Mode.FINISH) == run(Mode.FINISH) == [(1, 3600), (2, None), (3, None)]
 
 
-def test_a_batch_can_be_replayed_after_it_trimmed_the_push_log(spark, tmp_path, monkeypatch):
-    remove, removed = Location.remove, []
+@pytest.fixture
+def catch_up_with(spark, tmp_path):
+    """Delivers more rows to live enrichment, and returns all that it has published."""
+    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
 
-    def remove_and_crash(location):
-        remove(location)
-        if "push_log" in location.path:
-            removed.append(location.path)
+    def run(commits, pushes):
+        topics = add_file(tmp_path, "commits", commits), add_file(tmp_path, "push_events", pushes)
+        options = RunOptions(Mode.CATCH_UP, restarts=0)
+        live.run_enrichment(spark, *topics, output, checkpoint, options)
+        return rows_of(published_matches(spark, output), "record_id", "push_id")
+
+    return run
+
+
+def test_quiet_pushes_do_not_hold_commits_back(spark, tmp_path, catch_up_with):
+    first = [commit(1, "a", arrived=10), commit(2, "b", arrived=11)]
+    assert catch_up_with(first, [push(7, ["a"], arrived=5)]) == [(1, 7)]
+    assert catch_up_with([commit(3, "c", arrived=12)], []) == [(1, 7)]
+    assert catch_up_with([commit(4, "d", arrived=500)], []) == [(1, 7), (2, None), (3, None)]
+    logged = spark.read.parquet(str(tmp_path / "checkpoint/commit_log"))
+    assert rows_of(logged, "record_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_rows_behind_the_progress_are_matched_and_reported(spark, tmp_path, catch_up_with):
+    assert catch_up_with([], [push(1, ["a"]), push(2, arrived=50_000)]) == []
+    assert catch_up_with([commit(5, "a", arrived=1)], [push(3, arrived=2)]) == [(5, 1)]
+    counters = Counters(spark, str(tmp_path / "output")).totals()
+    assert counters["commits_behind_progress"] == counters["pushes_behind_progress"] == 1
+
+
+def test_catching_up_repeats_only_the_step_that_failed(spark, tmp_path, monkeypatch):
+    week, publish, attempts = 7 * 24 * 60, catch_up.publish_enriched, []
+
+    def publish_and_crash_once(*arguments):
+        publish(*arguments)
+        attempts.append(int(arguments[-1]))
+        if attempts == [0, 1]:
             raise OSError("crash made up for the test")
 
-    monkeypatch.setattr(Location, "remove", remove_and_crash)
-    commits = add_file(tmp_path, "commits", [commit(1, arrived=5000)])
-    for rows in ([push(1, ["a"])], [push(2, ["a"], arrived=4999), push(3, arrived=5001)]):
-        pushes = add_file(tmp_path, "push_events", rows)
-    options = RunOptions(Mode.CATCH_UP, files_per_batch=1, restarts=1, restart_delay=timedelta(0))
-    output = str(tmp_path / "output")
-    live.run_enrichment(spark, commits, pushes, output, str(tmp_path / "checkpoint"), options)
-    assert len(removed) == 1
-    assert rows_of(published_matches(spark, output), "record_id", "push_id") == [(1, 2)]
+    monkeypatch.setattr(catch_up, "publish_enriched", publish_and_crash_once)
+    rows = [commit(3, arrived=3 * week), commit(2, arrived=week), commit(1, repo=None), commit(4)]
+    for partition, row in enumerate(rows):
+        add_file(tmp_path / f"topic/{partition}", "commits", [row])
+    pushes = add_file(tmp_path, "push_events", [push(9, ["a"], week - 1), push(8, repo=None)])
+    options, output = RunOptions(restart_delay=timedelta(0)), str(tmp_path / "output")
+    locations = str(tmp_path / "topic"), pushes, output, str(tmp_path / "checkpoint")
+    catch_up.run_catch_up(spark, *locations, options)
+
+    assert attempts == [0, 1, 1, 2]
+    totals = "total_published", "total_quarantined", "total_with_push"
+    steps = catch_up.progress_table(spark, output).read()
+    assert rows_of(steps, "step_start", "commits_read", "pushes_read", *totals) == [
+        (at(), 2, 2, 1, 1, 0),
+        (at(week), 1, 0, 2, 1, 1),
+        (at(3 * week), 1, 0, 3, 1, 1),
+    ]
 
 
 def test_repair_corrects_what_the_live_job_published_and_can_be_repeated(spark, tmp_path):

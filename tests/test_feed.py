@@ -6,21 +6,25 @@ All bodies are made up for the tests, the broken ones too.
 from __future__ import annotations
 
 import json
+import zlib
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from repotide.activity.queries import release_cadence
-from repotide.feed import deduplication, repair
+from repotide.feed import archive, catalog, deduplication, queries, repair
 from repotide.feed.flattening import RECIPES, run_topic_flattening
 from repotide.feed.mirror import run_mirror
 from repotide.feed.routing import MAX_BODY_BYTES, PUSH_ROUTE, classify_records, load_routes
+from repotide.feed.schema_drift import field_inventory
 from repotide.feed.topics import Topics
+from repotide.sinks.counters import Counters
 from repotide.sources.tables import read_table, table_path
 from repotide.streaming.runner import TO_THE_END
 from tests.support.compare import rows_of
 from tests.support.crowded import ROUTES
-from tests.support.tables import add_file, at, frame
+from tests.support.tables import add_file, at, frame, write_tables
 
 PUSH, WATCH = "evt.push.insert", "evt.watch.insert"
 
@@ -157,3 +161,71 @@ def test_deduplication_keeps_first_bodies_and_sets_records_without_identity_asid
     assert rows_of(kept, "record_id", "body") == [(0, first), (2, first)]
     letters = spark.read.parquet(f"{output}/dead_letters")
     assert rows_of(letters, "record_id", "body") == [(3, first), (4, "{}")]
+
+
+def test_no_other_field_is_too_large_or_too_deep(spark):
+    deep = "[" * 1200 + '"]"' + "]" * 1200
+    extras = ['"n": ' + "7" * 1200, f'"d": {deep}', f'"{"k" * 60_000}": true']
+    broken = [f'"d": {deep.replace(chr(34), "")}', '"d": ' + "[" * 1200 + "?" + "]" * 1200]
+    bodies = [f"{event('1')[:-1]}, {extra}}}" for extra in extras + broken]
+    feed = frame(spark, "feed_records", records(*((PUSH, body) for body in bodies)))
+
+    outcomes = rows_of(classify_records(feed, [PUSH_ROUTE]), "record_id", "outcome")
+    assert [outcome for _, outcome in outcomes] == 3 * ["published"] + 2 * ["malformed"]
+    fields = set(rows_of(field_inventory(feed), "path", "json_type", "records"))
+    assert fields >= {("id", "string", 3), ("n", "number", 1), ("k" * 60_000, "boolean", 1)}
+    assert ("d" + "[]" * 1200, "string", 1) in fields
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [(queries.parse_push_records, PUSH), (queries.parse_commit_records, "ent.commits.insert")],
+)
+def test_parsing_quarantines_what_it_cannot_use(spark, tmp_path, query, key):
+    rows = records((key, "<html>"), (key, "{}"), (WATCH, "<html>"))
+    quarantine = str(tmp_path / "quarantine")
+    assert query(spark, write_tables(tmp_path, feed_records=rows), quarantine).count() == 0
+    kept = rows_of(spark.read.parquet(quarantine), "record_id", "body", "outcome")
+    assert kept == [(0, "<html>", "malformed"), (1, "{}", "invalid")]
+
+
+def test_the_archive_restores_each_dump_and_notices_a_lost_file(spark, tmp_path):
+    bodies = [None, "", "two\nlines", "ü", "ü"]
+    rows = records(*((PUSH, body) for body in bodies), (None, "a"), (WATCH, "b"), (PUSH, "c"))
+    rows[-1]["arrived_at"] = at(days=1)
+    for part in (rows[1::2], rows[::2]):
+        feed = add_file(tmp_path, "feed_records", part)
+    routes, output = add_file(tmp_path, "feed_routes", ROUTES), str(tmp_path / "output")
+    options = replace(TO_THE_END, files_per_batch=1)
+    for _ in range(2):
+        archive.run_feed_archive(spark, feed, routes, output, str(tmp_path / "state"), options)
+
+    dumps, day = archive.FeedArchive(spark, output), at().date()
+    checksum = sum(zlib.crc32((body or "").encode()) for body in bodies) % 2**32
+    assert rows_of(dumps.manifest.read()) == [
+        (day, "push", 5, 1, 13, at(0), at(4), checksum),
+        (day, "unknown", 1, 0, 1, at(5), at(5), zlib.crc32(b"a")),
+        (day, "watch", 1, 0, 1, at(6), at(6), zlib.crc32(b"b")),
+        (at(days=1).date(), "push", 1, 0, 1, at(days=1), at(days=1), zlib.crc32(b"c")),
+    ]
+    assert rows_of(dumps.restore(day, "push")) == [tuple(row.values()) for row in rows[:5]]
+    archive.verify_feed_archive(spark, output)
+    next(tmp_path.glob("output/dumps/*/*/topic=watch/*.parquet")).unlink()
+    with pytest.raises(ValueError, match=f"{day}/watch"):
+        archive.verify_feed_archive(spark, output)
+
+
+def test_the_catalog_sets_unusable_events_aside(spark, tmp_path):
+    archived = event("1", repo={"id": 5, "name": "acme/app"}, payload={"action": "archived"})
+    key = "evt.repository.insert"
+    rows = records((key, archived), (key, archived), (key, event("2")), (key, None), (None, ""))
+    feed, output = add_file(tmp_path, "feed_records", rows), str(tmp_path / "output")
+    route = {"routing_key": key, "topic": "repository", "wired": True}
+    routes = add_file(tmp_path, "feed_routes", [route])
+    catalog.run_repo_catalog(spark, feed, routes, output, str(tmp_path / "state"), TO_THE_END)
+
+    entry = (5, "acme/app", None, 1, at(), at(), None, at(), None)
+    assert rows_of(catalog.repo_catalog(spark, output)) == [entry]
+    letters = spark.read.parquet(f"{output}/dead_letters")
+    assert rows_of(letters, "record_id", "body") == [(2, event("2")), (3, None)]
+    assert Counters(spark, output).totals() == {"unusable_records": 2}

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from repotide.graphs.communities import describe_repo_communities
+from repotide.graphs.descent import first_deployments, push_verdicts
 from repotide.graphs.history import generation_numbers, large_push_commits
 from repotide.graphs.people import attention_ranking
 from repotide.operators.forests import connected_components, forest_roots
@@ -139,6 +140,59 @@ def test_similar_sets_are_all_found(spark, threshold):
     assert rows_of(pairs, "set_a", "set_b", "shared") == expected
 
 
+@pytest.fixture(scope="module")
+def tangled(tmp_path_factory):
+    """A history with merges, lost commits and a cycle, and pushes and deployments all over it."""
+    draw = random.Random(5)
+    parents = {
+        f"c{n}": [f"c{max(0, n - draw.randint(1, 3))}" for _ in range(draw.choice([1, 1, 2]))]
+        for n in range(50)
+        if n not in (17, 33)
+    }
+    parents["c2"].append("c8")
+
+    def any_sha():
+        return f"c{draw.randrange(52)}"
+
+    pushes = [push(n, before=any_sha(), head=any_sha()) for n in range(40)]
+    deployments = [
+        {
+            **{"event_id": 2 * n + is_status, "created_at": at(draw.randrange(5)), "repo_id": 1},
+            **{"type": kind, "deployment_id": n, "state": "success", "repo_name": "acme/app"},
+            **{"sha": any_sha(), "environment": draw.choice(["production", "staging", None])},
+        }
+        for n in range(25)
+        for is_status, kind in enumerate(["DeploymentEvent", "DeploymentStatusEvent"])
+    ]
+    tables = {"push_events": pushes, "deployment_events": deployments}
+    folder = tmp_path_factory.mktemp("tangled")
+    return write_tables(folder, commits=history("acme/app", parents), **tables)
+
+
+@pytest.mark.parametrize("task_rows", [TASK_ROWS, 100], ids=["in tasks", "by joins"])
+def test_forced_pushes(spark, tangled, task_rows):
+    result = push_verdicts(*read_tables(spark, tangled, "commits", "push_events"), task_rows)
+    assert_matches_sql(result, "forced_push_detection", tangled)
+
+
+@pytest.mark.parametrize("task_rows", [TASK_ROWS, 50], ids=["in tasks", "by joins"])
+def test_first_deployments(spark, tangled, task_rows):
+    tables = read_tables(spark, tangled, "commits", "deployment_events")
+    assert_matches_sql(first_deployments(*tables, task_rows), "commit_first_deployment", tangled)
+
+
+def test_large_communities_come_back_whole(spark):
+    draw = random.Random(3)
+    rows = [
+        (person, 500 * (person % 3) + repo, at())
+        for person in range(6000)
+        for repo in draw.sample(range(500), 10)
+    ]
+    events = spark.createDataFrame(rows, "actor_id bigint, repo_id bigint, created_at timestamp")
+    found = rows_of(describe_repo_communities(events), "community_id", "community_size")
+    assert set(found) == {(0, 500), (500, 500), (1000, 500)}
+
+
 def test_communities_are_not_pulled_together_by_a_repository_that_everyone_touches(spark):
     draw, hub = random.Random(17), 0
     teams = [range(10 * team, 10 * team + 4) for team in range(1, 5)]

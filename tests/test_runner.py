@@ -35,7 +35,7 @@ def test_a_job_restarts_three_times_ten_seconds_apart(monkeypatch):
     assert pauses == [10, 10, 10]
 
 
-def test_new_pushes_release_waiting_commits_and_old_ones_are_forgotten(spark, tmp_path):
+def test_new_pushes_release_waiting_commits_which_then_leave_the_log(spark, tmp_path):
     session, output = spark.newSession(), str(tmp_path / "output")
     commits = add_file(tmp_path, "commits", [commit(1, "a", arrived=1), commit(2, "b", arrived=9)])
     pushes = add_file(tmp_path, "push_events", [push(10, ["a"]), push(11, arrived=5)])
@@ -60,4 +60,4 @@ def test_new_pushes_release_waiting_commits_and_old_ones_are_forgotten(spark, tm
                 query.processAllAvailable()
                 query.stop()
         job.result()
-    assert len(list(tmp_path.glob("checkpoint/push_log/batch=*"))) == 1
+    assert len(list(tmp_path.glob("checkpoint/commit_log/batch=*"))) == 1

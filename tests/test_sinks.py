@@ -65,6 +65,31 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, sma
     assert any(tmp_path.glob("*changes*")) == (small_table_bytes == 0)
 
 
+def test_a_small_upsert_reads_and_rewrites_only_its_own_part(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.floor(F.col("key") / 10))
+    table.upsert(spark.range(100).select(F.col("id").alias("key"), F.lit("old").alias("value")))
+    one = spark.createDataFrame([(42, "new")], SCHEMA)
+    table.upsert(one, "small", delete=spark.range(70, 80).toDF("key"))
+
+    written = {path.name for path in tmp_path.glob("*-small/table_layer=*")}
+    assert written == {"table_layer=4_snapshot", "table_layer=7_snapshot"}
+    found = table.rows_matching(one.select("key"))
+    assert rows_of(found) == [(42, "new")]
+    assert all("-small/table_layer=4_" in file for file in found.inputFiles())
+    assert [key for key, _ in rows_of(table.read())] == [*range(70), *range(80, 100)]
+
+
+def test_many_small_upserts_never_rewrite_a_large_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], order=["value"])
+    table.upsert(spark.range(5000).selectExpr("id as key", "'m' || sha1(string(id)) as value"))
+    for row in [(1, "y"), (2, "a"), (1, "x"), (3, "z"), (9999, "a")]:
+        table.upsert(spark.createDataFrame([row], SCHEMA))
+    assert len(list(tmp_path.glob("*/*_snapshot"))) == 1
+    assert rows_of(table.read().where("value not like 'm%'")) == [(1, "y"), (3, "z"), (9999, "a")]
+
+
 def test_a_replayed_upsert_does_not_undo_a_later_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch, value in (("0", "old"), ("1", "new"), ("0", "old")):

@@ -90,3 +90,11 @@ def test_the_last_write_replaces_a_whole_document(spark, tmp_path):
     stored = rows_of(collectors.collector_table(spark, output).read(), "collector", "files_edited")
     assert stored == [("east", (("md", *ones),)), ("west", (("py", *ones),))]
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "record_id") == [(4,)]
+
+
+def test_compaction_quarantines_documents_of_no_real_hour(spark, tmp_path):
+    keys = ["2024-03-04 00", "2024-02-30 00", None]
+    updates = frame(spark, "stats_updates", [update(n, "a", key) for n, key in enumerate(keys)])
+    for _ in range(2):
+        assert rows_of(collectors.compact_index(updates, str(tmp_path)), "record_id") == [(0,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "record_id") == [(1,), (2,)]
