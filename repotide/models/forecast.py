@@ -19,7 +19,9 @@ from repotide.plans.lineage import materialize
 from repotide.stats.totals import commit_hours
 
 
-def forecast_week(commits: DataFrame, cutoff: datetime, half_life: timedelta = 4 * WEEK) -> DataFrame:
+def forecast_week(
+    commits: DataFrame, cutoff: datetime, half_life: timedelta = 4 * WEEK
+) -> DataFrame:
     """The `forecast` and the `actual` commits of each known extension in the week from `cutoff`.
 
     `cutoff` is the start of an hour. The model knows only commits that both arrived and are dated

@@ -25,7 +25,7 @@ from repotide.sources.schemas import COMMITS
 from repotide.sources.tables import read_stream
 from repotide.stats.changelog import SNAPSHOT_INTERVAL
 from repotide.stats.hourly import HOUR_DOCUMENT, hour_table, hour_totals, refreshed_documents
-from repotide.stats.totals import TOTALS, TOTALS_SCHEMA, is_dated, long_totals
+from repotide.stats.totals import TOTALS_SCHEMA, is_dated, long_totals
 from repotide.streaming.deduplication import leading_deliveries
 from repotide.streaming.runner import RunOptions, Step, publish_stream, run_job
 
@@ -111,8 +111,12 @@ def newest_documents(index: Dataset) -> DataFrame:
 
 
 def distinct_commit_totals(spark: SparkSession, output: str) -> KeyedTable:
-    """The table `OUTPUT/totals` of the long form per hour, with each sha counted once."""
-    schema = f"hour_start timestamp, extension string, total_commits bigint, {TOTALS_SCHEMA}"
+    """The table `OUTPUT/totals` of the long form per hour, with each sha counted once.
+
+    `entries` counts what was summed into a row, which tells a row of zeros from one that is gone.
+    """
+    numbers = f"total_commits bigint, {TOTALS_SCHEMA}, entries bigint"
+    schema = f"hour_start timestamp, extension string, {numbers}"
     return KeyedTable(spark, f"{output}/totals", schema, ["hour_start", "extension"])
 
 
@@ -135,8 +139,9 @@ def run_distinct_commit_stats(
     counted = Dataset(spark, f"{output}/counted", deliveries.schema)
 
     def totals(rows: DataFrame, sign: int) -> DataFrame:
-        sums = long_totals(rows.dropna(subset="hour_start"), ["hour_start"])
-        return sums.withColumns({name: sign * F.col(name) for name in ("total_commits", *TOTALS)})
+        entries = F.count("*").alias("entries")
+        sums = long_totals(rows.dropna(subset="hour_start"), ["hour_start"], entries)
+        return sums.withColumns({n: sign * F.col(n) for n in sums.drop(*table.keys).columns})
 
     def add(leading: DataFrame, batch: str) -> None:
         leading, (displacing,) = materialize_counting(leading, F.col("displaces"))

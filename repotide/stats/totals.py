@@ -36,7 +36,7 @@ def commit_hours(commits: DataFrame, *columns: Column | str) -> DataFrame:
     return commits.where(is_dated()).select(hour, "files", *columns)
 
 
-def long_totals(commits: DataFrame, keys: Sequence[str]) -> DataFrame:
+def long_totals(commits: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The long form per `keys`, from one row with `files` per commit."""
     # The null put before the files stands for the commit itself.
     entries = F.posexplode(F.array_prepend(or_empty("files"), F.lit(None)))
@@ -50,7 +50,7 @@ def long_totals(commits: DataFrame, keys: Sequence[str]) -> DataFrame:
             *_file_totals(file),
         )
         .groupBy(*keys, "extension")
-        .agg(*sums("total_commits", *TOTALS))
+        .agg(*sums("total_commits", *TOTALS), *aggregates)
     )
 
 
