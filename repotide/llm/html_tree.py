@@ -46,6 +46,8 @@ _FURNITURE_WORDS = frozenset(
     sidebar social sponsor sponsored subscribe""".split()
 )
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes like `has-comments` or `tag-social` say what an element has or is about, not what it is.
+_DESCRIPTIONS = re.compile(r"\b(?:has|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits. Eight are already beyond any code point.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -144,7 +146,7 @@ class _TreeBuilder(HTMLParser):
         if attributes and tag != "main" and not (self._depths["pre"] or self._depths["code"]):
             # The id of a heading usually repeats its words, whatever they are.
             keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-            names = " ".join(attributes.get(key, "") for key in keys)
+            names = _DESCRIPTIONS.sub("", " ".join(attributes.get(key, "") for key in keys))
             marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORDS.findall(names)))
         if self._depths["article"]:
             marks.discard("header")

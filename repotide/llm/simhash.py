@@ -1,4 +1,4 @@
-"""SimHash fingerprints of all windows of a text, and an index to search them by Hamming distance."""
+"""SimHash fingerprints of all windows of a text, and an index by Hamming distance."""
 
 from __future__ import annotations
 

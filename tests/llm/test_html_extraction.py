@@ -23,7 +23,7 @@ LAYOUTS = {
         <header>HEAD</header>BODY<aside>{NOTE}</aside></article>
         <section id="comments">{CHATTER}</section></main><footer>{NOTE}</footer>""",
     "classes": f"""<div class="cookieBanner"><p>{NOTE}</div><div class="page with-sidebar">
-        <div class="post">HEAD<div class="text">BODY<div class="ad-slot">{NOTE}</div></div></div>
+        <div class="post">HEAD<div class="text has-ads">BODY<div class="ad">{NOTE}</div></div></div>
         <div class="sidebar"><p>{NOTE}</div></div><div class="comment-list">{CHATTER}</div>""",
     "nameless": f"""<div><ul>{LINKS}</ul></div><div>{NOTE}</div><div><div>HEADBODY
         <ul>{LINKS}</ul></div><div><ul>{LINKS}</ul>{NOTE}</div></div><div>{NOTE}</div>""",

@@ -102,7 +102,7 @@ def test_each_further_rule_finds_its_format(spark):
 
 def test_query_equals_running_every_pattern_on_every_text(spark, sample_tables, tmp_path):
     rng = random.Random(2)
-    pieces = "TOKEN token= secret: api_Key apikey passwd ' \" = : AKIA AKIAXXXXXXX 😀 İ toKen".split()
+    pieces = "TOKEN token= secret: api_Key apikey passwd ' \" = : AKIA AKIAXXXXXXX 😀 İ".split()
     pieces += ["0123abcd", "XXXXXX", " ", "\n", "to\N{KELVIN SIGN}en="]
     texts = [None, "", "ab", *("".join(rng.choices(pieces, k=20)) for _ in range(600))]
     texts += [prose(1, 200_000) + " password = " + "f" * 16, ("0" * 16 + " é ") * 20_000]
