@@ -21,7 +21,8 @@ from repotide.plans.shipping import ships_with_tasks
 
 # Elements that are part of a flow of text, as opposed to boxes of a layout.
 _PROSE = HEADINGS | {TEXT_RUN, *"blockquote dd dl dt figure li ol p pre ul".split()}
-# How much more the box of the headline counts, so that an unmarked discussion does not outweigh it.
+# How much more an `<article>` or the box of the headline counts, so that an unmarked discussion
+# does not outweigh it.
 _HEADLINE_WEIGHT = 4
 # Boxes like "Back to top" or "Share this" are shorter than this.
 _CALL_CHARS = 60
@@ -65,8 +66,10 @@ def main_text(html: str) -> str:
     for node in nodes:
         if node.parent in content and not node.furniture and not _is_menu(node, threshold):
             content.add(node)
-    blocks = (" ".join("".join(node.pieces).split()) for node in nodes if node in content)
-    return "\n".join(filter(None, blocks))
+    runs = [node for node in nodes if node in content and node.pieces and node.chars]
+    if runs and runs[0].parent.tag not in HEADINGS:
+        runs[:0] = _headline_before(runs[0], nodes)
+    return "\n".join(" ".join("".join(run.pieces).split()) for run in runs)
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -82,7 +85,18 @@ def composite_density(node: Node, page_link_share: float) -> float:
 
 def _weighted_sum(node: Node) -> float:
     is_titled = node.tag != "body" and any(child.tag == "h1" for child in node.children)
-    return node.density_sum * (_HEADLINE_WEIGHT if is_titled or node.tag == "article" else 1)
+    return node.density_sum * _HEADLINE_WEIGHT ** (is_titled + (node.tag == "article"))
+
+
+def _headline_before(first: Node, nodes: list[Node]) -> list[Node]:
+    """The text of the last `<h1>` before `first`, unless it is a link or heads the whole site."""
+    headlines = [node for node in nodes[: nodes.index(first)] if node.tag == "h1"]
+    if not headlines or headlines[-1].links:
+        return []
+    own_box, article_box = (list(_path_to_body(node))[-2] for node in (headlines[-1], first))
+    if headlines[-1].furniture and own_box is not article_box:
+        return []
+    return [run for run in headlines[-1].children if run.pieces and run.chars]
 
 
 def _path_to_body(node: Node | None) -> Iterator[Node]:
@@ -131,8 +145,8 @@ def _measure(nodes: list[Node]) -> None:
 def _article_parts(heart: Node, threshold: float) -> Iterator[Node]:
     """`heart`, and what continues it on the way up to the body.
 
-    Inside an `<article>` that is everything. Elsewhere it is headlines, the prose right beside
-    the heart, and boxes of the same kind as one on the path that reach the threshold.
+    Inside an `<article>` that is everything. Elsewhere it is the prose right beside the heart, and
+    boxes of the same kind as one on the path that reach the threshold.
     """
     yield heart
     path = list(_path_to_body(heart))
@@ -148,8 +162,8 @@ def _article_parts(heart: Node, threshold: float) -> Iterator[Node]:
                 continue
             named = node.classes or node.tag == "section"
             alike = named and (sibling.tag, sibling.classes) == (node.tag, node.classes)
-            continues = (in_flow and sibling.tag in _PROSE) or sibling.tag == "h1"
-            if (continues and sibling.density > 0) or (alike and sibling.density >= threshold):
+            continues = in_flow and sibling.tag in _PROSE and sibling.density > 0
+            if continues or (alike and sibling.density >= threshold):
                 yield sibling
         in_flow = in_flow and (node.parent.tag in _PROSE or len(node.parent.children) == 1)
 

@@ -30,6 +30,8 @@ LAYOUTS = {
     "nameless chatter": f"""<div><ul>{LINKS}</ul></div><div>HEADBODY</div><div>{CHATTER}</div>""",
     "table in a form": f"""<form><table><tr><td><ul>{LINKS}</ul><td>HEADBODY
         <tr><td>{NOTE} <a href="/">home</a></table><input><button>Go</button></form>""",
+    "headline apart": f"""<header><h1>Site</h1></header><main><header>HEAD</header>
+        <section>BODY</section></main><footer>{NOTE}</footer>""",
     "bare": "HEADBODY",
 }
 
