@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from repotide.models.features import token_axes, token_vectors
 from repotide.plans.lineage import materialize_counting, work_folder
 
+MAX_PASSES = 2000
+
 
 def predict_probability(examples: DataFrame, targets: DataFrame, penalty: float = 20) -> DataFrame:
     """Replace the `tokens` of `targets` by the `probability` that their label is true.
@@ -29,8 +31,12 @@ def predict_probability(examples: DataFrame, targets: DataFrame, penalty: float
 
     stored = work_folder(targets.sparkSession, "model")
     axes, per_example = token_axes(training), penalty / (positives + negatives)
-    regression = LogisticRegression(regParam=per_example, standardization=False, tol=1e-4)
-    regression.fit(token_vectors(training, axes)).save(stored)
+    model = LogisticRegression(
+        regParam=per_example, standardization=False, tol=1e-4, maxIter=MAX_PASSES
+    ).fit(token_vectors(training, axes))
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise ArithmeticError(f"the classifier did not converge in {MAX_PASSES} passes")
+    model.save(stored)
     # A freshly fitted model refers to its session, which cannot always be sent to tasks.
     scored = LogisticRegressionModel.load(stored).transform(token_vectors(targets, axes))
     return scored.select(*kept, vector_to_array("probability")[1].alias("probability"))
