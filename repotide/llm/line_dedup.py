@@ -5,7 +5,7 @@ two similar sets share a word near the front (Xiao et al., "Efficient Similarity
 Duplicate Detection", 2008). Only those prefixes are joined, filters on length, position and a
 bitmap discard nearly all chance meetings, and what is left is verified on the words themselves.
 
-Equal sets are merged first, and crowds of variants are settled against one early member, so
+Equal sets are merged first, and crowds of variants are settled with one comparison each, so
 neither is ever paired with itself. Everything runs on built-in functions.
 """
 
@@ -21,6 +21,7 @@ from repotide.llm.corpus import has_words, whole_text
 from repotide.llm.scratch import store
 from repotide.operators.grouping import first_per_key, union_all
 from repotide.operators.lookup import lookup
+from repotide.operators.ordered import highest, running
 
 # Words are counted in this many cells of a hash table, which bounds what each task is sent.
 # Words that share a cell look more frequent than they are; any fixed order gives the same result.
@@ -29,8 +30,10 @@ RARITY_CELLS = 1 << 19
 _JOIN_PARTS = 2
 # A prefix grows by one word, and a pair must share one more, per this many words of a line.
 _WORDS_PER_EXTRA = 100
-# Variants of a line are settled against the earliest if there are at least this many.
-_CROWD = 8
+# This many lines that agree at the end of their prefixes are treated as a crowd of variants.
+_CROWD = 3
+# The earlier partners that a member of a crowd looks at, per word of its prefix.
+_DRAWS = 4
 
 _LINE = ["doc", "place"]
 _LINE_NUMBER_MASK = (1 << 32) - 1
@@ -52,7 +55,7 @@ def remove_duplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame
         raise ValueError("percent must be between 2 and 100")
     texts = documents.select(*_document_key(), whole_text().alias("text"))
     lines = store(_distinct_lines(texts, _rarity_table(texts), percent))
-    settled = _verified(_pairs_with_earliest(lines, percent), texts, percent)
+    settled = _verified(_pairs_in_crowds(lines, percent), texts, percent)
     flags = settled.withColumn("settled", F.lit(True))
     lines = store(lines.join(flags, _LINE, "left").fillna({"settled": False}))
     matched = _verified(_prefix_join(lines, percent), texts, percent)
@@ -106,8 +109,8 @@ def _rarity_table(texts: DataFrame) -> Column:
 def _distinct_lines(texts: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """The earliest line of each set of words, with what the filters need to know of the set.
 
-    `odd` and `even` form a bitmap in which each word flips one bit. `margin` and `rest` are hashes
-    of the few words at the end of the `prefix`, and of all words from there on.
+    `odd` and `even` form a bitmap in which each word flips one bit. `margins` are hashes of the
+    words at the end of the `prefix`, and of those just behind it.
     """
 
     def ranked(token: Column) -> Column:
@@ -141,8 +144,7 @@ def _distinct_lines(texts: DataFrame, rarity: Column, percent: int) -> DataFrame
         "even",
         F.xxhash64("ordered").alias("digest"),
         F.transform(F.slice("ordered", 1, length), lambda token: F.hash(token)).alias("prefix"),
-        F.xxhash64(F.slice("ordered", length, 3)).alias("margin"),
-        F.xxhash64(F.slice("ordered", length, size.cast("int"))).alias("rest"),
+        F.array(*[F.xxhash64(F.slice("ordered", length + n, 2)) for n in (0, 2)]).alias("margins"),
     )
     return first_per_key(signatures, ["digest", "odd", "even"], _LINE).drop("digest")
 
@@ -151,11 +153,14 @@ def _extra(size: Column) -> Column:
     return F.floor(size / _WORDS_PER_EXTRA)
 
 
+def _differing_bits() -> Column:
+    return F.expr("bit_count(one.odd ^ other.odd) + bit_count(one.even ^ other.even)")
+
+
 def _may_be_similar(percent: int) -> Column:
     """The length filter, and the bitmap filter: each differing bit needs a word in only one set."""
     sizes = F.col("one.size"), F.col("other.size")
-    bits = F.expr("bit_count(one.odd ^ other.odd) + bit_count(one.even ^ other.even)")
-    differing = bits * (100 + percent)
+    differing = _differing_bits() * (100 + percent)
     near_in_length = F.least(*sizes) * 100 >= F.greatest(*sizes) * percent
     return near_in_length & (differing <= (sizes[0] + sizes[1]) * (100 - percent))
 
@@ -164,34 +169,43 @@ def _line_of(side: str) -> Column:
     return F.struct(f"{side}.doc", f"{side}.place")
 
 
-def _pairs_with_earliest(lines: DataFrame, percent: int) -> DataFrame:
-    """Pair each member of a crowd of variants with the earliest only.
+def _postings(lines: DataFrame, *more: str) -> DataFrame:
+    """Each `token` of a prefix. `reach` is the most in common with a line first met there."""
+    size = F.col("size")
+    reach = F.least(size, size - F.col("position") + _extra(size)).alias("reach")
+    tokens = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    return tokens.select("token", *_LINE, "size", reach, "odd", "even", *more)
+
+
+def _pairs_in_crowds(lines: DataFrame, percent: int) -> DataFrame:
+    """Give each member of a crowd its one most promising earlier partner.
 
-    What sets a variant apart is rare and sorts to the front, so variants agree further back.
+    What sets a variant apart is rare and sorts to the front, so variants agree in their margins.
+    For each token a few earlier holders are drawn by lot, and the nearest bitmap of all wins.
     """
-    members = lines.select(
-        F.explode(F.array("margin", "rest")).alias("crowd"),
-        F.struct(*_LINE, "size", "odd", "even").alias("one"),
-    )
-    crowds = members.groupBy("crowd").agg(F.min("one").alias("other"), F.count("*").alias("count"))
-    pairs = lookup(members, crowds.where(F.col("count") >= _CROWD), ["crowd"], "inner")
-    return pairs.where((F.col("one") != F.col("other")) & _may_be_similar(percent)).select(
-        _line_of("one").alias("later"), _line_of("other").alias("earlier")
-    )
+    margins = lines.select(*_LINE, F.explode("margins").alias("margin"))
+    crowds = store(margins.groupBy("margin").count().where(F.col("count") >= _CROWD))
+    members = lines.join(lookup(margins, crowds, ["margin"], "semi"), _LINE, "semi")
+
+    postings = _postings(members).select("token", F.struct(*_LINE, "size", "odd", "even"))
+    draws = {
+        f"draw_{n}": highest(F.struct(F.xxhash64("token", "one", F.lit(n)).alias("lot"), "one"))
+        for n in range(_DRAWS)
+    }
+    order = ["one.doc", "one.place"]
+    drawn = running(postings.toDF("token", "one"), ["token"], order, draws, include_current=False)
+    met = drawn.select("one", F.explode(F.array(*draws)["one"]).alias("other"))
+    pairs = met.where(_may_be_similar(percent)).groupBy(_line_of("one").alias("later"))
+    return pairs.agg(F.min_by(_line_of("other"), _differing_bits()).alias("earlier"))
 
 
 def _prefix_join(lines: DataFrame, percent: int) -> DataFrame:
     """All pairs of a `later` line that is not settled and an `earlier` one that may be similar."""
-    size = F.col("size")
-    # The most words that a line can have in common with one that it first meets at this word.
-    reach = F.least(size, size - F.col("position") + _extra(size))
-    postings = lines.select("*", F.posexplode("prefix").alias("position", "token")).select(
-        "token", *_LINE, "size", reach.alias("reach"), "odd", "even", "settled"
-    )
+    postings = _postings(lines, "settled")
     probes = postings.where(~F.col("settled")).drop("settled")
     # As the smaller set of a pair, a line is met earlier. Settled lines do not probe, so they
     # must be found as the larger one too.
-    early = F.col("reach") * (100 + percent) >= size * 2 * percent
+    early = F.col("reach") * (100 + percent) >= F.col("size") * 2 * percent
     index = postings.where(early | F.col("settled"))
 
     one, other = _line_of("one"), _line_of("other")
@@ -225,7 +239,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, percent: int) -> DataFram
     lines = store(
         texts.join(wanted, ["doc", "version"])
         .select("doc", "version", F.inline(_picked(_folded_lines(), F.col("numbers"))))
-        .select(F.struct("doc", _place().alias("place")), "line")
+        .select(F.struct("doc", _place().alias("place")).alias("id"), "line")
+        .distinct()
     )
     for side in ("earlier", "later"):
         pairs = pairs.join(lines.toDF(side, f"{side}_line"), side)
