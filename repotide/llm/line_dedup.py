@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.llm.corpus import has_words, whole_text
+from repotide.llm.corpus import has_words
 from repotide.llm.scratch import store
 from repotide.operators.grouping import first_per_key, union_all
 from repotide.operators.lookup import lookup
@@ -53,7 +53,7 @@ def remove_duplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame
     """
     if not 2 <= percent <= 100:
         raise ValueError("percent must be between 2 and 100")
-    texts = documents.select(*_document_key(), whole_text().alias("text"))
+    texts = documents.select(*_document_key(), F.col("text").cast("string"))
     lines = store(_distinct_lines(texts, _rarity_table(texts), percent))
     settled = _verified(_pairs_in_crowds(lines, percent), texts, percent)
     flags = settled.withColumn("settled", F.lit(True))
@@ -65,7 +65,8 @@ def remove_duplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame
 
 def _document_key() -> list[Column]:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    return [doc.alias("doc"), F.hash(F.col("text").cast("string")).cast("long").alias("version")]
+    version = F.shiftright(F.xxhash64(F.col("text").cast("string")), 32)
+    return [doc.alias("doc"), version.alias("version")]
 
 
 def _folded_lines() -> Column:
