@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +37,16 @@ _LEAKS = "doc_id long, item_id long, similarity double, first_word long, n_words
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window counts as a copy. `radius` is in bits of 64; beyond 11 it gets costly."""
+    """When a window counts as a copy.
+
+    `radius` is in bits of 64; beyond 11 it gets costly. A line of an item that has `line_words` or
+    more is also sought alone, since cleaning may have removed the lines around it.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 11
+    line_words: int = 13
 
 
 def find_leaks(
@@ -90,8 +96,7 @@ class _Searcher:
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self._matching = matching
         self._passages: dict[int, list[_Passage]] = defaultdict(list)
-        texts = items["text"].combine_chunks()
-        for item_id, shingles in zip(items["item_id"].to_pylist(), self._shingles(texts)):
+        for item_id, shingles in self._items_and_lines(items):
             size = min(len(shingles), MAX_WINDOW)
             last = len(shingles) - size
             for start in [*range(0, last, MAX_WINDOW // 2), last] if size else []:
@@ -117,6 +122,16 @@ class _Searcher:
             "n_words": [size + self._matching.shingle_words - 1 for _, _, size in best.values()],
         }
 
+    def _items_and_lines(self, items: pa.Table) -> Iterator[tuple[int | None, np.ndarray]]:
+        ids, texts = items["item_id"].to_pylist(), items["text"].combine_chunks()
+        wholes, lines = self._shingles(texts), pc.split_pattern(texts, "\n")
+        yield from zip(ids, wholes)
+        least = self._matching.line_words - self._matching.shingle_words + 1
+        owners = lines.value_parent_indices().to_pylist()
+        for item, shingles in zip(owners, self._shingles(lines.flatten())):
+            if least <= len(shingles) < len(wholes[item]):
+                yield ids[item], shingles
+
     def _shingles(self, texts: pa.Array) -> list[np.ndarray]:
         return Words.of(texts).folded(_PUNCTUATION).shingles(self._matching.shingle_words)
 

@@ -82,6 +82,13 @@ def test_odd_rows_in_several_blocks(spark):
     ]
 
 
+def test_a_long_line_of_an_item_is_a_leak_on_its_own(spark):
+    lines = [prose(1, 13), prose(2, 30), prose(3, 12)]
+    documents = frame(spark, [(n, f"{prose(9, 20)} {line}") for n, line in enumerate(lines)])
+    leaks = find_leaks(documents, frame(spark, [(7, "\n".join(lines))], BENCHMARK))
+    assert rows_of(leaks) == [(0, 7, 1, 20, 13), (1, 7, 1, 20, 30)]
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 30))]
     assert find_leaks(frame(spark, []), frame(spark, rows, BENCHMARK)).count() == 0
