@@ -15,7 +15,9 @@ from repotide.feed.routing import (
     load_routes,
     read_event_feed,
 )
+from repotide.feed.schemas import feed_schema
 from repotide.feed.topics import Topics, quarantine_malformed
+from repotide.functions.json_values import JSON
 from repotide.operators.grouping import union_all
 from repotide.plans.lineage import materialize
 from repotide.sinks.counters import Counters
@@ -46,10 +48,17 @@ def run_mirror(
 def mirror_step(feed: DataFrame, topics: Topics, counters: Counters) -> Step:
     """Fan a stream of raw records out to `topics`, and count them as `TOPIC/OUTCOME`.
 
-    One query serves all topics, so the feed is read and checked only once.
+    One query serves all topics, so each body is read and parsed only once. From there on, a record
+    is either its typed fields or, if it cannot be used, its raw body.
     """
-    records = classify_records(feed, topics.routes)
-    records = records.withColumn("output", F.when(is_published(), F.hash("topic")))
+    fields = feed_schema(route.routing_key for route in topics.routes if route.wired)
+    records = classify_records(feed, topics.routes, fields).withColumns(
+        {
+            "output": F.when(is_published(), F.hash("topic")),
+            "body": F.when(~is_published(), F.col("body")),
+            JSON: F.when(is_published(), F.col(JSON)),
+        }
+    )
 
     def write(new_records: DataFrame, batch: str) -> None:
         # In one folder per output, so that each write reads only its own records.

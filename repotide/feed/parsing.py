@@ -1,14 +1,23 @@
-"""Flat, typed tables from classified records. Each reads only the fields that it returns."""
+"""Flat, typed tables from the raw feed. Each parses a body once, for the fields that it needs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from repotide.feed.routing import is_published
+from repotide.feed.routing import (
+    COMMIT_ROUTE,
+    PUSH_ROUTE,
+    Route,
+    classify_records,
+    is_published,
+    records_of,
+)
 from repotide.functions.counts import or_empty
 from repotide.functions.events import is_large_push
-from repotide.functions.json_values import with_json
 from repotide.sources.schemas import FILE_FIELDS
 
 # The parts of a payload whose id names the thing that the event is about, most specific first.
@@ -37,11 +46,11 @@ _EVENT_FIELDS = f"""
 """
 
 
-def typed_commits(records: DataFrame) -> DataFrame:
-    """The usable ones among classified commit records."""
+def typed_commits(feed: DataFrame) -> DataFrame:
+    """The usable commit records."""
     blank_file = F.from_json(F.lit("{}"), f"struct<{FILE_FIELDS}>")
     files = F.transform(or_empty("json.files"), lambda file: F.coalesce(file, blank_file))
-    return with_json(records.where(is_published()), _COMMIT_FIELDS).select(
+    return _usable(feed, [COMMIT_ROUTE], _COMMIT_FIELDS).select(
         "record_id",
         "json._id.oid",
         F.col("entity_id").alias("sha"),
@@ -58,10 +67,10 @@ def typed_commits(records: DataFrame) -> DataFrame:
     )
 
 
-def typed_pushes(records: DataFrame) -> DataFrame:
-    """The usable ones among classified push records, reduced to what enrichment needs."""
+def typed_pushes(feed: DataFrame) -> DataFrame:
+    """The usable push records, reduced to what enrichment needs."""
     size = F.col("json.payload.size")
-    return with_json(records.where(is_published()), _PUSH_FIELDS).select(
+    return _usable(feed, [PUSH_ROUTE], _PUSH_FIELDS).select(
         "record_id",
         F.col("json.repo.name").alias("repo_name"),
         "json.payload.push_id",
@@ -72,10 +81,10 @@ def typed_pushes(records: DataFrame) -> DataFrame:
     )
 
 
-def typed_events(records: DataFrame) -> DataFrame:
-    """The usable ones among classified event records of any topic, as one activity table."""
+def typed_events(feed: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """The usable event records of all `routes`, as one activity table."""
     subjects = [f"json.payload.{subject}.id" for subject in SUBJECTS]
-    return with_json(records.where(is_published()), _EVENT_FIELDS).select(
+    return _usable(feed, routes, _EVENT_FIELDS).select(
         "record_id",
         "topic",
         F.col("entity_id").alias("event_id"),
@@ -87,3 +96,8 @@ def typed_events(records: DataFrame) -> DataFrame:
         "json.payload.action",
         F.coalesce(*subjects, "json.payload.push_id").alias("subject_id"),
     )
+
+
+def _usable(feed: DataFrame, routes: Sequence[Route], fields: str) -> DataFrame:
+    records = classify_records(records_of(feed, routes), routes, StructType.fromDDL(fields))
+    return records.where(is_published())

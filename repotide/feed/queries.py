@@ -76,7 +76,7 @@ def parse_commit_records(
     One row per delivery, with parents and files in the order of the body. Optional fields that are
     absent or of the wrong JSON type are null, and absent lists are empty.
     """
-    return parsing.typed_commits(_classified(spark, data_dir, COMMIT_ROUTE, quarantine))
+    return parsing.typed_commits(_with_quarantine(spark, data_dir, COMMIT_ROUTE, quarantine))
 
 
 def parse_push_records(
@@ -87,7 +87,7 @@ def parse_push_records(
     One row per delivery. A push `is_large` if it holds more commits than its event can list, in
     which case enrichment has to guess the others.
     """
-    return parsing.typed_pushes(_classified(spark, data_dir, PUSH_ROUTE, quarantine))
+    return parsing.typed_pushes(_with_quarantine(spark, data_dir, PUSH_ROUTE, quarantine))
 
 
 def parse_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def parse_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     routes = _routes(spark, data_dir)
     event_routes = [route for route in routes if route.routing_key != COMMIT_ROUTE.routing_key]
-    return parsing.typed_events(classify_routes(_feed(spark, data_dir), event_routes))
+    return parsing.typed_events(_feed(spark, data_dir), event_routes)
 
 
 def feed_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,10 +187,12 @@ def _routes(spark: SparkSession, data_dir: str) -> list[Route]:
     return load_routes(spark, table_path(data_dir, "feed_routes"))
 
 
-def _classified(
+def _with_quarantine(
     spark: SparkSession, data_dir: str, route: Route, quarantine: str | None
 ) -> DataFrame:
-    records = classify_routes(_feed(spark, data_dir), [route])
+    """The feed, after the unusable records of `route` have been added to `quarantine`."""
+    feed = _feed(spark, data_dir)
+    unusable = quarantine_malformed(classify_routes(feed, [route]))
     folder = quarantine or work_folder(spark, f"{route.topic}-quarantine")
-    Dataset(spark, folder, DEAD_LETTERS).append(quarantine_malformed(records))
-    return records
+    Dataset(spark, folder, DEAD_LETTERS).append(unusable)
+    return feed

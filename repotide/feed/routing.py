@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from repotide.functions.json_values import JSON, with_json
+from repotide.functions.json_values import JSON, merged_schema, with_json
 from repotide.sources.schemas import FEED_RECORDS, FEED_ROUTES
 from repotide.sources.tables import read_batch, read_stream
 from repotide.streaming import kafka
@@ -83,15 +84,19 @@ def record_time() -> Column:
     return commit_or_event("commit.committer.date", "created_at")
 
 
-def classify_records(feed: DataFrame, routes: Sequence[Route]) -> DataFrame:
+def classify_records(
+    feed: DataFrame, routes: Sequence[Route], fields: StructType | None = None
+) -> DataFrame:
     """Route and validate every record, without a shuffle.
 
     Adds `topic`, `outcome` (the first of `OUTCOMES` that applies), the body's `event_time`, and
-    its `entity_id`, which is null unless the body also names its repository.
+    its `entity_id`, which is null unless the body also names its repository. With `fields`, the
+    same parse also gives those, in the struct `json`.
     """
+    schema = merged_schema(fields or StructType(), StructType.fromDDL(_REQUIRED_FIELDS))
     oversize = F.octet_length("body") > MAX_BODY_BYTES
     routed = route_events(feed, routes)
-    parsed = with_json(routed, _REQUIRED_FIELDS, F.when(F.col("wired") & ~oversize, F.col("body")))
+    parsed = with_json(routed, schema, F.when(F.col("wired") & ~oversize, F.col("body")))
     entity = F.when(commit_or_event("url", "repo.name").isNotNull(), commit_or_event("sha", "id"))
     identified = parsed.withColumns({"entity_id": entity, "event_time": record_time()})
     outcome = (
@@ -101,7 +106,8 @@ def classify_records(feed: DataFrame, routes: Sequence[Route]) -> DataFrame:
         .when(F.col("entity_id").isNull() | F.col("event_time").isNull(), "invalid")
         .otherwise(PUBLISHED)
     )
-    return identified.withColumn("outcome", outcome).drop("wired", JSON)
+    classified = identified.withColumn("outcome", outcome).drop("wired")
+    return classified.drop(JSON) if fields is None else classified
 
 
 def classify_routes(feed: DataFrame, routes: Sequence[Route]) -> DataFrame:

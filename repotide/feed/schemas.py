@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from repotide.feed.routing import COMMIT_ROUTE
+from repotide.functions.json_values import merged_schema
 from repotide.sources.schemas import COMMIT_WITHOUT_FILES, FILE_FIELDS, PUSH_PAYLOAD_FIELDS
 
 COMMIT_BODY = f"{COMMIT_WITHOUT_FILES}, files array<struct<{FILE_FIELDS}, patch: string>>"
@@ -64,16 +66,11 @@ def body_schema(routing_keys: Iterable[str]) -> StructType:
         if key == COMMIT_ROUTE.routing_key:
             return StructType.fromDDL(COMMIT_BODY)
         if key in PAYLOADS:
-            payload = _merged(payload, StructType.fromDDL(f"struct<{PAYLOADS[key]}>"))
+            payload = merged_schema(payload, StructType.fromDDL(f"struct<{PAYLOADS[key]}>"))
     event = StructType.fromDDL(EVENT_BODY)
     return event.add("payload", payload) if payload.fields else event
 
 
-def _merged(one: StructType, other: StructType) -> StructType:
-    """The fields of both structs, at any depth."""
-    types = {field.name: field.dataType for field in one}
-    for field in other:
-        known = types.get(field.name)
-        is_struct = isinstance(known, StructType)
-        types[field.name] = _merged(known, field.dataType) if is_struct else field.dataType
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+def feed_schema(routing_keys: Iterable[str]) -> StructType:
+    """One schema with the fields of all `routing_keys`, so that a mixed feed is parsed once."""
+    return reduce(merged_schema, (body_schema([key]) for key in routing_keys), StructType())

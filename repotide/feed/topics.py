@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from repotide.feed.routing import Route, is_published
 from repotide.feed.schemas import body_schema
-from repotide.functions.json_values import with_json
+from repotide.functions.json_values import JSON, with_json
 from repotide.sinks.dataset import Dataset
 from repotide.sources.schemas import DELIVERY, FEED_RECORDS
 
@@ -23,10 +23,14 @@ DEAD_LETTERS = f"{FEED_RECORDS}, topic string, outcome string"
 
 
 def parse_typed(records: DataFrame, schema: StructType) -> DataFrame:
-    """Classified records as their envelope, followed by their body read by `schema`."""
+    """Classified records as their envelope, followed by their body read by `schema`.
+
+    Bodies that were parsed when they were classified are not parsed again.
+    """
+    parsed = records if JSON in records.columns else with_json(records, schema)
     repair = F.col("repair") if "repair" in records.columns else F.lit(None).cast("string")
     envelope = ["record_id", "arrived_at", "topic", "entity_id", "event_time"]
-    typed = with_json(records, schema).select(*envelope, repair.alias("repair"), "json.*")
+    typed = parsed.select(*envelope, repair.alias("repair"), "json.*")
     # The body takes its time from the envelope, where it may have been repaired.
     time = F.col("event_time")
     if "commit" in schema.names:
@@ -57,7 +61,7 @@ class Topics:
     def parse(self, records: DataFrame, topic: str) -> DataFrame:
         """The published ones among classified `records` of `topic`, as rows of its dataset."""
         own = records.where(is_published() & (F.col("topic") == topic))
-        return parse_typed(own, self._body_schema(topic))
+        return parse_typed(own, self._body_schema(topic)).to(self.dataset(topic).schema)
 
     def envelopes(self) -> DataFrame:
         """The envelope of every record in any topic."""

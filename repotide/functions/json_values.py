@@ -95,6 +95,16 @@ def with_json(
     return parsed.select(*records.columns, F.explode(F.expr(converted)).alias(JSON))
 
 
+def merged_schema(one: StructType, other: StructType) -> StructType:
+    """The fields of both structs, at any depth."""
+    types = {field.name: field.dataType for field in one}
+    for field in other:
+        known = types.get(field.name)
+        is_struct = isinstance(known, StructType)
+        types[field.name] = merged_schema(known, field.dataType) if is_struct else field.dataType
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
 def _variant_of(text: str) -> str:
     """SQL for the variant of the JSON `text`, however large or deep; null if it is not valid."""
     is_valid = """from_json(short, 'fault string, other boolean', map(

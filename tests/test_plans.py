@@ -10,11 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotide.enrichment.queries import enrich_commits_ttl, match_push_by_sha
+from repotide.feed.mirror import mirror_step
 from repotide.feed.queries import parse_event_records, parse_push_records
+from repotide.feed.routing import COMMIT_ROUTE, PUSH_ROUTE
+from repotide.feed.topics import Topics
 from repotide.functions.commits import author_address, distinct_extensions, pushed_from_site
 from repotide.operators.deliveries import unique_commits
 from repotide.operators.lookup import lookup
 from repotide.session import overridden
+from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
 from repotide.sources.tables import read_table
 from repotide.stats.hourly import hour_totals
@@ -55,10 +59,17 @@ def test_the_snapshots_of_one_hour_are_built_in_many_tasks(spark, sample_tables)
     assert "hashpartitioning(hour_start, snapshot," in plan
 
 
-def test_a_route_is_filtered_in_the_scan_and_filters_do_not_parse_again(spark, sample_tables):
+def test_the_mirror_parses_each_body_once(spark, sample_tables, tmp_path):
+    topics = Topics(spark, str(tmp_path), [COMMIT_ROUTE, PUSH_ROUTE])
+    feed = read_table(spark, sample_tables, "feed_records")
+    records = mirror_step(feed, topics, Counters(spark, str(tmp_path))).rows
+    assert plan_of(topics.parse(records, "commit")).count("from_json(StructField(mark_") == 1
+
+
+def test_a_route_is_filtered_in_the_scan_and_each_body_is_parsed_once(spark, sample_tables):
     plan = plan_of(parse_push_records(spark, sample_tables))
     assert "EqualTo(routing_key,evt.push.insert)" in plan
-    assert plan.count("from_json(StructField(mark_") == 2
+    assert plan.count("from_json(StructField(mark_") == 1
 
 
 @pytest.mark.parametrize("query", [match_push_by_sha, enrich_commits_ttl])
