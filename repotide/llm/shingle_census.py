@@ -46,12 +46,14 @@ def shingle_code(shingle: str, buckets: int) -> Column:
 def take_census(texts: DataFrame, width: int, buckets: int) -> tuple[DataFrame, DataFrame]:
     """(`doc_id`, `n_unique`) for shingles of one document, and (`code`, `frequency`) for others.
 
-    Each batch of texts reports a code once, so a shingle of every document is no hot key.
+    Each batch of texts reports a code once, so a shingle of every document is no hot key. It
+    also reports how many of each document's shingles are alone in the batch, and buckets only take
+    back those that prove to be shared. So a bucket says nothing about most documents.
     """
     packed = map_texts(
         texts,
         partial(_pack, width=width, buckets=buckets),
-        "bucket long, codes binary, owners binary, counts binary",
+        "bucket long, codes binary, owners binary, counts binary, alone binary",
     )
     tallies = packed.groupBy("bucket").applyInArrow(_tally, "shared boolean, key long, count long")
     census = store(tallies)
@@ -71,7 +73,9 @@ def _pack(batch: pa.RecordBatch, width: int, buckets: int) -> Columns:
     order = np.argsort(bucket, kind="stable")
     present, starts = np.unique(bucket[order], return_index=True)
     columns = {"codes": codes.astype(np.uint32), "owners": owners, "counts": counts}
-    return {"bucket": present} | {
+    alone = np.column_stack(np.unique(owners[counts == 1], return_counts=True))
+    shares = [alone[row :: len(present)].tobytes() for row in range(len(present))]
+    return {"bucket": present, "alone": shares} | {
         name: [part.tobytes() for part in np.split(values[order], starts)[1:]]
         for name, values in columns.items()
     }
@@ -83,14 +87,17 @@ def _tally(packed: pa.Table) -> pa.Table:
 
     encoded = pa.array(unpacked("codes", np.uint32)).dictionary_encode()
     places = encoded.indices.to_numpy()
-    totals = np.bincount(places, unpacked("counts", np.uint32)).astype(np.int64)
+    counts = unpacked("counts", np.uint32)
+    totals = np.bincount(places, counts).astype(np.int64)
     shared = totals > 1
     codes = encoded.dictionary.to_numpy()[shared] + np.int64(packed["bucket"][0].as_py() << 32)
-    owners, n_unique = np.unique(unpacked("owners", np.int64)[~shared[places]], return_counts=True)
+    was_alone = shared[places] & (counts == 1)
+    owners, n_shared = np.unique(unpacked("owners", np.int64)[was_alone], return_counts=True)
+    documents, n_alone = unpacked("alone", np.int64).reshape(-1, 2).T
     return pa.table(
         {
-            "shared": np.repeat([True, False], [len(codes), len(owners)]),
-            "key": np.concatenate([codes, owners]),
-            "count": np.concatenate([totals[shared], n_unique]),
+            "shared": np.repeat([True, False], [len(codes), len(documents) + len(owners)]),
+            "key": np.concatenate([codes, documents, owners]),
+            "count": np.concatenate([totals[shared], n_alone, -n_shared]),
         }
     )

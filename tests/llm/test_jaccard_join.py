@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from repotide.llm import jaccard_join, queries
 from repotide.llm.combination_prefixes import signatures
+from repotide.llm.corpus import texts_of
 from repotide.llm.jaccard_join import near_duplicate_groups
+from repotide.llm.shingle_census import take_census
 from tests.llm.support import corpus_sql, edited, frame, prose, words_of
 from tests.support.compare import rows_of
 
@@ -65,6 +68,17 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, percent, width):
     assert rows_of(result) == brute_force(texts, percent, width)
 
 
+def test_the_census_is_exact_across_batches_and_buckets(spark):
+    rng = random.Random(1)
+    texts = [edited(prose(n % 25, 30), n % 4, rng) for n in range(60)] + [""]
+    sets = [set(zip(words, words[1:])) for words in map(words_of, texts)]
+    holders = Counter(shingle for shingles in sets for shingle in shingles)
+    unique, frequencies = take_census(texts_of(frame(spark, enumerate(texts))).repartition(4), 2, 7)
+    expected = [(n, sum(holders[s] == 1 for s in shingles)) for n, shingles in enumerate(sets)]
+    assert rows_of(unique.where("n_unique != 0")) == [row for row in expected if row[1]]
+    assert rows_of(frequencies, "frequency") == sorted((n,) for n in holders.values() if n > 1)
+
+
 def test_a_crowd_of_variants_is_not_compared_in_pairs(spark, monkeypatch):
     verify, candidates = jaccard_join._verified, []
 
