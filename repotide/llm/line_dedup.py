@@ -18,18 +18,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm.corpus import has_words
-from repotide.llm.scratch import store
+from repotide.llm.scratch import WITH_BLOOM_FILTER, WITHOUT_DICTIONARY, store
 from repotide.operators.grouping import first_per_key, union_all
 from repotide.operators.lookup import lookup
 from repotide.operators.ordered import highest, running
+from repotide.session import overridden
 
 # Words are counted in this many cells of a hash table, which bounds what each task is sent.
 # Words that share a cell look more frequent than they are; any fixed order gives the same result.
-RARITY_CELLS = 1 << 19
+_CELL_BITS = 19
+RARITY_CELLS = 1 << _CELL_BITS
 # The prefixes are joined in this many parts, one after the other, to need less shuffle space.
 _JOIN_PARTS = 2
 # A prefix grows by one word, and a pair must share one more, per this many words of a line.
 _WORDS_PER_EXTRA = 100
+# Lines of this many words get a bitmap of 128 bits instead of 64.
+_LONG_LINE = 64
 # This many lines that agree at the end of their prefixes are treated as a crowd of variants.
 _CROWD = 3
 # The earlier partners that a member of a crowd looks at, per word of its prefix.
@@ -54,10 +58,10 @@ def remove_duplicate_lines(documents: DataFrame, percent: int = 80) -> DataFrame
     if not 2 <= percent <= 100:
         raise ValueError("percent must be between 2 and 100")
     texts = documents.select(*_document_key(), F.col("text").cast("string"))
-    lines = store(_distinct_lines(texts, _rarity_table(texts), percent))
+    lines = store(_distinct_lines(texts, _rarity_table(texts), percent), WITHOUT_DICTIONARY)
     settled = _verified(_pairs_in_crowds(lines, percent), texts, percent)
     flags = settled.withColumn("settled", F.lit(True))
-    lines = store(lines.join(flags, _LINE, "left").fillna({"settled": False}))
+    lines = store(lines.join(flags, _LINE, "left").fillna({"settled": False}), WITHOUT_DICTIONARY)
     matched = _verified(_prefix_join(lines, percent), texts, percent)
     kept = lines.where(~F.col("settled")).select(_LINE).join(matched, _LINE, "left_anti")
     return _rewritten(documents, kept)
@@ -71,8 +75,11 @@ def _document_key() -> list[Column]:
 
 def _folded_lines() -> Column:
     """The lines in lower case, with every other white space as a space."""
-    spaced = reduce(lambda a, b: F.replace(a, F.lit(b), F.lit(" ")), "\t\v\f\r", F.col("text"))
-    return F.split(F.lower(spaced), "\n")
+    text, others = F.col("text"), "\t\v\f\r"
+    spaced = reduce(lambda a, b: F.replace(a, F.lit(b), F.lit(" ")), others, text)
+    # Looking is several times as fast as replacing, and few texts have any.
+    has_others = F.greatest(*[text.contains(other) for other in others])
+    return F.split(F.lower(F.when(has_others, spaced).otherwise(text)), "\n")
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -101,7 +108,10 @@ def _rarity_table(texts: DataFrame) -> Column:
     counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
     entry = F.col("cell") * 128 + F.least(F.floor(3 * F.log2("count")), F.lit(127))
     table = [0] * RARITY_CELLS
-    for _, entries in counts.groupBy(F.col("cell") % 256).agg(F.collect_list(entry)).collect():
+    all_cells_fit = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_CELL_BITS)}
+    with overridden(texts.sparkSession, all_cells_fit):
+        blocks = counts.groupBy(F.col("cell") % 256).agg(F.collect_list(entry)).collect()
+    for _, entries in blocks:
         for packed in entries:
             table[packed // 128] = packed % 128
     return F.from_json(F.lit(json.dumps(table, separators=",:")), "array<tinyint>")
@@ -110,8 +120,9 @@ def _rarity_table(texts: DataFrame) -> Column:
 def _distinct_lines(texts: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """The earliest line of each set of words, with what the filters need to know of the set.
 
-    `odd` and `even` form a bitmap in which each word flips one bit. `margins` are hashes of the
-    words at the end of the `prefix`, and of those just behind it.
+    Each word flips one of the `bits`. Long lines would saturate those, so they also get the bits
+    of `half` of their words. `margins` are hashes of the words at the end of the `prefix`, and of
+    those just behind it.
     """
 
     def ranked(token: Column) -> Column:
@@ -119,9 +130,9 @@ def _distinct_lines(texts: DataFrame, rarity: Column, percent: int) -> DataFrame
         # Declaring the value not null lets Spark sort plain longs.
         return F.coalesce(rank.bitwiseOR(F.shiftrightunsigned(token, 8)), F.lit(0))
 
-    def bitmap(member: str) -> Column:
-        flip = f"shiftleft({member} & 1L, int(shiftright(token, 58)))"
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})")
+    def bitmap(flip: str) -> Column:
+        shifted = f"shiftleft({flip}, int(shiftright(token, 58)))"
+        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {shifted})")
 
     hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
     tokens = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
@@ -132,8 +143,8 @@ def _distinct_lines(texts: DataFrame, rarity: Column, percent: int) -> DataFrame
             *_LINE,
             F.size("tokens").cast("long").alias("size"),
             F.sort_array(F.transform("tokens", ranked)).alias("ordered"),
-            bitmap("token").alias("odd"),
-            bitmap("~token").alias("even"),
+            bitmap("1L").alias("bits"),
+            F.when(F.size("tokens") >= _LONG_LINE, bitmap("token & 1L")).alias("half"),
         )
     )
     size = F.col("size")
@@ -141,13 +152,13 @@ def _distinct_lines(texts: DataFrame, rarity: Column, percent: int) -> DataFrame
     signatures = sets.select(
         *_LINE,
         "size",
-        "odd",
-        "even",
+        "bits",
+        "half",
         F.xxhash64("ordered").alias("digest"),
         F.transform(F.slice("ordered", 1, length), lambda token: F.hash(token)).alias("prefix"),
         F.array(*[F.xxhash64(F.slice("ordered", length + n, 2)) for n in (0, 2)]).alias("margins"),
     )
-    return first_per_key(signatures, ["digest", "odd", "even"], _LINE).drop("digest")
+    return first_per_key(signatures, ["digest", "bits"], _LINE).drop("digest")
 
 
 def _extra(size: Column) -> Column:
@@ -155,7 +166,8 @@ def _extra(size: Column) -> Column:
 
 
 def _differing_bits() -> Column:
-    return F.expr("bit_count(one.odd ^ other.odd) + bit_count(one.even ^ other.even)")
+    bits, half = F.expr("one.bits ^ other.bits"), F.expr("one.half ^ other.half")
+    return F.coalesce(F.bit_count(half) + F.bit_count(bits.bitwiseXOR(half)), F.bit_count(bits))
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -175,7 +187,7 @@ def _postings(lines: DataFrame, *more: str) -> DataFrame:
     size = F.col("size")
     reach = F.least(size, size - F.col("position") + _extra(size)).alias("reach")
     tokens = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    return tokens.select("token", *_LINE, "size", reach, "odd", "even", *more)
+    return tokens.select("token", *_LINE, "size", reach, "bits", "half", *more)
 
 
 def _pairs_in_crowds(lines: DataFrame, percent: int) -> DataFrame:
@@ -188,7 +200,7 @@ def _pairs_in_crowds(lines: DataFrame, percent: int) -> DataFrame:
     crowds = store(margins.groupBy("margin").count().where(F.col("count") >= _CROWD))
     members = lines.join(lookup(margins, crowds, ["margin"], "semi"), _LINE, "semi")
 
-    postings = _postings(members).select("token", F.struct(*_LINE, "size", "odd", "even"))
+    postings = _postings(members).select("token", F.struct(*_LINE, "size", "bits", "half"))
     draws = {
         f"draw_{n}": highest(F.struct(F.xxhash64("token", "one", F.lit(n)).alias("lot"), "one"))
         for n in range(_DRAWS)
@@ -236,12 +248,14 @@ def _prefix_join(lines: DataFrame, percent: int) -> DataFrame:
 def _verified(candidates: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The `later` lines of those `candidates` whose words really are similar."""
     pairs = store(candidates.distinct())
-    wanted = _numbers_by_document(pairs.select(F.inline(F.array("later", "earlier"))))
+    wanted = store(_numbers_by_document(pairs.select(F.inline(F.array("later", "earlier")))))
+    # The condition always holds. It makes Spark sift the texts before it shuffles them.
     lines = store(
-        texts.join(wanted, ["doc", "version"])
+        texts.join(wanted.where(F.size("numbers") > 0), ["doc", "version"])
         .select("doc", "version", F.inline(_picked(_folded_lines(), F.col("numbers"))))
         .select(F.struct("doc", _place().alias("place")).alias("id"), "line")
-        .distinct()
+        .distinct(),
+        WITH_BLOOM_FILTER,
     )
     for side in ("earlier", "later"):
         pairs = pairs.join(lines.toDF(side, f"{side}_line"), side)

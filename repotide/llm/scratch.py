@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +14,20 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# For tables of hashes, in which Parquet would only try a dictionary in vain.
+WITHOUT_DICTIONARY = {"parquet.enable.dictionary": "false"}
+# A join with a filtered table first sifts the other side through a Bloom filter of 2 MB.
+WITH_BLOOM_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 24),
+}
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Write `rows` to shared storage with hot join keys split, then free the shuffle files."""
-    with overridden(rows.sparkSession, _SETTINGS):
+    with overridden(rows.sparkSession, {**_SETTINGS, **(settings or {})}):
         return materialize(rows)
 
 
