@@ -20,8 +20,8 @@ from repotide.plans.lineage import materialize
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import PUSH_EVENTS
 from repotide.sources.tables import read_stream
-from repotide.streaming.deduplication import first_deliveries
-from repotide.streaming.runner import RunOptions, Step, run_job
+from repotide.streaming.first_deliveries import FirstDeliveries
+from repotide.streaming.runner import RunOptions, run_job
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -84,24 +84,15 @@ def run_push_sessions(
 ) -> None:
     """Group each account's live pushes into sessions that end after a pause.
 
-    Keeps the table `OUTPUT/sessions`, of which `whole_sessions` gives one row per session. A
-    backlog is read as one batch, because any of its files may hold a push's first delivery.
+    Keeps the table `OUTPUT/sessions`, of which `whole_sessions` gives one row per session.
     """
-    stream = read_stream(spark, pushes, PUSH_EVENTS).select(
+    stream = read_stream(spark, pushes, PUSH_EVENTS, options.files_per_batch).select(
         "event_id", *ARRIVAL_ORDER, "actor_id", "repo_id", "created_at", "payload.size"
     )
-    single_pushes = first_deliveries(stream, ["event_id"], ARRIVAL_ORDER).select(
-        "actor_id",
-        F.col("created_at").alias("session_start"),
-        F.col("created_at").alias("session_end"),
-        "repo_id",
-        F.lit(1).cast("long").alias("pushes"),
-        or_zero("size").alias("pushed_commits"),
-    )
     table = session_table(spark, output)
 
-    def write(new: DataFrame, batch: str) -> None:
-        new = materialize(new)
+    def write(new_pushes: DataFrame, batch: str) -> None:
+        new = materialize(_as_parts(new_pushes))
         reach = new.groupBy("actor_id").agg(
             shift(F.min("session_start"), -gap).alias("earliest"),
             shift(F.max("session_end"), gap).alias("latest"),
@@ -117,5 +108,17 @@ def run_push_sessions(
         )
         table.upsert(merge_sessions(new.unionByName(reached), gap), batch, delete=reached)
 
-    step = Step("sessions", single_pushes.dropna(subset="actor_id"), write)
-    run_job([[step]], checkpoint, options)
+    firsts = FirstDeliveries(stream, ["event_id"], write, checkpoint)
+    run_job([[firsts.intake]], checkpoint, options, firsts.advance)
+
+
+def _as_parts(pushes: DataFrame) -> DataFrame:
+    """Each push of a known account as a session of its own."""
+    return pushes.dropna(subset="actor_id").select(
+        "actor_id",
+        F.col("created_at").alias("session_start"),
+        F.col("created_at").alias("session_end"),
+        "repo_id",
+        F.lit(1).cast("long").alias("pushes"),
+        or_zero("size").alias("pushed_commits"),
+    )

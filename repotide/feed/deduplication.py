@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.feed.routing import commit_or_event, read_event_feed
-from repotide.functions.events import ARRIVAL_ORDER
 from repotide.functions.json_values import JSON, with_json
 from repotide.sinks.dataset import Dataset
 from repotide.sources.schemas import FEED_RECORDS
-from repotide.streaming.deduplication import first_deliveries
-from repotide.streaming.runner import RunOptions, publish_stream, run_job
+from repotide.streaming.first_deliveries import FirstDeliveries
+from repotide.streaming.runner import RunOptions, run_job
 
 
 def with_entity_key(feed: DataFrame) -> DataFrame:
@@ -30,15 +29,16 @@ def run_feed_deduplication(
 ) -> None:
     """Keep the first delivery of each event and commit, and set records without an id aside.
 
-    Writes `OUTPUT/records`, which other jobs can read as their feed, and `OUTPUT/dead_letters`. A
-    backlog is read as one batch, because any of its files may hold a record's first delivery.
+    Writes `OUTPUT/records`, which other jobs can read as their feed, and `OUTPUT/dead_letters`.
     """
-    records = with_entity_key(read_event_feed(spark, feed))
-    identified = F.col("entity_key").isNotNull()
-    kept = first_deliveries(records.where(identified), ["routing_key", "entity_key"], ARRIVAL_ORDER)
+    records = with_entity_key(read_event_feed(spark, feed, options.files_per_batch))
+    kept = unique_records(spark, output)
     dead_letters = Dataset(spark, f"{output}/dead_letters", FEED_RECORDS)
-    steps = [
-        publish_stream("records", kept, unique_records(spark, output)),
-        publish_stream("dead_letters", records.where(~identified), dead_letters),
-    ]
-    run_job([steps], checkpoint, options)
+
+    def publish(rows: DataFrame, batch: str) -> None:
+        identified = F.col("entity_key").isNotNull()
+        kept.append(rows.where(identified), batch)
+        dead_letters.append(rows.where(~identified), batch)
+
+    firsts = FirstDeliveries(records, ["routing_key", "entity_key"], publish, checkpoint)
+    run_job([[firsts.intake]], checkpoint, options, firsts.advance)

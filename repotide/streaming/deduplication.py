@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from repotide.operators.grouping import first_per_key
 
-# How far the cluster's clock may step back between two micro-batches.
-CLOCK_TOLERANCE = "10 minutes"
-
 # In a stream, `current_timestamp` is the time of the micro-batch, and the same in a replay.
 _BATCH_TIME = "_batch_time"
 
@@ -43,15 +40,3 @@ def leading_deliveries(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     displaces = (F.col("_first_batch") < F.col("_this_batch")).alias("displaces")
     new = leading.where(F.col(_BATCH_TIME) == F.col("_this_batch"))
     return new.select(*rows.columns, displaces)
-
-
-def first_deliveries(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is lowest in `order`, from micro-batches that follow that order.
-
-    Whole rows leave the state as the batches' own clock moves on, which makes no row late. Only
-    the keys stay for good.
-    """
-    timed = rows.withColumn(_BATCH_TIME, F.current_timestamp())
-    timed = timed.withWatermark(_BATCH_TIME, CLOCK_TOLERANCE)
-    in_batch = first_per_key(timed, [*keys, _BATCH_TIME], order)
-    return in_batch.select(*rows.columns).dropDuplicates(list(keys))
