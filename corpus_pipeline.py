@@ -1,9 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. Documents are known by `doc_id`: a decision holds for all rows with that id, and rows
-without one count as one more id. Further columns pass through untouched, whatever their names, and
-an empty table stays empty.
+tables. The quality rules judge each row alone. After them, documents are known by `doc_id`: a
+decision holds for all rows with that id, and rows without one count as one more id. Further columns
+pass through untouched, whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from repotide.llm.decontamination import find_leaks
 from repotide.llm.jaccard_join import near_duplicate_groups
 from repotide.llm.line_dedup import remove_duplicate_lines
 from repotide.llm.mixing import mix_sources, profile_documents
-from repotide.llm.quality import assess_quality
+from repotide.llm.quality import drop_low_quality
 from repotide.llm.scratch import store_result
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
-    return _without(docs, assess_quality(docs).where(~F.col("kept")))
+    """Drop each row that the quality rules reject, which includes null and empty texts."""
+    return drop_low_quality(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,19 @@ def map_texts(
     return rows.mapInArrow(run, spark_schema)
 
 
+def per_text(text: Column, work: Callable[[pa.RecordBatch], Columns], schema: str) -> Column:
+    """Like `map_texts`, as a struct for each `text`. The row's other columns stay in the JVM."""
+    spark_schema = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = map(work, slices([pa.record_batch({"text": texts})]))
+        batches = [pa.RecordBatch.from_pydict(part, schema=arrow_schema) for part in parts]
+        return pa.Table.from_batches(batches, arrow_schema).to_struct_array().combine_chunks()
+
+    return F.arrow_udf(run, spark_schema)(text)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

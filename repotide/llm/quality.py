@@ -17,8 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.llm.batches import Columns, Words, map_texts
-from repotide.llm.corpus import texts_of
+from repotide.llm.batches import Columns, Words, per_text
+from repotide.llm.corpus import whole_text
 from repotide.plans.shipping import ships_with_tasks
 
 MIN_WORDS = 10
@@ -26,7 +26,7 @@ REPEAT_WINDOW_WORDS = 5
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
 
-_MEASURES = """doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long,
+_MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long,
     n_repeat_words long, ratio double, lowest_ratio double, highest_ratio double,
     repetitive_share double, incompressible_share double"""
 
@@ -69,7 +69,25 @@ def assess_quality(documents: DataFrame, bands: CompressionBands = CompressionBa
     ids give a row each. Null and empty texts are `too_short`, with ratio 1. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    measures = map_texts(texts_of(documents), partial(_measure, bands=bands), _MEASURES)
+    return _judged(documents, F.col("doc_id").cast("long").alias("doc_id"), bands)
+
+
+def drop_low_quality(
+    documents: DataFrame, bands: CompressionBands = CompressionBands()
+) -> DataFrame:
+    """The rows that `assess_quality` keeps, with all their columns, whatever their names.
+
+    Each row is judged where it lies, so nothing is shuffled. Null and empty texts go, repeated rows
+    share their fate, and an empty table stays empty.
+    """
+    return _judged(documents, F.struct("*").alias("row"), bands).where("kept").select("row.*")
+
+
+def _judged(documents: DataFrame, carried: Column, bands: CompressionBands) -> DataFrame:
+    """The column `carried`, followed by each text's measures and verdict."""
+    measured = per_text(whole_text(), partial(_measure, bands=bands), _MEASURES)
+    rows = documents.select(carried, measured.alias("measures"))
+    measures = rows.select(rows.columns[0], "measures.*")
     too_short = F.col("n_words") < MIN_WORDS
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     reason = F.when(too_short, "too_short").when(repeats, "repeated_words")
@@ -113,7 +131,6 @@ def _measure(batch: pa.RecordBatch, bands: CompressionBands) -> Columns:
     lowest, highest = bands.at(pc.binary_length(batch["text"]).to_numpy())
     repetitive, incompressible = zip(*map(outlying_shares, texts))
     return {
-        "doc_id": batch["doc_id"],
         "n_words": np.diff(words.offsets),
         "word_chars": words.sums(pc.utf8_length(words.vocabulary)),
         "n_symbols": words.sums(pc.count_substring_regex(words.vocabulary, SYMBOLS)),

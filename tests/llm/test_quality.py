@@ -6,7 +6,7 @@ from collections import Counter
 
 from repotide.llm import queries
 from repotide.llm.corpus import read_corpus
-from repotide.llm.quality import CompressionBands, assess_quality
+from repotide.llm.quality import CompressionBands, assess_quality, drop_low_quality
 from tests.llm.support import frame, prose, words_of
 from tests.support.compare import rows_of
 
@@ -62,6 +62,18 @@ def test_bands_reject_what_the_word_rules_let_through(spark):
     assert result.ratio.between(result.lowest_ratio, result.highest_ratio).tail(2).all()
 
 
+def test_rows_are_dropped_where_they_lie(spark, capsys):
+    good = [(None, prose(1, 40)), *[(1, prose(2, 40))] * 2, (2, prose(3, 900_000))]
+    documents = frame(spark, [*good, (1, "spam " * 50), (3, None), (4, "")])
+    documents = documents.selectExpr("*", "1 as measures", "2 as `odd.name`")
+    kept = drop_low_quality(documents)
+    assert kept.dtypes == documents.dtypes
+    assert rows_of(kept, "doc_id", "text") == good
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == plan.count("run(") == 1
+
+
 def test_limits_tighten_with_length():
     bands = CompressionBands(limits=((100, 0.5, 1.0), (10_000, 0.1, 0.6)))
     assert [round(float(limit), 6) for limit in bands.at(1000)] == [0.3, 0.8]
