@@ -293,4 +293,5 @@ def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:
         .withField("n_removed", (n_lines - n_kept).cast("long"))
     )
     split = joined.withColumn("lines", lines).withColumn("numbers", numbers)
-    return split.select(row.alias("row")).select("row.*")
+    # A caller's filter stops at a generator. Pushed further, it would split the text once per line.
+    return split.select(F.explode(F.array(row)).alias("row")).select("row.*")

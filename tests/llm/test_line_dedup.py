@@ -82,5 +82,12 @@ def test_odd_rows(spark):
     assert set(rows_of(result, *CLASHING)) == {("extra",) * len(CLASHING)}
 
 
+def test_filtering_the_result_does_not_split_the_texts_again(spark, capsys):
+    result = remove_duplicate_lines(frame(spark, [(1, "a b\nc"), (2, "b a")])).where("text != ''")
+    result.explain("formatted")
+    assert capsys.readouterr().out.count("split(") == 1
+    assert rows_of(result, "doc_id", "text") == [(1, "a b\nc")]
+
+
 def test_empty_table(spark):
     assert remove_duplicate_lines(frame(spark, [])).count() == 0
