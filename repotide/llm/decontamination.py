@@ -1,9 +1,10 @@
 """Finding benchmark items inside training documents, so that evaluation stays meaningful.
 
-At every word of every document, a window of each item's size gets a SimHash of its shingles. A
-Hamming index returns all items whose fingerprint is within a radius, and these are verified by the
-weighted Jaccard similarity of the shingles, each weighted by how often it occurs. A verbatim copy
-has distance 0 and is always found; an edited one is found if it stays within the radius.
+A window of an item's size is a copy if their shingles, each weighted by how often it occurs, have a
+high Jaccard similarity. An index of shingles tells, without loss, where such windows can start. In
+those documents every window gets a SimHash, and a Hamming index returns the close copies, among
+them all verbatim ones. Where that finds no verbatim copy, the shared shingles of every possible
+window are counted. The result is that of comparing all windows with all items.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from repotide.llm.batches import Columns, Words, map_texts, offsets_of
 from repotide.llm.corpus import texts_of, whole_text
+from repotide.llm.shingle_index import ShingleIndex, best_start
 from repotide.llm.simhash import MAX_WINDOW, HammingIndex, simhash, window_simhashes
 from repotide.operators.grouping import first_per_key, union_all
 from repotide.plans.lineage import materialize
@@ -33,14 +35,17 @@ _WINDOWS_AT_ONCE = 16_384
 _PADDING = np.resize(np.array([0, -1]).view(np.uint64), MAX_WINDOW)
 
 _LEAKS = "doc_id long, item_id long, similarity double, first_word long, n_words long"
+# The similarity, negated start and size of a window, so that the greatest is the one to report.
+_Match = tuple[float, int, int]
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a window counts as a copy.
 
-    `radius` is in bits of 64; beyond 11 it gets costly. A line of an item that has `line_words` or
-    more is also sought alone, since cleaning may have removed the lines around it.
+    A line of an item that has `line_words` or more is also sought alone, since cleaning may have
+    removed the lines around it. Windows within `radius` bits of 64 are verified first; the result
+    does not depend on it.
     """
 
     shingle_words: int = 5
@@ -95,25 +100,27 @@ class _Searcher:
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self._matching = matching
-        self._passages: dict[int, list[_Passage]] = defaultdict(list)
+        self._passages: list[_Passage] = []
         for item_id, shingles in self._items_and_lines(items):
             size = min(len(shingles), MAX_WINDOW)
             last = len(shingles) - size
             for start in [*range(0, last, MAX_WINDOW // 2), last] if size else []:
-                self._passages[size].append(_Passage(item_id, shingles[start : start + size]))
+                self._passages.append(_Passage(item_id, shingles[start : start + size]))
+        sought = [passage.shingles for passage in self._passages]
+        self._shingle_index = ShingleIndex(sought, matching.min_similarity)
+        self._by_size: dict[int, list[int]] = defaultdict(list)
+        for number, shingles in enumerate(sought):
+            self._by_size[len(shingles)].append(number)
         self._indexes = {
-            size: HammingIndex(np.array([simhash(p.shingles) for p in passages]), matching.radius)
-            for size, passages in self._passages.items()
+            size: HammingIndex(np.array([simhash(sought[n]) for n in numbers]), matching.radius)
+            for size, numbers in self._by_size.items()
         }
 
     def __call__(self, batch: pa.RecordBatch) -> Columns:
-        texts = self._shingles(batch["text"])
-        best: dict[tuple[int, int | None], tuple[float, int, int]] = {}
-        for row, start, passage in self._candidates(texts):
-            window = texts[row][start : start + len(passage.shingles)]
-            match = weighted_similarity(window, passage.shingles), -start, len(window)
+        best: dict[tuple[int, int | None], _Match] = {}
+        for row, item_id, match in self._matches(self._shingles(batch["text"])):
             if match[0] >= self._matching.min_similarity:
-                best[row, passage.item_id] = max(match, best.get((row, passage.item_id), match))
+                best[row, item_id] = max(match, best.get((row, item_id), match))
         return {
             "doc_id": [batch["doc_id"][row].as_py() for row, _ in best],
             "item_id": [item_id for _, item_id in best],
@@ -135,8 +142,29 @@ class _Searcher:
     def _shingles(self, texts: pa.Array) -> list[np.ndarray]:
         return Words.of(texts).folded(_PUNCTUATION).shingles(self._matching.shingle_words)
 
-    def _candidates(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, _Passage]]:
-        """The text and start of each window whose fingerprint is near that of a passage."""
+    def _matches(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int | None, _Match]]:
+        """Verified windows with their text and item, among them the best of every leak."""
+
+        def verified(row: int, start: int, number: int) -> tuple[int, int | None, _Match]:
+            item_id, shingles = self._passages[number]
+            window = texts[row][start : start + len(shingles)]
+            return row, item_id, (weighted_similarity(window, shingles), -start, len(window))
+
+        rows = [row for row, text in enumerate(texts) if self._shingle_index.search(text)]
+        verbatim = set()
+        for place, start, number in self._near([texts[row] for row in rows]):
+            row, item_id, match = verified(rows[place], start, number)
+            yield row, item_id, match
+            if match[0] == 1:
+                verbatim.add((row, number))
+        for row in rows:
+            for number, stretches in self._shingle_index.search(texts[row]).items():
+                for starts in () if (row, number) in verbatim else stretches:
+                    start = best_start(texts[row], self._passages[number].shingles, starts)
+                    yield verified(row, start, number)
+
+    def _near(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
+        """The text, start and passage of each window whose fingerprint is near a passage's."""
         # A window that overhangs by more than this gap could not be similar enough.
         gap = _PADDING[: int(MAX_WINDOW * (1 - self._matching.min_similarity)) + 1]
         offsets = offsets_of([len(shingles) + len(gap) for shingles in texts])
@@ -148,4 +176,4 @@ class _Searcher:
                 index = self._indexes.get(size)
                 for place, number in index.search(fingerprints) if index else ():
                     row = int(offsets.searchsorted(base + place, "right")) - 1
-                    yield row, base + place - int(offsets[row]), self._passages[size][number]
+                    yield row, base + place - int(offsets[row]), self._by_size[size][number]

@@ -56,9 +56,28 @@ def test_edited_copies_against_brute_force(spark):
         return set(rows_of(find_leaks(*tables, matching), "doc_id", "item_id", "similarity"))
 
     assert found(Matching(radius=19)) == expected
-    by_default = found(Matching())
-    assert {leak for leak in expected if leak[2] == 1} <= by_default <= expected
-    assert len(by_default) >= 0.9 * len(expected)
+    assert found(Matching()) == expected
+    assert found(Matching(radius=0)) == expected
+
+
+def test_every_copy_just_above_the_threshold_is_found(spark):
+    items = [prose(2000 + n, 49 + n % 11).split() for n in range(220)]
+    copies = [" ".join([*item[:20], "changed", *item[21:]]) for item in items]
+    texts = [f"{prose(n, 20)} {copy} {prose(-n, 20)}" for n, copy in enumerate(copies)]
+    benchmark = frame(spark, enumerate(map(" ".join, items)), BENCHMARK)
+    leaks = rows_of(find_leaks(frame(spark, enumerate(texts)), benchmark), "doc_id", "item_id")
+    assert len(leaks) == len(items) and all(doc_id == item_id for doc_id, item_id in leaks)
+
+
+def test_repetitive_texts_against_brute_force(spark):
+    rng = random.Random(5)
+    lengths = [rng.randint(5, 40) for _ in range(15)], [rng.randint(5, 90) for _ in range(40)]
+    items, texts = ([" ".join(rng.choices("ab", [4, 1], k=n)) for n in part] for part in lengths)
+    pairs = ((n, m) for n in range(len(texts)) for m in range(len(items)))
+    scores = [(n, m, round(best_similarity(texts[n], items[m]), 12)) for n, m in pairs]
+    tables = frame(spark, enumerate(texts)), frame(spark, enumerate(items), BENCHMARK)
+    leaks = find_leaks(*tables, Matching(min_similarity=0.5))
+    assert rows_of(leaks, "doc_id", "item_id", "similarity") == [s for s in scores if s[2] >= 0.5]
 
 
 def test_odd_rows_in_several_blocks(spark):
