@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from repotide.llm.batches import Columns, Words, map_texts
 from repotide.llm.corpus import texts_of
-from repotide.operators.grouping import top_per_key
-from repotide.plans.lineage import materialize
+from repotide.llm.scratch import store
+from repotide.operators.lookup import lookup
+from repotide.plans.lineage import materialize, materialize_sized, temporary_tables, work_folder
 from repotide.plans.shipping import ships_with_tasks
+from repotide.sources.locations import Location
 
 DIMENSIONS = ("source", "lang", "topic")
 UNKNOWN = "unknown"
@@ -30,6 +32,7 @@ UNKNOWN = "unknown"
 _MIN_KEYWORD_LETTERS = 6
 _TOLERANCE = 1e-6
 _MAX_SWEEPS = 2_000
+_MAX_WEIGHT = 1e12
 
 
 class UnreachableTargets(UserWarning):
@@ -42,15 +45,13 @@ class Recipe:
 
     It has `token_share` of all tokens. `targets` gives relative weights by dimension and value,
     and values that it leaves out of a dimension get none. In a dimension without targets, a value
-    weighs its tokens to the power `flattening`; there the `max_classes` largest values are weighed
-    on their own, and all others as one. A value with too few tokens for its weight is taken whole,
-    and the others make up for it.
+    weighs its tokens to the power `flattening`. A value with too few tokens for its weight is taken
+    whole, and the others make up for it.
     """
 
     targets: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     token_share: float = 0.5
     flattening: float = 0.5
-    max_classes: int = 64
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -73,13 +74,17 @@ def profile_documents(documents: DataFrame, topics: int = 16) -> DataFrame:
     return map_texts(rows, partial(_profile, topics=topics), schema)
 
 
-def mix_sources(profiles: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+def mix_sources(
+    profiles: DataFrame, recipe: Recipe = Recipe(), local_cells: int = 500_000
+) -> DataFrame:
     """`doc_id`, `source`, `lang`, `topic` and `n_tokens`, with `probability` and `selected`.
 
-    All rows are counted, before the shuffle, into a table whose size follows from the recipe and
-    not from the corpus. The draw is a hash of id and seed, so it is the same in every run and for
-    repeated rows, which all count. If the marginals cannot be met together, the result meets that
-    of the topics and `UnreachableTargets` is warned of.
+    Every source, language and topic has a goal and a factor of its own. Tokens are counted, before
+    the shuffle, into a cell for each combination that occurs. Up to `local_cells` cells are fitted
+    in memory, and more by aggregations and joins, with the same result. The draw is a hash of id
+    and seed, so it is the same in every run and for repeated rows, which all count. If the
+    marginals cannot be met together, the result meets that of the topics and `UnreachableTargets`
+    is warned of.
 
     Null values are the value `unknown`, null token counts are 0, and rows without an id share one
     draw. Other columns are ignored, and an empty table gives an empty result.
@@ -89,21 +94,14 @@ def mix_sources(profiles: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     rows = profiles.select(F.col("doc_id").cast("long"), *labels, tokens)
     rows = materialize(rows.toDF("doc_id", *DIMENSIONS, "n_tokens"))
 
-    classes = _classes(rows, recipe)
-    numbers = {f"{name}_class": _class_number(name, classes[name]) for name in DIMENSIONS}
-    classed = rows.withColumns(numbers)
-    cells = classed.groupBy(*numbers).agg(F.sum("n_tokens").alias("tokens")).toArrow()
-    cells = cells.sort_by([(name, "ascending") for name in numbers])
-    *members, sizes = (column.to_numpy() for column in cells.columns)
-    available = {
-        name: np.bincount(member, sizes, len(classes[name]) + 1)
-        for name, member in zip(DIMENSIONS, members)
-    }
-    probabilities = rake(sizes, members, _goals(available, recipe))
-    fitted = cells.append_column("probability", pa.array(probabilities))
+    cells, count = materialize_sized(rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("size")))
+    if count <= local_cells:
+        fitted = F.broadcast(_fit_in_memory(cells, recipe))
+    else:
+        fitted = _fit_by_joins(cells, recipe)
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id"), 11) / float(1 << 53)
-    mixed = classed.join(F.broadcast(rows.sparkSession.createDataFrame(fitted)), list(numbers))
+    mixed = lookup(rows, fitted, DIMENSIONS)
     selected = (draw < F.col("probability")).alias("selected")
     return mixed.select(*rows.columns, "probability", selected)
 
@@ -126,36 +124,37 @@ def rake(
             growing = np.bincount(member, kept * (weights < 1), len(goal))
             base = np.where(missing > 0, growing, reached)
             change = np.divide(missing, base, out=np.zeros(len(goal)), where=base > 0)
-            weights = np.clip(weights * np.where(goal > 0, 1 + change, 0)[member], 0, 1e12)
-            worst = max(worst, np.abs(missing).max() / max(goal.sum(), 1))
+            weights = np.clip(weights * np.where(goal > 0, 1 + change, 0)[member], 0, _MAX_WEIGHT)
+            worst = max(worst, np.abs(missing).max(initial=0) / max(goal.sum(), 1))
         if worst <= _TOLERANCE:
             break
     else:
-        warnings.warn(f"a target is missed by {worst:.2%} of the mix", UnreachableTargets, 3)
+        _warn_of_miss(worst)
     return np.minimum(weights, 1)
 
 
-def _classes(rows: DataFrame, recipe: Recipe) -> dict[str, list[str]]:
-    """The values of each dimension that are weighed on their own."""
-    values = rows.unpivot("n_tokens", list(DIMENSIONS), "dimension", "value")
-    totals = values.groupBy("dimension", "value").agg(F.sum("n_tokens").alias("tokens"))
-    largest = top_per_key(totals, ["dimension"], [F.desc("tokens"), "value"], recipe.max_classes)
-    found = sorted(largest.select("dimension", "value").collect())
-    return {
-        name: list(recipe.targets.get(name) or (value for kind, value in found if kind == name))
-        for name in DIMENSIONS
-    }
-
-
-def _class_number(dimension: str, values: list[str]) -> Column:
-    """Classes count from 1; class 0 holds all other values."""
-    return F.array_position(F.lit(values).cast("array<string>"), F.col(dimension))
-
-
-def _goals(available: Mapping[str, np.ndarray], recipe: Recipe) -> list[np.ndarray]:
+def _fit_in_memory(cells: DataFrame, recipe: Recipe) -> DataFrame:
+    """`cells` with the `probability` of each."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in DIMENSIONS])
+    sizes = table["size"].to_numpy()
+    members, available, weights = [], {}, {}
+    for name in DIMENSIONS:
+        classes = table[name].combine_chunks().dictionary_encode()
+        members.append(classes.indices.to_numpy())
+        available[name] = np.bincount(members[-1], sizes)
+        if named := recipe.targets.get(name):
+            weights[name] = np.array([named.get(value, 0) for value in classes.dictionary.tolist()])
+        else:
+            weights[name] = available[name] ** recipe.flattening
+    probabilities = rake(sizes, members, _goals(available, weights, recipe))
+    fitted = table.append_column("probability", pa.array(probabilities))
+    return cells.sparkSession.createDataFrame(fitted)
+
+
+def _goals(
+    available: Mapping[str, np.ndarray], weights: Mapping[str, np.ndarray], recipe: Recipe
+) -> list[np.ndarray]:
     """The tokens to take of each class, with the same total in every dimension."""
-    weights = {name: tokens**recipe.flattening for name, tokens in available.items()}
-    weights |= {name: np.array([0.0, *named.values()]) for name, named in recipe.targets.items()}
     budget = min(
         min(recipe.token_share * tokens.sum(), tokens[weights[name] > 0].sum())
         for name, tokens in available.items()
@@ -176,6 +175,79 @@ def _share_out(budget: float, weights: np.ndarray, available: np.ndarray) -> np.
     return goals
 
 
+def _fit_by_joins(cells: DataFrame, recipe: Recipe) -> DataFrame:
+    """Like `_fit_in_memory`, by the steps of `rake`, but collecting nothing except totals."""
+    spark, goals = cells.sparkSession, _goal_tables(cells, recipe)
+    cells, previous = cells.withColumn("weight", F.lit(1.0)), None
+    for _ in range(_MAX_SWEEPS):
+        worst, path = 0.0, work_folder(spark, "sweep")
+        with temporary_tables():
+            for name in DIMENSIONS:
+                cells, missed = _rescaled(cells, name, goals[name])
+                worst = max(worst, missed)
+            cells.write.parquet(path)
+        if previous is not None:
+            previous.remove()
+        cells, previous = spark.read.schema(cells.schema).parquet(path), Location(spark, path)
+        if worst <= _TOLERANCE:
+            break
+    else:
+        _warn_of_miss(worst)
+    fitted = materialize(cells.withColumn("probability", F.least("weight", F.lit(1.0))))
+    previous.remove()
+    return fitted
+
+
+def _rescaled(cells: DataFrame, name: str, goals: DataFrame) -> tuple[DataFrame, float]:
+    """`cells` weighted to meet one dimension's `goals`, and the share of the mix missed before."""
+    weight, goal = F.col("weight"), F.col("goal")
+    kept = F.col("size") * F.least(weight, F.lit(1.0))
+    sums = cells.groupBy(name).agg(
+        F.sum(kept).alias("reached"), F.sum(F.when(weight < 1, kept)).alias("growing")
+    )
+    classes = store(sums.join(goals, name))
+    missing = goal - F.col("reached")
+    base = F.when(missing > 0, F.col("growing")).otherwise(F.col("reached"))
+    factor = F.when(goal > 0, 1 + F.coalesce(F.try_divide(missing, base), F.lit(0))).otherwise(0)
+    scaled = lookup(cells, classes, [name]).withColumn(
+        "weight", F.least(weight * factor, F.lit(_MAX_WEIGHT))
+    )
+    missed = classes.agg(F.max(F.abs(missing)) / F.greatest(F.sum(goal), F.lit(1))).first()[0]
+    return store(scaled.select(*cells.columns)), missed
+
+
+def _goal_tables(cells: DataFrame, recipe: Recipe) -> dict[str, DataFrame]:
+    """Like `_goals`, as a table of values and their `goal` for each dimension."""
+    available, tables, budgets = F.col("available"), {}, []
+    for name in DIMENSIONS:
+        classes = cells.groupBy(name).agg(F.sum("size").cast("double").alias("available"))
+        if named := recipe.targets.get(name):
+            weights = pa.table({name: list(named), "weight": list(map(float, named.values()))})
+            classes = classes.join(cells.sparkSession.createDataFrame(weights), name, "left")
+        else:
+            classes = classes.withColumn("weight", available**recipe.flattening)
+        tables[name] = store(classes.fillna({"weight": 0.0}))
+        wanted = F.sum(F.when(F.col("weight") > 0, available).otherwise(0))
+        budgets += tables[name].agg(recipe.token_share * F.sum(available), wanted).first()
+    return {name: _share_out_table(min(budgets), table) for name, table in tables.items()}
+
+
+def _share_out_table(budget: float, classes: DataFrame) -> DataFrame:
+    """Like `_share_out`: the tokens per weight rise until no further class runs short."""
+    available, weight, level = F.col("available"), F.col("weight"), 0.0
+    while True:
+        short = weight * level > available
+        left = budget - F.sum(F.when(short, available).otherwise(0))
+        raised = classes.agg(F.try_divide(left, F.sum(F.when(~short, weight)))).first()[0]
+        if raised is None or raised <= level:
+            return classes.withColumn("goal", F.least(weight * level, available)).drop("weight")
+        level = raised
+
+
+def _warn_of_miss(share: float) -> None:
+    warnings.warn(f"a target is missed by {share:.2%} of the mix", UnreachableTargets, 4)
+
+
 @ships_with_tasks
 def _profile(batch: pa.RecordBatch, topics: int) -> Columns:
     words = Words.of(batch["text"])

@@ -44,14 +44,36 @@ def test_all_three_marginals_are_met(profiles):
         assert shares(mix, dimension, "selected") == pytest.approx(wanted, abs=0.02)
 
 
-def test_without_targets_shares_are_flattened_and_small_values_pooled(profiles):
-    mix = mix_sources(profiles, Recipe(token_share=0.2, max_classes=1)).toPandas()
-    web = np.average(mix.source == "web", weights=mix.n_tokens)
-    flattened = web**0.5 / (web**0.5 + (1 - web) ** 0.5)
-    assert shares(mix, "source", "probability")["web"] == pytest.approx(flattened, abs=1e-5)
+def test_without_targets_shares_are_flattened(profiles):
+    mix = mix_sources(profiles, Recipe(token_share=0.2)).toPandas()
+    for dimension in TARGETS:
+        roots = mix.groupby(dimension).n_tokens.sum() ** 0.5
+        flattened = (roots / roots.sum()).to_dict()
+        assert shares(mix, dimension, "probability") == pytest.approx(flattened, abs=1e-5)
     assert (mix.probability > 0).all()
 
 
+@pytest.mark.parametrize("dimension", ["source", "lang"])
+def test_each_of_many_values_has_its_own_goal(spark, dimension):
+    tokens = np.array([49_950] + [100] * 999)
+    columns = {"doc_id": range(1000), "source": "web", "lang": "en", "topic": "art"}
+    columns |= {dimension: [f"value{n}" for n in range(1000)], "n_tokens": tokens}
+    mix = mix_sources(spark.createDataFrame(pd.DataFrame(columns))).toPandas().sort_values("doc_id")
+    goals = tokens.sum() / 2 * tokens**0.5 / (tokens**0.5).sum()
+    assert mix.probability.to_numpy() == pytest.approx(goals / tokens)
+
+
+def test_fitting_by_joins_equals_fitting_in_memory(spark):
+    sources = {"web": 90, "books": 2, "code": 30, "spam": 10, None: 0}
+    cells = [(source, lang) for source in sources for lang in ("en", "de")]
+    rows = [(n, source, lang, "art", sources[source]) for n, (source, lang) in enumerate(cells)]
+    table = spark.createDataFrame(rows, ["doc_id", "source", "lang", "topic", "n_tokens"])
+    recipe = Recipe({"source": {**TARGETS["source"], "absent": 1}})
+    by_joins = dict(rows_of(mix_sources(table, recipe, local_cells=0), "doc_id", "probability"))
+    in_memory = dict(rows_of(mix_sources(table, recipe), "doc_id", "probability"))
+    assert by_joins == pytest.approx(in_memory) and {0, 1} < set(by_joins.values())
+
+
 def test_a_scarce_source_is_taken_whole(profiles):
     mix = mix_sources(profiles, Recipe({"source": {"web": 1, "books": 9}}, 0.4)).toPandas()
     assert mix.probability[mix.source == "books"].min() == pytest.approx(1, abs=1e-4)
