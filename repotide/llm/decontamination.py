@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.llm.batches import Columns, Words, map_texts, offsets_of
+from repotide.llm.batches import Columns, Words, map_texts, offsets_of, run_hashes
 from repotide.llm.corpus import texts_of, whole_text
 from repotide.llm.shingle_index import ShingleIndex, best_start
 from repotide.llm.simhash import MAX_WINDOW, HammingIndex, simhash, window_simhashes
@@ -29,13 +29,15 @@ from repotide.plans.lineage import materialize
 from repotide.plans.shipping import ships_with_tasks
 
 _PUNCTUATION = r"[^\pL\pM\pN]+"
+# A letter of a script that puts no spaces between its words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 # Windows are fingerprinted this many at a time, so that their counters stay in the cache.
 _WINDOWS_AT_ONCE = 16_384
 # Follows each text, so that a window may overhang its end. Its votes cancel each other.
 _PADDING = np.resize(np.array([0, -1]).view(np.uint64), MAX_WINDOW)
 
 _LEAKS = "doc_id long, item_id long, similarity double, first_word long, n_words long"
-# The similarity, negated start and size of a window, so that the greatest is the one to report.
+# The similarity, negated start and words of a window, so that the greatest is the one to report.
 _Match = tuple[float, int, int]
 
 
@@ -63,13 +65,15 @@ def find_leaks(
     """One row for each `doc_id` and `item_id` that it contains, with the most similar window.
 
     Case, punctuation and white space are ignored, and `first_word` counts from 0; ties go to the
-    first window. An item of more than 63 shingles is sought as overlapping passages of that size,
-    any of which is a leak. Documents are read whole and not shuffled. The benchmark is sent to the
-    tasks in blocks of about `block_bytes`, with one pass over the documents for each.
-
-    Null texts, and texts or items shorter than a shingle, match nothing. Rows that share an id, or
-    have none, are reported together. Other columns are ignored, and if either table is empty so is
-    the result.
+    first window. Every item is sought whole. One of more than 63 shingles is also sought as
+    overlapping passages of that size, any of which is a leak, and one shorter than a shingle is a
+    single shingle. For an item in a script without spaces, each letter of such a script counts as
+    a word. Documents are read whole and not shuffled. The benchmark is sent to the tasks in blocks
+    of about `block_bytes`, with one pass over the documents for each.
+
+    Null texts, and texts or items without a letter or digit, match nothing. Rows that share an id,
+    or have none, are reported together. Other columns are ignored, and if either table is empty so
+    is the result.
     """
     texts = texts_of(documents)
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
@@ -94,61 +98,96 @@ class _Passage(NamedTuple):
     shingles: np.ndarray
 
 
+class _Reading(NamedTuple):
+    """How an item is cut into shingles, and with it the documents in which it is sought."""
+
+    by_letter: bool
+    width: int
+
+
 @ships_with_tasks
 class _Searcher:
-    """A block of the benchmark, indexed by size, to be called on batches of documents."""
+    """A block of the benchmark, to be called on batches of documents."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self._matching = matching
-        self._passages: list[_Passage] = []
-        for item_id, shingles in self._items_and_lines(items):
-            size = min(len(shingles), MAX_WINDOW)
-            last = len(shingles) - size
-            for start in [*range(0, last, MAX_WINDOW // 2), last] if size else []:
-                self._passages.append(_Passage(item_id, shingles[start : start + size]))
-        sought = [passage.shingles for passage in self._passages]
-        self._shingle_index = ShingleIndex(sought, matching.min_similarity)
-        self._by_size: dict[int, list[int]] = defaultdict(list)
-        for number, shingles in enumerate(sought):
-            self._by_size[len(shingles)].append(number)
-        self._indexes = {
-            size: HammingIndex(np.array([simhash(sought[n]) for n in numbers]), matching.radius)
-            for size, numbers in self._by_size.items()
-        }
+        passages: dict[_Reading, list[_Passage]] = defaultdict(list)
+        for item_id, reading, shingles in _items_and_lines(items, matching):
+            passages[reading].append(_Passage(item_id, shingles))
+            last = len(shingles) - MAX_WINDOW
+            for start in [*range(0, last, MAX_WINDOW // 2), last] if last > 0 else []:
+                passages[reading].append(_Passage(item_id, shingles[start : start + MAX_WINDOW]))
+        self._indexes = {key: _PassageIndex(group, matching) for key, group in passages.items()}
 
     def __call__(self, batch: pa.RecordBatch) -> Columns:
+        splits = {reading.by_letter for reading in self._indexes}
+        words = {by_letter: _words(batch["text"], by_letter) for by_letter in splits}
         best: dict[tuple[int, int | None], _Match] = {}
-        for row, item_id, match in self._matches(self._shingles(batch["text"])):
-            if match[0] >= self._matching.min_similarity:
-                best[row, item_id] = max(match, best.get((row, item_id), match))
+        for (by_letter, width), index in self._indexes.items():
+            for row, item_id, match in index.matches(words[by_letter], width):
+                if match[0] >= self._matching.min_similarity:
+                    best[row, item_id] = max(match, best.get((row, item_id), match))
         return {
             "doc_id": [batch["doc_id"][row].as_py() for row, _ in best],
             "item_id": [item_id for _, item_id in best],
             "similarity": [similarity for similarity, _, _ in best.values()],
             "first_word": [-start for _, start, _ in best.values()],
-            "n_words": [size + self._matching.shingle_words - 1 for _, _, size in best.values()],
+            "n_words": [n_words for _, _, n_words in best.values()],
         }
 
-    def _items_and_lines(self, items: pa.Table) -> Iterator[tuple[int | None, np.ndarray]]:
-        ids, texts = items["item_id"].to_pylist(), items["text"].combine_chunks()
-        wholes, lines = self._shingles(texts), pc.split_pattern(texts, "\n")
-        yield from zip(ids, wholes)
-        least = self._matching.line_words - self._matching.shingle_words + 1
-        owners = lines.value_parent_indices().to_pylist()
-        for item, shingles in zip(owners, self._shingles(lines.flatten())):
-            if least <= len(shingles) < len(wholes[item]):
-                yield ids[item], shingles
 
-    def _shingles(self, texts: pa.Array) -> list[np.ndarray]:
-        return Words.of(texts).folded(_PUNCTUATION).shingles(self._matching.shingle_words)
+def _words(texts: pa.Array, by_letter: bool) -> Words:
+    if by_letter:
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return Words.of(texts).folded(_PUNCTUATION)
+
+
+def _items_and_lines(
+    items: pa.Table, matching: Matching
+) -> Iterator[tuple[int | None, _Reading, np.ndarray]]:
+    """The shingles of each item that has words, and of those of its lines that are sought alone."""
+    ids, wholes = items["item_id"].combine_chunks(), items["text"].combine_chunks()
+    split = pc.split_pattern(wholes, "\n")
+    lines, owners = split.flatten(), split.value_parent_indices().to_numpy()
+    in_whole, in_line = (np.diff(_words(part, False).offsets) for part in (wholes, lines))
+    alone = (matching.line_words <= in_line) & (in_line < in_whole[owners])
+    ids = pa.concat_arrays([ids, ids.take(owners[alone])])
+    texts = pa.concat_arrays([wholes, lines.filter(alone)])
+    unspaced = pc.match_substring_regex(texts, _UNSPACED)
+    for by_letter in (False, True):
+        chosen = pc.equal(unspaced, by_letter)
+        words = _words(texts.filter(chosen), by_letter)
+        hashes = words.hashes()
+        for item_id, (start, stop) in zip(ids.filter(chosen).to_pylist(), words.spans()):
+            if width := min(stop - start, matching.shingle_words):
+                yield item_id, _Reading(by_letter, width), run_hashes(hashes[start:stop], width)
+
+
+class _PassageIndex:
+    """Passages by their shingles, and those of up to `MAX_WINDOW` also by size and fingerprint."""
+
+    def __init__(self, passages: list[_Passage], matching: Matching) -> None:
+        self._passages, self._matching = passages, matching
+        sought = [passage.shingles for passage in self._passages]
+        self._shingle_index = ShingleIndex(sought, matching.min_similarity)
+        self._by_size: dict[int, list[int]] = defaultdict(list)
+        for number, shingles in enumerate(sought):
+            if len(shingles) <= MAX_WINDOW:
+                self._by_size[len(shingles)].append(number)
+        self._indexes = {
+            size: HammingIndex(np.array([simhash(sought[n]) for n in numbers]), matching.radius)
+            for size, numbers in self._by_size.items()
+        }
 
-    def _matches(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int | None, _Match]]:
+    def matches(self, words: Words, width: int) -> Iterator[tuple[int, int | None, _Match]]:
         """Verified windows with their text and item, among them the best of every leak."""
+        texts = words.shingles(width)
 
         def verified(row: int, start: int, number: int) -> tuple[int, int | None, _Match]:
             item_id, shingles = self._passages[number]
             window = texts[row][start : start + len(shingles)]
-            return row, item_id, (weighted_similarity(window, shingles), -start, len(window))
+            n_words = len(window) + width - 1
+            return row, item_id, (weighted_similarity(window, shingles), -start, n_words)
 
         rows = [row for row, text in enumerate(texts) if self._shingle_index.search(text)]
         verbatim = set()

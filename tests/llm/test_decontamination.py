@@ -95,6 +95,7 @@ def test_odd_rows_in_several_blocks(spark):
     leaks = find_leaks(frame(spark, rows), frame(spark, items, BENCHMARK), block_bytes=2000)
     assert rows_of(leaks, "doc_id", "item_id", "first_word", "n_words") == [
         *[(None, item_id, 0, 30) for item_id in (1, 2)],
+        (3, 6, 0, 2),
         *[(4, item_id, 1, 30) for item_id in (1, 2)],
         *[(5, item_id, 0, 29) for item_id in (1, 2)],
         (6, 3, 150_017, 67),
@@ -108,6 +109,35 @@ def test_a_long_line_of_an_item_is_a_leak_on_its_own(spark):
     assert rows_of(leaks) == [(0, 7, 1, 20, 13), (1, 7, 1, 20, 30)]
 
 
+def test_a_long_item_is_compared_whole(spark):
+    item = prose(1, 100)
+    copy = " ".join("changed" if n in (40, 60) else word for n, word in enumerate(item.split()))
+    documents = frame(spark, enumerate(f"{prose(2, 7)} {text} end" for text in (copy, item)))
+    leaks = find_leaks(documents, frame(spark, [(7, item)], BENCHMARK))
+    assert rows_of(leaks) == [(0, 7, round(86 / 106, 12), 7, 100), (1, 7, 1, 7, 100)]
+
+
+def test_items_shorter_than_a_shingle_or_without_spaces(spark):
+    # The items and documents are made up for the test.
+    items = ["Zuvanto", "Name the third moon", "这座山有多高？", "山高", "ภูเขาสูงเท่าไร", "?!"]
+    texts = [
+        "zuvanto",
+        "Now NAME the\nthird moon, please",
+        "name the fourth moon of zuvantos ?!",
+        "他问：这座山有多高？没人知道。",
+        "这里山高水长",
+        "ถามภูเขาสูงเท่าไรครับ",
+    ]
+    leaks = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), BENCHMARK))
+    assert rows_of(leaks) == [
+        (0, 0, 1, 0, 1),
+        (1, 1, 1, 1, 4),
+        (3, 2, 1, 2, 6),
+        (4, 3, 1, 2, 2),
+        (5, 4, 1, 3, 14),
+    ]
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 30))]
     assert find_leaks(frame(spark, []), frame(spark, rows, BENCHMARK)).count() == 0
