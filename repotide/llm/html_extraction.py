@@ -26,6 +26,8 @@ _PROSE = HEADINGS | {TEXT_RUN, *"blockquote dd dl dt figure li ol p pre ul".spli
 _HEADLINE_WEIGHT = 4
 # Boxes like "Back to top" or "Share this" are shorter than this.
 _CALL_CHARS = 60
+# Loose lines like a site's motto or copyright notice are shorter than this.
+_NOTICE_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -62,14 +64,17 @@ def main_text(html: str) -> str:
         return ""
     threshold = min(node.density for node in _path_to_body(heart))
 
-    content = set(_article_parts(heart, threshold))
+    content = set(_article_parts(heart, threshold, nodes))
     for node in nodes:
         if node.parent in content and not node.furniture and not _is_menu(node, threshold):
             content.add(node)
-    runs = [node for node in nodes if node in content and node.pieces and node.chars]
-    if runs and runs[0].parent.tag not in HEADINGS:
-        runs[:0] = _headline_before(runs[0], nodes)
-    return "\n".join(" ".join("".join(run.pieces).split()) for run in runs)
+    runs = [node for node in nodes if node.pieces and node.chars]
+    if first := next((run for run in runs if run in content), None):
+        if first.parent.tag not in HEADINGS:
+            content.update(_headline_before(first, nodes))
+        between = nodes[nodes.index(first) : nodes.index(heart)]
+        content.update(set(between).intersection(_headline_before(heart, nodes)))
+    return "\n".join(" ".join("".join(run.pieces).split()) for run in runs if run in content)
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -142,19 +147,17 @@ def _measure(nodes: list[Node]) -> None:
             node.parent.density_sum += node.density
 
 
-def _article_parts(heart: Node, threshold: float) -> Iterator[Node]:
-    """`heart`, and what continues it on the way up to the body.
+def _article_parts(heart: Node, threshold: float, nodes: list[Node]) -> Iterator[Node]:
+    """`heart` or the whole `<article>` around it, and what continues it on the way up to the body.
 
-    Inside an `<article>` that is everything. Elsewhere it is the prose right beside the heart, and
-    boxes of the same kind as one on the path that reach the threshold.
+    That is the prose right beside the heart, and every box that reaches the threshold, unless it
+    is furniture. Unmarked notices and discussions are told by their shape; a box of the same kind
+    as one on the path is never taken for one.
     """
-    yield heart
-    path = list(_path_to_body(heart))
-    for node in path:
-        if node.tag == "article":
-            yield node
-            return
-    in_flow = True
+    article = next((node for node in _path_to_body(heart) if node.tag == "article"), None)
+    path = list(_path_to_body(article or heart))
+    yield path[0]
+    in_flow, boxes = article is None, []
     for node in path[:-1]:
         in_flow = in_flow and (node.tag in _PROSE or node.parent.tag != "body")
         for sibling in node.parent.children:
@@ -165,7 +168,34 @@ def _article_parts(heart: Node, threshold: float) -> Iterator[Node]:
             continues = in_flow and sibling.tag in _PROSE and sibling.density > 0
             if continues or (alike and sibling.density >= threshold):
                 yield sibling
+            elif sibling.density >= threshold:
+                boxes.append(sibling)
         in_flow = in_flow and (node.parent.tag in _PROSE or len(node.parent.children) == 1)
+    discussions = _discussions(nodes) if boxes else set()
+    yield from (box for box in boxes if box not in discussions and not _is_notice(box))
+
+
+def _is_notice(node: Node) -> bool:
+    """Whether `node` has, apart from links, only one short line that is in no paragraph."""
+    while len(parts := [child for child in node.children if child.density > 0]) == 1:
+        if node.tag in _PROSE:
+            return False
+        node = parts[0]
+    return not parts and node.chars < _NOTICE_CHARS
+
+
+def _discussions(nodes: list[Node]) -> set[Node]:
+    """The nodes that are mostly posts: boxes side by side that each open with a lone link."""
+    signed, in_posts = set(), {}
+    for node in reversed(nodes):
+        parts = [child for child in node.children if child.chars]
+        if (node.links == 1) if node.density == 0 else (parts and parts[0] in signed):
+            signed.add(node)
+        posts = [part for part in parts if part in signed and part.density > 0]
+        if len(posts) > 1:
+            in_posts |= {post: post.chars for post in posts}
+        in_posts[node] = sum(in_posts[part] for part in parts)
+    return {node for node in nodes if 2 * in_posts[node] > node.chars}
 
 
 def _is_menu(node: Node, threshold: float) -> bool:

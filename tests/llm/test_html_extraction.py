@@ -53,6 +53,31 @@ def test_parts_of_an_article_join_if_they_reach_the_threshold(paragraphs):
     assert main_text(page).split("\n") == one + two
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>ONE</div><div>TWO</div>",
+        '<div class="lead">ONE</div><div class="rest">TWO</div>',
+        "<div><div>ONE</div></div><section><div>TWO</div></section>",
+        "<article>ONE</article><div>TWO</div>",
+        "<article>ONE</article><article>TWO</article>",
+    ],
+)
+@pytest.mark.parametrize("paragraphs", [1, 5])
+def test_parts_join_whatever_their_tags_and_classes(layout, paragraphs):
+    one, two = [prose(1, 200)] * 5, [prose(2, 120)] * paragraphs
+    parts = layout.replace("ONE", "<p>" + "<p>".join(one)).replace("TWO", "<p>" + "<p>".join(two))
+    page = f"<ul>{LINKS}</ul>{parts}<div>{CHATTER}</div><div>{NOTE}</div>"
+    assert main_text(page).split("\n") == one + two
+
+
+def test_a_part_before_the_headline_does_not_hide_it():
+    lead, body = prose(1, 120), [prose(2, 200)] * 5
+    page = f"""<ul>{LINKS}</ul><div><p>{lead}</div><main><header><h1>The headline</h1></header>
+        <section><p>{"<p>".join(body)}</section></main>"""
+    assert main_text(page).split("\n") == [lead, "The headline", *body]
+
+
 def test_markup_inside_the_article():
     page = """<title>no</title><script>"</p>no"</script><style>p{}</style><![odd]><article>
         <h2 id="related-work">A &amp; B&#33;</h2><!-- no --><p><b>un</b>broken \n\t <i>words<br>
