@@ -9,7 +9,7 @@ from repotide.functions.commits import author_address, identity_key, non_empty
 from repotide.functions.counts import or_zero
 from repotide.operators.deliveries import unique_events
 from repotide.operators.forests import connected_components
-from repotide.operators.lookup import lookup
+from repotide.operators.lookup import lookup, shuffled_lookup
 from repotide.operators.pagerank import pagerank
 from repotide.plans.lineage import materialize
 
@@ -57,4 +57,4 @@ def attention_ranking(comments: DataFrame) -> DataFrame:
     )
     received = edges.groupBy("target").sum("weight").toDF("account_id", "comments_received")
     scores = pagerank(edges).withColumnRenamed("node", "account_id")
-    return scores.join(received, "account_id", "left").fillna({"comments_received": 0})
+    return shuffled_lookup(scores, received, ["account_id"]).fillna({"comments_received": 0})

@@ -19,3 +19,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` in a `table` that grows with the input, and so is never broadcast.
+
+    Spark judges a stored table by its files, in which a million rows of ids can pass for small.
+    Each join with it would then collect all of them in one process.
+    """
+    return lookup(rows, table.hint("merge"), keys, how)

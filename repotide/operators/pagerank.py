@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.grouping import union_all
-from repotide.operators.lookup import lookup
+from repotide.operators.lookup import shuffled_lookup
 from repotide.plans.lineage import materialize, materialize_sized, reopened
 from repotide.session import session_with, shuffle_partitions
 
@@ -42,6 +42,8 @@ def pagerank(
     # All steps have the same size and no hot key, so planning anew after each would only cost time.
     fixed_plan = {
         "spark.sql.adaptive.enabled": "false",
+        # Stored links look small, and every cycle would collect the whole graph several times.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), 1 + size // task_links)),
     }
     links = reopened(links, session_with(spark, fixed_plan))
@@ -71,7 +73,7 @@ def _links(edges: DataFrame, damping: float, task_links: int) -> DataFrame:
         F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / task_links).alias("relays")
     )
     has_relays, no_relay = F.col("relays") > 1, F.lit(0)
-    along_edges = lookup(edges, sources, ["source"]).select(
+    along_edges = shuffled_lookup(edges, sources, ["source"]).select(
         "source",
         F.when(has_relays, 1 + F.pmod(F.hash("target"), "relays")).otherwise(no_relay),
         "target",

@@ -19,6 +19,7 @@ from repotide.operators.similarity import similar_sets
 from repotide.operators.small_groups import TASK_ROWS
 from repotide.sources.tables import read_tables
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.plans import plans_of
 from tests.support.tables import at, commit, frame, push, write_tables
 
 
@@ -126,6 +127,12 @@ def test_attention_counts_each_comment_on_another_account_once(spark):
     assert ranking == [(n, pytest.approx(scores[n], rel=1e-6), received[n]) for n in received]
 
 
+def test_attention_never_broadcasts_the_graph(spark):
+    comments = [{"event_id": n, "actor_id": n, "thread_author_id": n // 2} for n in range(8)]
+    plans = plans_of(lambda: attention_ranking(frame(spark, "comment_events", comments)))
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(1)], ids=str)
 def test_similar_sets_are_all_found(spark, threshold):
     draw = random.Random(13)
