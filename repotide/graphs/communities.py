@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from repotide.functions.counts import sums
 from repotide.functions.times import utc_day
 from repotide.operators.grouping import last_per_key, union_all
-from repotide.operators.lookup import lookup
+from repotide.operators.lookup import shuffled_lookup
 from repotide.plans.lineage import materialize
 
 PERSON, REPO = "actor_id", "repo_id"
@@ -53,7 +53,7 @@ def find_communities(ties: DataFrame) -> Communities:
         if modularity <= best:
             return Communities(people, _choose_communities(ties, REPO, people, total))
         best, people = modularity, found.people
-        merged = lookup(repos, _merge_communities(ends, total), ["community"])
+        merged = shuffled_lookup(repos, _merge_communities(ends, total), ["community"])
         community = F.coalesce("merged", "community").alias("community")
         repos = materialize(merged.select(REPO, community))
 
@@ -78,7 +78,7 @@ def describe_repo_communities(interactions: DataFrame) -> DataFrame:
     names = found.repos.groupBy("community").agg(
         F.min(REPO).alias("community_id"), F.count("*").alias("community_size")
     )
-    return lookup(repos, names, ["community"]).select(
+    return shuffled_lookup(repos, names, ["community"]).select(
         REPO, "community_id", "community_size", "people", "cohesion"
     )
 
@@ -86,16 +86,17 @@ def describe_repo_communities(interactions: DataFrame) -> DataFrame:
 def _with_communities(ties: DataFrame, found: Communities) -> DataFrame:
     """Add the repository's `community` and the `person_community` to each tie."""
     people = found.people.toDF(PERSON, "person_community")
-    return lookup(lookup(ties, people, [PERSON]), found.repos, [REPO])
+    return shuffled_lookup(shuffled_lookup(ties, people, [PERSON]), found.repos, [REPO])
 
 
 def _choose_communities(ties: DataFrame, side: str, others: DataFrame, total: float) -> DataFrame:
     """Put each node of one `side` into the neighbouring community that adds most modularity."""
     other_side = REPO if side == PERSON else PERSON
-    links = lookup(ties, others, [other_side]).groupBy(side, "community").agg(*sums("weight"))
+    placed = shuffled_lookup(ties, others, [other_side])
+    links = placed.groupBy(side, "community").agg(*sums("weight"))
     degrees = ties.groupBy(side).agg(F.sum("weight").alias("degree"))
     volumes = links.groupBy("community").agg(F.sum("weight").alias("volume"))
-    options = lookup(lookup(links, volumes, ["community"]), degrees, [side])
+    options = shuffled_lookup(shuffled_lookup(links, volumes, ["community"]), degrees, [side])
     gain = F.col("weight") - F.col("degree") / total * F.col("volume")
     return materialize(last_per_key(options, [side], [gain, "community"]).select(side, "community"))
 
@@ -125,9 +126,10 @@ def _merge_communities(ends: DataFrame, total: float) -> DataFrame:
     """
     gains = _merge_gains(ends, total).where(F.col("gain") > 0)
     choices = materialize(last_per_key(gains, ["community"], ["gain", "partner"]).drop("gain"))
-    mutual = choices.join(choices.toDF("partner", "community"), ["community", "partner"])
+    chosen_by = choices.toDF("partner", "community")
+    mutual = choices.join(chosen_by.hint("merge"), ["community", "partner"])
     cores = mutual.select("partner", F.least("community", "partner").alias("merged"))
-    return lookup(choices, cores, ["partner"], "inner").select("community", "merged")
+    return shuffled_lookup(choices, cores, ["partner"], "inner").select("community", "merged")
 
 
 def _merge_gains(ends: DataFrame, total: float) -> DataFrame:
@@ -138,8 +140,8 @@ def _merge_gains(ends: DataFrame, total: float) -> DataFrame:
         .groupBy("community", "partner")
         .agg(F.sum(F.col("given") + F.col("taken")).alias("weight"))
     )
-    pairs = lookup(pairs, volumes, ["community"])
-    pairs = lookup(pairs, volumes.toDF("partner", "other"), ["partner"])
+    pairs = shuffled_lookup(pairs, volumes, ["community"])
+    pairs = shuffled_lookup(pairs, volumes.toDF("partner", "other"), ["partner"])
     own, other = F.col("own"), F.col("other")
     by_chance = own["given"] / total * other["taken"] + other["given"] / total * own["taken"]
     return pairs.select("community", "partner", (F.col("weight") - by_chance).alias("gain"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from repotide.functions.counts import or_zero, sums
 from repotide.graphs.communities import PERSON, REPO, find_communities, weighted_ties
 from repotide.operators.grouping import top_per_key, union_all
-from repotide.operators.lookup import lookup
+from repotide.operators.lookup import shuffled_lookup
 from repotide.operators.ordered import running, total
 from repotide.session import shuffle_partitions
 
@@ -28,12 +28,13 @@ def recommend_repos(interactions: DataFrame, count: int = 10) -> DataFrame:
     ties = weighted_ties(interactions)
     people = find_communities(ties).people
     popularity = ties.groupBy(REPO).agg(F.count("*").alias("people"))
-    interest = lookup(ties, people, [PERSON]).groupBy("community", REPO).agg(*sums("weight"))
+    placed = shuffled_lookup(ties, people, [PERSON])
+    interest = placed.groupBy("community", REPO).agg(*sums("weight"))
     by_popularity = [-F.col("people"), REPO]
     by_interest = [-or_zero("weight"), *by_popularity]
 
     depths = ties.groupBy(PERSON).agg((F.count("*") + count).alias("depth"))
-    ranks = _with_ranks(depths.join(people, PERSON))
+    ranks = _with_ranks(depths.join(people.hint("merge"), PERSON))
 
     def offers(repos: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
         # Every account asks for the first overall ranks, so those are spread over copies.
@@ -42,14 +43,15 @@ def recommend_repos(interactions: DataFrame, count: int = 10) -> DataFrame:
         places = ranks.withColumn("copy", F.pmod(F.xxhash64(PERSON), copy_count))
         ranking = running(repos, keys, order, {"rank": total(F.lit(1))})
         copies = ranking.withColumn("copy", F.explode(F.sequence(F.lit(0), copy_count - 1)))
-        return lookup(places, copies, [*keys, "rank", "copy"], "inner")
+        return shuffled_lookup(places, copies, [*keys, "rank", "copy"], "inner")
 
-    from_community = offers(lookup(interest, popularity, [REPO]), ["community"], by_interest)
+    community_repos = shuffled_lookup(interest, popularity, [REPO])
+    from_community = offers(community_repos, ["community"], by_interest)
     candidates = (
         union_all([from_community, offers(popularity, [], by_popularity)])
         .groupBy(PERSON, REPO)
         .agg(F.max("weight").alias("weight"), F.max("people").alias("people"))
-        .join(ties, [PERSON, REPO], "anti")
+        .join(ties.hint("merge"), [PERSON, REPO], "anti")
     )
     return top_per_key(candidates, [PERSON], by_interest, count).select(PERSON, "position", REPO)
 
@@ -59,7 +61,7 @@ def backtest_recommendations(interactions: DataFrame, cutoff: datetime) -> DataF
     is_past = F.col("created_at") < cutoff
     later = interactions.where(~is_past).select(PERSON, REPO, F.lit(True).alias("hit")).distinct()
     recommended = recommend_repos(interactions.where(is_past))
-    return lookup(recommended, later, [PERSON, REPO]).fillna({"hit": False})
+    return shuffled_lookup(recommended, later, [PERSON, REPO]).fillna({"hit": False})
 
 
 def _with_ranks(accounts: DataFrame) -> DataFrame:

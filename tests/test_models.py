@@ -10,10 +10,11 @@ from repotide.models import queries
 from repotide.models.clusters import cluster_repos
 from repotide.models.forecast import forecast_week
 from repotide.models.predictions import bot_commits
-from repotide.models.recommendations import recommend_repos
+from repotide.models.recommendations import backtest_recommendations, recommend_repos
 from repotide.models.topics import weekly_topics
 from repotide.sources.tables import read_table
 from tests.support.compare import rows_of, run_sql
+from tests.support.plans import plans_of
 from tests.support.tables import at, changed, commit, frame
 
 CUTOFF = f"timestamptz '{queries.CUTOFF}'"
@@ -198,6 +199,13 @@ def test_an_account_is_offered_all_that_is_left_if_that_is_less_than_ten(spark):
     assert rows_of(recommend_repos(rows)) == [(2, 1, 12), (2, 2, 13)]
 
 
+def test_recommendations_never_broadcast_accounts_or_repositories(spark):
+    ties = [(n, n // 2 + day, at(days=day)) for n in range(4) for day in range(3)]
+    rows = spark.createDataFrame(ties, "actor_id bigint, repo_id bigint, created_at timestamp")
+    plans = plans_of(lambda: backtest_recommendations(rows, at(days=2)))
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_topics_separate_two_vocabularies_and_follow_them_by_week(spark):
     fixes = ["fix", "crash", "leak", "race", "overflow"]
     docs = ["document", "guide", "readme", "typo", "example"]
