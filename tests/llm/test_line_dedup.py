@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from repotide.llm import line_dedup
 from repotide.llm.line_dedup import remove_duplicate_lines
@@ -89,5 +90,21 @@ def test_filtering_the_result_does_not_split_the_texts_again(spark, capsys):
     assert rows_of(result, "doc_id", "text") == [(1, "a b\nc")]
 
 
+def test_all_words_are_counted_with_one_split_per_text(spark, monkeypatch, capsys):
+    texts = frame(spark, [(1, "a\nA\tb\r\n\na"), (2, "b a c"), (3, None)])
+    collect = type(texts).collect
+
+    def explaining(rows):
+        rows.explain("formatted")
+        return collect(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(texts), "collect", explaining)
+        rarity = line_dedup._rarity_table(texts.select(*line_dedup._document_key(), "text"))
+    assert capsys.readouterr().out.count("split(") == 1
+    ranks = [F.get(rarity, line_dedup._cell(F.xxhash64(F.lit(word)))).alias(word) for word in "abc"]
+    assert tuple(spark.range(1).select(ranks).first()) == (6, 3, 0)
+
+
 def test_empty_table(spark):
     assert remove_duplicate_lines(frame(spark, [])).count() == 0
