@@ -108,3 +108,41 @@ def test_all_words_are_counted_with_one_split_per_text(spark, monkeypatch, capsy
 
 def test_empty_table(spark):
     assert remove_duplicate_lines(frame(spark, [])).count() == 0
+
+
+def test_the_texts_are_split_into_words_once_for_counts_and_signatures(spark, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    pair_up, seen = line_dedup._pairs_in_crowds, []
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    def noting(*arguments):
+        seen.append(reads.value)
+        return pair_up(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_pairs_in_crowds", noting)
+    rows = spark.sparkContext.parallelize([(1, "a b\nc"), (2, "b a")]).map(counted)
+    held_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    result = remove_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert seen == [2]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held_before
+    assert rows_of(result, "doc_id", "text") == [(1, "a b\nc"), (2, "")]
+
+
+@pytest.mark.parametrize("percent", [80, 20, 100])
+def test_lines_at_the_threshold_match_across_bands_of_sizes(spark, percent):
+    texts = []
+    for size in [2, 4, 5, 8, 16, 17, 64, 128, 129, 160, 256, 32_767, 45_000]:
+        least = -(-size * percent // 100)
+        for part in (least - 1, least):
+            for lengths in ((size, part), (part, size)):
+                words = [f"{len(texts)}w{n}" for n in range(size)]
+                texts += [" ".join(words[:length]) for length in lengths]
+    # No word is in two of the pairs.
+    pairs = [brute_force(texts[n : n + 2], percent) for n in range(0, len(texts), 2)]
+    expected = list(enumerate(row[3] for pair in pairs for row in pair))
+
+    result = remove_duplicate_lines(frame(spark, enumerate(texts)), percent)
+    assert rows_of(result, "doc_id", "n_removed") == expected
