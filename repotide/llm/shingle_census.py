@@ -1,7 +1,8 @@
 """The shingle sets of documents, and an exact count of the documents that hold each shingle.
 
 Nearly all shingles occur once, and there are more of them than a row each could bear. They travel
-as packed arrays of short codes, and come back only as a number per document.
+as packed arrays of short codes, and come back only as a number per document. Equal codes are found
+by sorting, since a hash table of them would take many times their memory, outside Spark's control.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.llm.batches import Columns, Words, map_texts, run_hashes
+from repotide.llm.batches import Columns, Words, map_texts, run_hashes, slices
 from repotide.llm.scratch import store
 from repotide.plans.shipping import ships_with_tasks
 
 # The shingles that one task counts at a time.
 BUCKET_SHINGLES = 2_000_000
+# The bytes of a bucket's codes that are unpacked at a time, with their owners and counts.
+_PART_BYTES = 256 << 10
 
 
 @ships_with_tasks
@@ -63,11 +66,10 @@ def take_census(texts: DataFrame, width: int, buckets: int) -> tuple[DataFrame,
 
 def _pack(batch: pa.RecordBatch, width: int, buckets: int) -> Columns:
     sets = shingle_sets(batch["text"], width)
-    encoded = pa.array(np.concatenate(sets) % (buckets << 32)).dictionary_encode()
-    codes, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    owners = np.empty(len(codes), np.int64)
-    owners[places] = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
-    counts = np.bincount(places).astype(np.uint32)
+    codes = np.concatenate(sets) % (buckets << 32)
+    counts = _counted_once(codes)
+    owners = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
+    codes, owners, counts = (values[counts > 0] for values in (codes, owners, counts))
 
     bucket = (codes >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
@@ -81,23 +83,56 @@ def _pack(batch: pa.RecordBatch, width: int, buckets: int) -> Columns:
     }
 
 
+def _counted_once(codes: np.ndarray) -> np.ndarray:
+    """How often each code occurs, at one of its places, and 0 at the others."""
+    order = np.argsort(codes)
+    starts = np.flatnonzero(_is_first(codes[order]))
+    counts = np.zeros(len(codes), np.uint32)
+    counts[order[starts]] = np.diff(starts, append=len(codes))
+    return counts
+
+
 def _tally(packed: pa.Table) -> pa.Table:
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in packed[name]])
-
-    encoded = pa.array(unpacked("codes", np.uint32)).dictionary_encode()
-    places = encoded.indices.to_numpy()
-    counts = unpacked("counts", np.uint32)
-    totals = np.bincount(places, counts).astype(np.int64)
-    shared = totals > 1
-    codes = encoded.dictionary.to_numpy()[shared] + np.int64(packed["bucket"][0].as_py() << 32)
-    was_alone = shared[places] & (counts == 1)
-    owners, n_shared = np.unique(unpacked("owners", np.int64)[was_alone], return_counts=True)
-    documents, n_alone = unpacked("alone", np.int64).reshape(-1, 2).T
-    return pa.table(
-        {
-            "shared": np.repeat([True, False], [len(codes), len(documents) + len(owners)]),
-            "key": np.concatenate([codes, documents, owners]),
-            "count": np.concatenate([totals[shared], n_alone, -n_shared]),
-        }
-    )
+    parts = list(slices(packed.to_batches(), _PART_BYTES, "codes"))
+    shared = _shared_codes(parts)
+    totals = np.zeros(len(shared), np.int64)
+    tallies = []
+    for part in parts:
+        codes, counts = _unpacked(part["codes"], np.uint32), _unpacked(part["counts"], np.uint32)
+        places = shared.searchsorted(codes)
+        found = places < len(shared)
+        found[found] = shared[places[found]] == codes[found]
+        np.add.at(totals, places[found], counts[found].astype(np.int64))
+        mistaken = _unpacked(part["owners"], np.int64)[found & (counts == 1)]
+        owners, n_shared = np.unique(mistaken, return_counts=True)
+        documents, n_alone = _unpacked(part["alone"], np.int64).reshape(-1, 2).T
+        tallies.append(_rows(False, np.append(documents, owners), np.append(n_alone, -n_shared)))
+    tallies.append(_rows(True, shared + np.int64(packed["bucket"][0].as_py() << 32), totals))
+    return pa.Table.from_batches(tallies)
+
+
+def _shared_codes(parts: list[pa.RecordBatch]) -> np.ndarray:
+    """In order, the codes that several batches of texts report, or that one found several times."""
+
+    def listed(part: pa.RecordBatch) -> np.ndarray:
+        codes = _unpacked(part["codes"], np.uint32)
+        return np.append(codes, codes[_unpacked(part["counts"], np.uint32) > 1])
+
+    ordered = np.concatenate([listed(part) for part in parts])
+    ordered.sort()
+    repeats = ordered[~_is_first(ordered)]
+    return repeats[_is_first(repeats)]
+
+
+def _is_first(ordered: np.ndarray) -> np.ndarray:
+    first = np.ones(len(ordered), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return first
+
+
+def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(value.as_buffer(), kind) for value in column])
+
+
+def _rows(shared: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shared": np.full(len(keys), shared), "key": keys, "count": counts})

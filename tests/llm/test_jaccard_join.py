@@ -1,16 +1,23 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
+from collections.abc import Callable
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from repotide.llm import jaccard_join, queries
+from repotide.llm import jaccard_join, queries, shingle_census
+from repotide.llm.batches import SLICE_BYTES
 from repotide.llm.combination_prefixes import signatures
 from repotide.llm.corpus import texts_of
 from repotide.llm.jaccard_join import near_duplicate_groups
-from repotide.llm.shingle_census import take_census
+from repotide.llm.scratch import store
+from repotide.llm.shingle_census import BUCKET_SHINGLES, take_census
 from tests.llm.support import corpus_sql, edited, frame, prose, words_of
 from tests.support.compare import rows_of
 
@@ -30,6 +37,20 @@ def brute_force(texts: list[str], percent: int, width: int) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), label) for doc_id, label in enumerate(labels)]
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most that `work` holds in Python and NumPy, plus the most that it holds in Arrow."""
+    usual = pa.default_memory_pool()
+    watched = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(watched)
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] + watched.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 95, 100])
 def test_sets_at_the_threshold_share_a_signature_that_passes_the_filter(percent):
     rng = random.Random(percent)
@@ -79,6 +100,39 @@ def test_the_census_is_exact_across_batches_and_buckets(spark):
     assert rows_of(frequencies, "frequency") == sorted((n,) for n in holders.values() if n > 1)
 
 
+@pytest.mark.parametrize("distinct", [1 << 32, BUCKET_SHINGLES], ids=["rare", "shared"])
+def test_counting_a_full_bucket_takes_less_memory_than_the_bucket(distinct):
+    rng, size = np.random.default_rng(0), BUCKET_SHINGLES // 200
+    codes = [rng.choice(distinct, size, replace=False).astype(np.uint32) for _ in range(200)]
+    packed = pa.table(
+        {
+            "bucket": [3] * len(codes),
+            "codes": [part.tobytes() for part in codes],
+            "owners": [np.full(size, n, np.int64).tobytes() for n in range(len(codes))],
+            "counts": [np.ones(size, np.uint32).tobytes()] * len(codes),
+            "alone": [np.array([n, size], np.int64).tobytes() for n in range(len(codes))],
+        }
+    )
+    values, places, holders = np.unique(codes, return_inverse=True, return_counts=True)
+    totals = shingle_census._tally(packed).to_pandas().groupby(["shared", "key"])["count"].sum()
+    assert np.array_equal(totals[True].index, values[holders > 1] + np.int64(3 << 32))
+    assert np.array_equal(totals[True], holders[holders > 1])
+    assert np.array_equal(totals[False], (holders[places] == 1).sum(axis=1))
+
+    peak = peak_bytes(lambda: shingle_census._tally(packed))
+    assert peak < packed.nbytes
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    texts = spark.range(2_000, numPartitions=1).select(F.rpad("id", 10_000, "x").alias("text"))
+    found = [size for (size,) in rows_of(store(texts.mapInArrow(sizes, "size long")))]
+    assert sum(found) >= 2_000 * 10_000
+    assert max(found) < 1.1 * SLICE_BYTES
+
+
 def test_a_crowd_of_variants_is_not_compared_in_pairs(spark, monkeypatch):
     verify, candidates = jaccard_join._verified, []
 
