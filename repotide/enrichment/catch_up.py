job_catch_up: read and count only each step's own rows

Symptom: Catching up on 384,442 commits and pushes read 5,516,371 rows, and every further week of backlog added passes over the logs.
Evidence: Log files mixed all weeks, so a step also read its neighbours' rows; finding the steps scanned both logs, and the progress record scanned the published commits four times per step.
Fix: Log each step into its own folder, take the steps from the folder names, and compute a progress record once before storing it. Logs in the earlier layout still resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 796 -> 785 s, shuffle 0.49 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 2.78 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 3195 -> 2600 s, shuffle 12.77 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 47.15 -> 18.68 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 843 -> 781 s, shuffle 0.49 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 2.78 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repotide.enrichment.enriched import enriched_dataset, publish_enriched, quarantine_dataset
@@ -15,6 +15,7 @@ from repotide.functions.commits import SiteCommitter
 from repotide.functions.counts import sums
 from repotide.functions.times import WEEK
 from repotide.operators.grouping import union_all
+from repotide.plans.lineage import materialize
 from repotide.sinks.counters import Counters
 from repotide.sinks.keyed_table import KeyedTable
 from repotide.sources.schemas import COMMITS, PUSH_EVENTS
@@ -76,20 +77,20 @@ def _record_progress(release: Release, output: str, step: timedelta) -> None:
     spark, batch, one = release.commits.sparkSession, [release.batch], F.lit(1)
     table, start = progress_table(spark, output), F.timestamp_micros(step_start(step))
 
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(start.alias("step_start"), one.alias(name))
+    def counted(rows: DataFrame, name: str, *more: Column) -> DataFrame:
+        return rows.select(start.alias("step_start"), one.alias(name), *more)
 
-    published = enriched_dataset(spark, output).read(batch)
+    with_push = F.when(F.col("push.from_site").isNotNull(), one).alias("with_push")
     rows = [
         table.read(),
         counted(release.commits, "commits_read"),
         counted(release.new_pushes, "pushes_read"),
-        counted(published, "published"),
-        counted(published.where(F.col("push.from_site").isNotNull()), "with_push"),
+        counted(enriched_dataset(spark, output).read(batch), "published", with_push),
         counted(quarantine_dataset(spark, output).read(batch), "quarantined"),
     ]
     steps = union_all(rows).groupBy("step_start").agg(*sums(*_COUNTS)).fillna(0)
     # One row per step, so the calendar bounds this window.
     so_far = Window.partitionBy(one).orderBy("step_start")
     totals = {total: F.sum(name).over(so_far) for total, name in zip(_TOTALS, _WRITTEN)}
-    table.upsert(steps.withColumns(totals), release.batch)
+    # An upsert uses its rows twice, which would count the whole step twice.
+    table.upsert(materialize(steps.withColumns(totals)), release.batch)

@@ -93,8 +93,9 @@ class PushJoin:
             raise ValueError("a live commit cannot wait for pushes without a limit")
         self._seen, self._publish, self._counters, self._pace = seen, publish, counters, pace
         self._lifetime = END if seen.before is None else micros(seen.before)
-        self._commits = ArrivalLog(commits, f"{state}/commit_log")
-        self._pushes = ArrivalLog(minimal_pushes, f"{state}/push_log")
+        span = _step_span(pace.period) if pace.period else None
+        self._commits = ArrivalLog(commits, f"{state}/commit_log", span)
+        self._pushes = ArrivalLog(minimal_pushes, f"{state}/push_log", span)
         # A planned step holds the ids of the commits that it releases early.
         self._planned = Dataset(commits.sparkSession, f"{state}/planned", "record_id bigint")
         self._finished = Dataset(commits.sparkSession, f"{state}/finished", "record_id bigint")
@@ -133,10 +134,15 @@ class PushJoin:
         """The arrival times before `horizon` at which steps should end."""
         pending = _since(self._commits, commits, last.commit_batch, last.until, horizon)
         if period := self._pace.period:
-            new_pushes = _since(self._pushes, pushes, last.push_batch, last.until, horizon)
-            times = pending.select("arrived_at").union(new_pushes.select("arrived_at"))
-            ends = times.select(step_start(period) + micros(period) - 1).distinct()
-            cuts = [end for (end,) in ends.collect()]
+            spans = self._commits.spans(commits, last.until)
+            spans += self._pushes.spans(pushes, last.until)
+            steps = {(span.first, span.last) for span in spans}
+            # The logs' folders name the steps, unless an earlier run logged at another pace.
+            if any(end - start + 1 != micros(period) for start, end in steps):
+                new_pushes = _since(self._pushes, pushes, last.push_batch, last.until, horizon)
+                times = pending.select("arrived_at").union(new_pushes.select("arrived_at"))
+                steps = times.select(*_step_span(period)).distinct().collect()
+            cuts = [end for _, end in steps]
         else:
             rows = sum(part.rows for part in commits if part.last > last.until)
             shares = [n / rows for n in range(self._pace.rows, rows, self._pace.rows)]
@@ -188,6 +194,10 @@ class PushJoin:
         return self._planned.read([mark.name for mark in marks])
 
 
+def _step_span(period: timedelta) -> tuple[Column, Column]:
+    return step_start(period), step_start(period) + micros(period) - 1
+
+
 def _newest(parts: list[Part]) -> int:
     return max((part.last for part in parts), default=BEGINNING)
 

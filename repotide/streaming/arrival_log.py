@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from repotide.session import overridden
 from repotide.sinks.dataset import Dataset
+from repotide.sources.locations import Location
 
 # Arrival times are in microseconds. These two lie before and after all others.
 BEGINNING, END = -(2**62), 2**62
@@ -17,6 +21,18 @@ BEGINNING, END = -(2**62), 2**62
 # Unlike some timestamp encodings, a plain number has Parquet statistics that let scans skip.
 _ARRIVAL = "_arrival"
 
+_SPAN = "arrival_span"
+
+# A task writes to this many spans at once. Spark sorts its rows only if they fall into more.
+_OPEN_SPANS = 16
+
+# What Parquet buffers for one file by default. The files that a task has open share these bytes.
+_WRITE_BUFFERS = {
+    "parquet.block.size": 128 << 20,
+    "parquet.page.size": 1 << 20,
+    "parquet.dictionary.page.size": 1 << 20,
+}
+
 
 class Part(NamedTuple):
     """A logged micro-batch: its number, its first and last arrival, and its number of rows."""
@@ -31,17 +47,33 @@ class Part(NamedTuple):
         return f"{self.batch:010d}_{self.first}_{self.last}_{self.rows}"
 
 
+class Span(NamedTuple):
+    """A folder with those rows of a part that arrived from `first` to `last`."""
+
+    first: int
+    last: int
+    path: str
+
+
 def arrival() -> Column:
     """A row's arrival time in microseconds."""
     return F.unix_micros("arrived_at")
 
 
 class ArrivalLog:
-    """Each micro-batch of `stream` is written once, under a name that tells its span of time."""
+    """Each micro-batch of `stream` is written once, under a name that tells its span of time.
+
+    `span` is the first and last instant of the period in which a row arrived. With it, each period
+    gets a folder of its own, so that it can be read without passing over the others.
+    """
 
-    def __init__(self, stream: DataFrame, path: str) -> None:
+    def __init__(
+        self, stream: DataFrame, path: str, span: tuple[Column, Column] | None = None
+    ) -> None:
         schema = StructType(list(stream.schema)).add(_ARRIVAL, "long")
         self._dataset = Dataset(stream.sparkSession, path, schema)
+        self._filed_by = {_SPAN: F.concat_ws("_", *span)} if span else {}
+        self._listed: dict[Part, list[Span]] = {}
 
     def parts(self) -> list[Part]:
         """All parts, oldest first."""
@@ -59,17 +91,47 @@ class ArrivalLog:
             F.count("*").alias("rows"),
         )
         self._dataset.publish_and_name(
-            observed.write.parquet, lambda: Part(int(batch), **bounds.get).name
+            partial(self._write, observed), lambda: Part(int(batch), **bounds.get).name
         )
 
+    def spans(self, parts: Sequence[Part], after: int = BEGINNING, until: int = END) -> list[Span]:
+        """The folders of `parts` that may hold arrivals after `after` and up to `until`."""
+
+        def overlaps(rows: Part | Span) -> bool:
+            return rows.last > after and rows.first <= until
+
+        spans = [span for part in parts if overlaps(part) for span in self._spans_of(part)]
+        return [span for span in spans if overlaps(span)]
+
     def read(self, parts: Sequence[Part], after: int = BEGINNING, until: int = END) -> DataFrame:
         """The rows of `parts` that arrived after `after` and up to `until`."""
-        names = [part.name for part in parts if part.last > after and part.first <= until]
+        paths = [span.path for span in self.spans(parts, after, until)]
         in_range = (F.col(_ARRIVAL) > after) & (F.col(_ARRIVAL) <= until)
-        return self._dataset.read(names).where(in_range).drop(_ARRIVAL)
+        return self._dataset.read_folders(paths).where(in_range).drop(_ARRIVAL)
 
     def discard(self, parts: Sequence[Part], until: int) -> None:
         """Remove those of `parts` that this run wrote and that end by `until`, but not the last."""
         for part in parts[:-1]:
             if part.last <= until:
                 self._dataset.discard_own_batch(part.name)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        files = _OPEN_SPANS if _SPAN in self._filed_by else 1
+        buffers = {key: size // files for key, size in _WRITE_BUFFERS.items()}
+        writer = rows.withColumns(self._filed_by).write.options(**buffers)
+        # Spark turns to sorting as soon as this number of files is reached.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(files + 1)}
+        with overridden(rows.sparkSession, unsorted):
+            writer.parquet(folder, partitionBy=list(self._filed_by) or None)
+
+    def _spans_of(self, part: Part) -> list[Span]:
+        """A part that was logged without spans counts as a single one."""
+        folder = self._dataset.folder(part.name)
+        whole = [Span(BEGINNING, END, folder)]
+        if _SPAN in self._filed_by and part not in self._listed:
+            self._listed[part] = [
+                Span(int(bounds[1]), int(bounds[2]), f"{folder}/{name}")
+                for name in Location(self._dataset.spark, folder).children()
+                if (bounds := re.fullmatch(rf"{_SPAN}=(-?\d+)_(-?\d+)", name))
+            ]
+        return self._listed.get(part) or whole

@@ -17,10 +17,12 @@ from repotide.enrichment.enriched import (
 from repotide.enrichment.matching import Visibility, match_commits, minimize_commit, minimize_push
 from repotide.functions.commits import SiteCommitter
 from repotide.operators import ordered, range_search
+from repotide.session import overridden
 from repotide.sinks.counters import Counters
 from repotide.streaming.runner import TO_THE_END, Mode, RunOptions
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.crowded import Crowd
+from tests.support.plans import plans_of
 from tests.support.tables import (
     add_file,
     arrow_table,
@@ -188,6 +190,50 @@ def test_catching_up_repeats_only_the_step_that_failed(spark, tmp_path, monkeypa
     ]
 
 
+def test_each_step_opens_only_its_own_commits_and_counts_them_once(spark, tmp_path, monkeypatch):
+    week, publish, opened = 7 * 24 * 60, catch_up.publish_enriched, []
+
+    def note_files_and_publish(commits, *arguments):
+        opened.append(rows_of(spark.read.parquet(*commits.inputFiles()), "record_id"))
+        publish(commits, *arguments)
+
+    monkeypatch.setattr(catch_up, "publish_enriched", note_files_and_publish)
+    rows = [commit(1, arrived=week), commit(2), commit(3, arrived=week + 1)]
+    tables = write_tables(tmp_path, commits=rows, push_events=[push(9, ["a"])])
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = plans_of(lambda: queries.job_catch_up(spark, tables))
+
+    assert opened == [[(2,)], [(1,), (3,)]]
+    counting = [plan for plan in plans.split("== Physical Plan ==") if "commits_read" in plan]
+    assert "".join(counting).count("enriched/batch=0000000001") == 1
+
+
+def test_catching_up_resumes_with_another_step_length_and_odd_rows(spark, tmp_path, monkeypatch):
+    day, output = 24 * 60, str(tmp_path / "output")
+    rows = [commit(1), commit(1), commit(2, repo=None), commit(3, None, arrived=day, dated=None)]
+    pushes = add_file(tmp_path, "push_events", [push(9, ["a"]), push(8, repo=None, arrived=day)])
+    locations = add_file(tmp_path, "commits", rows), pushes, output, str(tmp_path / "checkpoint")
+
+    def crash(*arguments):
+        raise OSError("crash made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(catch_up, "publish_enriched", crash)
+        catch_up.run_catch_up(spark, *locations, RunOptions(restarts=0), timedelta(hours=12))
+    add_file(tmp_path, "commits", [commit(4, "late", arrived=1), commit(5, arrived=2 * day)])
+    catch_up.run_catch_up(spark, *locations, RunOptions(restarts=0), timedelta(days=1))
+
+    totals = "total_published", "total_quarantined", "total_with_push"
+    steps = catch_up.progress_table(spark, output).read()
+    # Rows that share a record id each get the matches of both.
+    assert rows_of(steps, "step_start", "commits_read", "pushes_read", *totals) == [
+        (at(), 4, 1, 5, 1, 4),
+        (at(day), 1, 1, 6, 1, 4),
+        (at(2 * day), 1, 0, 7, 1, 4),
+    ]
+    assert len(enriched_dataset(spark, output).batches()) == 4
+
+
 def test_repair_corrects_what_the_live_job_published_and_can_be_repeated(spark, tmp_path):
     commits = add_file(tmp_path, "commits", [commit(1, "a", arrived=1), commit(2, "b", arrived=1)])
     pushes = add_file(tmp_path, "push_events", [push(10, ["a"]), push(20, ["b"], arrived=2)])
