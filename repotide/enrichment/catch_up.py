@@ -54,7 +54,9 @@ def run_catch_up(
     seen = Visibility.live(lifetime)
 
     def publish(release: Release) -> None:
-        publish_enriched(release.commits, release.pushes, seen, site, output, release.batch)
+        publish_enriched(
+            release.commits, release.without_repo, release.pushes, seen, site, output, release.batch
+        )
         _record_progress(release, output, step)
 
     push_stream = read_stream(spark, pushes, PUSH_EVENTS, options.files_per_batch)
@@ -66,6 +68,7 @@ def run_catch_up(
         checkpoint,
         Counters(spark, output),
         Pace(lag=None, period=step),
+        rare_apart=True,
     )
     # Pushes are read after the commits, so none that arrived before a commit can be missing.
     stages = [[intake] for intake in join.intake]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.enrichment.matching import Visibility, match_commits, minimize_commit, minimize_push
@@ -56,26 +56,33 @@ def with_matches(commits: DataFrame, matches: DataFrame) -> DataFrame:
 
 def publish_enriched(
     commits: DataFrame,
+    without_repo: DataFrame | None,
     pushes: DataFrame,
     seen: Visibility,
     site: SiteCommitter,
     output: str,
     batch: str,
-    quarantine: bool = True,
 ) -> None:
-    """Write and count one batch. With `quarantine`, commits without a repository are set aside."""
-    spark, has_repo = commits.sparkSession, repo_key().isNotNull()
+    """Write and count one batch.
+
+    `without_repo` are all of `commits` that have no repository, and are set aside. With None, such
+    commits are published like the others.
+    """
+    spark, quarantine = commits.sparkSession, without_repo is not None
     enriched, set_aside = enriched_dataset(spark, output), quarantine_dataset(spark, output)
+    written: list[dict[str, int]] = []
+
+    def write(dataset: Dataset, rows: DataFrame, has_push: Column) -> None:
+        conditions = {WITH_PUSH: has_push, WITHOUT_PUSH: ~has_push}
+        written.append(dataset.append_counting(rows, batch, conditions))
 
     def write_enriched() -> None:
-        usable = commits.where(has_repo) if quarantine else commits
-        enriched.append(enrich(usable, pushes, seen, site), batch)
+        usable = commits.where(repo_key().isNotNull()) if quarantine else commits
+        write(enriched, enrich(usable, pushes, seen, site), F.col("push.from_site").isNotNull())
 
-    others = [partial(set_aside.append, commits.where(~has_repo), batch)] if quarantine else []
+    others = [partial(write, set_aside, without_repo, F.lit(False))] if quarantine else []
     write_together(spark, [write_enriched, *others])
-    written = union_all([enriched.read([batch]), set_aside.read([batch] if quarantine else [])])
-    rows, matched = written.agg(F.count("*"), F.count("push.from_site")).first()
-    counts = {WITH_PUSH: matched, WITHOUT_PUSH: rows - matched}
+    counts = {name: sum(part[name] for part in written) for name in (WITH_PUSH, WITHOUT_PUSH)}
     Counters(spark, output).add("enriched", batch, counts)
 
 

@@ -73,9 +73,10 @@ def stream_enrich(
     seen, counters = Visibility.live(lifetime), Counters(commits.sparkSession, output)
 
     def publish(step: Release) -> None:
-        publish_enriched(step.commits, step.pushes, seen, site, output, step.batch, quarantine)
+        set_aside = step.without_repo if quarantine else None
+        publish_enriched(step.commits, set_aside, step.pushes, seen, site, output, step.batch)
 
-    return PushJoin(commits, pushes, seen, publish, checkpoint, counters, pace)
+    return PushJoin(commits, pushes, seen, publish, checkpoint, counters, pace, rare_apart=True)
 
 
 def awaited_dataset(spark: SparkSession, output: str) -> Dataset:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from repotide.enrichment.matching import Visibility, with_listing_push
 from repotide.functions.commits import repo_key
+from repotide.functions.events import LISTED_COMMITS
 from repotide.functions.times import DAY, HOUR, micros
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
@@ -38,12 +39,16 @@ class Pace:
 
 
 class Release(NamedTuple):
-    """One step: its `commits`, the `pushes` in their view, and those that arrived during it."""
+    """One step: its `commits`, the `pushes` in their view, and those that arrived during it.
+
+    `without_repo` are those of the commits whose url names no repository.
+    """
 
     batch: str
     commits: DataFrame
     pushes: DataFrame
     new_pushes: DataFrame
+    without_repo: DataFrame
 
 
 class _Mark(NamedTuple):
@@ -77,6 +82,10 @@ class PushJoin:
     Spark's stream-stream join would drop late commits and never emit the last ones, and state
     keyed by repository would put a hot one on one core. `publish` must ignore a batch name that it
     has had before.
+
+    With `rare_apart`, commits without a repository and large pushes are logged in files of their
+    own. A `publish` that picks these few out then skips all other files, by folder for the commits
+    and by Parquet's statistics on `commit_size` for the pushes.
     """
 
     def __init__(
@@ -88,14 +97,17 @@ class PushJoin:
         state: str,
         counters: Counters,
         pace: Pace = Pace(),
+        rare_apart: bool = False,
     ) -> None:
         if seen.after is None:
             raise ValueError("a live commit cannot wait for pushes without a limit")
         self._seen, self._publish, self._counters, self._pace = seen, publish, counters, pace
         self._lifetime = END if seen.before is None else micros(seen.before)
         span = _step_span(pace.period) if pace.period else None
-        self._commits = ArrivalLog(commits, f"{state}/commit_log", span)
-        self._pushes = ArrivalLog(minimal_pushes, f"{state}/push_log", span)
+        no_repo = repo_key().isNull() if rare_apart else None
+        large = F.col("commit_size") > LISTED_COMMITS if rare_apart else None
+        self._commits = ArrivalLog(commits, f"{state}/commit_log", span, no_repo)
+        self._pushes = ArrivalLog(minimal_pushes, f"{state}/push_log", span, large)
         # A planned step holds the ids of the commits that it releases early.
         self._planned = Dataset(commits.sparkSession, f"{state}/planned", "record_id bigint")
         self._finished = Dataset(commits.sparkSession, f"{state}/finished", "record_id bigint")
@@ -168,12 +180,8 @@ class PushJoin:
         previous, mark = marks[-2:]
         commits = [part for part in commits if part.batch <= mark.commit_batch]
         pushes = [part for part in pushes if part.batch <= mark.push_batch]
-        ready = _since(self._commits, commits, previous.commit_batch, previous.until, mark.until)
-        if mark.early_until > mark.until:
-            waiting = self._commits.read(commits, mark.until, mark.early_until)
-            ready = ready.unionByName(waiting.join(self._early([mark]), "record_id", "semi"))
-        if ahead := [earlier for earlier in marks[:-1] if earlier.early_until > previous.until]:
-            ready = ready.join(self._early(ahead), "record_id", "anti")
+        ready = self._ready(marks, commits)
+        no_repo = self._ready(marks, commits, skip_common=True).where(repo_key().isNull())
 
         new = [part for part in commits if part.batch > previous.commit_batch]
         oldest = min([previous.until + 1, *(part.first for part in new)])
@@ -181,7 +189,7 @@ class PushJoin:
         in_view = self._pushes.read(pushes, max(BEGINNING, oldest - self._lifetime), view_end)
         arrived = _since(self._pushes, pushes, previous.push_batch, previous.until, mark.until)
         batch = f"{mark.number:010d}"
-        self._publish(Release(batch, ready, in_view.dropna(subset="repo_name"), arrived))
+        self._publish(Release(batch, ready, in_view.dropna(subset="repo_name"), arrived, no_repo))
 
         late_commits = _behind(self._commits, commits, previous.commit_batch, previous.until)
         late_pushes = _behind(self._pushes, pushes, previous.push_batch, previous.until)
@@ -190,6 +198,18 @@ class PushJoin:
             self._counters.add("progress", batch, late)
         self._finished.mark(mark.name)
 
+    def _ready(self, marks: list[_Mark], parts: list[Part], skip_common: bool = False) -> DataFrame:
+        """The commits in `parts` that the last of `marks` releases."""
+        previous, mark = marks[-2:]
+        log = self._commits
+        ready = _since(log, parts, previous.commit_batch, previous.until, mark.until, skip_common)
+        if mark.early_until > mark.until:
+            waiting = log.read(parts, mark.until, mark.early_until, skip_common)
+            ready = ready.unionByName(waiting.join(self._early([mark]), "record_id", "semi"))
+        if ahead := [earlier for earlier in marks[:-1] if earlier.early_until > previous.until]:
+            ready = ready.join(self._early(ahead), "record_id", "anti")
+        return ready
+
     def _early(self, marks: list[_Mark]) -> DataFrame:
         return self._planned.read([mark.name for mark in marks])
 
@@ -202,10 +222,18 @@ def _newest(parts: list[Part]) -> int:
     return max((part.last for part in parts), default=BEGINNING)
 
 
-def _since(log: ArrivalLog, parts: list[Part], batch: int, after: int, until: int) -> DataFrame:
+def _since(
+    log: ArrivalLog,
+    parts: list[Part],
+    batch: int,
+    after: int,
+    until: int,
+    skip_common: bool = False,
+) -> DataFrame:
     """The rows up to `until` that a step left over which ended at `batch` and `after`."""
-    left_over = log.read([part for part in parts if part.batch <= batch], after, until)
-    return left_over.union(log.read([part for part in parts if part.batch > batch], until=until))
+    left_over = log.read([part for part in parts if part.batch <= batch], after, until, skip_common)
+    new = log.read([part for part in parts if part.batch > batch], BEGINNING, until, skip_common)
+    return left_over.union(new)
 
 
 def _behind(log: ArrivalLog, parts: list[Part], batch: int, until: int) -> int:

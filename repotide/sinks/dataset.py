@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repotide.operators.lookup import lookup
@@ -86,6 +87,20 @@ class Dataset:
         writer = writer.option("compression", _COMPRESSION[self._format])
         self.publish(batch or uuid.uuid4().hex, writer.save)
 
+    def append_counting(
+        self, rows: DataFrame, batch: str, conditions: Mapping[str, Column]
+    ) -> dict[str, int]:
+        """`append`, counting on the way the rows that meet each of the named `conditions`.
+
+        Only a batch that exists already is read back to be counted.
+        """
+        counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        if self.has(batch):
+            return self.read([batch]).agg(*counts).first().asDict()
+        observation = Observation()
+        self.append(rows.observe(observation, *counts), batch)
+        return observation.get
+
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of `rows` whose `keys` the dataset does not hold yet."""
         self.append(lookup(rows, self.read().select(*keys), keys, "anti"))

@@ -21,7 +21,7 @@ BEGINNING, END = -(2**62), 2**62
 # Unlike some timestamp encodings, a plain number has Parquet statistics that let scans skip.
 _ARRIVAL = "_arrival"
 
-_SPAN = "arrival_span"
+_SPAN, _RARE = "arrival_span", "is_rare"
 
 # A task writes to this many spans at once. Spark sorts its rows only if they fall into more.
 _OPEN_SPANS = 16
@@ -64,15 +64,22 @@ class ArrivalLog:
     """Each micro-batch of `stream` is written once, under a name that tells its span of time.
 
     `span` is the first and last instant of the period in which a row arrived. With it, each period
-    gets a folder of its own, so that it can be read without passing over the others.
+    gets a folder of its own, so that it can be read without passing over the others. Within a
+    period, so do the rows that meet the condition `rare`.
     """
 
     def __init__(
-        self, stream: DataFrame, path: str, span: tuple[Column, Column] | None = None
+        self,
+        stream: DataFrame,
+        path: str,
+        span: tuple[Column, Column] | None = None,
+        rare: Column | None = None,
     ) -> None:
         schema = StructType(list(stream.schema)).add(_ARRIVAL, "long")
         self._dataset = Dataset(stream.sparkSession, path, schema)
         self._filed_by = {_SPAN: F.concat_ws("_", *span)} if span else {}
+        if rare is not None:
+            self._filed_by[_RARE] = rare.eqNullSafe(True)
         self._listed: dict[Part, list[Span]] = {}
 
     def parts(self) -> list[Part]:
@@ -103,9 +110,20 @@ class ArrivalLog:
         spans = [span for part in parts if overlaps(part) for span in self._spans_of(part)]
         return [span for span in spans if overlaps(span)]
 
-    def read(self, parts: Sequence[Part], after: int = BEGINNING, until: int = END) -> DataFrame:
-        """The rows of `parts` that arrived after `after` and up to `until`."""
+    def read(
+        self,
+        parts: Sequence[Part],
+        after: int = BEGINNING,
+        until: int = END,
+        skip_common: bool = False,
+    ) -> DataFrame:
+        """The rows of `parts` that arrived after `after` and up to `until`.
+
+        `skip_common` leaves out the folders that are known to hold no rare row.
+        """
         paths = [span.path for span in self.spans(parts, after, until)]
+        if skip_common:
+            paths = [folder for path in paths for folder in self._without_common(path)]
         in_range = (F.col(_ARRIVAL) > after) & (F.col(_ARRIVAL) <= until)
         return self._dataset.read_folders(paths).where(in_range).drop(_ARRIVAL)
 
@@ -116,7 +134,8 @@ class ArrivalLog:
                 self._dataset.discard_own_batch(part.name)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        files = _OPEN_SPANS if _SPAN in self._filed_by else 1
+        spans = _OPEN_SPANS if _SPAN in self._filed_by else 1
+        files = 2 * spans if _RARE in self._filed_by else spans
         buffers = {key: size // files for key, size in _WRITE_BUFFERS.items()}
         writer = rows.withColumns(self._filed_by).write.options(**buffers)
         # Spark turns to sorting as soon as this number of files is reached.
@@ -135,3 +154,9 @@ class ArrivalLog:
                 if (bounds := re.fullmatch(rf"{_SPAN}=(-?\d+)_(-?\d+)", name))
             ]
         return self._listed.get(part) or whole
+
+    def _without_common(self, folder: str) -> list[str]:
+        names = Location(self._dataset.spark, folder).children()
+        if f"{_RARE}=false" not in names:
+            return [folder]
+        return [f"{folder}/{name}" for name in names if name == f"{_RARE}=true"]

@@ -37,3 +37,12 @@ def test_parts_are_read_whatever_the_layout_they_were_logged_in(spark, tmp_path)
     filed.append(rows, "1")
     for log in (plain, filed):
         assert rows_of(log.read(log.parts(), 9, 19), "id") == [(15,), (15,)]
+
+
+def test_common_rows_are_skipped_only_where_they_were_filed_apart(spark, tmp_path):
+    rows = deliveries(spark, [1, 2, 3, 11])
+    ArrivalLog(rows, str(tmp_path)).append(rows.where("id < 3"), "0")
+    log = ArrivalLog(rows, str(tmp_path), tens(), rare=F.when(F.col("id") < 3, F.col("id") == 2))
+    log.append(rows, "1")
+    assert log.read(log.parts()).count() == 6
+    assert rows_of(log.read(log.parts(), skip_common=True), "id") == [(1,), (2,), (2,)]

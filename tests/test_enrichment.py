@@ -19,6 +19,7 @@ from repotide.functions.commits import SiteCommitter
 from repotide.operators import ordered, range_search
 from repotide.session import overridden
 from repotide.sinks.counters import Counters
+from repotide.sinks.dataset import Dataset
 from repotide.streaming.runner import TO_THE_END, Mode, RunOptions
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.crowded import Crowd
@@ -117,6 +118,51 @@ def test_live_job_takes_its_settings_and_a_backlog_in_any_file_order(spark, tmp_
     assert Counters(spark, output).totals() == {"commits_with_push": 3, "commits_without_push": 1}
 
 
+def test_live_job_reads_no_common_rows_to_quarantine_or_count(spark, tmp_path, monkeypatch):
+    append, read, quarantined_from, read_back = Dataset.append, Dataset.read, [], []
+
+    def noting_append(dataset, rows, batch):
+        if dataset.path.endswith("quarantine"):
+            quarantined_from.extend(rows.inputFiles())
+        append(dataset, rows, batch)
+
+    def noting_read(dataset, *batches):
+        read_back.append(dataset.path)
+        return read(dataset, *batches)
+
+    commits = add_file(tmp_path, "commits", [commit(1), commit(2, repo=None), commit(3, "b")])
+    pushes = add_file(tmp_path, "push_events", [push(8, ["a"]), push(9, size=21, created=1)])
+    output, checkpoint = str(tmp_path / "output"), tmp_path / "checkpoint"
+    monkeypatch.setattr(Dataset, "append", noting_append)
+    monkeypatch.setattr(Dataset, "read", noting_read)
+    live.run_enrichment(spark, commits, pushes, output, str(checkpoint), TO_THE_END)
+
+    assert rows_of(spark.read.parquet(*quarantined_from), "record_id") == [(2,)]
+    assert f"{output}/enriched" not in read_back
+    push_files = (checkpoint / "push_log").rglob("*.parquet")
+    logged = [rows_of(spark.read.parquet(str(file)), "push_id") for file in push_files]
+    assert sorted(logged) == [[(8,)], [(9,)]]
+
+
+def test_live_job_counts_what_it_writes_of_odd_rows(spark, tmp_path):
+    twice = [commit(1), commit(2, repo=None)]
+    odd = [commit(3, None), commit(4, url=""), commit(5, arrived_at=None), commit(None)]
+    commits = add_file(tmp_path, "commits", [*twice, *twice, *odd])
+    rows = [push(8, ["a", None], size=None), push(9, repo=None, size=21, created=1)]
+    pushes, output = add_file(tmp_path, "push_events", rows), str(tmp_path / "output")
+    live.run_enrichment(spark, commits, pushes, output, str(tmp_path / "checkpoint"), TO_THE_END)
+
+    # Rows that share a record id each get the matches of both.
+    assert rows_of(published_matches(spark, output), "record_id", "match_kind") == [
+        (None, None),
+        *[(1, "sha")] * 4,
+        *[(2, "no_repo")] * 2,
+        (3, "none"),
+        (4, "no_repo"),
+    ]
+    assert Counters(spark, output).totals() == {"commits_with_push": 4, "commits_without_push": 5}
+
+
 def test_a_commit_waits_for_its_push_until_the_pushes_pass_it_or_end(spark, tmp_path):
     rows = [commit(1, "in time"), commit(2, "too late"), commit(3, "never", arrived=30)]
     commits, output = add_file(tmp_path, "commits", rows), str(tmp_path / "output")
