push_change_totals: regroup by push in one narrow shuffle

Symptom: Totalling 0.07 GB of commits and pushes wrote and read 168 MB of shuffle.
Evidence: After the join, counting distinct files sent a row per file with all of its push's fields through one shuffle, and the partial counts through another: 55 MB together.
Fix: Send one row per listed commit back to its push, with the push's fields only once and file names only where several commits must be merged. The join still splits hot keys, and no broadcast is added.
Effect: at 1 GB of input CPU 342 -> 293 s, shuffle 1.81 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 252 -> 117 MB; at 6 GB of input CPU 945 -> 744 s, shuffle 11.34 -> 8.22 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 302 -> 151 MB; with hot keys, at 1 GB of input CPU 328 -> 291 s, shuffle 1.81 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 252 -> 117 MB.

@@ -44,14 +44,18 @@ def pushes_per_commit(commits: DataFrame, pushes: DataFrame) -> DataFrame:
 
 
 def change_totals(commits: DataFrame, pushes: DataFrame) -> DataFrame:
-    """For each push, how many of its listed commits were mirrored and what those change."""
+    """For each push, how many of its listed commits were mirrored and what those change.
+
+    File names are merged in one list per push. It holds the files of only the commits that one
+    event lists, so it grows neither with the tables nor with redeliveries.
+    """
     changes = unique_commits(
         commits,
-        F.array_distinct("files.filename").alias("filenames"),
+        F.array_compact(F.array_distinct("files.filename")).alias("filenames"),
         sum_of("files.additions").alias("additions"),
         sum_of("files.deletions").alias("deletions"),
     ).withColumn("found", F.lit(1))
-    push = ["event_id", "repo_name", "push_id", "commit_size", "listed"]
+    push = ["repo_name", "push_id", "commit_size", "listed"]
     listed = (
         unique_pushes(
             pushes,
@@ -61,19 +65,28 @@ def change_totals(commits: DataFrame, pushes: DataFrame) -> DataFrame:
             F.array_compact(F.array_distinct("payload.commits.sha")).alias("shas"),
         )
         .withColumn("listed", length_of("shas").cast("long"))
-        .select(*push, F.explode_outer("shas").alias("sha"))
+        .select("event_id", *push, F.posexplode_outer("shas").alias("index", "sha"))
+        .select("event_id", *push, "sha", (or_zero("index") == 0).alias("is_first"))
     )
     numbers = ("found", "additions", "deletions")
-    files = lookup(listed, changes, COMMIT_KEY).select(
-        *push, *numbers, F.posexplode_outer("filenames").alias("index", "filename")
-    )
-    # A commit's numbers repeat on each of its files and count with the first.
-    found, additions, deletions = (
-        or_zero(F.sum(F.when(or_zero("index") == 0, F.col(name)))).alias(name) for name in numbers
+    is_first, is_alone = F.col("is_first"), F.col("listed") == 1
+    # A push needs its own fields back only once, and file names only if it has several commits.
+    per_commit = lookup(listed, changes, COMMIT_KEY).select(
+        "event_id",
+        *[F.when(is_first, F.col(name)).alias(name) for name in push],
+        *numbers,
+        F.when(is_alone, length_of("filenames")).alias("file_count"),
+        F.when(~is_alone, F.col("filenames")).alias("filenames"),
     )
+    fields = [F.max(name).alias(name) for name in push]
+    found, additions, deletions = (or_zero(F.sum(name)).alias(name) for name in numbers)
+    names = F.array_distinct(F.flatten(F.collect_list("filenames")))
+    files = F.coalesce(F.max("file_count"), length_of(names)).cast("long").alias("distinct_files")
+    # The join scatters a push's commits, so aggregating before the shuffle would merge few rows.
     return (
-        files.groupBy(*push)
-        .agg(found, F.count_distinct("filename").alias("distinct_files"), additions, deletions)
+        per_commit.repartition("event_id")
+        .groupBy("event_id")
+        .agg(*fields, found, files, additions, deletions)
         .withColumn("complete", F.col("found").eqNullSafe(F.col("commit_size")))
     )
 

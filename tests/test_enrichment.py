@@ -89,6 +89,35 @@ def test_hot_repositories_get_the_same_matches(spark, tmp_path, monkeypatch, que
     assert_matches_sql(query(spark, tables), query.__name__, tables)
 
 
+def test_push_totals_with_shared_files_redeliveries_and_nulls(spark, tmp_path):
+    commits = [
+        commit(1, "a", files=[changed("x", 1, 2), changed("x", None, 1), changed(None, 4)]),
+        commit(2, "a", arrived=1, files=[changed("redelivered", 100)]),
+        *[commit(3, "b", files=[changed("x", 10), changed("y", 20), None])] * 2,
+        commit(4, "c", files=None),
+        commit(5, "d", files=[]),
+        commit(6, "a", repo=None, files=[changed("z")]),
+    ]
+    pushes = [
+        *[push(1, ["missing", "a", "b", "a", None, "c"], size=3)] * 2,
+        push(2, ["a"]),
+        push(3, ["b"], arrived=1) | {"event_id": 2},
+        push(4, ["c", "d"], size=None),
+        push(5, ["a"], repo=None),
+        push(6, commits=None),
+        push(7, ["c"]) | {"event_id": None},
+    ]
+    tables = write_tables(tmp_path, commits=commits, push_events=pushes)
+    assert rows_of(queries.push_change_totals(spark, tables)) == [
+        (None, "acme/app", 7, 1, 1, 1, 0, 0, 0, True),
+        (1, "acme/app", 1, 3, 4, 3, 2, 35, 3, True),
+        (2, "acme/app", 2, 1, 1, 1, 1, 5, 3, True),
+        (4, "acme/app", 4, None, 2, 2, 0, 0, 0, False),
+        (5, None, 5, 1, 1, 0, 0, 0, 0, False),
+        (6, "acme/app", 6, 0, 0, 0, 0, 0, 0, True),
+    ]
+
+
 def test_backfill_publishes_whole_commits_once_and_quarantines_the_rest(spark, tmp_path):
     rows = [commit(1, files=[changed("a.py")]), commit(2, repo=None)]
     paths = add_file(tmp_path, "commits", rows), add_file(tmp_path, "push_events", [push(9, ["a"])])

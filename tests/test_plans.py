@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from repotide.enrichment.queries import enrich_commits_ttl, match_push_by_sha
+from repotide.enrichment.queries import enrich_commits_ttl, match_push_by_sha, push_change_totals
 from repotide.feed.mirror import mirror_step
 from repotide.feed.queries import parse_event_records, parse_push_records
 from repotide.feed.routing import COMMIT_ROUTE, PUSH_ROUTE
@@ -84,6 +84,14 @@ def test_dropping_redeliveries_reads_only_the_nested_fields_asked_for(spark, sam
     assert not re.search("message|signature|additions", plan_of(kept))
 
 
+def test_push_totals_shuffle_once_after_the_join_and_never_a_row_per_file(spark, sample_tables):
+    plan = plan_of(push_change_totals(spark, sample_tables))
+    after_join, _ = plan.split("SortMergeJoin")
+    assert after_join.count("Exchange") == 1
+    assert "Generate" not in after_join
+    assert not re.search("Broadcast|message", plan)
+
+
 def test_joining_a_dataset_that_does_not_exist_yet_costs_nothing(spark, tmp_path):
     empty = Dataset(spark, str(tmp_path / "none"), "id bigint").read()
     assert "Join" not in plan_of(lookup(spark.range(9), empty, ["id"], "anti"))
