job_catch_up: log a long backlog without sorting it

Symptom: A task whose input spans more than 16 steps had to sort whole commits before it could log them.
Evidence: Each step had its own folder, and Spark sorts the rest of a task's rows once its limit of open files is reached. Spark reports no peak for that sort, so its memory was not measured.
Fix: Let the steps take turns in 16 folders, which keeps the limit out of reach. A micro-batch of more steps than that is scanned once to find them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 796 -> 785 s, shuffle 0.49 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 2.78 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 3195 -> 2600 s, shuffle 12.77 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 47.15 -> 18.68 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 843 -> 781 s, shuffle 0.49 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 2.78 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from repotide.functions.events import LISTED_COMMITS
 from repotide.functions.times import DAY, HOUR, micros
 from repotide.sinks.counters import Counters
 from repotide.sinks.dataset import Dataset
-from repotide.streaming.arrival_log import BEGINNING, END, ArrivalLog, Part, arrival
+from repotide.streaming.arrival_log import BEGINNING, END, ArrivalLog, Part, Periods, arrival
 from repotide.streaming.runner import Step
 
 # Steps of a fixed length are counted from a Monday, 5 January 1970.
@@ -103,11 +104,11 @@ class PushJoin:
             raise ValueError("a live commit cannot wait for pushes without a limit")
         self._seen, self._publish, self._counters, self._pace = seen, publish, counters, pace
         self._lifetime = END if seen.before is None else micros(seen.before)
-        span = _step_span(pace.period) if pace.period else None
+        periods = Periods(micros(_FIRST_MONDAY), micros(pace.period)) if pace.period else None
         no_repo = repo_key().isNull() if rare_apart else None
         large = F.col("commit_size") > LISTED_COMMITS if rare_apart else None
-        self._commits = ArrivalLog(commits, f"{state}/commit_log", span, no_repo)
-        self._pushes = ArrivalLog(minimal_pushes, f"{state}/push_log", span, large)
+        self._commits = ArrivalLog(commits, f"{state}/commit_log", periods, no_repo)
+        self._pushes = ArrivalLog(minimal_pushes, f"{state}/push_log", periods, large)
         # A planned step holds the ids of the commits that it releases early.
         self._planned = Dataset(commits.sparkSession, f"{state}/planned", "record_id bigint")
         self._finished = Dataset(commits.sparkSession, f"{state}/finished", "record_id bigint")
@@ -146,15 +147,13 @@ class PushJoin:
         """The arrival times before `horizon` at which steps should end."""
         pending = _since(self._commits, commits, last.commit_batch, last.until, horizon)
         if period := self._pace.period:
-            spans = self._commits.spans(commits, last.until)
-            spans += self._pushes.spans(pushes, last.until)
-            steps = {(span.first, span.last) for span in spans}
-            # The logs' folders name the steps, unless an earlier run logged at another pace.
-            if any(end - start + 1 != micros(period) for start, end in steps):
+            ends = [self._commits.period_ends(part) for part in commits if part.last > last.until]
+            ends += [self._pushes.period_ends(part) for part in pushes if part.last > last.until]
+            if None in ends:
                 new_pushes = _since(self._pushes, pushes, last.push_batch, last.until, horizon)
                 times = pending.select("arrived_at").union(new_pushes.select("arrived_at"))
-                steps = times.select(*_step_span(period)).distinct().collect()
-            cuts = [end for _, end in steps]
+                ends = times.select(step_start(period) + micros(period) - 1).distinct().collect()
+            cuts = list(chain.from_iterable(ends))
         else:
             rows = sum(part.rows for part in commits if part.last > last.until)
             shares = [n / rows for n in range(self._pace.rows, rows, self._pace.rows)]
@@ -214,10 +213,6 @@ class PushJoin:
         return self._planned.read([mark.name for mark in marks])
 
 
-def _step_span(period: timedelta) -> tuple[Column, Column]:
-    return step_start(period), step_start(period) + micros(period) - 1
-
-
 def _newest(parts: list[Part]) -> int:
     return max((part.last for part in parts), default=BEGINNING)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -21,10 +20,10 @@ BEGINNING, END = -(2**62), 2**62
 # Unlike some timestamp encodings, a plain number has Parquet statistics that let scans skip.
 _ARRIVAL = "_arrival"
 
-_SPAN, _RARE = "arrival_span", "is_rare"
+_SLOT, _RARE = "period_slot", "is_rare"
 
-# A task writes to this many spans at once. Spark sorts its rows only if they fall into more.
-_OPEN_SPANS = 16
+# Periods take turns in this many folders, which bounds the files that a task has open at once.
+_SLOTS = 16
 
 # What Parquet buffers for one file by default. The files that a task has open share these bytes.
 _WRITE_BUFFERS = {
@@ -47,12 +46,30 @@ class Part(NamedTuple):
         return f"{self.batch:010d}_{self.first}_{self.last}_{self.rows}"
 
 
-class Span(NamedTuple):
-    """A folder with those rows of a part that arrived from `first` to `last`."""
+class Periods(NamedTuple):
+    """Arrival time cut into periods of equal `length`, numbered from 0 at `origin`."""
 
-    first: int
-    last: int
-    path: str
+    origin: int
+    length: int
+
+    def numbers(self, first: int, last: int) -> range:
+        """The periods that the times from `first` to `last` fall into."""
+        return range((first - self.origin) // self.length, (last - self.origin) // self.length + 1)
+
+    def end(self, number: int) -> int:
+        """The last instant of a period."""
+        return self.origin + (number + 1) * self.length - 1
+
+    @property
+    def slot_prefix(self) -> str:
+        """Tells the folders of these periods from those of a run that used others."""
+        return f"{self.origin}_{self.length}_{_SLOTS}_"
+
+    def slot(self) -> Column:
+        """The name of the folder for a row's period."""
+        offset = F.pmod(arrival() - self.origin, F.lit(_SLOTS * self.length))
+        turn = F.call_function("div", offset, F.lit(self.length))
+        return F.concat(F.lit(self.slot_prefix), turn.cast("string"))
 
 
 def arrival() -> Column:
@@ -63,24 +80,24 @@ def arrival() -> Column:
 class ArrivalLog:
     """Each micro-batch of `stream` is written once, under a name that tells its span of time.
 
-    `span` is the first and last instant of the period in which a row arrived. With it, each period
-    gets a folder of its own, so that it can be read without passing over the others. Within a
-    period, so do the rows that meet the condition `rare`.
+    With `periods`, neighbouring periods go to different folders, so that one can be read without
+    passing over the others. Within a folder, the rows that meet the condition `rare` lie apart.
     """
 
     def __init__(
         self,
         stream: DataFrame,
         path: str,
-        span: tuple[Column, Column] | None = None,
+        periods: Periods | None = None,
         rare: Column | None = None,
     ) -> None:
         schema = StructType(list(stream.schema)).add(_ARRIVAL, "long")
         self._dataset = Dataset(stream.sparkSession, path, schema)
-        self._filed_by = {_SPAN: F.concat_ws("_", *span)} if span else {}
+        self._periods = periods
+        self._filed_by = {_SLOT: periods.slot()} if periods else {}
         if rare is not None:
             self._filed_by[_RARE] = rare.eqNullSafe(True)
-        self._listed: dict[Part, list[Span]] = {}
+        self._listed: dict[Part, dict[int, str]] = {}
 
     def parts(self) -> list[Part]:
         """All parts, oldest first."""
@@ -101,14 +118,14 @@ class ArrivalLog:
             partial(self._write, observed), lambda: Part(int(batch), **bounds.get).name
         )
 
-    def spans(self, parts: Sequence[Part], after: int = BEGINNING, until: int = END) -> list[Span]:
-        """The folders of `parts` that may hold arrivals after `after` and up to `until`."""
-
-        def overlaps(rows: Part | Span) -> bool:
-            return rows.last > after and rows.first <= until
-
-        spans = [span for part in parts if overlaps(part) for span in self._spans_of(part)]
-        return [span for span in spans if overlaps(span)]
+    def period_ends(self, part: Part) -> list[int] | None:
+        """When each period with rows in `part` ends, or None if its folders do not tell."""
+        if not (slots := self._slots_of(part)):
+            return None
+        numbers = self._periods.numbers(part.first, part.last)
+        if len(numbers) > _SLOTS:
+            return None
+        return [self._periods.end(number) for number in numbers if number % _SLOTS in slots]
 
     def read(
         self,
@@ -121,7 +138,8 @@ class ArrivalLog:
 
         `skip_common` leaves out the folders that are known to hold no rare row.
         """
-        paths = [span.path for span in self.spans(parts, after, until)]
+        parts = [part for part in parts if part.last > after and part.first <= until]
+        paths = [folder for part in parts for folder in self._folders(part, after, until)]
         if skip_common:
             paths = [folder for path in paths for folder in self._without_common(path)]
         in_range = (F.col(_ARRIVAL) > after) & (F.col(_ARRIVAL) <= until)
@@ -134,26 +152,31 @@ class ArrivalLog:
                 self._dataset.discard_own_batch(part.name)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        spans = _OPEN_SPANS if _SPAN in self._filed_by else 1
-        files = 2 * spans if _RARE in self._filed_by else spans
+        slots = _SLOTS if _SLOT in self._filed_by else 1
+        files = 2 * slots if _RARE in self._filed_by else slots
         buffers = {key: size // files for key, size in _WRITE_BUFFERS.items()}
         writer = rows.withColumns(self._filed_by).write.options(**buffers)
-        # Spark turns to sorting as soon as this number of files is reached.
-        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(files + 1)}
+        # Spark sorts a task's rows by folder, unless this limit on open files is out of reach.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(2 * files)}
         with overridden(rows.sparkSession, unsorted):
             writer.parquet(folder, partitionBy=list(self._filed_by) or None)
 
-    def _spans_of(self, part: Part) -> list[Span]:
-        """A part that was logged without spans counts as a single one."""
-        folder = self._dataset.folder(part.name)
-        whole = [Span(BEGINNING, END, folder)]
-        if _SPAN in self._filed_by and part not in self._listed:
-            self._listed[part] = [
-                Span(int(bounds[1]), int(bounds[2]), f"{folder}/{name}")
+    def _slots_of(self, part: Part) -> dict[int, str]:
+        """A part's folders by slot; none if it was not logged with the present periods."""
+        if self._periods and part not in self._listed:
+            folder, prefix = self._dataset.folder(part.name), f"{_SLOT}={self._periods.slot_prefix}"
+            self._listed[part] = {
+                int(name.removeprefix(prefix)): f"{folder}/{name}"
                 for name in Location(self._dataset.spark, folder).children()
-                if (bounds := re.fullmatch(rf"{_SPAN}=(-?\d+)_(-?\d+)", name))
-            ]
-        return self._listed.get(part) or whole
+                if name.startswith(prefix)
+            }
+        return self._listed.get(part, {})
+
+    def _folders(self, part: Part, after: int, until: int) -> list[str]:
+        if not (slots := self._slots_of(part)):
+            return [self._dataset.folder(part.name)]
+        numbers = self._periods.numbers(max(part.first, after + 1), min(part.last, until))
+        return [slots[number % _SLOTS] for number in numbers[:_SLOTS] if number % _SLOTS in slots]
 
     def _without_common(self, folder: str) -> list[str]:
         names = Location(self._dataset.spark, folder).children()

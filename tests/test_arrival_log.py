@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from repotide.streaming.arrival_log import ArrivalLog, arrival
+from repotide.streaming.arrival_log import ArrivalLog, Periods
 from tests.support.compare import rows_of
 
+TENS = Periods(origin=40, length=10)
+
 
 def deliveries(spark, times):
     rows = spark.createDataFrame([(time,) for time in times], "id bigint").coalesce(1)
     return rows.withColumn("arrived_at", F.timestamp_micros("id"))
 
 
-def tens():
-    first = arrival() - F.pmod(arrival(), F.lit(10))
-    return first, first + 9
-
-
-def test_a_span_is_read_without_opening_the_others(spark, tmp_path):
+def test_a_period_is_read_without_opening_the_others(spark, tmp_path):
     rows = deliveries(spark, [25, -1, 10, None, 9, 19, 10, 20, -10])
-    log = ArrivalLog(rows, str(tmp_path), tens())
+    log = ArrivalLog(rows, str(tmp_path), TENS)
     log.append(rows, "0")
     log.append(rows.where("id > 99"), "1")
 
@@ -32,7 +29,7 @@ def test_a_span_is_read_without_opening_the_others(spark, tmp_path):
 
 def test_parts_are_read_whatever_the_layout_they_were_logged_in(spark, tmp_path):
     rows = deliveries(spark, [15, 5, 25])
-    plain, filed = ArrivalLog(rows, str(tmp_path)), ArrivalLog(rows, str(tmp_path), tens())
+    plain, filed = ArrivalLog(rows, str(tmp_path)), ArrivalLog(rows, str(tmp_path), TENS)
     plain.append(rows, "0")
     filed.append(rows, "1")
     for log in (plain, filed):
@@ -42,7 +39,23 @@ def test_parts_are_read_whatever_the_layout_they_were_logged_in(spark, tmp_path)
 def test_common_rows_are_skipped_only_where_they_were_filed_apart(spark, tmp_path):
     rows = deliveries(spark, [1, 2, 3, 11])
     ArrivalLog(rows, str(tmp_path)).append(rows.where("id < 3"), "0")
-    log = ArrivalLog(rows, str(tmp_path), tens(), rare=F.when(F.col("id") < 3, F.col("id") == 2))
+    log = ArrivalLog(rows, str(tmp_path), TENS, rare=F.when(F.col("id") < 3, F.col("id") == 2))
     log.append(rows, "1")
     assert log.read(log.parts()).count() == 6
     assert rows_of(log.read(log.parts(), skip_common=True), "id") == [(1,), (2,), (2,)]
+
+
+def test_a_task_opens_a_bounded_number_of_files_however_long_the_backlog(spark, tmp_path):
+    rows = deliveries(spark, range(-500, 500, 5))
+    log = ArrivalLog(rows, str(tmp_path), TENS)
+    log.append(rows, "0")
+    log.append(rows.where("id in (-5, 20, 145)"), "1")
+    long, short = log.parts()
+
+    assert len(log.read([long]).inputFiles()) == 16
+    assert len(log.read([long], 9, 19).inputFiles()) == 1
+    for after, until in [(9, 19), (-20, 45), (-171, 0), (-999, 999)]:
+        expected = [(time,) for time in range(-500, 500, 5) if after < time <= until]
+        assert rows_of(log.read([long], after, until), "id") == expected
+    assert log.period_ends(long) is None
+    assert log.period_ends(short) == [-1, 29, 149]
